@@ -15,7 +15,8 @@ def numbers_of(schema: str) -> list[str]:
 
 def without_nan(table: str, schema: str) -> str:
     """A subquery of ``table`` with NaN turned into null."""
-    items = (f"nullif({name}, 'NaN') AS {name}" if kind == "double" else name for name, kind in columns_of(schema).items())
+    doubles = [name for name, kind in columns_of(schema).items() if kind == "double"]
+    items = (f"if(isnan({name}), NULL, {name}) AS {name}" if name in doubles else name for name in columns_of(schema))
     return f"(SELECT {', '.join(items)} FROM {table})"
 
 

@@ -35,13 +35,16 @@ ROWS_PER_FILE = 1_000_000
 def write_csv(df: DataFrame, path: str) -> None:
     """Export ``df`` as a folder of headed CSV files, in place of an earlier export.
 
-    Null and NaN are written as an empty field and empty text as ``""``. No index is added.
+    Null and NaN are written as an empty field and empty text as ``""``. No index is added. In a table of
+    one column an empty field would be an empty line, which readers skip, so there null gets a marker.
     """
     spark = df.sparkSession
     require_replaceable(spark, path)
-    rows = df.selectExpr(*without_nan_sql(df.schema))
-    rows.write.mode("overwrite").options(**_EXPORT_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
-    filesystem.publish_json(spark, f"{path}/{SCHEMA_FILE}", df.schema.jsonValue())
+    null_marker = f"null-{uuid.uuid4().hex}"
+    writer = df.selectExpr(*without_nan_sql(df.schema)).write.mode("overwrite").options(**_EXPORT_DIALECT)
+    writer.options(maxRecordsPerFile=ROWS_PER_FILE, nullValue=null_marker if len(df.columns) == 1 else "").csv(path)
+    layout = {"schema": df.schema.jsonValue(), "null_marker": null_marker}
+    filesystem.publish_json(spark, f"{path}/{SCHEMA_FILE}", layout)
 
 
 def read_csv(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
@@ -82,10 +85,10 @@ def fetch_through_copy(
 
 
 def _read_export(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromJson(filesystem.read_json(spark, f"{path}/{SCHEMA_FILE}"))
+    layout = filesystem.read_json(spark, f"{path}/{SCHEMA_FILE}")
     # An unquoted empty field is always null. With a null marker that no text can equal, "" stays text.
-    options = {**_EXPORT_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {**_EXPORT_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": layout["null_marker"]}
+    return spark.read.schema(StructType.fromJson(layout["schema"])).options(**options).csv(path)
 
 
 def _parse(text: Column, data_type: DataType) -> Column:

@@ -56,11 +56,11 @@ class ReportTable:
         """The current rows."""
         return self._rows(self._log.latest())
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert ``rows``, replacing stored rows with the same key. A repeated batch is ignored."""
-        self._merge(rows, batch_id, lambda figure: F.max_by(figure, "_is_new"))
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows``, replacing stored rows with the same key. Doing so twice is harmless."""
+        self._merge(rows, None, lambda figure: F.max_by(figure, "_is_new"))
 
-    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def add(self, rows: DataFrame, batch_id: int) -> None:
         """Insert ``rows``, adding their figures to stored rows with the same key. A repeated batch is ignored."""
         self._merge(rows, batch_id, F.sum)
 

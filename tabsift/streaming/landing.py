@@ -26,6 +26,9 @@ def replay(table: DataFrame, schema: str, delivery: Column, job: StreamJob) -> N
     waiting, landing = f"{job.folder}/waiting", f"{job.folder}/landing"
     if not filesystem.exists(spark, landing):
         write_table(table.withColumn("delivery", delivery), waiting, partition_by="delivery")
+        if not filesystem.list_names(spark, waiting):
+            # An empty table is delivered too, so that the job sets up its own tables.
+            write_table(table, f"{waiting}/delivery=empty")
         filesystem.make_folder(spark, landing)
     stream = read_landing(spark, landing, schema)
     deliveries = filesystem.list_names(spark, waiting)

@@ -32,7 +32,8 @@ class NullMonitor(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         stacked = batch.selectExpr("*", "posexplode(missing) AS (position, num_rows_missing)")
         changed = stacked.select("load_date", name_at_position(self._columns), "row_count", "num_rows_missing")
-        self._report.upsert(changed, batch_id)
+        # A repeated batch must run too: Spark saves the aggregate's state only while the batch is computed.
+        self._report.upsert(changed)
 
     def report(self) -> DataFrame:
         """Per day and column, the number of rows and the number and percentage of missing values."""

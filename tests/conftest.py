@@ -36,6 +36,14 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep all shuffle partitions, however little they hold."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def small():
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))

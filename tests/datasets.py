@@ -69,7 +69,7 @@ class Dataset:
         return self._connection.execute(sql)
 
     def frame(self, sql: str) -> pd.DataFrame:
-        return self.execute(sql).to_arrow_table().to_pandas()
+        return self._connection.sql(sql).to_arrow_table().to_pandas()
 
 
 def write_awkward_tables(source: Dataset, folder) -> Dataset:
