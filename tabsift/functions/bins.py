@@ -1,18 +1,15 @@
-"""Equal-width bins."""
+"""Equal-width bins, as SQL text over SQL operands."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def bin_sql(value: str, low: str, high: str, bins: str) -> str:
+    """The bin, from 0, of a value between ``low`` and ``high``; null for any other value.
 
-def bin_number(value: Column, low: Column | float, high: Column | float, bins: Column | int) -> Column:
-    """The bin of a value in [``low``, ``high``], from 0.
-
-    The last bin includes ``high``, a range of zero has only bin 0, and null stays null.
+    The last bin includes ``high``, and a range of zero has only bin 0.
     """
-    place = F.floor(F.try_divide((value - low) * bins, F.lit(high - low)))
-    return F.when(value.isNotNull(), F.least(F.coalesce(place, F.lit(0)), F.lit(bins - 1))).cast("int")
+    place = f"INT(({value} - {low}) * {bins} / IF({high} > {low}, {high} - {low}, 1))"
+    return f"IF({value} >= {low} AND {value} <= {high}, least({place}, {bins} - 1), NULL)"
 
 
-def bin_edge(number: Column, low: Column, high: Column, bins: Column) -> Column:
+def edge_sql(number: str, low: str, high: str, bins: str) -> str:
     """The lower edge of bin ``number``, which is also the upper edge of the bin before it."""
-    return low + number * (high - low) / bins
+    return f"{low} + ({number}) * ({high} - {low}) / {bins}"

@@ -1,6 +1,7 @@
 """Decision trees on tables of texts and numbers, gaps included."""
 
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,8 @@ MIN_LEAF_SHARE = 0.002
 # Spark's trees predict at most this many classes. Any labels beyond the commonest are pooled in one.
 MAX_CLASSES = 100
 MAX_MODELS = 1000
-ROWS_PER_TASK = 1_000_000
+MIN_ROWS_PER_TASK = 20_000
+MAX_TASKS = 10_000
 # A missing number sorts below every real one, so a tree can treat it as a case of its own.
 MISSING_NUMBER = -1e300
 
@@ -48,15 +50,17 @@ class TreeClassifier:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeClassifier":
         """Read what :meth:`save` wrote."""
-        inputs = filesystem.read_json(spark, f"{folder}/inputs.json")
-        return cls(**inputs, tree=DecisionTreeClassificationModel.load(f"{folder}/tree") if inputs["labels"] else None)
+        saved = filesystem.read_json(spark, f"{folder}/classifier.json")
+        tree = saved.pop("tree")
+        return cls(**saved, tree=tree and DecisionTreeClassificationModel.load(f"{folder}/{tree}"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the classifier in ``folder``."""
-        if self.tree is not None:
-            self.tree.write().overwrite().save(f"{folder}/tree")
-        inputs = {"numbers": self.numbers, "levels": self.levels, "labels": self.labels}
-        filesystem.write_json(spark, f"{folder}/inputs.json", inputs)
+        """Store the classifier in ``folder``. An earlier one stays usable until the new one is complete."""
+        tree = None if self.tree is None else f"tree-{uuid.uuid4().hex}"
+        if tree is not None:
+            self.tree.save(f"{folder}/{tree}")
+        saved = {"numbers": self.numbers, "levels": self.levels, "labels": self.labels, "tree": tree}
+        filesystem.write_json(spark, f"{folder}/classifier.json", saved)
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
         """Add the predicted label to every row, also to rows with missing or unseen features."""
@@ -77,11 +81,14 @@ def fit_per_group(
     with cached(_examples(df.where(column(group).isNotNull()), [group, *features], target)) as examples:
         found = collect_bounded(examples.select(column(group)).distinct(), MAX_MODELS, f"groups in {group!r}")
         groups = sorted(row[0] for row in found)
-        fits = [partial(_fit_examples, examples.where(column(group) == name), features, target, max_depth) for name in groups]
+        parts = [examples.where(column(group) == name) for name in groups]
+        fits = [partial(_fit_examples, part, features, target, max_depth) for part in parts]
         return dict(zip(groups, in_parallel(df.sparkSession, fits), strict=True))
 
 
-def predict_per_group(df: DataFrame, group: str, classifiers: Mapping[object, TreeClassifier], output: str) -> DataFrame:
+def predict_per_group(
+    df: DataFrame, group: str, classifiers: Mapping[object, TreeClassifier], output: str
+) -> DataFrame:
     """Add the prediction of each row's own group in a single pass; null for a group without classifier."""
     df = df.withColumn(output, F.lit(None).cast("string"))
     for name, classifier in classifiers.items():
@@ -114,7 +121,8 @@ def _fit_examples(examples: DataFrame, features: list[str], target: str, max_dep
     place = F.array_position(F.lit(labels), column(target).cast("string"))
     # Spark samples rows to choose thresholds; a fixed layout makes that sample, and the tree, repeatable.
     content = [column(name) for name in (*features, target)]
-    laid_out = examples.repartition(math.ceil(distinct_rows / ROWS_PER_TASK), *content).sortWithinPartitions(*content)
+    tasks = min(math.ceil(distinct_rows / MIN_ROWS_PER_TASK), MAX_TASKS)
+    laid_out = examples.repartition(tasks, *content).sortWithinPartitions(*content)
     training = laid_out.select(
         _feature_vector(numbers, levels).alias("_features"),
         F.when(place > 0, place - 1).otherwise(len(labels)).cast("double").alias("label"),
@@ -139,7 +147,10 @@ def _commonest_texts(examples: DataFrame, names: list[str], keep: int) -> dict[s
     counts = examples.select(texts, COPIES).dropna().groupBy("position", "text").agg(F.sum(COPIES).alias("rows"))
     place = F.row_number().over(Window.partitionBy("position").orderBy(F.desc("rows"), "text"))
     found = sorted(counts.select(place.alias("place"), "*").where(F.col("place") <= keep).collect())
-    return {name: [(row.text, row.rows) for row in found if row.position == position] for position, name in enumerate(names)}
+    commonest = {name: [] for name in names}
+    for row in found:
+        commonest[names[row.position]].append((row.text, row.rows))
+    return commonest
 
 
 def _feature_vector(numbers: Sequence[str], levels: Mapping[str, Sequence[str]]) -> Column:

@@ -1,8 +1,9 @@
 """Looking at clusters: profiles, centroids, silhouettes and the choice of their number."""
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import Names, as_list, column
@@ -14,20 +15,24 @@ from tabsift.operators.copies import COPIES
 from tabsift.operators.joins import lookup_join
 from tabsift.runtime import small_table
 
+# The numbers of clusters on an elbow curve, and those that are compared side by side.
+ELBOW_COUNTS = range(2, 12)
+COMPARED_COUNTS = range(2, 6)
+
 
 def cluster_profile(df: DataFrame, model: ClusterModel, measures: Names) -> DataFrame:
     """One row per cluster, empty ones included, to tell what sets each apart.
 
     Columns: ``label``, ``row_count``, ``percent_rows`` (of all clustered rows), ``mean_<measure>`` and ``inertia``.
     """
-    means = {f"mean_{name}": F.avg(finite(name)) for name in as_list(measures)}
+    means = {f"mean_{name}": F.avg(finite(name)).alias(f"mean_{name}") for name in as_list(measures)}
     # A blank row per cluster keeps the empty ones in the result without adding to any figure.
     blanks = small_table(df.sparkSession, [(number,) for number in range(model.k)], "_cluster int")
     clusters = (
         model.members(df, cluster="_cluster", distance="_gap")
         .unionByName(blanks, allowMissingColumns=True)
         .groupBy("_cluster")
-        .agg(F.count("_gap").alias("row_count"), F.sum("_gap").alias("inertia"), *(v.alias(n) for n, v in means.items()))
+        .agg(F.count("_gap").alias("row_count"), F.sum("_gap").alias("inertia"), *means.values())
     )
     return (
         clusters.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("clusters"), F.sum("row_count").alias("total"))
@@ -67,7 +72,8 @@ def cross_tabulate(df: DataFrame, model: ClusterModel, category: str) -> DataFra
     labelled = model.members(df.where(column(category).isNotNull()), cluster="_cluster")
     counts = F.array(*(F.count_if(F.col("_cluster") == number) for number in range(model.k))).cast("array<bigint>")
     per_category = labelled.groupBy(column(category)).agg(counts.alias("_counts"), F.count("*").alias("category_total"))
-    return per_category.select(column(category), F.posexplode("_counts").alias("cluster", "row_count"), "category_total")
+    cells = F.posexplode("_counts").alias("cluster", "row_count")
+    return per_category.select(column(category), cells, "category_total")
 
 
 def silhouettes(df: DataFrame, fits: Sequence[ClusterFit], fold_equal_points: bool = False) -> list[list[float | None]]:
@@ -78,29 +84,23 @@ def silhouettes(df: DataFrame, fits: Sequence[ClusterFit], fold_equal_points: bo
     A row that is alone in its cluster, or in the only cluster, scores 0.
     """
     features, scales = fits[0].model.features, fits[0].model.scales
-    clusters = range(max(1, *(fit.model.k for fit in fits)))
+    k = max(fit.model.k for fit in fits)
     runs = [
-        {
-            "_run": run,
-            CENTRES: flatten(fit.model.centres),
-            "_means": flatten(fit.means),
-            "_sizes": fit.sizes,
-            "_variances": [total / size if size else None for total, size in zip(fit.recentred().inertias, fit.sizes)],
-        }
+        {"_run": run, "_sizes": fit.sizes, CENTRES: flatten(fit.model.centres), "_spreads": _means_and_deviations(fit)}
         for run, fit in enumerate(fits)
     ]
-    layout = f"_run: int, {CENTRES}: array<double>, _means: array<double>, _sizes: array<long>, _variances: array<double>"
-    rows = weighted_points(df, features, fold_equal_points).select("*", F.inline(constant(runs, f"array<struct<{layout}>>")))
-    rows = with_nearest(rows, features, scales, len(clusters)).withColumnRenamed(NEAREST, "_own").drop(*WORKING_COLUMNS)
-    to_others = ", ".join(f"IF(_own = {n}, NULL, get({DISTANCES}, {n}) + get(_variances, {n}))" for n in clusters)
+    layout = f"array<struct<_run: int, _sizes: array<long>, {CENTRES}: array<double>, _spreads: array<double>>>"
+    rows = weighted_points(df, features, fold_equal_points).select("*", F.inline(constant(runs, layout)))
+    rows = with_nearest(rows, features, scales, k).withColumnRenamed(NEAREST, "_own").drop(*WORKING_COLUMNS)
+    others = f"concat(slice({DISTANCES}, 1, _own), slice({DISTANCES}, _own + 2, {k}))"
     scores = (
-        with_nearest(rows, features, scales, len(clusters), centres="_means")
+        with_nearest(rows.withColumn("_zero", F.lit(0.0)), [*features, "_zero"], [*scales, 1.0], k, centres="_spreads")
         .selectExpr(
             "_run",
             "_own",
             COPIES,
-            f"try_divide(({DISTANCES}[_own] + _variances[_own]) * _sizes[_own], _sizes[_own] - 1) AS inside",
-            f"array_min(array({to_others})) AS outside",
+            f"{DISTANCES}[_own] * _sizes[_own] / nullif(_sizes[_own] - 1, 0) AS inside",
+            f"array_min({others}) AS outside",
         )
         .selectExpr("*", "coalesce(try_divide(outside - inside, greatest(inside, outside)), 0) AS score")
         .groupBy("_run", "_own")
@@ -127,3 +127,16 @@ def elbow_scores(inertias: Mapping[int, float]) -> dict[int, float]:
     if drop <= 0:
         return dict.fromkeys(inertias, 0.0)
     return {k: (last - k) / (last - first) - (inertia - inertias[last]) / drop for k, inertia in inertias.items()}
+
+
+def elbow_table(spark: SparkSession, fits: Mapping[int, ClusterFit]) -> DataFrame:
+    """``k``, ``inertia`` and ``elbow_score`` of a sweep, without any k above the number of distinct points."""
+    inertias = {k: fit.inertia for k, fit in fits.items() if fit.model.k == k}
+    rows = [(k, inertias[k], score) for k, score in elbow_scores(inertias).items()]
+    return small_table(spark, rows, "k int, inertia double, elbow_score double")
+
+
+def _means_and_deviations(fit: ClusterFit) -> list[float | None]:
+    """Each cluster's mean with its deviation as one more coordinate, which adds the variance to a squared distance."""
+    clusters = zip(fit.means, fit.recentred().inertias, fit.sizes, strict=True)
+    return [x for mean, inertia, size in clusters for x in (*mean, math.sqrt(inertia / size) if size else None)]

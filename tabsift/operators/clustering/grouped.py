@@ -18,6 +18,7 @@ from tabsift.functions.values import all_finite
 from tabsift.operators.clustering import seeding
 from tabsift.operators.clustering.kmeans import DEFAULT_SEED, MAX_UPDATES, STARTS
 from tabsift.operators.clustering.nearest import CENTRES, DISTANCE, NEAREST, WORKING_COLUMNS, with_nearest
+from tabsift.operators.columns import select_columns
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.scaling import SCALED, scale_within_groups
 from tabsift.runtime import cached, shuffle_width, stage
@@ -46,9 +47,9 @@ def cluster_within_groups(
     """
     usable = df.where(column(group).isNotNull() & all_finite(require_columns(df, features)))
     scaled = scale_within_groups(usable, group, features, SCALED)
+    scaled_names = [name + SCALED for name in features]
     axes = [f"x{axis}" for axis in range(len(features))]
-    coordinates = [column(name + SCALED).alias(axis) for name, axis in zip(features, axes, strict=True)]
-    with cached(scaled.select(column(group).alias("group"), *coordinates)) as points:
+    with cached(select_columns(scaled, [group, *scaled_names]).toDF("group", *axes)) as points:
         moving = stage(_draw_starts(points, axes, k, starts, seed))
         settled = []
         for _ in range(max_updates):
@@ -58,7 +59,7 @@ def cluster_within_groups(
             if moving.isEmpty():
                 break
     models = reduce(DataFrame.union, settled, moving).withColumnRenamed("group", group)
-    labelled = with_nearest(lookup_join(scaled, models, group), [name + SCALED for name in features], [1.0] * len(axes), k)
+    labelled = with_nearest(lookup_join(scaled, models, group), scaled_names, [1.0] * len(axes), k)
     outputs = {"k": (F.size(CENTRES) / len(axes)).cast("int"), "cluster": F.col(NEAREST)}
     return labelled.withColumns(outputs).drop(*WORKING_COLUMNS)
 
@@ -109,11 +110,10 @@ def _update(points: DataFrame, models: DataFrame, axes: list[str], k: int) -> Da
     # A group that is short of clusters splits its loosest one: a second centre goes just beside the
     # mean, along the widest axis, and takes the points on that side.
     is_short = F.expr(f"size(means) < {k} AND loosest IS NOT NULL")
-    beside = F.expr(
-        """transform(loosest.mean, (x, axis) ->
-               x + IF(axis + 1 = array_position(loosest.extent, array_max(loosest.extent)), loosest.extent[axis] * 1e-6, 0))"""
-    )
+    widest = "array_position(loosest.extent, array_max(loosest.extent)) - 1"
+    beside = F.expr(f"transform(loosest.mean, (x, axis) -> x + IF(axis = {widest}, loosest.extent[axis] * 1e-6, 0))")
     all_used = F.size("means") * width == F.size(CENTRES)
     settled = F.col("at_rest") & all_used & ~is_short
     updated = F.flatten(F.when(is_short, F.array_append("means", beside)).otherwise(F.col("means")))
-    return groups.select("group", F.when(settled, F.col(CENTRES)).otherwise(updated).alias(CENTRES), settled.alias("settled"))
+    centres = F.when(settled, F.col(CENTRES)).otherwise(updated)
+    return groups.select("group", centres.alias(CENTRES), settled.alias("settled"))

@@ -95,7 +95,9 @@ class KMeans:
             return _iterate(points, models, advance)
 
 
-def refit(df: DataFrame, model: ClusterModel, max_updates: int = MAX_UPDATES, fold_equal_points: bool = False) -> ClusterFit:
+def refit(
+    df: DataFrame, model: ClusterModel, max_updates: int = MAX_UPDATES, fold_equal_points: bool = False
+) -> ClusterFit:
     """Move the centres of ``model`` until no row changes cluster. Clusters keep their numbers and names.
 
     A centre without rows stays where it is.
@@ -144,20 +146,19 @@ def _measure_all(points: DataFrame, models: list[ClusterModel]) -> list[ClusterF
     distinct = [model for place, model in enumerate(models) if model not in models[:place]]
     features, scales = models[0].features, models[0].scales
     runs = F.posexplode(constant([flatten(model.centres) for model in distinct], "array<array<double>>"))
+    scored = with_nearest(points.select("*", runs.alias("_run", CENTRES)), features, scales, max(m.k for m in models))
     sums = [F.expr(f"sum({name} * {COPIES})") for name in (DISTANCE, *map(quoted, features))]
-    rows = (
-        with_nearest(points.select("*", runs.alias("_run", CENTRES)), features, scales, max(model.k for model in models))
-        .groupBy("_run", NEAREST)
-        .agg(F.sum(COPIES), *sums)
-        .collect()
-    )
-    clusters = {(run, cluster): (size, [x / size for x in totals], inertia) for run, cluster, size, inertia, *totals in rows}
-    fits = []
-    for model in models:
-        run = distinct.index(model)
-        figures = [clusters.get((run, number), (0, list(centre), 0.0)) for number, centre in enumerate(model.centres)]
-        fits.append(ClusterFit(model, *([figure[part] for figure in figures] for part in range(3))))
-    return fits
+    totals = scored.groupBy("_run", NEAREST).agg(F.sum(COPIES), *sums).collect()
+
+    def fit_of(model: ClusterModel) -> ClusterFit:
+        sizes, means, inertias = [0] * model.k, [list(centre) for centre in model.centres], [0.0] * model.k
+        for run, cluster, size, inertia, *feature_sums in totals:
+            if distinct[run] == model:
+                sizes[cluster], inertias[cluster] = size, inertia
+                means[cluster] = [total / size for total in feature_sums]
+        return ClusterFit(model, sizes, means, inertias)
+
+    return [fit_of(model) for model in models]
 
 
 def _refill_empty_cluster(points: DataFrame, fit: ClusterFit) -> ClusterModel:

@@ -9,7 +9,9 @@ import numpy as np
 MAX_UPDATES = 100
 
 
-def draw_starts(cells: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def draw_starts(
+    cells: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """``starts`` independent sets of up to ``k`` sorted centres, and the inertia of each on the cells."""
     if len(cells) <= k:
         return np.tile(_sorted(cells), (starts, 1, 1)), np.zeros(starts)

@@ -13,8 +13,13 @@ def replace_features_by_cluster(df: DataFrame, model: ClusterModel, label: str =
     return model.members(df, cluster=None, label=label).drop(*model.features)
 
 
-def cluster_as_target(df: DataFrame, model: ClusterModel, key: Names, features: Names, target: str = "cluster") -> DataFrame:
-    """``key``, ``features`` and the cluster's label. Columns that define the cluster would give it away and are refused."""
+def cluster_as_target(
+    df: DataFrame, model: ClusterModel, key: Names, features: Names, target: str = "cluster"
+) -> DataFrame:
+    """``key``, ``features`` and the cluster's label.
+
+    The columns that define the cluster would give it away, so they are refused as features.
+    """
     if leaks := [name for name in as_list(features) if name in model.features]:
         raise ValueError(f"The clusters were made from {leaks}, so these cannot be features")
     return select_columns(replace_features_by_cluster(df, model, target), [*as_list(key), *as_list(features), target])

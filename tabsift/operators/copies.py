@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import quoted
-from tabsift.runtime import shuffle_width
+from tabsift.runtime import shuffle_width, stage
 
 COPIES = "_copies"
 COPY_NUMBER = "_copy_number"
@@ -24,13 +24,13 @@ def number_copies(df: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     Copies are folded before the shuffle and unfolded after it. A row with very many copies is
     unfolded in blocks, by many tasks.
     """
-    folded = fold_copies(df)
+    folded = stage(fold_copies(df))
     copies, start = F.col(COPIES), F.col("_block_start")
-    single_blocks = folded.where(copies <= block_size).withColumn("_block_start", F.lit(0).cast("bigint"))
-    many_blocks = (
-        folded.where(copies > block_size)
-        .withColumn("_block_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_size))))
-        .repartition(shuffle_width(df.sparkSession), start, *map(quoted, df.columns))
-    )
+    blocks = folded.withColumn("_block_start", F.lit(0).cast("bigint"))
+    numerous = folded.where(copies > block_size)
+    if not numerous.isEmpty():
+        later_starts = F.explode(F.sequence(F.lit(block_size), copies - 1, F.lit(block_size)))
+        later_blocks = numerous.withColumn("_block_start", later_starts)
+        blocks = blocks.union(later_blocks.repartition(shuffle_width(df.sparkSession), start, *map(quoted, df.columns)))
     numbers = F.explode(F.sequence(start, F.least(start + block_size, copies) - 1))
-    return single_blocks.union(many_blocks).withColumn(COPY_NUMBER, numbers).drop(COPIES, "_block_start")
+    return blocks.withColumn(COPY_NUMBER, numbers).drop(COPIES, "_block_start")

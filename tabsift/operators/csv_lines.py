@@ -32,7 +32,8 @@ def parse_numbers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.size("headings").alias("_width"),
         F.array(*(F.array_position(headings, name.lower()).cast("int") - 1 for name in columns)).alias("_places"),
     )
-    split = lookup_join(_body(lines), layouts, "file_name", "left").withColumn("_fields", split_fields(F.col("line_text")))
+    body = lookup_join(_body(lines), layouts, "file_name", "left")
+    split = body.withColumn("_fields", split_fields(F.col("line_text")))
     fits_layout = (F.size("_fields") == F.col("_width")) & (F.array_min("_places") >= 0)
     places = range(len(columns))
     texts = {f"_text{n}": F.when(fits_layout, field_value(F.get("_fields", F.col("_places")[n]))) for n in places}

@@ -12,9 +12,9 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.bins import bin_edge, bin_number
-from tabsift.functions.names import Names, column
-from tabsift.functions.values import all_finite, constant, finite
+from tabsift.functions.bins import bin_sql, edge_sql
+from tabsift.functions.names import Names, column, quoted
+from tabsift.functions.values import all_finite, constant, double_sql, finite
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.outliers import IQR_MULTIPLIER, fence_bounds
 from tabsift.operators.profile import name_at_position
@@ -38,8 +38,8 @@ class Axis:
     bins: int
 
     def bin_of(self, name: str) -> Column:
-        """The bin of a column's value, or null unless it is finite."""
-        return bin_number(finite(name), self.low, self.high, self.bins)
+        """The bin of a column's value, or null if it is not on the axis."""
+        return F.expr(bin_sql(quoted(name), double_sql(self.low), double_sql(self.high), str(self.bins)))
 
 
 def fit_axes(df: DataFrame, columns: Names | None, bins: int) -> dict[str, Axis]:
@@ -63,12 +63,9 @@ def bin_edges(spark: SparkSession, axes: Mapping[str, Axis]) -> DataFrame:
     """``column_name``, ``bin``, ``lower_edge`` and ``upper_edge`` of every bin of every axis."""
     rows = [(name, axis.low, axis.high, axis.bins) for name, axis in axes.items()]
     table = small_table(spark, rows, "column_name string, low double, high double, bins int")
-    axis = F.col("low"), F.col("high"), F.col("bins")
-    return table.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin").select(
-        "column_name",
-        "bin",
-        bin_edge(F.col("bin"), *axis).alias("lower_edge"),
-        bin_edge(F.col("bin") + 1, *axis).alias("upper_edge"),
+    axis = "low", "high", "bins"
+    return table.selectExpr("*", "explode(sequence(0, bins - 1)) AS bin").selectExpr(
+        "column_name", "bin", f"{edge_sql('bin', *axis)} AS lower_edge", f"{edge_sql('bin + 1', *axis)} AS upper_edge"
     )
 
 
@@ -79,11 +76,11 @@ def histogram(df: DataFrame, columns: Names | None = None, bins: int | None = No
 
 def bin_counts(df: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
     """:func:`bin_edges` with the ``frequency`` of each bin, empty ones included."""
-    axis_list = constant([asdict(axis) for axis in axes.values()], "array<struct<low: double, high: double, bins: int>>")
-    axis = axis_list[F.col("position")]
+    axis_list = constant(list(map(asdict, axes.values())), "array<struct<low: double, high: double, bins: int>>")
     counts = (
         stack_numbers(df, list(axes))
-        .groupBy("position", bin_number(F.col("value"), axis["low"], axis["high"], axis["bins"]).alias("bin"))
+        .withColumn("axis", axis_list[F.col("position")])
+        .groupBy("position", F.expr(bin_sql("value", "axis.low", "axis.high", "axis.bins")).alias("bin"))
         .agg(F.count("*").alias("frequency"))
         .select(name_at_position(list(axes)), "bin", "frequency")
     )
@@ -95,21 +92,18 @@ def pair_grid(df: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
 
     A column paired with itself gives its own histogram. A row counts wherever both values are finite.
     """
-    names = list(axes)
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    side = max((axis.bins for axis in axes.values()), default=1)
-    binned = df.select(*(axis.bin_of(name).alias(f"b{place}") for place, (name, axis) in enumerate(axes.items())))
-    # One number per pair and cell makes the aggregation key as cheap as it can be.
-    cells = ", ".join(f"{number * side * side}L + b{x} * {side} + b{y}" for number, (x, y) in enumerate(pairs))
-    counts = binned.selectExpr(f"explode_outer(CAST(array({cells}) AS array<bigint>)) AS cell").dropna().groupBy("cell").count()
-    pair = constant([[names[x], names[y]] for x, y in pairs], "array<array<string>>")[F.expr(f"INT(cell DIV {side * side})")]
-    return counts.select(
-        pair[0].alias("column_x"),
-        pair[1].alias("column_y"),
-        F.expr(f"INT(cell DIV {side} % {side}) AS bin_x"),
-        F.expr(f"INT(cell % {side}) AS bin_y"),
-        F.col("count").alias("frequency"),
+    pairs = [{"x": x, "y": y} for x, y in combinations_with_replacement(range(len(axes)), 2)]
+    bins = F.array(*(axis.bin_of(name) for name, axis in axes.items())).cast("array<int>")
+    counts = (
+        df.select(bins.alias("bins"))
+        .select("bins", F.inline(constant(pairs, "array<struct<x: int, y: int>>")))
+        .selectExpr("x", "y", "bins[x] AS bin_x", "bins[y] AS bin_y")
+        .where("bin_x IS NOT NULL AND bin_y IS NOT NULL")
+        .groupBy("x", "y", "bin_x", "bin_y")
+        .agg(F.count("*").alias("frequency"))
     )
+    names = constant(list(axes), "array<string>")
+    return counts.select(names[F.col("x")].alias("column_x"), names[F.col("y")].alias("column_y"), "*").drop("x", "y")
 
 
 def facet_grid(df: DataFrame, facet: str, x: str, y: str, shade: str, bins: int) -> DataFrame:

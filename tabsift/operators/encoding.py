@@ -7,7 +7,9 @@ from itertools import chain, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.labels import prefix_label
 from tabsift.functions.names import Names, column, require_columns
+from tabsift.functions.values import constant
 from tabsift.operators.columns import text_columns
 from tabsift.operators.profile import frequencies
 from tabsift.runtime import collect_bounded
@@ -38,7 +40,7 @@ class OneHotEncoder:
     @property
     def indicators(self) -> list[tuple[str, str]]:
         """The (column, level) of every indicator, in order."""
-        return [(name, level) for name, levels in self.levels.items() for level in levels[int(self.drop_first) :]]
+        return [(name, level) for name in self.levels for level in self._encoded(name)]
 
     def indicator_values(self) -> list[Column]:
         """Every indicator as 0 or 1, in order."""
@@ -62,24 +64,22 @@ class OneHotEncoder:
         """The places in :attr:`indicators` of those that are 1 for a row: the sparse form of the encoding."""
         places, offset = [], 0
         for name in self.levels:
-            encoded = [level for owner, level in self.indicators if owner == name]
-            place = F.array_position(F.lit(encoded).cast("array<string>"), _text(name))
-            places.append(F.when(place > 0, place + (offset - 1)))
+            encoded = self._encoded(name)
+            place = F.array_position(constant(encoded, "array<string>"), _text(name))
+            places.append(F.when(place > 0, place + (offset - 1)).otherwise(-1))
             offset += len(encoded)
-        return F.array_compact(F.array(*places).cast("array<int>"))
+        return F.array_remove(F.array(*places).cast("array<int>"), -1)
 
-    def set_labels(self, separator: str) -> Column:
-        """``<column><separator><level>`` of each indicator that is 1 for a row."""
-        labels = F.lit([f"{name}{separator}{level}" for name, level in self.indicators]).cast("array<string>")
-        return F.transform(self.set_ordinals(), lambda place: labels[place])
+    def set_labels(self, separator: str) -> list[Column]:
+        """Per column, ``<column><separator><level>`` of the indicator that is 1 for a row, or null."""
+        return [F.when(_text(name).isin(self._encoded(name)), _label(name, separator)) for name in self.levels]
 
-    def unseen_labels(self, separator: str) -> Column:
-        """``<column><separator><text>`` of each of a row's texts that is not a known level."""
-        labels = [
-            F.when(~_text(name).isin(list(levels)), F.concat(F.lit(name + separator), _text(name)))
-            for name, levels in self.levels.items()
-        ]
-        return F.array_compact(F.array(*labels).cast("array<string>"))
+    def unseen_labels(self, separator: str) -> list[Column]:
+        """Per column, ``<column><separator><text>`` if a row's text is not a known level, or null."""
+        return [F.when(~_text(name).isin(list(self.levels[name])), _label(name, separator)) for name in self.levels]
+
+    def _encoded(self, name: str) -> list[str]:
+        return list(self.levels[name][int(self.drop_first) :])
 
     def _column_names(self, in_use: Iterable[str], prefixed: bool) -> list[str]:
         taken = {"", *(name.lower() for name in in_use)}
@@ -94,3 +94,7 @@ class OneHotEncoder:
 
 def _text(name: str) -> Column:
     return column(name).cast("string")
+
+
+def _label(name: str, separator: str) -> Column:
+    return prefix_label(column(name), name + separator)

@@ -11,6 +11,8 @@ from tabsift.functions.names import Names, as_list, column, quoted
 from tabsift.functions.values import constant
 from tabsift.runtime import stage
 
+# A lookup this small, such as a code table, is broadcast even where automatic broadcasts are off.
+TINY_LOOKUP_BYTES = 16 * 1024
 # Keys are counted in this many hash buckets, so finding the hot ones shuffles almost nothing.
 KEY_BUCKETS = 4096
 # A bucket is spread once it holds this many times its even share, and at least this many rows.
@@ -76,7 +78,8 @@ def attach_by_key(
 
 def _fits_broadcast(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= max(threshold, TINY_LOOKUP_BYTES)
 
 
 def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:

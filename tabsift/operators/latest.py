@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.names import Names, as_list, column
 from tabsift.operators.joins import lookup_join
-from tabsift.runtime import checkpoint
+from tabsift.runtime import stage
 
 
 def group_max(df: DataFrame, key: Names, value: str) -> DataFrame:
@@ -44,8 +44,8 @@ def mark_preferred(df: DataFrame, key: Names, preference: Names) -> DataFrame:
     The chosen row has the greatest ``preference`` columns, compared in turn with null lowest. Of
     identical rows only one is chosen.
     """
-    # The checkpoint fixes the row numbers, so that the choice and the rows it is joined to agree.
-    numbered = checkpoint(df.withColumn("_row", F.monotonically_increasing_id()))
+    # Storing fixes the row numbers, so that the choice and the rows it is joined to agree.
+    numbered = stage(df.withColumn("_row", F.monotonically_increasing_id()))
     winners = numbered.groupBy(*map(column, as_list(key))).agg(
         F.count("*").alias("tied_rows"),
         F.max(F.struct(*map(column, as_list(preference)), "_row"))["_row"].alias("_chosen_row"),

@@ -88,7 +88,8 @@ class LatestRowStore:
         previous = self._current()
         dates = self._read("dates", previous)
         nothing = F.lit(None).cast(dates.schema[self._date].dataType)
-        tables = {"rows": self.read(), "dates": group_max(dates, self._key, self._date).withColumn(_SUPERSEDED, nothing)}
+        latest = group_max(dates, self._key, self._date).withColumn(_SUPERSEDED, nothing)
+        tables = {"rows": self.read(), "dates": latest}
         part = uuid.uuid4().hex
         in_parallel(self._spark, [partial(write_table, df, self._path(kind, part)) for kind, df in tables.items()])
         self._log.publish({**previous, "parts": [part]}, previous)

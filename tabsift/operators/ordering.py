@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.names import Names, as_list, column
 from tabsift.functions.values import constant, present_sql
 from tabsift.operators.joins import lookup_join
-from tabsift.runtime import checkpoint, small_table
+from tabsift.runtime import small_table, stage
 from tabsift.sources.parquet import write_table
 
 
@@ -42,7 +42,7 @@ def write_ranked(df: DataFrame, by: str, key: Names, path: str) -> DataFrame:
     files = sorted(stored.groupBy("_file").count().collect(), key=lambda row: (len(row[0]), row[0]))
     starts = zip((name for name, _ in files), accumulate((rows for _, rows in files), initial=1))
     placed = lookup_join(stored, small_table(df.sparkSession, starts, "_file string, _start bigint"), "_file")
-    placed = placed.select(*map(column, as_list(key)), "_value", (F.col("_start") + F.col("_row")).alias("sort_position"))
+    placed = placed.withColumn("sort_position", F.col("_start") + F.col("_row")).drop("_file", "_start", "_row")
     ranks = placed.groupBy("_value").agg(F.min("sort_position").alias("value_rank"))
     return lookup_join(placed, ranks, "_value").select(
         *map(column, as_list(key)), F.col("_value.value").alias(by), "value_rank", "sort_position"
@@ -56,8 +56,8 @@ def running_total(df: DataFrame, order: Names, amount: str, output: str) -> Data
     total of the ranges before it.
     """
     order = [column(name) for name in as_list(order)]
-    # Range bounds are sampled anew on every evaluation; the checkpoint fixes them.
-    ranged = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # Range bounds are sampled anew on every evaluation; storing the rows fixes them.
+    ranged = stage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.groupBy("_range").agg(F.sum(column(amount))).collect())
     offsets = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

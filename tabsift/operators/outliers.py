@@ -41,8 +41,8 @@ class Fences:
 
     def distance_above(self, name: str) -> Column:
         """By how much a column exceeds the upper fence, else 0; missing stays missing."""
-        excess = f"nanvl(DOUBLE({quoted(name)}), NULL) - {double_sql(self.upper)}"
-        return F.expr(f"IF({excess} <= 0, 0D, {excess})")
+        value, upper = f"DOUBLE({quoted(name)})", double_sql(self.upper)
+        return F.expr(f"IF({value} <= {upper}, 0D, nanvl({value} - {upper}, NULL))")
 
     def verdict(self, name: str) -> Column:
         """'kept' strictly inside the fences, else 'low', 'high', 'missing' or, without fences, 'unscreened'."""

@@ -25,7 +25,11 @@ class Preparation:
     @classmethod
     def fit(cls, df: DataFrame, screen: Names, scale: Names, encode: Names) -> "Preparation":
         """Learn fences for the columns ``screen``, ranges for ``scale`` and levels for ``encode``."""
-        fits = [partial(fit_fences, df, screen), partial(MinMaxScaler.fit, df, scale), partial(OneHotEncoder.fit, df, encode)]
+        fits = [
+            partial(fit_fences, df, screen),
+            partial(MinMaxScaler.fit, df, scale),
+            partial(OneHotEncoder.fit, df, encode),
+        ]
         return cls(*in_parallel(df.sparkSession, fits))
 
     @classmethod

@@ -12,7 +12,7 @@ from tabsift.operators.columns import chosen_or_numeric, remove_columns, text_co
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.missing import present_by_column
 from tabsift.operators.quantiles import QUARTILES, NumberSummary, summarize_numbers
-from tabsift.runtime import checkpoint, small_table
+from tabsift.runtime import small_table, stage
 
 # A column of numbers with fewer distinct values than this, missing included, is categorical.
 MIN_NUMERIC_DISTINCT = 4
@@ -50,12 +50,13 @@ def describe(df: DataFrame, columns: Names | None = None) -> DataFrame:
 
 def description_table(spark: SparkSession, summaries: Mapping[str, NumberSummary]) -> DataFrame:
     """The result of :func:`describe` from summaries that hold the quartiles."""
-    return small_table(
-        spark,
-        [(name, s.count, s.mean, s.std, s.minimum, *map(s.quantiles.get, QUARTILES), s.maximum) for name, s in summaries.items()],
-        "column_name string, value_count bigint, mean double, std double, "
-        "min_value double, q1 double, median double, q3 double, max_value double",
-    )
+    schema = """column_name string, value_count bigint, mean double, std double,
+                min_value double, q1 double, median double, q3 double, max_value double"""
+    rows = [
+        (name, s.count, s.mean, s.std, s.minimum, *(s.quantiles[p] for p in QUARTILES), s.maximum)
+        for name, s in summaries.items()
+    ]
+    return small_table(spark, rows, schema)
 
 
 def frequencies(df: DataFrame, columns: Names | None = None, keep_missing: bool = False) -> DataFrame:
@@ -71,7 +72,7 @@ def frequencies(df: DataFrame, columns: Names | None = None, keep_missing: bool
 
 def value_counts(df: DataFrame, columns: Names | None = None) -> DataFrame:
     """:func:`frequencies` with ``frequency_rank``: 1 for a column's commonest value, shared by ties."""
-    counted = checkpoint(frequencies(df, columns))
+    counted = stage(frequencies(df, columns))
     # Ranking the distinct frequencies, of which n rows allow at most sqrt(2n), keeps the window small.
     tiers = counted.groupBy("column_name", "frequency").count()
     commoner_first = Window.partitionBy("column_name").orderBy(F.desc("frequency"))
@@ -140,7 +141,7 @@ def name_at_position(names: Sequence[str]) -> Column:
 
 def _canonical_sql(field: StructField) -> str:
     # Adding zero turns -0.0 into 0.0.
-    return f"{present_sql(field)} + CAST(0 AS {field.dataType.simpleString()})" if is_floating(field) else quoted(field.name)
+    return f"{present_sql(field)} + 0F" if is_floating(field) else quoted(field.name)
 
 
 def _typed_slots_sql(position: int, field: StructField) -> str:

@@ -1,15 +1,19 @@
 """Exact, linearly interpolated quantiles at any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here, the quantiles of
-whole columns are found by selection: each pass counts the values in the buckets of the interval
-known to hold a wanted rank, and keeps the one bucket in which that rank falls. Only bucket counts are
-shuffled, all columns share the passes, and a trillion values take about four of them.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here, the quantiles of whole
+columns are found by selection. The first pass counts the values by their leading bits, which settles
+columns of small codes and counts at once. Each further pass divides the interval that holds a wanted
+rank into buckets and keeps the one in which that rank falls. Only bucket counts are shuffled, all
+columns share the passes, and a trillion values take about four of them.
 """
 
 import math
+import sys
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +26,8 @@ from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import running_total
 
 QUARTILES = (0.25, 0.5, 0.75)
-BUCKETS_PER_PASS = 16_384
+LEADING_BITS = 8
+BUCKETS_PER_PASS = 65_536
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,40 @@ def stack_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(f"posexplode_outer({values}) AS (position, value)").where("value IS NOT NULL")
 
 
+class OrderStatistics:
+    """The finite values of some columns, by rank. Making it takes one pass, which also gives ``summaries``."""
+
+    def __init__(self, df: DataFrame, columns: Sequence[str], buckets: int = BUCKETS_PER_PASS):
+        self._df = df
+        self._buckets = buckets
+        parts = _summarize_parts(df, columns, _leading_bits())
+        self.summaries = {name: _pool(parts[name]) for name in columns}
+        self._intervals = {}
+        for name in columns:
+            ends = accumulate(part.count for part in parts[name])
+            self._intervals[name] = [
+                _Interval(name, part.minimum, part.maximum, end - part.count, end - 1)
+                for part, end in zip(parts[name], ends, strict=True)
+            ]
+
+    def values_at(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
+        """For each (column, rank) in ``wanted``, the value at that rank, counted from 0."""
+        pending = []
+        for name, rank in sorted(set(wanted)):
+            intervals = self._intervals[name]
+            pending.append((intervals[bisect_left(intervals, rank, key=lambda interval: interval.last)], rank))
+        found = {}
+        while pending:
+            open_ranks = defaultdict(list)
+            for interval, rank in pending:
+                if (value := interval.value_at(rank)) is None:
+                    open_ranks[interval].append(rank)
+                else:
+                    found[interval.name, rank] = value
+            pending = _narrow(self._df, open_ranks, self._buckets) if open_ranks else []
+        return found
+
+
 def summarize_numbers(
     df: DataFrame, columns: Names | None = None, probabilities: Sequence[float] = ()
 ) -> dict[str, NumberSummary]:
@@ -68,12 +107,14 @@ def summarize_numbers(
     """
     if not all(0 <= p <= 1 for p in probabilities):
         raise ValueError(f"Probabilities must lie in [0, 1], not {list(probabilities)}")
-    summaries = _moments(df, chosen_or_numeric(df, columns))
-    positions = {
-        (name, p): p * (summary.count - 1) for name, summary in summaries.items() if summary.count for p in probabilities
-    }
-    neighbours = {(name, side(at)) for (name, _), at in positions.items() for side in (math.floor, math.ceil)}
-    values = values_at_ranks(df, summaries, neighbours)
+    names = chosen_or_numeric(df, columns)
+    if not probabilities:
+        return {name: _pool(parts) for name, parts in _summarize_parts(df, names).items()}
+    ranked = OrderStatistics(df, names)
+    counts = {name: summary.count for name, summary in ranked.summaries.items() if summary.count}
+    positions = {(name, p): p * (count - 1) for name, count in counts.items() for p in probabilities}
+    neighbours = [(name, side(at)) for (name, _), at in positions.items() for side in (math.floor, math.ceil)]
+    values = ranked.values_at(neighbours)
 
     def quantile(name: str, p: float) -> float | None:
         if (at := positions.get((name, p))) is None:
@@ -82,33 +123,10 @@ def summarize_numbers(
 
     return {
         name: replace(summary, quantiles={p: quantile(name, p) for p in probabilities})
-        for name, summary in summaries.items()
+        for name, summary in ranked.summaries.items()
     }
 
 
-def values_at_ranks(
-    df: DataFrame,
-    summaries: Mapping[str, NumberSummary],
-    wanted: Iterable[tuple[str, int]],
-    buckets: int = BUCKETS_PER_PASS,
-) -> dict[tuple[str, int], float]:
-    """For each (column, rank) in ``wanted``, the finite value at that rank, counted from 0."""
-    pending = [
-        (_Interval(name, summaries[name].minimum, summaries[name].maximum, 0, summaries[name].count - 1), rank)
-        for name, rank in sorted(set(wanted))
-    ]
-    found = {}
-    while pending:
-        open_ranks = defaultdict(list)
-        for interval, rank in pending:
-            if (value := interval.value_at(rank)) is None:
-                open_ranks[interval].append(rank)
-            else:
-                found[interval.name, rank] = value
-        pending = _narrow(df, open_ranks, buckets) if open_ranks else []
-    return found
-
-
 def rank_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
     """The distinct finite values of each non-null group, with their places in the group's order.
 
@@ -131,11 +149,32 @@ def ranked_quantile(probability: float) -> Column:
     return below + (above - below) * F.min(at - F.floor(at))
 
 
-def _moments(df: DataFrame, columns: Sequence[str]) -> dict[str, NumberSummary]:
+def _leading_bits() -> Column:
+    """The value rounded to ``LEADING_BITS`` binary digits by Veltkamp's splitting, which preserves order."""
+    value = "greatest(least(value, 1e290), -1e290)"
+    spread = f"{value} * {2 ** (sys.float_info.mant_dig - LEADING_BITS) + 1}D"
+    return F.expr(f"{spread} - ({spread} - {value})")
+
+
+def _summarize_parts(df: DataFrame, columns: Sequence[str], *part: Column) -> dict[str, list[NumberSummary]]:
+    """Summaries of each column's values, one per value of ``part``, from the lowest values to the highest."""
     measures = [F.expr(f"{measure}(value)") for measure in ("count", "avg", "stddev_samp", "min", "max")]
-    rows = stack_numbers(df, columns).groupBy("position").agg(*measures).collect() if columns else []
-    found = {columns[position]: NumberSummary(*figures) for position, *figures in rows}
-    return {name: found.get(name, NumberSummary()) for name in columns}
+    rows = stack_numbers(df, columns).groupBy("position", *part).agg(*measures).collect() if columns else []
+    parts = {name: [] for name in columns}
+    for row in sorted(rows, key=lambda row: row[-1]):
+        parts[columns[row[0]]].append(NumberSummary(*row[-len(measures) :]))
+    return parts
+
+
+def _pool(parts: Sequence[NumberSummary]) -> NumberSummary:
+    if len(parts) <= 1:
+        return parts[0] if parts else NumberSummary()
+    count = sum(part.count for part in parts)
+    mean = sum(part.count * part.mean for part in parts) / count
+    within = (math.sqrt(part.count - 1) * (part.std or 0.0) for part in parts)
+    between = (math.sqrt(part.count) * (part.mean - mean) for part in parts)
+    std = math.hypot(*within, *between) / math.sqrt(count - 1)
+    return NumberSummary(count, mean, std, parts[0].minimum, parts[-1].maximum)
 
 
 def _interpolate(below: float, above: float, fraction: float) -> float:
@@ -174,5 +213,5 @@ def _narrow(df: DataFrame, open_ranks: Mapping[_Interval, list[int]], buckets: i
         .collect()
     )
     if len(hits) != sum(map(len, open_ranks.values())):
-        raise RuntimeError("The table changed between two passes; checkpoint a table that is not deterministic")
+        raise RuntimeError("The table changed between two passes; store a table that is not deterministic first")
     return [(_Interval(intervals[position].name, *bounds), rank) for position, *bounds, rank in sorted(hits)]

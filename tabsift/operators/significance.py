@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.names import column
 from tabsift.functions.values import finite
 from tabsift.operators.ordering import running_total
-from tabsift.runtime import checkpoint, collect_bounded
+from tabsift.runtime import collect_bounded, stage
 
 # The groups under comparison are few; the values they are compared on may be any number.
 MAX_GROUPS = 1000
@@ -46,7 +46,7 @@ def contingency_table(df: DataFrame, group: str, category: str) -> DataFrame:
     Rows that lack either value are left out.
     """
     pairs = df.select(column(group).alias("group"), column(category).alias("category")).dropna()
-    counts = checkpoint(pairs.groupBy("group", "category").count())
+    counts = stage(pairs.groupBy("group", "category").count())
     totals = collect_bounded(counts.groupBy("group").agg(F.sum("count")), MAX_GROUPS, f"groups in {group!r}")
     rows = sum(total for _, total in totals)
     shares = F.create_map(*(F.lit(item) for name, total in totals for item in (name, total / rows)))

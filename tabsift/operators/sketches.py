@@ -25,7 +25,7 @@ def approx_quartiles(df: DataFrame, columns: Names | None = None, rank_error: fl
     """
     names = chosen_or_numeric(df, columns)
     # One null per column keeps the columns that have no finite value in the result.
-    blanks = small_table(df.sparkSession, [(position, None) for position in range(len(names))], "position int, value double")
+    blanks = small_table(df.sparkSession, enumerate([None] * len(names)), "position int, value double")
     per_column = _sketch_quartiles(stack_numbers(df, names).union(blanks), F.col("position"), rank_error)
     return per_column.select(name_at_position(names), *per_column.columns[1:])
 
@@ -36,7 +36,9 @@ def approx_quartiles_by(df: DataFrame, group: str, value: str, rank_error: float
     return _sketch_quartiles(values, F.col("group").alias(group), rank_error)
 
 
-def approx_fences(df: DataFrame, name: str, multiplier: float = IQR_MULTIPLIER, rank_error: float = RANK_ERROR) -> Fences:
+def approx_fences(
+    df: DataFrame, name: str, multiplier: float = IQR_MULTIPLIER, rank_error: float = RANK_ERROR
+) -> Fences:
     """Fences from the estimated quartiles of one column."""
     estimates = approx_quartiles(df, name, rank_error).collect()[0]
     return Fences.around(estimates.q1, estimates.q3, multiplier)

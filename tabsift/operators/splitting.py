@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.draws import seeded_hash, uniform
 from tabsift.functions.names import Names, require_columns
 from tabsift.operators.copies import COPY_NUMBER, number_copies
-from tabsift.operators.quantiles import summarize_numbers, values_at_ranks
-from tabsift.runtime import checkpoint
+from tabsift.operators.quantiles import OrderStatistics
 
 SPLIT = "split"
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
@@ -67,7 +66,7 @@ def assign_splits(
     """
     if key is not None:
         return df.withColumn(SPLIT, _split_rule(df, require_columns(df, key), scheme, seed))
-    numbered = checkpoint(number_copies(df))
+    numbered = number_copies(df)
     return numbered.withColumn(SPLIT, _split_rule(numbered, numbered.columns, scheme, seed)).drop(COPY_NUMBER)
 
 
@@ -102,13 +101,13 @@ def _split_rule(df: DataFrame, key: list[str], scheme: HoldOut | Retain, seed: i
 
 def _find_cuts(tickets: DataFrame, scheme: HoldOut | Retain) -> list[float] | None:
     """The first ticket after the test rows and after the validation rows; None if a cut falls between equals."""
-    summaries = summarize_numbers(tickets)
-    rows = summaries["ticket"].count
+    ranked = OrderStatistics(tickets, ["ticket"])
+    rows = ranked.summaries["ticket"].count
     test, validate = scheme.sizes(rows)
     if min(test, validate) < 0 or test + validate > rows:
         raise ValueError(f"The shares of {scheme} must lie in [0, 1]")
     cuts = (test, test + validate)
     wanted = [("ticket", rank) for cut in cuts for rank in (cut - 1, cut) if 0 <= rank < rows]
     ticket_at = {-1: -math.inf, rows: math.inf}
-    ticket_at.update((rank, ticket) for (_, rank), ticket in values_at_ranks(tickets, summaries, wanted).items())
+    ticket_at.update((rank, ticket) for (_, rank), ticket in ranked.values_at(wanted).items())
     return None if any(ticket_at[cut - 1] == ticket_at[cut] for cut in cuts) else [ticket_at[cut] for cut in cuts]

@@ -79,12 +79,16 @@ def write_summary(df: DataFrame, key: Names, folder: str) -> TableSummary:
     """Store each part of the summary of ``df`` in ``folder``, computing ``df`` once, and return the stored parts."""
     with cached(df) as rows:
         summary = summarize(rows, key)
-        return TableSummary(**write_tables({part.name: getattr(summary, part.name) for part in fields(summary)}, folder))
+        parts = {part.name: getattr(summary, part.name) for part in fields(summary)}
+        return TableSummary(**write_tables(parts, folder))
 
 
 def _section(df: DataFrame, section: str, item: Column, figure: Column) -> DataFrame:
     return df.select(
-        F.lit(section).alias("section"), "column_name", item.cast("string").alias("item"), figure.cast("double").alias("figure")
+        F.lit(section).alias("section"),
+        "column_name",
+        item.cast("string").alias("item"),
+        figure.cast("double").alias("figure"),
     )
 
 

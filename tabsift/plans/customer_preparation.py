@@ -1,13 +1,13 @@
 """Fetching the customers and preparing them for modelling: encoding, splitting and scaling."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.draws import random_category, random_integer
-from tabsift.operators.columns import separate_target
+from tabsift.operators.columns import select_columns, separate_target
 from tabsift.operators.encoding import OneHotEncoder
 from tabsift.operators.missing import nulls_by_column
 from tabsift.operators.outliers import Fences, fence_report
@@ -15,7 +15,18 @@ from tabsift.operators.preparation import Preparation
 from tabsift.operators.profile import description_table, table_shape
 from tabsift.operators.quantiles import QUARTILES, summarize_numbers
 from tabsift.operators.scaling import SCALED, MinMaxScaler, scale_within_groups
-from tabsift.operators.splitting import DEFAULT_SEED, MODELLING_SPLIT, SPLIT, TEST, TRAIN, VALIDATE, assign_splits, is_train
+from tabsift.operators.splitting import (
+    DEFAULT_SEED,
+    EXPLORATION_SPLIT,
+    MODELLING_SPLIT,
+    SMALL_HOLDOUT_SPLIT,
+    SPLIT,
+    TEST,
+    TRAIN,
+    VALIDATE,
+    assign_splits,
+    is_train,
+)
 from tabsift.operators.summary import write_summary
 from tabsift.plans import catalog
 from tabsift.plans.workspace import Workspace
@@ -28,6 +39,7 @@ COPY_NAME = "customers"
 TEXT_FEATURES = ("gender", "transportation", "hair_color")
 SCALED_FEATURES = ("age", "annual_income")
 TARGET = "spending_score"
+SPLIT_SCHEMES = {"exploration": EXPLORATION_SPLIT, "modelling": MODELLING_SPLIT, "small_holdout": SMALL_HOLDOUT_SPLIT}
 
 # The attributes that can be drawn for a customer: ways of travelling with their probabilities, the
 # range of group sizes, and hair colours.
@@ -38,7 +50,8 @@ HAIR_COLORS = ("black", "brown", "blonde", "grey", "other")
 
 def fetch_customers(spark: SparkSession, data_dir: str, directory: str) -> DataFrame:
     """The customers, through a CSV copy in ``directory`` that is made on first use."""
-    return fetch_through_copy(spark, partial(catalog.customers, spark, data_dir), directory, COPY_NAME, catalog.CUSTOMER_SCHEMA)
+    source = partial(catalog.customers, spark, data_dir)
+    return fetch_through_copy(spark, source, directory, COPY_NAME, catalog.CUSTOMER_SCHEMA)
 
 
 def customer_cached_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,10 +81,12 @@ def encode_split_scale(spark: SparkSession, data_dir: str, out_dir: str | None =
     with cached(fetch_customers(spark, data_dir, workspace.root)) as customers:
         encoder, rows = _encode_and_split(customers)
         full = write_table(rows, workspace.path("full"), SPLIT)
-    x, y = separate_target(scale_within_groups(full, SPLIT, SCALED_FEATURES), TARGET, [KEY, SPLIT])
+    both_scales = scale_within_groups(full, SPLIT, SCALED_FEATURES, SCALED)
+    scaled = both_scales.withColumns({name: F.col(name + SCALED) for name in SCALED_FEATURES})
+    x, y = separate_target(select_columns(scaled, full.columns), TARGET, [KEY, SPLIT])
     write_xy = partial(write_tables, {"X": x, "y": y}, workspace.folder, SPLIT)
     in_parallel(spark, [write_xy, partial(write_table, table_shape(full, SPLIT), workspace.path("shapes"))])
-    return scale_within_groups(full, SPLIT, SCALED_FEATURES, SCALED).select(
+    return both_scales.select(
         KEY, SPLIT, _indicator_list(encoder), *SCALED_FEATURES, TARGET, *(name + SCALED for name in SCALED_FEATURES)
     )
 
@@ -93,7 +108,8 @@ def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str |
         return stored.select(KEY, SPLIT, _indicator_list(encoder), *SCALED_FEATURES, TARGET)
 
     with cached(fetch_customers(spark, data_dir, workspace.root)) as customers:
-        result, _ = in_parallel(spark, [partial(prepare, customers), partial(_write_inspection, customers, workspace.folder)])
+        inspect = partial(_write_inspection, customers, workspace.folder)
+        result, _ = in_parallel(spark, [partial(prepare, customers), inspect])
     return result
 
 
@@ -118,7 +134,7 @@ def one_hot_replace(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return customers.select(
         KEY,
         F.lit(len(encoder.indicators)).alias("indicator_count"),
-        encoder.set_labels("_").alias("set_names"),
+        F.array_compact(F.array(*encoder.set_labels("_"))).alias("set_names"),
         encoder.set_ordinals().alias("set_ordinals"),
     )
 
@@ -135,6 +151,24 @@ def minmax_train_fit(
     return scaled.select(KEY, split.alias(SPLIT), *(name + SCALED for name in features))
 
 
+def minmax_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age and income scaled by train's ranges and by each split's own, to see how far the two methods disagree."""
+    rows = assign_splits(catalog.customers(spark, data_dir).select(KEY, *SCALED_FEATURES), KEY, MODELLING_SPLIT)
+    on_train = MinMaxScaler.fit(rows.where(is_train()), SCALED_FEATURES).transform(rows, "_on_train")
+    return scale_within_groups(on_train, SPLIT, SCALED_FEATURES, "_on_own_split").drop(*SCALED_FEATURES)
+
+
+def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns that each way of splitting gives to train, validate and test."""
+    customers = catalog.customers(spark, data_dir)
+
+    def shapes(scheme: str) -> DataFrame:
+        parts = assign_splits(customers, KEY, SPLIT_SCHEMES[scheme])
+        return table_shape(parts, SPLIT).select(F.lit(scheme).alias("scheme"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, [partial(shapes, scheme) for scheme in SPLIT_SCHEMES]))
+
+
 def random_attributes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a way of travelling, a group size and a hair colour for every customer, the same on every run."""
     ways, odds = zip(*TRANSPORTATION_ODDS.items(), strict=True)
@@ -161,14 +195,15 @@ def saved_preparation_apply(
         F.col("annual_income_outlier").alias("income_outlier"),
         *(name + SCALED for name in SCALED_FEATURES),
         _indicator_list(saved.encoder),
-        F.array_join(saved.encoder.unseen_labels("="), "|").alias("unseen_levels"),
+        F.concat_ws("|", *saved.encoder.unseen_labels("=")).alias("unseen_levels"),
     )
 
 
 def _encode_and_split(customers: DataFrame) -> tuple[OneHotEncoder, DataFrame]:
     """Levels come from all customers, so that every split has the same columns."""
-    fits = [partial(OneHotEncoder.fit, customers, TEXT_FEATURES), partial(assign_splits, customers, KEY, MODELLING_SPLIT)]
-    encoder, rows = in_parallel(customers.sparkSession, fits)
+    find_levels = partial(OneHotEncoder.fit, customers, TEXT_FEATURES)
+    split = partial(assign_splits, customers, KEY, MODELLING_SPLIT)
+    encoder, rows = in_parallel(customers.sparkSession, [find_levels, split])
     return encoder, encoder.append(rows)
 
 
@@ -184,4 +219,4 @@ def _write_inspection(customers: DataFrame, folder: str) -> None:
 
 
 def _indicator_list(encoder: OneHotEncoder) -> Column:
-    return F.array_join(encoder.set_labels("="), "|").alias("indicators")
+    return F.concat_ws("|", *encoder.set_labels("=")).alias("indicators")

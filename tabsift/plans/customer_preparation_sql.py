@@ -5,7 +5,8 @@ from tabsift.plans.shared_sql import fences, for_each, min_max_scaled, summary_r
 
 _TEXT_CELLS = for_each(
     ("gender", "transportation", "hair_color"),
-    "SELECT customer_id, loaded_at, {i} AS place, '{c}' AS name, {c} AS level FROM mall_customers WHERE {c} IS NOT NULL",
+    """SELECT customer_id, loaded_at, {i} AS place, '{c}' AS name, {c} AS level
+       FROM mall_customers WHERE {c} IS NOT NULL""",
 )
 
 CUSTOMER_CACHED_EXTRACT = """
@@ -17,7 +18,8 @@ CUSTOMER_SUMMARY = summary_report(catalog.CUSTOMERS, catalog.CUSTOMER_SCHEMA)
 ONE_HOT_APPEND = """
 SELECT *, [(hair_color IS NOT DISTINCT FROM level)::INT FOR level IN indicator_names] AS indicator_values
 FROM (SELECT customer_id, hair_color,
-             (SELECT coalesce(list_sort(list_distinct(list(hair_color)))[2:], []) FROM mall_customers) AS indicator_names
+             (SELECT coalesce(list_sort(list_distinct(list(hair_color)))[2:], [])
+              FROM mall_customers) AS indicator_names
       FROM mall_customers)
 """
 

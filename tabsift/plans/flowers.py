@@ -1,5 +1,6 @@
 """Clustering measured flowers, whose recorded species shows how well the clusters fit."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.values import constant
 from tabsift.operators.clustering import ClusterModel, KMeans
-from tabsift.operators.clustering.diagnostics import assign_side_by_side, cross_tabulate
+from tabsift.operators.clustering.diagnostics import (
+    COMPARED_COUNTS,
+    ELBOW_COUNTS,
+    assign_side_by_side,
+    cross_tabulate,
+    elbow_table,
+)
 from tabsift.operators.columns import separate_target
 from tabsift.operators.missing import nan_to_null
 from tabsift.operators.profile import group_means
@@ -23,12 +30,12 @@ MEASURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 SEPAL = ("sepal_length", "sepal_width")
 LENGTHS = ("petal_length", "sepal_length")
 CLUSTERS = 3
-COMPARED_COUNTS = range(2, 6)
 
 
 def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of flowers and the mean of every measure per species."""
-    return group_means(catalog.flowers(spark, data_dir), "species", MEASURES).withColumnRenamed("row_count", "flower_count")
+    means = group_means(catalog.flowers(spark, data_dir), "species", MEASURES)
+    return means.withColumnRenamed("row_count", "flower_count")
 
 
 def sample_n(spark: SparkSession, data_dir: str, rows: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,6 +43,13 @@ def sample_n(spark: SparkSession, data_dir: str, rows: int = 10, seed: int = DEF
     return sample_rows(nan_to_null(catalog.flowers(spark, data_dir)), rows, KEY, seed)
 
 
+def split_xy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split the flowers for predicting their species, and store the unscaled ``X`` and ``y`` of each split."""
+    flowers = assign_splits(nan_to_null(catalog.flowers(spark, data_dir)), KEY, MODELLING_SPLIT)
+    _write_xy(flowers, Workspace.of(spark, "split_xy", out_dir))
+    return flowers
+
+
 def flower_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cluster flowers by petal and sepal length, and put every flower beside the centre of its cluster.
 
@@ -45,7 +59,8 @@ def flower_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = No
     fit = _kmeans(LENGTHS).fit(flowers, CLUSTERS)
     tables = {"centres": fit.recentred().table(spark), "species_means": group_means(flowers, "species", MEASURES)}
     write_tables(tables, Workspace.of(spark, "flower_clusters", out_dir).folder)
-    labelled = fit.model.assign(nan_to_null(flowers.select(KEY, *LENGTHS, "species")), cluster="number", label="cluster")
+    shown = nan_to_null(flowers.select(KEY, *LENGTHS, "species"))
+    labelled = fit.model.assign(shown, cluster="number", label="cluster")
     centre = fit.mean_of(F.col("number"))
     return labelled.withColumns({f"centre_{name}": centre[axis] for axis, name in enumerate(LENGTHS)}).drop("number")
 
@@ -61,16 +76,15 @@ def flower_scaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | No
     rows = scaler.transform(flowers, SCALED)
     scaled_sepal = [name + SCALED for name in SEPAL]
 
-    def fit(df: DataFrame, features: list[str], name: str) -> ClusterModel:
+    def fit(df: DataFrame, features: Sequence[str], name: str) -> ClusterModel:
         result = _kmeans(features).fit(df, CLUSTERS)
         write_table(result.table(spark), workspace.path(name))
         return result.model
 
-    x, y = separate_target(scaler.transform(flowers), "species", [KEY, SPLIT], MEASURES)
     steps = [
         partial(fit, rows, SEPAL, "raw_centres"),
         partial(fit, rows.where(is_train()), scaled_sepal, "scaled_centres"),
-        partial(write_tables, {"X": x, "y": y}, workspace.folder, SPLIT),
+        partial(_write_xy, scaler.transform(flowers), workspace),
     ]
     raw, scaled, _ = in_parallel(spark, steps)
     labelled = scaled.assign(raw.assign(rows, cluster="raw_cluster"))
@@ -78,6 +92,11 @@ def flower_scaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | No
     return labelled.select(KEY, "species", SPLIT, *scaled_sepal, "raw_cluster", in_train)
 
 
+def flower_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inertia of the best clustering by sepal size for each k from 2 to 11, with its elbow score."""
+    return elbow_table(spark, _kmeans(SEPAL).sweep(catalog.flowers(spark, data_dir), ELBOW_COUNTS))
+
+
 def multi_k_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flower's cluster by sepal size for each k from 2 to 5, to compare the clusterings side by side."""
     flowers = catalog.flowers(spark, data_dir).select(KEY, *SEPAL)
@@ -93,6 +112,11 @@ def clusters_against_species(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("centre", constant(model.centres, "array<array<double>>")[F.col("cluster")])
 
 
-def _kmeans(features) -> KMeans:
+def _write_xy(flowers: DataFrame, workspace: Workspace) -> None:
+    x, y = separate_target(flowers, "species", [KEY, SPLIT], MEASURES)
+    write_tables({"X": x, "y": y}, workspace.folder, SPLIT)
+
+
+def _kmeans(features: Sequence[str]) -> KMeans:
     # Measures have one decimal, so any number of flowers folds into few points.
     return KMeans(features, fold_equal_points=True)

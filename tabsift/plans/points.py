@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.operators.clustering import KMeans
+from tabsift.operators.clustering.diagnostics import ELBOW_COUNTS, elbow_table
 from tabsift.operators.csv_lines import OK, infer_column_types, parse_numbers
 from tabsift.operators.splitting import EXPLORATION_SPLIT, SPLIT, assign_splits, is_train
 from tabsift.plans import catalog
@@ -43,7 +44,11 @@ def point_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     points = assign_splits(_points(lines), KEY, EXPLORATION_SPLIT)
     train = points.where(is_train()).drop(SPLIT)
     fit = KMeans(AXES, seed=TRAIN_SEED).fit(train, TRAIN_CLUSTERS)
-    tables = {"train": fit.model.assign(train), "centres": fit.recentred().table(spark), "quarantine": _quarantine(lines)}
+    tables = {
+        "train": fit.model.assign(train),
+        "centres": fit.recentred().table(spark),
+        "quarantine": _quarantine(lines),
+    }
     write_tables(tables, Workspace.of(spark, "point_clusters", out_dir).folder)
     labelled = fit.model.assign(points).withColumn("cluster", F.when(is_train(), F.col("cluster")))
     centre = fit.mean_of(F.col("cluster"))
@@ -62,6 +67,12 @@ def point_clusters_whole(spark: SparkSession, data_dir: str, out_dir: str | None
     return fit.table(spark, prefix="centre_").withColumn("total_points", F.lit(fit.rows).cast("bigint"))
 
 
+def point_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inertia of the best clustering of the training points for each k from 2 to 11, with its elbow score."""
+    points = assign_splits(_points(_parse_lines(spark, data_dir)), KEY, EXPLORATION_SPLIT)
+    return elbow_table(spark, KMeans(AXES, seed=TRAIN_SEED).sweep(points.where(is_train()), ELBOW_COUNTS))
+
+
 def _parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse once; only the lines that go to quarantine need their text afterwards."""
     parsed = parse_numbers(catalog.point_lines(spark, data_dir), AXES)

@@ -6,8 +6,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.functions.labels import recode
 from tabsift.operators import distributions, ordering, profile, sketches
 from tabsift.operators.columns import text_columns
+from tabsift.operators.missing import nan_to_null
 from tabsift.operators.outliers import fence_bounds
 from tabsift.plans import catalog
 from tabsift.plans.workspace import Workspace
@@ -19,9 +21,15 @@ DOMINANT_SHARE = 0.005
 WATCHED_FOR_DOMINANCE = {catalog.TRANSACTIONS: ["parcelid"], catalog.PROPERTIES: ["regionidzip", "propertyzoningdesc"]}
 
 
+def head_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first property records by id, for a first look."""
+    return nan_to_null(ordering.head(catalog.properties(spark, data_dir), "id", rows))
+
+
 def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape and the columns of the source tables: position, type, kind and number of values."""
-    return _per_table(spark, data_dir, (catalog.PROPERTIES, catalog.TRANSACTIONS, catalog.CUSTOMERS), profile.column_info)
+    tables = (catalog.PROPERTIES, catalog.TRANSACTIONS, catalog.CUSTOMERS)
+    return _per_table(spark, data_dir, tables, profile.column_info)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +43,9 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.value_counts(properties, [*text_columns(properties), "propertylandusetypeid"])
 
 
-def column_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None, exclude: Sequence[str] = ()) -> DataFrame:
+def column_roles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclude: Sequence[str] = ()
+) -> DataFrame:
     """Count the distinct values of every property column and class it as categorical or numeric.
 
     It stores the result as ``roles``, and the values of the categorical columns as ``categories``.
@@ -48,6 +58,18 @@ def column_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return roles
 
 
+def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct text of the customer and flower tables, missing included, to spot stray spellings."""
+    tables = (catalog.CUSTOMERS, catalog.FLOWERS)
+    return _per_table(spark, data_dir, tables, lambda df: profile.distinct_values(df, text_columns(df)))
+
+
+def county_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property records per county code, with the county's name; a code without a name needs attention."""
+    counts = catalog.properties(spark, data_dir).groupBy("fips").agg(F.count("*").alias("record_count"))
+    return counts.select("fips", recode(F.col("fips"), catalog.COUNTIES).alias("county"), "record_count")
+
+
 def zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the properties with an impossible zero for living area, lot, bedrooms or bathrooms."""
     return profile.zero_counts(catalog.properties(spark, data_dir), catalog.NEVER_ZERO)
@@ -88,7 +110,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant parcels, postal areas and zoning texts, found without counting every distinct value."""
 
     def search(table: str) -> DataFrame:
-        return sketches.frequent_values(read_table(spark, data_dir, table), WATCHED_FOR_DOMINANCE[table], DOMINANT_SHARE)
+        rows = read_table(spark, data_dir, table)
+        return sketches.frequent_values(rows, WATCHED_FOR_DOMINANCE[table], DOMINANT_SHARE)
 
     found = in_parallel(spark, [partial(search, table) for table in WATCHED_FOR_DOMINANCE])
     return reduce(DataFrame.union, found).withColumnRenamed("frequency", "frequency_estimate")

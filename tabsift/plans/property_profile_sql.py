@@ -1,7 +1,16 @@
 """The results of :mod:`tabsift.plans.property_profile`, in SQL."""
 
 from tabsift.plans import catalog
-from tabsift.plans.shared_sql import PROPERTIES, PROPERTY_COLUMNS, PROPERTY_NUMBERS, PROPERTY_VALUES, columns_of, for_each, without_nan
+from tabsift.plans.shared_sql import (
+    COUNTY,
+    PROPERTIES,
+    PROPERTY_COLUMNS,
+    PROPERTY_NUMBERS,
+    PROPERTY_VALUES,
+    columns_of,
+    for_each,
+    without_nan,
+)
 
 _TEXTS = [name for name, kind in PROPERTY_COLUMNS.items() if kind == "string"]
 _SCHEMAS = {
@@ -10,9 +19,12 @@ _SCHEMAS = {
     catalog.CUSTOMERS: catalog.CUSTOMER_SCHEMA,
 }
 
+HEAD_ROWS = f"SELECT * FROM {PROPERTIES} ORDER BY id LIMIT 5"
+
 COLUMN_INFO = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS table_name, '{name}' AS column_name, {ordinal} AS ordinal, '{kind.removesuffix("_ntz")}' AS data_type,
+SELECT '{table}' AS table_name, '{name}' AS column_name, {ordinal} AS ordinal,
+       '{kind.removesuffix("_ntz")}' AS data_type,
        data_type = 'string' AS is_categorical, data_type IN ('bigint', 'double') AS is_number,
        count({name}) AS non_null, count(*) AS row_count, {len(columns_of(schema))} AS column_count
 FROM {without_nan(table, schema)}"""
@@ -44,6 +56,17 @@ SELECT *, CASE WHEN column_name IN {_TEXTS} OR distinct_count < 4 THEN 'categori
 FROM ({for_each(PROPERTY_COLUMNS, _DISTINCT)})
 """
 
+_CUSTOMER_TEXTS = for_each(
+    ("gender", "transportation", "hair_color"), "SELECT DISTINCT 'mall_customers', '{c}', {c} FROM mall_customers"
+)
+
+DISTINCT_VALUES = f"""
+SELECT DISTINCT 'flowers' AS table_name, 'species' AS column_name, species AS value_text FROM flowers
+UNION ALL {_CUSTOMER_TEXTS}
+"""
+
+COUNTY_COUNTS = f"SELECT fips, {COUNTY} AS county, count(*) AS record_count FROM properties_2017 GROUP BY fips"
+
 ZERO_COUNTS = for_each(
     catalog.NEVER_ZERO,
     "SELECT '{c}' AS column_name, count(*) FILTER ({c} = 0) AS zero_rows, count(*) AS row_count FROM properties_2017",
@@ -69,7 +92,8 @@ FROM (SELECT *, unnest(range(bins))::INT AS bin FROM axes) LEFT JOIN counts USIN
 """
 
 _BINNED = """SELECT id, {i} AS place, '{c}' AS name,
-    least(coalesce(floor(({c} - min({c}) OVER ()) * 20 / nullif(max({c}) OVER () - min({c}) OVER (), 0)), 0), 19)::INT AS bin
+    least(coalesce(floor(({c} - min({c}) OVER ()) * 20 / nullif(max({c}) OVER () - min({c}) OVER (), 0)), 0),
+          19)::INT AS bin
     FROM properties_2017 WHERE isfinite({c})"""
 
 PAIR_GRID = f"""

@@ -40,7 +40,8 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, out_dir: str | None
         (name, count, threshold, name in kept, kept.index(name) if name in kept else None)
         for name, count in completeness.present.items()
     ]
-    return small_table(spark, verdicts, "column_name string, non_null bigint, threshold bigint, kept boolean, new_ordinal int")
+    schema = "column_name string, non_null bigint, threshold bigint, kept boolean, new_ordinal int"
+    return small_table(spark, verdicts, schema)
 
 
 def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +56,10 @@ def handle_missing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     properties = catalog.properties(spark, data_dir)
     completeness = missing.Completeness.measure(properties)
-    tables = {
-        f"pruned_{percent}": missing.drop_sparse_rows(select_columns(properties, completeness.dense_columns(percent / 100)))
-        for percent in COLUMN_PERCENTS
-    }
+    tables = {}
+    for percent in COLUMN_PERCENTS:
+        dense = select_columns(properties, completeness.dense_columns(percent / 100))
+        tables[f"pruned_{percent}"] = missing.drop_sparse_rows(dense)
     stored = write_tables(tables, Workspace.of(spark, "handle_missing", out_dir).folder)
     survivors = [
         table.select(

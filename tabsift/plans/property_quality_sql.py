@@ -1,6 +1,14 @@
 """The results of :mod:`tabsift.plans.property_quality`, in SQL."""
 
-from tabsift.plans.shared_sql import PROPERTIES, PROPERTY_COLUMNS, PROPERTY_NUMBERS, PROPERTY_VALUES, fences, for_each, min_max_scaled
+from tabsift.plans.shared_sql import (
+    PROPERTIES,
+    PROPERTY_COLUMNS,
+    PROPERTY_NUMBERS,
+    PROPERTY_VALUES,
+    fences,
+    for_each,
+    min_max_scaled,
+)
 
 _CELL = "SELECT id, {i} AS ordinal, '{c}' AS column_name, {c} IS NOT NULL AS filled FROM p"
 _COUNT = "SELECT {i} AS ordinal, '{c}' AS column_name, count({c}) AS non_null, count(*) AS n FROM p"

@@ -26,12 +26,14 @@ TRAVEL_FEATURES_WITH_SEGMENT = ("gender", "segment", "group_size", "hair_color")
 TRAVEL_FEATURES_WITHIN_SEGMENT = ("gender", "group_size", "hair_color")
 
 
-def cluster_as_feature(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def cluster_as_feature(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """A training table for transportation in which the segment replaces the columns that it was made from.
 
     It stores ``X``, ``y`` and, for comparison, ``X_raw`` with those columns instead of the segment.
     """
-    members = saved_segments(spark, model_path).members(catalog.customers(spark, data_dir), cluster=None, label="cluster")
+    members = segmented_customers(spark, data_dir, model_path).withColumnRenamed("segment", "cluster")
     x, y = separate_target(members, TRAVEL, KEY, ["gender", "cluster", "group_size", "hair_color"])
     x_raw, _ = separate_target(members, TRAVEL, KEY, RAW_TRAVEL_FEATURES)
     write_tables({"X": x, "y": y, "X_raw": x_raw}, Workspace.of(spark, "cluster_as_feature", out_dir).folder)
@@ -54,12 +56,15 @@ def cluster_as_target(
     return table
 
 
-def cluster_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def cluster_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Store one table per segment, without the columns that define it, and read them all back."""
     model = saved_segments(spark, model_path)
     customers = catalog.customers(spark, data_dir).select(KEY, *OTHER_ATTRIBUTES, *model.features)
     path = Workspace.of(spark, "cluster_segments", out_dir).path("segments")
-    return training_tables.write_cluster_tables(customers, model, path, "segment").select(KEY, "segment", *OTHER_ATTRIBUTES)
+    stored = training_tables.write_cluster_tables(customers, model, path, "segment")
+    return stored.select(KEY, "segment", *OTHER_ATTRIBUTES)
 
 
 def transportation_classifier(
@@ -75,10 +80,13 @@ def transportation_classifier(
     for output, classifier in zip(inputs, in_parallel(spark, fits), strict=True):
         rows = classifier.predict(rows, output)
     workspace = Workspace.of(spark, "transportation_classifier", out_dir)
-    return _store_predictions(rows.select(KEY, "segment", TRAVEL, SPLIT, *inputs), workspace, TRAVEL, list(inputs), [SPLIT])
+    scored = rows.select(KEY, "segment", TRAVEL, SPLIT, *inputs)
+    return _store_predictions(scored, workspace, TRAVEL, list(inputs), [SPLIT])
 
 
-def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def segment_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Learn to place customers in a segment from attributes that were not used to make the segments.
 
     The ``classifier`` is saved for new customers, and its ``accuracy`` on each split is stored.
@@ -95,7 +103,9 @@ def segment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
-def per_segment_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def per_segment_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Train a transportation model for each segment and score every customer with their own.
 
     The ``accuracy`` per segment and split is stored.
@@ -113,7 +123,9 @@ def _split_travellers(spark: SparkSession, data_dir: str, model_path: str | None
     return assign_splits(travellers, KEY, SMALL_HOLDOUT_SPLIT)
 
 
-def _store_predictions(scored: DataFrame, workspace: Workspace, target: str, outputs: list[str], by: list[str]) -> DataFrame:
+def _store_predictions(
+    scored: DataFrame, workspace: Workspace, target: str, outputs: list[str], by: list[str]
+) -> DataFrame:
     stored = write_table(scored, workspace.path("predictions"))
     write_table(accuracy(stored, target, outputs, by), workspace.path("accuracy"))
     return stored

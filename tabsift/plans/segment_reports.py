@@ -32,7 +32,8 @@ def segment_profile(spark: SparkSession, data_dir: str, model_path: str | None =
     """Each segment's size, share, mean features and inertia, as a basis for naming it."""
     model = saved_segments(spark, model_path)
     profile = diagnostics.cluster_profile(catalog.customers(spark, data_dir), model, [*model.features, "group_size"])
-    return profile.withColumnsRenamed({"label": "segment", "row_count": "customer_count", "percent_rows": "percent_customers"})
+    names = {"label": "segment", "row_count": "customer_count", "percent_rows": "percent_customers"}
+    return profile.withColumnsRenamed(names)
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -41,16 +42,18 @@ def cluster_silhouette(spark: SparkSession, data_dir: str, model_path: str | Non
     fit = measure(customers, saved_segments(spark, model_path))
     (means,) = diagnostics.silhouettes(customers, [fit])
     overall = diagnostics.overall_silhouette(fit, means)
-    rows = [(name, size, mean, overall) for name, size, mean in zip(fit.model.labels, fit.sizes, means, strict=True) if size]
-    return small_table(spark, rows, "segment string, customer_count bigint, mean_silhouette double, overall_silhouette double")
+    segments = zip(fit.model.labels, fit.sizes, means, strict=True)
+    schema = "segment string, customer_count bigint, mean_silhouette double, overall_silhouette double"
+    return small_table(spark, [(name, size, mean, overall) for name, size, mean in segments if size], schema)
 
 
 def cluster_centroids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every segmented customer beside the mean age and income of their cluster, in unscaled units."""
     measures = ["age", "annual_income"]
-    members = saved_segments(spark, model_path).members(catalog.customers(spark, data_dir)).select(KEY, *measures, "cluster")
+    members = saved_segments(spark, model_path).members(catalog.customers(spark, data_dir))
+    label = prefix_label(F.col("cluster"), "Cluster ").alias("cluster_label")
     beside = diagnostics.with_centroids(members, "cluster", measures)
-    return beside.withColumn("cluster", prefix_label(F.col("cluster"), "Cluster ")).withColumnRenamed("cluster", "cluster_label")
+    return beside.select(KEY, *measures, label, *(f"centroid_{name}" for name in measures))
 
 
 def cluster_facets(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

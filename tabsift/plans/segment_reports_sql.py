@@ -37,7 +37,8 @@ SELECT customer_id, age, annual_income, 'Cluster ' || cluster AS cluster_label,
 FROM {SEGMENTED_CUSTOMERS}
 """
 
-_BIN = "least(coalesce(floor(({c} - min({c}) OVER ()) * 10 / nullif(max({c}) OVER () - min({c}) OVER (), 0)), 0), 9)::INT"
+_BIN = """least(coalesce(floor(({c} - min({c}) OVER ()) * 10 / nullif(max({c}) OVER () - min({c}) OVER (), 0)), 0),
+                9)::INT"""
 
 CLUSTER_FACETS = f"""
 SELECT segment, income_bin, score_bin, count(*) AS customer_count, avg(age) AS mean_age

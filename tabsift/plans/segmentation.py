@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.values import all_finite
 from tabsift.operators.clustering import ClusterFit, ClusterModel, KMeans, refit
-from tabsift.operators.clustering.diagnostics import assign_side_by_side, elbow_scores, overall_silhouette, silhouettes
+from tabsift.operators.clustering.diagnostics import (
+    ELBOW_COUNTS,
+    assign_side_by_side,
+    elbow_scores,
+    overall_silhouette,
+    silhouettes,
+)
 from tabsift.operators.profile import table_shape
 from tabsift.operators.scaling import SCALED, MinMaxScaler
 from tabsift.operators.splitting import MODELLING_SPLIT, SMALL_HOLDOUT_SPLIT, SPLIT, assign_splits, is_train
@@ -21,7 +27,6 @@ from tabsift.sources.parquet import write_table, write_tables
 
 FEATURES = ("age", "annual_income", "spending_score")
 SEGMENTS = 4
-CANDIDATE_COUNTS = range(2, 12)
 
 # Segment names, richer first, for the two clusters that spend most and for the two that spend least.
 HIGH_SPENDER_NAMES = ("young_ballers", "young_spending_above")
@@ -110,7 +115,7 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     fits = _kmeans(scaler).fit_every_start(customers, SEGMENTS)
     best = min(range(len(fits)), key=lambda start: fits[start].inertia)
     _save(spark, Workspace.of(spark, "kmeans_restarts", out_dir), fits[best].model, scaler)
-    rows = [(start, _scaled_centres(fit, scaler), fit.inertia, start == best, fit.rows) for start, fit in enumerate(fits)]
+    rows = [(n, _scaled_centres(fit, scaler), fit.inertia, n == best, fit.rows) for n, fit in enumerate(fits)]
     schema = "start_no int, centres array<array<double>>, inertia double, is_best boolean, point_count bigint"
     return small_table(spark, rows, schema)
 
@@ -149,7 +154,9 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, out_dir: str | None
     return small_table(spark, rows, schema)
 
 
-def kmeans_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def kmeans_warm_start(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Refit the saved segments to the present customers, starting from their centres so that the names carry over."""
     fit = refit(catalog.customers(spark, data_dir), saved_segments(spark, model_path), fold_equal_points=True)
     fit.model.save(spark, Workspace.of(spark, "kmeans_warm_start", out_dir).path("model.json"))
@@ -169,7 +176,7 @@ def _kmeans(scaler: MinMaxScaler) -> KMeans:
 
 def _sweep(customers: DataFrame, scaler: MinMaxScaler) -> dict[int, ClusterFit]:
     """The best fit for each candidate k that does not exceed the number of distinct points."""
-    return {k: fit for k, fit in _kmeans(scaler).sweep(customers, CANDIDATE_COUNTS).items() if fit.model.k == k}
+    return {k: fit for k, fit in _kmeans(scaler).sweep(customers, ELBOW_COUNTS).items() if fit.model.k == k}
 
 
 def _scaled_centres(fit: ClusterFit, scaler: MinMaxScaler) -> list[list[float]]:

@@ -28,7 +28,8 @@ def for_each(names, template: str) -> str:
 def finite_values(table: str, names) -> str:
     """A subquery of ``column_name`` and ``v``, with a row per finite value of the columns ``names``."""
     casts = ", ".join(f"{name}::DOUBLE AS {name}" for name in names)
-    return f"(SELECT * FROM (UNPIVOT (SELECT {casts} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE v) WHERE isfinite(v))"
+    stacked = f"UNPIVOT (SELECT {casts} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE v"
+    return f"(SELECT * FROM ({stacked}) WHERE isfinite(v))"
 
 
 def fences(table: str, name: str) -> str:

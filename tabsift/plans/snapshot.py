@@ -22,7 +22,7 @@ SNAPSHOT_FILE = "property_snapshot.csv"
 
 DECODED_COLUMNS = [decoded_as for _, decoded_as in catalog.CODE_TABLES.values()]
 SNAPSHOT_SCHEMA = ", ".join(
-    [catalog.PROPERTY_SCHEMA, "logerror double", "transactiondate date", *(f"{name} string" for name in DECODED_COLUMNS)]
+    [catalog.PROPERTY_SCHEMA, "logerror double, transactiondate date", *(f"{name} string" for name in DECODED_COLUMNS)]
 )
 
 # Why a record is left out of the snapshot, in the order in which the rules apply, and last that it is not.
@@ -77,10 +77,11 @@ def snapshot_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("transactiondate").alias("latest_date"), F.max_by("count", "transactiondate").alias("sales"))
     )
     records = catalog.properties(spark, data_dir).select("parcelid", "propertylandusetypeid", "latitude", "longitude")
+    is_home = F.col("property_type").eqNullSafe(SINGLE_FAMILY)
     # Reducing the records per parcel first leaves the join at most four rows for any key.
     parcels = (
         decode(records, [catalog.code_table(spark, data_dir, catalog.LAND_USE)])
-        .groupBy("parcelid", F.col("property_type").eqNullSafe(SINGLE_FAMILY).alias("is_home"), _has_coordinates().alias("located"))
+        .groupBy("parcelid", is_home.alias("is_home"), _has_coordinates().alias("located"))
         .agg(F.count("*").alias("records"))
         .join(latest, "parcelid", "left")
     )
@@ -130,9 +131,12 @@ def snapshot_merge(
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def per_record(snapshot: DataFrame, when: str) -> DataFrame:
-        return snapshot.groupBy("id").agg(F.count("*").alias(f"rows_{when}"), F.max("transactiondate").alias(f"date_{when}"))
+        return snapshot.groupBy("id").agg(
+            F.count("*").alias(f"rows_{when}"), F.max("transactiondate").alias(f"date_{when}")
+        )
 
-    both = per_record(before, "before").join(per_record(after, "after"), "id", "full").fillna(0, ["rows_before", "rows_after"])
+    paired = per_record(before, "before").join(per_record(after, "after"), "id", "full")
+    both = paired.fillna(0, ["rows_before", "rows_after"])
     kind = (
         F.when(F.col("rows_before") == 0, "inserted")
         .when(F.col("rows_after") == 0, "deleted")

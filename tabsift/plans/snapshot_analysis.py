@@ -147,7 +147,8 @@ def property_location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stage(usable.select("id", *LOCATION_FEATURES, "logerror"))
     fit = KMeans(LOCATION_FEATURES, MinMaxScaler.fit(rows, LOCATION_FEATURES).factors).fit(rows, LOCATION_CLUSTERS)
     labelled = fit.model.assign(rows).withColumn("cluster_size", fit.size_of(F.col("cluster")))
-    return with_centroids(labelled, "cluster", "logerror").withColumnRenamed("centroid_logerror", "cluster_mean_logerror")
+    with_errors = with_centroids(labelled, "cluster", "logerror")
+    return with_errors.withColumnRenamed("centroid_logerror", "cluster_mean_logerror")
 
 
 def _name_list(names: list[str]) -> Column:

@@ -9,7 +9,8 @@ from tabsift.plans.snapshot_sql import PROPERTY_SNAPSHOT
 
 _NUMBERS = numbers_of(SNAPSHOT_SCHEMA)
 _OTHERS = [name for name in columns_of(SNAPSHOT_SCHEMA) if name not in _NUMBERS]
-_NUMBER_CELL = "SELECT row_id, '{c}' AS name, true AS is_number, {c} IS NOT NULL AS filled, {c}::DOUBLE AS v FROM numbered"
+_NUMBER_CELL = """SELECT row_id, '{c}' AS name, true AS is_number, {c} IS NOT NULL AS filled, {c}::DOUBLE AS v
+                  FROM numbered"""
 _OTHER_CELL = "SELECT row_id, '{c}', false, {c} IS NOT NULL, NULL FROM numbered"
 _CELLS = f"{for_each(_NUMBERS, _NUMBER_CELL)} UNION ALL {for_each(_OTHERS, _OTHER_CELL)}"
 
@@ -19,7 +20,8 @@ def _pruned(cells: str, column_share: float, row_share: float) -> str:
         window = f"OVER (PARTITION BY {unit})"
         return f"sum(filled::INT) {window} >= round_even({share}::DOUBLE * count(*) {window}, 0)"
 
-    return f"SELECT * FROM (SELECT * FROM {cells} QUALIFY {dense('name', column_share)}) QUALIFY {dense('row_id', row_share)}"
+    dense_columns = f"SELECT * FROM {cells} QUALIFY {dense('name', column_share)}"
+    return f"SELECT * FROM ({dense_columns}) QUALIFY {dense('row_id', row_share)}"
 
 
 PROPERTY_CLEAN = f"""
@@ -43,7 +45,8 @@ WITH numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({P
 cells AS ({_CELLS}),
 pruned AS MATERIALIZED ({_pruned("cells", 0.6, 0.75)}),
 quartiles AS (
-    SELECT name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3 FROM pruned WHERE isfinite(v) GROUP BY name),
+    SELECT name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3
+    FROM pruned WHERE isfinite(v) GROUP BY name),
 wide AS (
     SELECT row_id, name, filled, v FROM pruned
     UNION ALL

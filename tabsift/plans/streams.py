@@ -64,7 +64,8 @@ def stream_county_errors(spark: SparkSession, data_dir: str, out_dir: str | None
     counties = stage(newest.select("parcelid", recode(F.col("fips"), catalog.COUNTIES).alias("area")))
     job = MonthlyErrors(spark, folder, counties, "parcelid", "transactiondate", "logerror")
     replay(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, _period_of_arrival(), job)
-    return job.report().toDF("county", "transaction_month", "transaction_count", "late_count", "mean_logerror", "mean_abs_logerror")
+    names = "county", "transaction_month", "transaction_count", "late_count", "mean_logerror", "mean_abs_logerror"
+    return job.report().toDF(*names)
 
 
 def stream_point_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +87,9 @@ def stream_segment_assign(
     return months.agg(F.count("*").alias("customer_count"), F.avg("squared_distance").alias("mean_squared_distance"))
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def stream_kmeans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Let the segment centres follow the stream of new customers month by month, without revisiting earlier ones."""
     job = MonthlyKMeans(spark, Workspace.of(spark, "stream_kmeans", out_dir).folder, saved_segments(spark, model_path))
     replay(catalog.customers(spark, data_dir), catalog.CUSTOMER_SCHEMA, _period_of_arrival(months=1), job)

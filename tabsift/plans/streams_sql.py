@@ -33,7 +33,8 @@ SELECT coalesce({COUNTY}, 'unknown') AS county, date_trunc('month', transactiond
        avg(logerror) FILTER (isfinite(logerror)) AS mean_logerror,
        avg(abs(logerror)) FILTER (isfinite(logerror)) AS mean_abs_logerror
 FROM predictions_2017
-LEFT JOIN (SELECT parcelid, fips FROM properties_2017 QUALIFY id = max(id) OVER (PARTITION BY parcelid)) USING (parcelid)
+LEFT JOIN (SELECT parcelid, fips FROM properties_2017
+           QUALIFY id = max(id) OVER (PARTITION BY parcelid)) USING (parcelid)
 WHERE transactiondate IS NOT NULL GROUP BY 1, 2
 """
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.values import all_finite, finite
 from tabsift.operators import joins
-from tabsift.operators.latest import latest_rows, latest_values, mark_preferred
+from tabsift.operators.latest import group_max, latest_rows, latest_values, mark_preferred
 from tabsift.operators.missing import nan_to_null
-from tabsift.operators.outliers import drop_outliers
+from tabsift.operators.outliers import drop_outliers, with_upper_outlier_distances
 from tabsift.operators.quantiles import summarize_numbers
 from tabsift.operators.running_profile import RunningProfile
 from tabsift.operators.sketches import approx_fences, approx_quartiles_by
@@ -33,6 +33,11 @@ def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_outliers(catalog.transactions(spark, data_dir), "logerror")
 
 
+def upper_outlier_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with the distance by which its estimate error exceeds the upper fence."""
+    return with_upper_outlier_distances(nan_to_null(catalog.transactions(spark, data_dir)), "logerror")
+
+
 def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each transaction as kept or not, by fences from approximate quartiles of the estimate error."""
     transactions = catalog.transactions(spark, data_dir)
@@ -50,10 +55,16 @@ def approx_error_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of the estimate error per postal area, taken from each parcel's newest record."""
     areas = latest_values(catalog.properties(spark, data_dir), "parcelid", "id", "regionidzip").dropna()
     errors = catalog.transactions(spark, data_dir).select("parcelid", "logerror").where(all_finite(["logerror"]))
-    quartiles = approx_quartiles_by(joins.lookup_join(errors, areas, "parcelid"), "regionidzip", "logerror", AREA_RANK_ERROR)
+    placed = joins.lookup_join(errors, areas, "parcelid")
+    quartiles = approx_quartiles_by(placed, "regionidzip", "logerror", AREA_RANK_ERROR)
     return quartiles.withColumnsRenamed({"min_value": "min_logerror", "max_value": "max_logerror"})
 
 
+def latest_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of each parcel's latest transaction."""
+    return group_max(catalog.transactions(spark, data_dir), "parcelid", "transactiondate")
+
+
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parcel's transactions on its latest date, ties included, with the last to arrive marked as chosen."""
     latest = latest_rows(catalog.transactions(spark, data_dir), "parcelid", "transactiondate")

@@ -12,6 +12,17 @@ IQR_FILTER = f"""
 SELECT t.* FROM predictions_2017 t JOIN {fences("predictions_2017", "logerror")} ON low < logerror AND logerror < high
 """
 
+UPPER_OUTLIER_DISTANCE = f"""
+WITH bounds AS {fences("predictions_2017", "logerror")}
+SELECT *, if(logerror IS NULL, NULL, greatest(logerror - (SELECT high FROM bounds), 0)) AS logerror_outliers
+FROM {TRANSACTIONS}
+"""
+
+LATEST_DATES = """
+SELECT parcelid, max(transactiondate) AS transactiondate FROM predictions_2017
+WHERE parcelid IS NOT NULL AND transactiondate IS NOT NULL GROUP BY parcelid
+"""
+
 LATEST_PER_KEY = f"""
 SELECT parcelid, transactiondate, logerror, loaded_at, count(*) OVER (PARTITION BY parcelid) AS tied_rows,
        row_number() OVER (PARTITION BY parcelid ORDER BY loaded_at DESC, logerror DESC NULLS LAST) = 1 AS is_chosen

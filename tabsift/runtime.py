@@ -3,11 +3,11 @@
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -19,26 +19,26 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-_scratch_lock = threading.Lock()
-
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder, shared by all executors, that holds checkpoints and intermediate tables.
+    """The folder, shared by all executors, that holds intermediate tables.
 
     It is named by ``spark.checkpoint.dir``. Only a single-machine session may leave that unset; it
     then gets a temporary folder that goes away with the process.
     """
     context = spark.sparkContext
-    with _scratch_lock:
-        root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-        if root is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            root = tempfile.mkdtemp(prefix="tabsift-")
-            atexit.register(shutil.rmtree, root, ignore_errors=True)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return _local_scratch_root()
+
+
+@cache
+def _local_scratch_root() -> str:
+    root = tempfile.mkdtemp(prefix="tabsift-")
+    atexit.register(shutil.rmtree, root, ignore_errors=True)
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -46,14 +46,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage, where the result outlives any executor."""
-    scratch_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def stage(df: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that Spark knows the true size of the result."""
+    """Compute ``df`` once, into a Parquet table in shared storage that outlives any executor.
+
+    Unlike a checkpoint, the table can be read column by column, and Spark knows its true size.
+    """
     path = scratch_folder(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Wide tables can yield generated methods that are too long for the JIT compiler; do not use those.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a few files open at once, writing a folder per split or segment needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Recording the Python call site of every column doubles the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

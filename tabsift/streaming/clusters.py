@@ -73,9 +73,8 @@ class MonthlyKMeans(StreamJob):
             clusters = zip(self._start.labels, month["counts"], totals, month["centres"], strict=True)
             rows += [(date.fromisoformat(month["month"]), *figures, *centre) for *figures, centre in clusters]
         centre_columns = ", ".join(f"{quoted('centre_' + name)} double" for name in self._start.features)
-        return small_table(
-            self.spark, rows, f"load_month date, segment string, month_count bigint, total_count bigint, {centre_columns}"
-        )
+        schema = f"load_month date, segment string, month_count bigint, total_count bigint, {centre_columns}"
+        return small_table(self.spark, rows, schema)
 
     def _absorb_earliest_month(self, points: DataFrame, months: list[dict]) -> bool:
         """Add the earliest month of ``points`` to ``months``, and tell whether later months remain."""
@@ -84,7 +83,8 @@ class MonthlyKMeans(StreamJob):
         if months:
             current = date.fromisoformat(months[-1]["month"])
             before_current = constant(flatten(self._centres_after(months[:-1])), "array<double>")
-            month, centres = F.greatest(month, F.lit(current)), F.when(month <= current, before_current).otherwise(centres)
+            centres = F.when(month <= current, before_current).otherwise(centres)
+            month = F.greatest(month, F.lit(current))
         totals = (
             with_nearest(points.withColumn(CENTRES, centres), features, self._start.scales, self._start.k)
             .groupBy(month.cast("string"), NEAREST)

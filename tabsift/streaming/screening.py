@@ -54,7 +54,9 @@ class CsvFileLoader(StreamJob):
         super().__init__(spark, folder)
         self._columns = list(columns)
         self._counts = {f"{status}_lines": F.count_if(F.col("status") == status) for status in STATUSES}
-        self._extremes = {f"{end}_{name}": F.expr(f"{end}({quoted(name)})") for name in columns for end in ("min", "max")}
+        self._extremes = {}
+        for name in columns:
+            self._extremes |= {f"min_{name}": F.min(column(name)), f"max_{name}": F.max(column(name))}
         figures = [*(f"{name} bigint" for name in self._counts), *(f"{quoted(name)} double" for name in self._extremes)]
         self.values = AppendTable(spark, f"{folder}/values", ", ".join(f"{quoted(name)} double" for name in columns))
         self.quarantine = AppendTable(

@@ -29,8 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Treat every table as too large to broadcast, as on a cluster with real data."""
+def no_broadcast(spark, monkeypatch):
+    """Treat every table as too large to broadcast."""
+    monkeypatch.setattr("tabsift.operators.joins.TINY_LOOKUP_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -22,7 +22,8 @@ _AWKWARD = {
             CASE id % 97 WHEN 1 THEN 'inf' WHEN 2 THEN '-inf' ELSE taxamount END AS taxamount,
             CASE id % 89 WHEN 1 THEN 'NaN' WHEN 2 THEN 'inf' ELSE latitude END AS latitude,
             CASE id % 83 WHEN 1 THEN '-0.0' WHEN 2 THEN 'NaN' ELSE bedroomcnt END AS bedroomcnt,
-            CASE WHEN id % 3 = 1 THEN 250000 WHEN id % 79 = 0 THEN 'NaN' ELSE taxvaluedollarcnt END AS taxvaluedollarcnt,
+            CASE WHEN id % 3 = 1 THEN 250000 WHEN id % 79 = 0 THEN 'NaN'
+                 ELSE taxvaluedollarcnt END AS taxvaluedollarcnt,
             if(id % 3 = 2, 700100, regionidzip) AS regionidzip,
             NULL::DOUBLE AS garagecarcnt,
             CASE id % 101 WHEN 1 THEN e'a\r\nb\rc\n' WHEN 2 THEN '""' WHEN 3 THEN '\N' WHEN 4 THEN ' '
@@ -51,8 +52,9 @@ _AWKWARD = {
     catalog.POINT_LINES: """
         SELECT * FROM point_lines
         UNION ALL VALUES (-1, 'headless', 2, '1,2'), (-2, 'header_only', 1, 'x,y'), (-3, 'no_y', 1, 'x,z'),
-                         (-4, 'no_y', 2, '1,99999999999999999999'), (-5, 'twice', 1, 'X,y,x'), (-6, 'twice', 2, '.5,5.,a'),
-                         (-7, 'blank', 3, ''), (-8, 'twice', 3, ' '), (-9, 'twice', 4, '" 1 ",-1E-2,"a,""b"" c"')""",
+                         (-4, 'no_y', 2, '1,99999999999999999999'), (-5, 'twice', 1, 'X,y,x'),
+                         (-6, 'twice', 2, '.5,5.,a'), (-7, 'blank', 3, ''), (-8, 'twice', 3, ' '),
+                         (-9, 'twice', 4, '" 1 ",-1E-2,"a,""b"" c"')""",
 }
 
 

@@ -8,11 +8,13 @@ from tests.checks import NAN, rows_of
 
 @pytest.fixture
 def table(spark):
-    return small_table(spark, [(1, NAN, "a", None, True)], "`Row.ID` int, `Sepal.Length` double, Kind string, day date, ok boolean")
+    schema = "`Row.ID` int, `Sepal.Length` double, Kind string, day date, ok boolean"
+    return small_table(spark, [(1, NAN, "a", None, True)], schema)
 
 
 def test_columns_are_selected_by_name_or_position(table):
-    assert columns.select_columns(table, ["Sepal.Length", 0, -1], {"Row.ID": "id"}).columns == ["Sepal.Length", "id", "ok"]
+    selected = columns.select_columns(table, ["Sepal.Length", 0, -1], {"Row.ID": "id"})
+    assert selected.columns == ["Sepal.Length", "id", "ok"]
 
 
 def test_removing_an_unknown_column_is_an_error(table):

@@ -3,7 +3,13 @@
 import pytest
 
 from tabsift.operators.classification import TreeClassifier, fit_per_group, predict_per_group
-from tabsift.operators.significance import Significance, chi_square_tail, chi_square_test, contingency_table, kruskal_wallis_test
+from tabsift.operators.significance import (
+    Significance,
+    chi_square_tail,
+    chi_square_test,
+    contingency_table,
+    kruskal_wallis_test,
+)
 from tabsift.runtime import small_table
 from tests.checks import rows_of
 
@@ -33,7 +39,9 @@ def test_empty_cells_take_part_in_the_chi_square_test(spark):
 
 def test_the_rank_test_needs_two_groups_and_two_values(spark):
     table = small_table(spark, [("a", 1), ("a", 2), ("b", 2), ("b", 3)], "g string, v int")
-    assert kruskal_wallis_test(table, "g", "v") == (Significance(4, pytest.approx(1.5), 1), [("a", 2, 1.75), ("b", 2, 3.25)])
+    outcome, mean_ranks = kruskal_wallis_test(table, "g", "v")
+    assert outcome == Significance(4, pytest.approx(1.5), 1)
+    assert mean_ranks == [("a", 2, 1.75), ("b", 2, 3.25)]
     assert kruskal_wallis_test(table.where("v = 2"), "g", "v")[0].p_value is None
     assert kruskal_wallis_test(table.where("g = 'a'"), "g", "v")[0].p_value is None
 
@@ -42,7 +50,8 @@ def test_a_tree_learns_from_gaps_and_scores_unseen_levels(spark):
     rule = "CASE WHEN n IS NULL THEN 'gap' WHEN t = 'red' THEN 'red' WHEN n < 5 THEN 'low' ELSE 'high' END AS answer"
     train = spark.range(900).selectExpr("nullif(id % 10, 0) AS n", "IF(id % 7 = 0, 'red', 'blue') AS t", rule)
     tree = TreeClassifier.fit(train, ["n", "t"], "answer")
-    new = small_table(spark, [(None, "blue"), (1, "red"), (2, "blue"), (99, "blue"), (2, "new"), (2, None)], "n int, t string")
+    rows = [(None, "blue"), (1, "red"), (2, "blue"), (99, "blue"), (2, "new"), (2, None)]
+    new = small_table(spark, rows, "n int, t string")
     guesses = [row.guess for row in tree.predict(new, "guess").collect()]
     assert guesses[:4] == ["gap", "red", "low", "high"] and set(guesses[4:]) <= set(tree.labels)
 

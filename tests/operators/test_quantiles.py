@@ -3,7 +3,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tabsift.operators.quantiles import QUARTILES, rank_within_groups, ranked_quantile, summarize_numbers, values_at_ranks
+from tabsift.operators.quantiles import (
+    QUARTILES,
+    OrderStatistics,
+    rank_within_groups,
+    ranked_quantile,
+    summarize_numbers,
+)
 from tabsift.runtime import small_table
 from tests.checks import INF, NAN, assert_same_rows
 
@@ -33,23 +39,33 @@ def test_quantiles_equal_numpy(spark, values, probability):
 @pytest.mark.parametrize(
     "values",
     [
+        np.random.default_rng(0).normal(3.4e7, size=3000).tolist(),
         np.random.default_rng(1).standard_cauchy(3000).tolist(),
         [0.0] * 1000 + np.random.default_rng(2).normal(size=2000).tolist(),
         [step * 5e-324 for step in range(300)],
         [step * 1e306 for step in range(-150, 150)],
     ],
-    ids=["heavy tails", "hot value", "subnormal range", "overflowing range"],
+    ids=["narrow range", "heavy tails", "hot value", "subnormal range", "overflowing range"],
 )
 def test_selection_is_exact_when_it_takes_many_passes(spark, values):
     table, ranks = column_of(spark, values), range(1, len(values), len(values) // 7)
-    found = values_at_ranks(table, summarize_numbers(table), [("a.b", rank) for rank in ranks], buckets=16)
+    found = OrderStatistics(table, ["a.b"], buckets=16).values_at(("a.b", rank) for rank in ranks)
     assert [found["a.b", rank] for rank in ranks] == [sorted(values)[rank] for rank in ranks]
 
 
-def test_a_table_that_changes_between_passes_is_reported(spark):
-    summaries = summarize_numbers(column_of(spark, [1.0, 2.0, 3.0, 4.0, 5.0]))
+def test_moments_are_accurate_beside_a_large_mean(spark):
+    values = np.random.default_rng(4).normal(2**30 + 2**22, size=500)
+    summary = summarize_numbers(column_of(spark, values), probabilities=[0])["a.b"]
+    assert (summary.mean, summary.std) == pytest.approx((values.mean(), values.std(ddof=1)))
+
+
+def test_a_table_that_changes_between_passes_is_reported(spark, tmp_path):
+    source = tmp_path / "values.csv"
+    source.write_text("9000001\n9000002\n9000003\n")
+    ranked = OrderStatistics(spark.read.csv(str(source), "v double"), ["v"])
+    source.write_text("9000001\n1000002\n1000003\n")
     with pytest.raises(RuntimeError, match="changed"):
-        values_at_ranks(column_of(spark, [1.0, 5.0]), summaries, [("a.b", 3)])
+        ranked.values_at([("v", 1)])
 
 
 def test_probabilities_are_checked(spark):

@@ -112,6 +112,23 @@ def test_only_train_is_scaled(spark, awkward, customers):
         np.testing.assert_allclose(rows[name], expected)
 
 
+def test_both_ways_of_scaling_stand_side_by_side(spark, awkward, customers):
+    rows = by_customer(customer_preparation.minmax_per_split(spark, awkward.folder), customers)
+    for name in ("age", "annual_income"):
+        np.testing.assert_allclose(rows[f"{name}_on_train"], min_max_scaled(customers[name], rows.split == "train"))
+        on_own_split = customers[name].groupby(rows.split).transform(min_max_scaled)
+        np.testing.assert_allclose(rows[f"{name}_on_own_split"], on_own_split)
+
+
+def test_shapes_under_every_way_of_splitting(spark, awkward, customers):
+    shapes = customer_preparation.split_shapes(spark, awkward.folder).toPandas()
+    rows = shapes.pivot(index="scheme", columns="split", values="row_count")[["train", "validate", "test"]]
+    assert tuple(rows.loc["exploration"]) == held_out_sizes(len(customers), 0.2, 0.25)
+    assert tuple(rows.loc["modelling"]) == modelling_sizes(len(customers))
+    assert tuple(rows.loc["small_holdout"]) == held_out_sizes(len(customers), 0.05, 0.05)
+    assert set(shapes.column_count) == {9}
+
+
 def test_random_attributes_follow_their_odds_and_are_independent(spark, awkward, customers):
     rows = by_customer(customer_preparation.random_attributes(spark, awkward.folder), customers)
     odds = {

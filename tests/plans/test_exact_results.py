@@ -39,10 +39,13 @@ SPECIFICATIONS = (
     (snapshot_analysis.property_clean, snapshot_analysis_sql.PROPERTY_CLEAN),
     (snapshot_analysis.property_wrangle, snapshot_analysis_sql.PROPERTY_WRANGLE),
     (snapshot_analysis.property_summary, snapshot_analysis_sql.PROPERTY_SUMMARY),
+    (property_profile.head_rows, property_profile_sql.HEAD_ROWS),
     (property_profile.column_info, property_profile_sql.COLUMN_INFO),
     (property_profile.describe_numeric, property_profile_sql.DESCRIBE_NUMERIC),
     (property_profile.value_counts, property_profile_sql.VALUE_COUNTS),
     (property_profile.column_roles, property_profile_sql.COLUMN_ROLES),
+    (property_profile.distinct_values, property_profile_sql.DISTINCT_VALUES),
+    (property_profile.county_counts, property_profile_sql.COUNTY_COUNTS),
     (property_profile.zero_counts, property_profile_sql.ZERO_COUNTS),
     (property_profile.histogram, property_profile_sql.HISTOGRAM),
     (property_profile.pair_grid, property_profile_sql.PAIR_GRID),
@@ -58,6 +61,8 @@ SPECIFICATIONS = (
     (property_quality.minmax_columns, property_quality_sql.MINMAX_COLUMNS),
     (transactions.exact_quantiles, transactions_sql.EXACT_QUANTILES),
     (transactions.iqr_filter, transactions_sql.IQR_FILTER),
+    (transactions.upper_outlier_distance, transactions_sql.UPPER_OUTLIER_DISTANCE),
+    (transactions.latest_dates, transactions_sql.LATEST_DATES),
     (transactions.latest_per_key, transactions_sql.LATEST_PER_KEY),
     (transactions.attach_by_key, transactions_sql.ATTACH_BY_KEY),
     (transactions.profile_merge, transactions_sql.PROFILE_MERGE),

@@ -66,6 +66,28 @@ def test_clusters_are_tabulated_against_every_species(spark, awkward):
     assert gaps.min(axis=1).sum() <= 1.01 * best_inertia(measures, 3)
 
 
+def test_features_and_species_are_stored_per_split(spark, awkward, tmp_path):
+    rows = by_flower(flowers.split_xy(spark, awkward.folder, str(tmp_path)))
+    assert split_sizes(rows) == modelling_sizes(len(all_flowers(awkward)))
+    x, y = (pd.read_parquet(tmp_path / "split_xy" / name / "split=test") for name in ("X", "y"))
+    rejoined = x.merge(y).set_index("flower_id").sort_index()
+    pd.testing.assert_frame_equal(rejoined, all_flowers(awkward)[rows.split == "test"])
+
+
+def test_elbow_curve_of_the_flowers(spark, awkward):
+    curve = flowers.flower_elbow_curve(spark, awkward.folder).collect()
+    sepals = awkward.frame("SELECT sepal_length, sepal_width FROM flowers WHERE isfinite(sepal_length + sepal_width)")
+    assert [row.k for row in curve] == list(range(2, 12))
+    assert all(0.9 <= row.inertia / best_inertia(sepals.to_numpy(), row.k) <= 1.03 for row in curve)
+
+
+def test_elbow_curve_of_the_training_points(spark, small):
+    curve = points.point_elbow_curve(spark, small.folder).collect()
+    train = points.point_clusters(spark, small.folder).where("split = 'train'").toPandas()[["x", "y"]].to_numpy()
+    assert [row.k for row in curve] == list(range(2, 12))
+    assert all(0.9 <= row.inertia / best_inertia(train, row.k) <= 1.05 for row in curve)
+
+
 def test_sample_holds_ten_real_flowers(spark, awkward):
     rows = by_flower(flowers.sample_n(spark, awkward.folder))
     assert sorted(rows.pop("draw_no")) == list(range(1, 11)) and rows.index.is_unique

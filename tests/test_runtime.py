@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import StorageLevel
 
-from tabsift.runtime import cached, checkpoint, collect_bounded, in_parallel, scratch_root, small_table, stage
+from tabsift.runtime import cached, collect_bounded, in_parallel, scratch_root, small_table, stage
 from tests.checks import plan_of, rows_of
 
 
@@ -11,8 +11,7 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert scratch_root(spark) == root
     assert all(root in path for path in stage(spark.range(3)).inputFiles())
-    assert rows_of(checkpoint(spark.range(2))) == [(0,), (1,)]
-    assert root in spark.sparkContext.getCheckpointDir()
+    assert rows_of(stage(spark.range(2))) == [(0,), (1,)]
 
 
 def test_a_cluster_must_name_a_shared_folder():
