@@ -6,8 +6,8 @@ def bin_sql(value: str, low: str, high: str, bins: str) -> str:
 
     The last bin includes ``high``, and a range of zero has only bin 0.
     """
-    place = f"INT(({value} - {low}) * {bins} / IF({high} > {low}, {high} - {low}, 1))"
-    return f"IF({value} >= {low} AND {value} <= {high}, least({place}, {bins} - 1), NULL)"
+    place = f"({value} - {low}) * {bins} / IF({high} > {low}, {high} - {low}, 1)"
+    return f"IF({value} >= {low} AND {value} <= {high}, INT(least({place}, {bins} - 1)), NULL)"
 
 
 def edge_sql(number: str, low: str, high: str, bins: str) -> str:

@@ -26,15 +26,20 @@ _SALT = "_salt"
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
     """Join a large, possibly skewed table with a narrower one whose size is not known in advance.
 
-    A lookup within Spark's broadcast threshold is broadcast, so ``rows`` is not shuffled. Estimates
-    for aggregates are far too high, so a lookup that seems large is first written out and measured.
-    If it really is large, the join is salted. The columns of ``rows`` keep their order.
+    Spark broadcasts a lookup within its broadcast threshold, so that ``rows`` is not shuffled. But its
+    estimates for aggregates are far too high, so a lookup that seems large is first written out and
+    measured. If it really is large, the join is salted. The columns of ``rows`` keep their order.
     """
-    if not _fits_broadcast(lookup):
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = max(threshold, TINY_LOOKUP_BYTES)
+    if _size_in_bytes(lookup) > limit:
         lookup = stage(lookup)
-        if not _fits_broadcast(lookup):
-            return salted_join(rows, lookup, on, how)
-    return _left_columns_first(rows.join(F.broadcast(lookup), as_list(on), how), rows)
+    size = _size_in_bytes(lookup)
+    if size > limit:
+        return salted_join(rows, lookup, on, how)
+    if size <= TINY_LOOKUP_BYTES:
+        lookup = F.broadcast(lookup)
+    return _left_columns_first(rows.join(lookup, as_list(on), how), rows)
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
@@ -76,10 +81,9 @@ def attach_by_key(
     return joined.select(*map(column, key), found_in.alias("found_in"), *map(column, others))
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= max(threshold, TINY_LOOKUP_BYTES)
+def _size_in_bytes(df: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a stored table, otherwise an estimate."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:

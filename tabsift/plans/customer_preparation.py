@@ -72,7 +72,9 @@ def customer_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_summary(catalog.customers(spark, data_dir), KEY, folder).report()
 
 
-def encode_split_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_split_scale(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Encode the text columns, split three ways, separate the target, and scale age and income within each split.
 
     It stores ``full``, ``X`` and ``y``, each with a table per split, and their ``shapes``. Only X is scaled.
@@ -83,12 +85,11 @@ def encode_split_scale(spark: SparkSession, data_dir: str, out_dir: str | None =
         full = write_table(rows, workspace.path("full"), SPLIT)
     both_scales = scale_within_groups(full, SPLIT, SCALED_FEATURES, SCALED)
     scaled = both_scales.withColumns({name: F.col(name + SCALED) for name in SCALED_FEATURES})
-    x, y = separate_target(select_columns(scaled, full.columns), TARGET, [KEY, SPLIT])
+    x, y = separate_target(select_columns(scaled, full.columns), target, [KEY, SPLIT])
     write_xy = partial(write_tables, {"X": x, "y": y}, workspace.folder, SPLIT)
     in_parallel(spark, [write_xy, partial(write_table, table_shape(full, SPLIT), workspace.path("shapes"))])
-    return both_scales.select(
-        KEY, SPLIT, _indicator_list(encoder), *SCALED_FEATURES, TARGET, *(name + SCALED for name in SCALED_FEATURES)
-    )
+    unscaled = dict.fromkeys([*SCALED_FEATURES, target])
+    return both_scales.select(KEY, SPLIT, _indicator_list(encoder), *unscaled, *(n + SCALED for n in SCALED_FEATURES))
 
 
 def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams of Parquet files that arrive in a folder, and replaying a stored table as such a stream."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabsift.functions.names import column
 from tabsift.sources import filesystem
 from tabsift.sources.parquet import write_table
 from tabsift.streaming.job import StreamJob
@@ -15,6 +17,14 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.parquet(folder)
 
 
+def by_arrival(table: DataFrame, loaded_at: str, deliveries: int) -> Column:
+    """Labels for :func:`replay` that cut a table by time of arrival into deliveries of about equal size."""
+    seconds = F.unix_seconds(column(loaded_at).cast("timestamp"))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = table.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01)
+    return F.lpad(sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0)).cast("string"), 6, "0")
+
+
 def replay(table: DataFrame, schema: str, delivery: Column, job: StreamJob) -> None:
     """Backfill ``job`` from a stored table, one batch per value of ``delivery``, in the order of their texts.
 

@@ -27,6 +27,11 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, empty, run_selected):
+    return run_selected(lambda name: find_jobs()[name](spark, empty.folder).collect())
+
+
 @pytest.mark.parametrize("name", find_jobs())
-def test_job_runs_on_empty_tables(spark, empty, name):
-    assert len(find_jobs()[name](spark, empty.folder).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_runs_on_empty_tables(outcomes, name):
+    assert len(outcomes[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -104,10 +104,14 @@ JOINING = (
 )
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, awkward, run_selected):
+    return run_selected(lambda name: SPECIFIED[name][0](spark, awkward.folder))
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_specification(spark, awkward, name):
-    job, sql = SPECIFIED[name]
-    result = job(spark, awkward.folder)
+def test_job_matches_its_specification(outcomes, awkward, name):
+    result, sql = outcomes[name].result(), SPECIFIED[name][1]
     assert_matches_sql(result, awkward, sql)
     assert not any(node in plan_of(result) for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin"))
 
