@@ -16,7 +16,7 @@ from tabsift.functions.values import finite
 from tabsift.operators.columns import select_columns, text_columns
 from tabsift.operators.copies import COPIES, fold_copies
 from tabsift.operators.encoding import OneHotEncoder
-from tabsift.runtime import cached, collect_bounded, in_parallel
+from tabsift.runtime import collect_bounded, in_parallel, stage
 from tabsift.sources import filesystem
 
 MAX_DEPTH = 6
@@ -44,8 +44,7 @@ class TreeClassifier:
     @classmethod
     def fit(cls, df: DataFrame, features: Names, target: str, max_depth: int = MAX_DEPTH) -> "TreeClassifier":
         """Learn the text column ``target`` from the rows that have it. The same rows give the same tree."""
-        with cached(_examples(df, features, target)) as examples:
-            return _fit_examples(examples, as_list(features), target, max_depth)
+        return _fit_examples(_examples(df, features, target), as_list(features), target, max_depth)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeClassifier":
@@ -78,12 +77,11 @@ def fit_per_group(
 ) -> dict[object, TreeClassifier]:
     """A classifier for each non-null group. One pass prepares them all; each is a distributed fit."""
     features = as_list(features)
-    with cached(_examples(df.where(column(group).isNotNull()), [group, *features], target)) as examples:
-        found = collect_bounded(examples.select(column(group)).distinct(), MAX_MODELS, f"groups in {group!r}")
-        groups = sorted(row[0] for row in found)
-        parts = [examples.where(column(group) == name) for name in groups]
-        fits = [partial(_fit_examples, part, features, target, max_depth) for part in parts]
-        return dict(zip(groups, in_parallel(df.sparkSession, fits), strict=True))
+    examples = _examples(df.where(column(group).isNotNull()), [group, *features], target)
+    found = collect_bounded(examples.select(column(group)).distinct(), MAX_MODELS, f"groups in {group!r}")
+    parts = {name: examples.where(column(group) == name) for (name,) in sorted(found)}
+    fits = [partial(_fit_examples, part, features, target, max_depth) for part in parts.values()]
+    return dict(zip(parts, in_parallel(df.sparkSession, fits), strict=True))
 
 
 def predict_per_group(
@@ -106,7 +104,7 @@ def accuracy(df: DataFrame, target: str, predictions: Names, by: Names) -> DataF
 
 def _examples(df: DataFrame, features: Names, target: str) -> DataFrame:
     """Equal training rows as one weighted row, which shrinks coarse features to a small table."""
-    return fold_copies(select_columns(df, [*as_list(features), target]).where(column(target).isNotNull()))
+    return stage(fold_copies(select_columns(df, [*as_list(features), target]).where(column(target).isNotNull())))
 
 
 def _fit_examples(examples: DataFrame, features: list[str], target: str, max_depth: int) -> TreeClassifier:

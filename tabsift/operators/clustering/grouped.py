@@ -21,7 +21,7 @@ from tabsift.operators.clustering.nearest import CENTRES, DISTANCE, NEAREST, WOR
 from tabsift.operators.columns import select_columns
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.scaling import SCALED, scale_within_groups
-from tabsift.runtime import cached, shuffle_width, stage
+from tabsift.runtime import cached, stage, task_count
 
 MAX_CELLS_PER_GROUP = 65_536
 # A group has converged when no centre would move by more than this share of its typical distance.
@@ -83,7 +83,7 @@ def _draw_starts(points: DataFrame, axes: list[str], k: int, starts: int, seed:
         return pa.table({"group": table["group"][:1], CENTRES: [centres[inertias.argmin()].ravel()]})
 
     schema = f"group {points.schema['group'].dataType.simpleString()}, {CENTRES} array<double>"
-    spread = cells.select("group", "weight", "mean").repartition(shuffle_width(points.sparkSession), "group")
+    spread = cells.select("group", "weight", "mean").repartition(task_count(points.sparkSession), "group")
     return spread.groupBy("group").applyInArrow(best_start, schema)
 
 

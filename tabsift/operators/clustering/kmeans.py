@@ -8,7 +8,9 @@ shuffled. A whole elbow curve typically takes a handful of passes. Results do no
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,7 +23,7 @@ from tabsift.operators.clustering.model import ClusterFit, ClusterModel
 from tabsift.operators.clustering.nearest import CENTRES, DISTANCE, NEAREST, flatten, with_nearest
 from tabsift.operators.clustering.seeding import draw_starts
 from tabsift.operators.copies import COPIES, fold_copies
-from tabsift.runtime import cached
+from tabsift.runtime import cached, stage
 
 STARTS = 10
 MAX_UPDATES = 300
@@ -62,7 +64,7 @@ class KMeans:
         return self.sweep(df, [k])[k]
 
     def sweep(self, df: DataFrame, ks: Iterable[int]) -> dict[int, ClusterFit]:
-        """The best of the starts for each number of clusters in ``ks``."""
+        """For each number of clusters in ``ks``, the fit from the start that does best on the grid summary."""
         ks = list(ks)
         return dict(zip(ks, self._fit(df, ks, every_start=False), strict=True))
 
@@ -74,7 +76,7 @@ class KMeans:
         if min(*ks, self.starts) < 1:
             raise ValueError("k-means needs at least one cluster and one start")
         scales = np.ones(len(self.features)) if self.scales is None else np.array(self.scales, dtype=float)
-        with cached(weighted_points(df, self.features, self.fold_equal_points)) as points:
+        with _stored_points(df, self.features, self.fold_equal_points) as points:
             cells, weights = summarize_on_grid(points, self.features, scales, max(ks))
             models = []
             for k in ks:
@@ -83,16 +85,14 @@ class KMeans:
                     models.append(ClusterModel(list(self.features), scales.tolist(), (centres / scales).tolist()))
             if not len(cells):
                 return [ClusterFit(model, [], [], []) for model in models]
-            extents = np.ptp(cells, axis=0)
+            return _iterate(points, models, partial(self._advance, points, np.ptp(cells, axis=0)))
 
-            def advance(fit: ClusterFit, updates: int) -> ClusterModel | None:
-                if 0 in fit.sizes and updates < self.max_updates + fit.model.k:
-                    return _refill_empty_cluster(points, fit)
-                radius = math.sqrt(fit.inertia / fit.rows)
-                converged = _at_rest(fit, np.minimum(self.tolerance * radius / scales, MAX_EXTENT_SHARE * extents))
-                return None if converged or updates >= self.max_updates else fit.recentred().model
-
-            return _iterate(points, models, advance)
+    def _advance(self, points: DataFrame, extents: np.ndarray, fit: ClusterFit, updates: int) -> ClusterModel | None:
+        if 0 in fit.sizes and updates < self.max_updates + fit.model.k:
+            return _refill_empty_cluster(points, fit)
+        radii = math.sqrt(fit.inertia / fit.rows) / np.array(fit.model.scales)
+        converged = _at_rest(fit, np.minimum(self.tolerance * radii, MAX_EXTENT_SHARE * extents))
+        return None if converged or updates >= self.max_updates else fit.recentred().model
 
 
 def refit(
@@ -106,7 +106,7 @@ def refit(
     def advance(fit: ClusterFit, updates: int) -> ClusterModel | None:
         return None if _at_rest(fit) or updates + 1 >= max_updates else fit.recentred().model
 
-    with cached(weighted_points(df, model.features, fold_equal_points)) as points:
+    with _stored_points(df, model.features, fold_equal_points) as points:
         return _iterate(points, [model], advance)[0].recentred()
 
 
@@ -122,6 +122,12 @@ def weighted_points(df: DataFrame, features: Sequence[str], fold_equal_points: b
     return fold_copies(points) if fold_equal_points else points.withColumn(COPIES, F.lit(1))
 
 
+def _stored_points(df: DataFrame, features: Sequence[str], fold: bool) -> AbstractContextManager[DataFrame]:
+    points = weighted_points(df, features, fold)
+    # A cache would keep one partition per shuffle partition, however few points the fold leaves.
+    return nullcontext(stage(points)) if fold else cached(points)
+
+
 def _at_rest(fit: ClusterFit, allowed: np.ndarray | float = 0.0) -> bool:
     """Whether every centre is its rows' mean, up to ``allowed`` and the noise of summing in any order."""
     return np.allclose(fit.means, fit.model.centres, rtol=1e-13, atol=allowed)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import quoted
-from tabsift.runtime import shuffle_width, stage
+from tabsift.runtime import stage, task_count
 
 COPIES = "_copies"
 COPY_NUMBER = "_copy_number"
@@ -31,6 +31,6 @@ def number_copies(df: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     if not numerous.isEmpty():
         later_starts = F.explode(F.sequence(F.lit(block_size), copies - 1, F.lit(block_size)))
         later_blocks = numerous.withColumn("_block_start", later_starts)
-        blocks = blocks.union(later_blocks.repartition(shuffle_width(df.sparkSession), start, *map(quoted, df.columns)))
+        blocks = blocks.union(later_blocks.repartition(task_count(df.sparkSession), start, *map(quoted, df.columns)))
     numbers = F.explode(F.sequence(start, F.least(start + block_size, copies) - 1))
     return blocks.withColumn(COPY_NUMBER, numbers).drop(COPIES, "_block_start")

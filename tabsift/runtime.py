@@ -77,9 +77,9 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
         return [future.result() for future in futures]
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks to use for work that is much heavier than its size in bytes suggests."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy, for work that is much heavier than its size in bytes suggests."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
