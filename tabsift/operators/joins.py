@@ -19,49 +19,34 @@ KEY_BUCKETS = 4096
 HOT_FACTOR = 4
 MIN_HOT_ROWS = 1000
 
-_LEFT_JOINS = ("left", "left_semi", "left_anti")
 _SALT = "_salt"
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
-    """Join a large, possibly skewed table with a narrower one whose size is not known in advance.
+    """Join a large, possibly skewed table with one of unknown size that has at most one row per key.
 
     Spark broadcasts a lookup within its broadcast threshold, so that ``rows`` is not shuffled. But its
     estimates for aggregates are far too high, so a lookup that seems large is first written out and
     measured. If it really is large, the join is salted. The columns of ``rows`` keep their order.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    limit = max(threshold, TINY_LOOKUP_BYTES)
-    if _size_in_bytes(lookup) > limit:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A lookup cannot be a {how} join")
+    if not _fits_broadcast(lookup):
         lookup = stage(lookup)
-    size = _size_in_bytes(lookup)
-    if size > limit:
-        return salted_join(rows, lookup, on, how)
-    if size <= TINY_LOOKUP_BYTES:
+        if not _fits_broadcast(lookup):
+            return _salted_join(rows, lookup, as_list(on), how, right_can_be_hot=False)
+    if _size_in_bytes(lookup) <= TINY_LOOKUP_BYTES:
         lookup = F.broadcast(lookup)
     return _left_columns_first(rows.join(lookup, as_list(on), how), rows)
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
-    """A shuffle join in which a hot key is shared by many tasks.
-
-    One extra pass over the keys finds the hot ones. Their rows are dealt out to as many salts as
-    their number calls for, and the matching rows of the other side are repeated for each salt. An
-    inner join spreads whichever side has more rows of a key; the left joins spread the left side.
-    """
-    if how not in ("inner", *_LEFT_JOINS):
-        raise ValueError(f"Cannot salt a {how} join")
-    on = as_list(on)
-    bucket = _key_bucket(left, right, on)
-    left_sizes = _bucket_sizes(left, bucket)
-    right_sizes = _bucket_sizes(right, bucket) if how == "inner" else [0] * KEY_BUCKETS
-    left_salts = _salt_counts(left_sizes, [mine >= other for mine, other in zip(left_sizes, right_sizes)])
-    right_salts = _salt_counts(right_sizes, [mine > other for mine, other in zip(right_sizes, left_sizes)])
-    if max(left_salts + right_salts) == 1:
-        return _left_columns_first(left.join(right, on, how), left)
-    salted_left = _with_salt(left, bucket, own=left_salts, other=right_salts)
-    salted_right = _with_salt(right, bucket, own=right_salts, other=left_salts)
-    return _left_columns_first(salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT), left)
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
+    """An inner join in which either side may have a hot key. Pass the narrower or costlier side as ``right``."""
+    if _fits_broadcast(right):
+        return _left_columns_first(left.join(right, as_list(on)), left)
+    # Its place in the stored file lets each of many identical rows draw a salt of its own.
+    stored = stage(right).withColumn("_row", F.col("_metadata.row_index"))
+    return _salted_join(left, stored, as_list(on), "inner", right_can_be_hot=True).drop("_row")
 
 
 def attach_by_key(
@@ -81,6 +66,33 @@ def attach_by_key(
     return joined.select(*map(column, key), found_in.alias("found_in"), *map(column, others))
 
 
+def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, right_can_be_hot: bool) -> DataFrame:
+    """A shuffle join in which a hot key is shared by many tasks.
+
+    One extra pass over the keys finds the hot ones. On the side that has more of them, their rows are
+    dealt out to as many salts as their number calls for; the other side's are repeated for each salt.
+    That leaves a salt about a thousandth of the rows at most, which adaptive execution can split further.
+    """
+    bucket = _key_bucket(left, right, on)
+    left_sizes = _bucket_sizes(left, bucket)
+    right_sizes = _bucket_sizes(right, bucket) if right_can_be_hot else [0] * KEY_BUCKETS
+    left_salts = _salt_counts(left_sizes, [mine >= other for mine, other in zip(left_sizes, right_sizes)])
+    right_salts = _salt_counts(right_sizes, [mine > other for mine, other in zip(right_sizes, left_sizes)])
+    if max(left_salts + right_salts) == 1:
+        return _left_columns_first(left.join(right, on, how), left)
+    salted_left = _with_salt(left, bucket, own=left_salts, other=right_salts)
+    salted_right = _with_salt(right, bucket, own=right_salts, other=left_salts)
+    if max(right_salts) > 1:
+        # Copies compress so well that Spark might broadcast them, and one task would meet them all.
+        salted_right = salted_right.hint("merge")
+    return _left_columns_first(salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT), left)
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a stored table, otherwise an estimate."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -59,11 +59,16 @@ def description_table(spark: SparkSession, summaries: Mapping[str, NumberSummary
     return small_table(spark, rows, schema)
 
 
+def stack_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell of ``columns``: its column's ``position`` in that list and ``value_text``, null if missing."""
+    texts = ", ".join(f"STRING({_canonical_sql(df.schema[name])})" for name in columns)
+    return df.selectExpr(f"posexplode(CAST(array({texts}) AS array<string>)) AS (position, value_text)")
+
+
 def frequencies(df: DataFrame, columns: Names | None = None, keep_missing: bool = False) -> DataFrame:
     """``column_name``, ``value_text`` and ``frequency`` of every value, by default of the text columns."""
     names = text_columns(df) if columns is None else require_columns(df, columns)
-    texts = ", ".join(f"STRING({_canonical_sql(df.schema[name])})" for name in names)
-    values = df.selectExpr(f"posexplode(CAST(array({texts}) AS array<string>)) AS (position, value_text)")
+    values = stack_texts(df, names)
     if not keep_missing:
         values = values.where("value_text IS NOT NULL")
     counted = values.groupBy("position", "value_text").agg(F.count("*").alias("frequency"))

@@ -1,39 +1,46 @@
-"""Profiles from fixed-size sketches, for when the exact ones cost more than they are worth."""
+"""Profiles from fixed-size sketches, for when the exact ones cost more than they are worth.
 
-from functools import partial, reduce
+Every task sketches its own rows. The sketches are merged in two steps, because a large scan has too
+many tasks for a single one to merge them all.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tabsift.functions.names import Names, column, require_columns
-from tabsift.functions.values import finite, present_sql
+from tabsift.functions.names import Names, column, quoted, require_columns
+from tabsift.functions.values import all_finite, constant, finite_sql, present_sql
 from tabsift.operators.columns import chosen_or_numeric, select_columns, text_columns
 from tabsift.operators.outliers import IQR_MULTIPLIER, Fences
-from tabsift.operators.profile import MIN_NUMERIC_DISTINCT, column_roles, name_at_position, role_of
-from tabsift.operators.quantiles import QUARTILES, stack_numbers
-from tabsift.runtime import in_parallel, small_table
+from tabsift.operators.profile import MIN_NUMERIC_DISTINCT, column_roles, name_at_position, role_of, stack_texts
+from tabsift.operators.quantiles import QUARTILES
+from tabsift.runtime import small_table
 
 RANK_ERROR = 0.001
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_PRECISION = 14
+MERGE_GROUPS = 256
+FREQUENCY_BUCKETS = 16_384
 
 
 def approx_quartiles(df: DataFrame, columns: Names | None = None, rank_error: float = RANK_ERROR) -> DataFrame:
     """Quartile estimates, with the exact count and extremes, of every numeric column in a single pass.
 
-    An estimate's rank is off by at most ``rank_error`` times the number of finite values.
+    The KLL sketch is randomised, so estimates can vary between runs. It is sized so that a rank which
+    is off by ``rank_error`` times the number of values would be seven standard deviations out.
     """
     names = chosen_or_numeric(df, columns)
-    # One null per column keeps the columns that have no finite value in the result.
-    blanks = small_table(df.sparkSession, enumerate([None] * len(names)), "position int, value double")
-    per_column = _sketch_quartiles(stack_numbers(df, names).union(blanks), F.col("position"), rank_error)
-    return per_column.select(name_at_position(names), *per_column.columns[1:])
+    listed = small_table(df.sparkSession, enumerate(names), "position int, column_name string")
+    sketched = _sketch_quartiles(df, [], names, rank_error)
+    return listed.join(sketched, "position", "left").fillna(0, "value_count").drop("position")
 
 
 def approx_quartiles_by(df: DataFrame, group: str, value: str, rank_error: float = RANK_ERROR) -> DataFrame:
     """:func:`approx_quartiles` of one column in each group. Only sketches are shuffled, so skew is harmless."""
-    values = df.select(column(group).alias("group"), finite(value).alias("value")).dropna()
-    return _sketch_quartiles(values, F.col("group").alias(group), rank_error)
+    usable = df.where(column(group).isNotNull() & all_finite([value]))
+    return _sketch_quartiles(usable, [quoted(group)], [value], rank_error).drop("position")
 
 
 def approx_fences(
@@ -49,10 +56,9 @@ def estimate_distinct(df: DataFrame) -> dict[str, int]:
 
     Counts that are low enough to decide a column's role are recounted exactly, which is cheap for them.
     """
-    hashes = ", ".join(f"xxhash64({present_sql(field)})" for field in df.schema)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", HLL_PRECISION))
-    rows = df.selectExpr(f"posexplode(array({hashes})) AS (position, hash)").groupBy("position").agg(estimate).collect()
-    counts = dict.fromkeys(df.columns, 0) | {df.columns[position]: count for position, count in rows}
+    sketches = [f"hll_sketch_agg(xxhash64({present_sql(field)}), {HLL_PRECISION})" for field in df.schema]
+    merged = _partial_sketches(df, [], sketches).agg(F.hll_sketch_estimate(F.hll_union_agg("part")))
+    counts = dict.fromkeys(df.columns, 0) | {df.columns[position]: count for position, count in merged.collect()}
     if doubtful := [name for name, count in counts.items() if 0 < count <= MIN_NUMERIC_DISTINCT]:
         exact = column_roles(select_columns(df, doubtful)).select("column_name", "distinct_count")
         counts.update(map(tuple, exact.collect()))
@@ -73,34 +79,54 @@ def approx_column_roles(df: DataFrame) -> DataFrame:
 def frequent_values(df: DataFrame, columns: Names, share: float) -> DataFrame:
     """The values that make up at least ``share`` of a column's values, with ``frequency`` and ``value_count``.
 
-    A Misra-Gries sketch nominates at most 2 / ``share`` candidates and misses no frequent value. Only
-    the candidates are then counted, so the reported frequencies are exact.
+    A first pass counts the values in hash buckets. A frequent value can only be in a frequent bucket, of
+    which a column has at most 1 / ``share``. Only the values in those are then counted, and exactly.
     """
-    searches = [partial(_frequent_in_column, df, name, share) for name in require_columns(df, columns)]
-    return reduce(DataFrame.union, in_parallel(df.sparkSession, searches))
-
-
-def _sketch_quartiles(values: DataFrame, key: Column, rank_error: float) -> DataFrame:
-    # Half the allowed error is left for merging the sketches of many tasks.
-    accuracy = round(2 / rank_error)
-    sketched = values.groupBy(key).agg(
-        F.count("value").alias("value_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.percentile_approx("value", QUARTILES, accuracy).alias("_quartiles"),
+    names = require_columns(df, columns)
+    bucket = F.col("position") * FREQUENCY_BUCKETS + F.pmod(F.xxhash64("value_text"), F.lit(FREQUENCY_BUCKETS))
+    values = stack_texts(df, names).where("value_text IS NOT NULL").withColumn("bucket", bucket)
+    frequency = F.count("*").alias("frequency")
+    is_frequent = F.col("frequency") >= share * F.col("value_count")
+    full_buckets = (
+        values.groupBy("position", "bucket")
+        .agg(frequency)
+        .withColumn("value_count", F.sum("frequency").over(Window.partitionBy("position")))
+        .where(is_frequent)
+        .collect()
+    )
+    totals = {row.position: row.value_count for row in full_buckets}
+    value_count = constant([totals.get(position) for position in range(len(names))], "array<bigint>")[F.col("position")]
+    return (
+        values.where(F.col("bucket").isin([row.bucket for row in full_buckets]))
+        .groupBy("position", "value_text")
+        .agg(frequency)
+        .select(name_at_position(names), "value_text", "frequency", value_count.alias("value_count"))
+        .where(is_frequent)
     )
-    named = {name: F.col("_quartiles")[place] for place, name in enumerate(("q1", "median", "q3"))}
-    return sketched.withColumns(named).drop("_quartiles")
 
 
-def _frequent_in_column(df: DataFrame, name: str, share: float) -> DataFrame:
-    values = df.selectExpr(f"{present_sql(df.schema[name])} AS value").dropna()
-    candidates = values.freqItems(["value"], share / 2).collect()[0][0]
-    # All other values fall into one group, so the counts still add up to the number of values.
-    counts = values.groupBy(F.when(F.col("value").isin(candidates), F.col("value")).alias("candidate")).count()
-    entry = F.struct(F.col("candidate").cast("string").alias("value_text"), F.col("count").alias("frequency"))
-    return (
-        counts.agg(F.collect_list(entry).alias("entries"), F.sum("count").alias("value_count"))
-        .select(F.lit(name).alias("column_name"), F.inline("entries"), "value_count")
-        .where(F.isnotnull("value_text") & (F.col("frequency") >= share * F.col("value_count")))
+def _partial_sketches(df: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> GroupedData:
+    """The first merge step: a few ``part`` rows for each key and aggregate, grouped by key and ``position``."""
+    parts = df.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "_merge_group")
+    merged = parts.agg(F.expr(f"array({', '.join(aggregates)}) AS parts"))
+    return merged.selectExpr(*keys, "posexplode(parts) AS (position, part)").groupBy(*keys, "position")
+
+
+def _sketch_quartiles(df: DataFrame, keys: Sequence[str], names: Sequence[str], rank_error: float) -> DataFrame:
+    # The published 99% bound on a KLL sketch's rank error is 2.296 / size^0.9723; aim for a third of it.
+    size = math.ceil((3 * 2.296 / rank_error) ** (1 / 0.9723))
+    aggregates = [
+        f"struct(count({v}) AS n, min({v}) AS low, max({v}) AS high, kll_sketch_agg_double({v}, {size}) AS sketch)"
+        for v in map(finite_sql, names)
+    ]
+    merged = _partial_sketches(df, keys, aggregates).agg(
+        F.sum("part.n").alias("value_count"),
+        F.min("part.low").alias("min_value"),
+        F.max("part.high").alias("max_value"),
+        F.kll_merge_agg_double("part.sketch", size).alias("_sketch"),
     )
+
+    def estimate(probability: float) -> Column:
+        return F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(probability)))
+
+    return merged.withColumns(dict(zip(("q1", "median", "q3"), map(estimate, QUARTILES)))).drop("_sketch")

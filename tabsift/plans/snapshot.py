@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import many_to_many_join
 from tabsift.operators.latest import latest_rows
 from tabsift.operators.latest_store import LatestRowStore
 from tabsift.operators.lookups import code_coverage, decode
@@ -39,7 +39,7 @@ def snapshot_builder(spark: SparkSession, data_dir: str) -> Callable[[DataFrame]
 
     def build(latest: DataFrame) -> DataFrame:
         sales = latest.where(F.col("transactiondate") <= CUTOFF).select("parcelid", "logerror", "transactiondate")
-        rows = decode(lookup_join(homes, sales, "parcelid"), list(tables.values()))
+        rows = decode(many_to_many_join(homes, sales, "parcelid"), list(tables.values()))
         return nan_to_null(rows.select(*properties.columns, "logerror", "transactiondate", *DECODED_COLUMNS))
 
     return build

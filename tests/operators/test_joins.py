@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tabsift.operators.joins import attach_by_key, lookup_join, salted_join
+from tabsift.operators.joins import attach_by_key, lookup_join, many_to_many_join
 from tabsift.operators.latest import group_max, latest_rows, latest_values, mark_preferred
 from tabsift.runtime import small_table
 from tests.checks import plan_of, rows_of
@@ -29,18 +29,24 @@ def largest_task_share(df):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_the_result(skewed, names, no_broadcast, how):
-    salted = salted_join(skewed, names, "k", how)
+    unique = names.where("name % 2 = 0")
+    salted = lookup_join(skewed, unique, "k", how)
     assert "_salt" in plan_of(salted) and salted.columns[:2] == skewed.columns
-    assert rows_of(salted) == rows_of(skewed.join(names, "k", how).select(salted.columns))
+    assert rows_of(salted) == rows_of(skewed.join(unique, "k", how).select(salted.columns))
 
 
 def test_a_hot_key_on_either_side_is_shared_by_many_tasks(skewed, names, no_broadcast, uncoalesced):
     assert largest_task_share(skewed.join(names, "k")) > 0.7
-    for joined in (salted_join(skewed, names, "k"), salted_join(names, skewed, "k")):
+    for joined in (many_to_many_join(skewed, names, "k"), many_to_many_join(names, skewed, "k")):
         assert largest_task_share(joined) < 0.35
         assert joined.count() == skewed.join(names, "k").count()
 
 
+def test_copies_that_compress_to_almost_nothing_are_still_spread(spark, names, uncoalesced):
+    copies = spark.range(1_500_000).selectExpr("IF(id >= 0, 7L, id) AS k")
+    assert largest_task_share(many_to_many_join(names, copies, "k")) < 0.25
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed):
     seems_large = spark.range(5_000_000).groupBy((F.col("id") % 10).alias("k")).count()
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, seems_large, "k"))

@@ -6,7 +6,7 @@ import pytest
 from tabsift.operators import distributions, profile, sketches
 from tabsift.operators.summary import summarize
 from tabsift.runtime import small_table
-from tests.checks import NAN, assert_same_rows, rows_of
+from tests.checks import NAN, assert_same_rows, plan_of, rows_of
 
 
 def test_missing_counts_as_one_distinct_value_and_zero_has_no_sign(spark):
@@ -40,6 +40,20 @@ def test_shape_of_a_table_and_of_its_parts(spark):
     assert rows_of(profile.table_shape(table, "part")) == [(False, 3, 1), (True, 2, 1)]
 
 
+def test_sketches_of_many_tasks_merge_within_their_error(spark):
+    table = spark.range(0, 1_000_000, numPartitions=300)
+    (row,) = sketches.approx_quartiles(table).collect()
+    assert (row.value_count, row.min_value, row.max_value) == (1_000_000, 0, 999_999)
+    assert (row.q1, row.median, row.q3) == pytest.approx((250_000, 500_000, 750_000), abs=1000)
+    assert sketches.estimate_distinct(table) == {"id": pytest.approx(1_000_000, rel=0.03)}
+
+
+def test_sketching_one_column_reads_only_that_column(spark, tmp_path):
+    spark.range(5).selectExpr("id", "id AS other").write.parquet(str(tmp_path / "t"))
+    plan = plan_of(sketches.approx_quartiles(spark.read.parquet(str(tmp_path / "t")), "other"))
+    assert "ReadSchema: struct<other:bigint>" in plan
+
+
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     table = spark.range(0, 40_000, numPartitions=7).selectExpr(
         "CASE WHEN id % 2 = 1 THEN NULL WHEN id % 200 = 0 THEN -1 WHEN id % 202 = 2 THEN -2 ELSE id END AS v"
