@@ -59,7 +59,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     job, master, result_path = jobs[options.pop("job")], options.pop("master"), options.pop("result")
-    result = job(build_session(master), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(master, settings), **options)
     if result_path is None:
         result.show()
     else:
@@ -82,6 +83,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the source tables")
         command.add_argument("--result", help="store the result as Parquet here instead of showing its first rows")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_parsing(parameter))

@@ -92,7 +92,7 @@ def _update(points: DataFrame, models: DataFrame, axes: list[str], k: int) -> Da
     width = len(axes)
     clusters = (
         with_nearest(lookup_join(points, models, "group"), axes, [1.0] * width, k)
-        .groupBy("group", CENTRES, NEAREST)
+        .groupBy("group", NEAREST)
         .agg(
             F.count("*").alias("size"),
             F.sum(DISTANCE).alias("inertia"),
@@ -100,6 +100,7 @@ def _update(points: DataFrame, models: DataFrame, axes: list[str], k: int) -> Da
             F.expr(" OR ".join(f"min({x}) < max({x})" for x in axes)).alias("can_split"),
             F.expr(f"array({', '.join(f'max({x}) - min({x})' for x in axes)})").alias("extent"),
         )
+        .join(models, "group")
     )
     shift = " + ".join(f"pow(mean[{axis}] - {CENTRES}[{NEAREST} * {width} + {axis}], 2)" for axis in range(width))
     groups = clusters.groupBy("group", CENTRES).agg(

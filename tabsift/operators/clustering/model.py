@@ -70,16 +70,25 @@ class ClusterModel:
 
         They are null unless all of a row's features are finite. This works on streams too.
         """
+        number = F.col(NEAREST)
+        return self._score(df, {cluster: number, label: self.label_of(number), distance: F.col(DISTANCE)})
+
+    def members(
+        self, df: DataFrame, cluster: str | None = "cluster", label: str | None = None, distance: str | None = None
+    ) -> DataFrame:
+        """:meth:`assign`, without the rows that belong to no cluster."""
+        clustered = df.where(all_finite(require_columns(df, self.features)) & F.lit(self.k > 0))
+        # Neither can be null here. Unless it knows that, Spark answers a later null check or join on them
+        # by computing all distances again in a filter.
+        number = F.coalesce(F.col(NEAREST), F.lit(0))
+        name = F.coalesce(self.label_of(number), F.lit(""))
+        return self._score(clustered, {cluster: number, label: name, distance: F.col(DISTANCE)})
+
+    def _score(self, df: DataFrame, outputs: dict[str | None, Column]) -> DataFrame:
         require_columns(df, self.features)
         carrying = df.withColumn(CENTRES, constant(flatten(self.centres), "array<double>"))
-        outputs = {cluster: F.col(NEAREST), label: self.label_of(F.col(NEAREST)), distance: F.col(DISTANCE)}
-        outputs.pop(None, None)
         scored = with_nearest(carrying, self.features, self.scales, self.k)
-        return scored.withColumns(outputs).drop(*WORKING_COLUMNS)
-
-    def members(self, df: DataFrame, **outputs: str | None) -> DataFrame:
-        """:meth:`assign`, without the rows that belong to no cluster."""
-        return self.assign(df.where(all_finite(require_columns(df, self.features))), **outputs)
+        return scored.withColumns({name: value for name, value in outputs.items() if name}).drop(*WORKING_COLUMNS)
 
 
 @dataclass(frozen=True)

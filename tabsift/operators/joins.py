@@ -49,6 +49,18 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     return _salted_join(left, stored, as_list(on), "inner", right_can_be_hot=True).drop("_row")
 
 
+def narrow_to_keys(table: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
+    """At least the rows of ``table`` whose key occurs in ``wanted``.
+
+    If the table is large and the keys are few, the others are dropped during the scan. A small batch
+    can then meet a large stored table without all of that table being shuffled.
+    """
+    if _fits_broadcast(table):
+        return table
+    keys = stage(wanted.select(*map(column, as_list(on))).distinct())
+    return lookup_join(table, keys, on, "left_semi") if _fits_broadcast(keys) else table
+
+
 def attach_by_key(
     left: DataFrame, right: DataFrame, key: Names, how: str = "full", sides: tuple[str, str] | None = None
 ) -> DataFrame:

@@ -31,11 +31,9 @@ def latest_rows(df: DataFrame, key: Names, order: str, not_after: object = None)
 
 
 def latest_values(df: DataFrame, key: Names, order: str, values: Names) -> DataFrame:
-    """One row per key, with the ``values`` of its row of greatest ``order``, null or not."""
-    key, values = as_list(key), as_list(values)
-    winner = F.max(F.struct(column(order), *map(column, values))).alias("_winner")
-    chosen = [F.col("_winner")[name].alias(name) for name in values]
-    return df.groupBy(*map(column, key)).agg(winner).select(*map(column, key), *chosen)
+    """One row per key, with the ``values``, null or not, of its row of greatest ``order``, which must not tie."""
+    winners = [F.max_by(column(name), column(order)).alias(name) for name in as_list(values)]
+    return df.groupBy(*map(column, as_list(key))).agg(*winners)
 
 
 def mark_preferred(df: DataFrame, key: Names, preference: Names) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabsift.functions.names import column
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import lookup_join, narrow_to_keys
 from tabsift.operators.latest import group_max
 from tabsift.runtime import in_parallel
 from tabsift.sources.parquet import write_table
@@ -72,6 +72,11 @@ class LatestRowStore:
         if len(manifest["parts"]) > self._max_parts:
             self.compact()
 
+    def last_delivery(self) -> str | None:
+        """The id of the delivery that was merged last, or None if there has been none."""
+        deliveries = (self._log.latest() or {"deliveries": {}})["deliveries"]
+        return max(deliveries, key=deliveries.get, default=None)
+
     def read(self, after_delivery: str | None = None) -> DataFrame:
         """The table as it is now, or as it was right after a given delivery. Later merges do not affect it."""
         manifest = self._current()
@@ -99,7 +104,8 @@ class LatestRowStore:
         key, date = column(self._key), column(self._date)
         seen = delivery.select(key, date).dropna().withColumn("_is_new", F.lit(True))
         if previous is not None:
-            seen = seen.union(self._read("dates", previous).select(key, date, F.lit(False)))
+            known = narrow_to_keys(self._read("dates", previous).select(key, date), delivery, self._key)
+            seen = seen.union(known.withColumn("_is_new", F.lit(False)))
         stored = F.col("_stored")
         return (
             seen.groupBy(key)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import Names, column
-from tabsift.functions.values import constant, finite, finite_sql
+from tabsift.functions.values import all_finite, constant, finite_sql
 from tabsift.operators.columns import chosen_or_numeric
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import running_total
@@ -127,14 +127,19 @@ def summarize_numbers(
     }
 
 
+def count_group_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """``group``, ``value`` and ``count`` for every non-null group and finite value that occur together."""
+    known = df.where(column(group).isNotNull() & all_finite([value]))
+    return known.groupBy(column(group).alias("group"), column(value).cast("double").alias("value")).count()
+
+
 def rank_within_groups(df: DataFrame, group: str, value: str) -> DataFrame:
     """The distinct finite values of each non-null group, with their places in the group's order.
 
     Columns: ``group``, ``value``, ``count``, ``through`` (how many of the group's values are at most
     this one) and ``value_count`` (how many it has). A large group is spread over many tasks.
     """
-    counts = df.select(column(group).alias("group"), finite(value).alias("value")).dropna()
-    placed = running_total(counts.groupBy("group", "value").count(), ["group", "value"], "count", "through")
+    placed = running_total(count_group_values(df, group, value), ["group", "value"], "count", "through")
     spans = placed.groupBy("group").agg(
         F.min(F.col("through") - F.col("count")).alias("before"), F.sum("count").alias("value_count")
     )

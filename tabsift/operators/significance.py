@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import column
-from tabsift.functions.values import finite
 from tabsift.operators.ordering import running_total
+from tabsift.operators.quantiles import count_group_values
 from tabsift.runtime import collect_bounded, stage
 
 # The groups under comparison are few; the values they are compared on may be any number.
@@ -45,8 +45,8 @@ def contingency_table(df: DataFrame, group: str, category: str) -> DataFrame:
 
     Rows that lack either value are left out.
     """
-    pairs = df.select(column(group).alias("group"), column(category).alias("category")).dropna()
-    counts = stage(pairs.groupBy("group", "category").count())
+    known = df.where(column(group).isNotNull() & column(category).isNotNull())
+    counts = stage(known.groupBy(column(group).alias("group"), column(category).alias("category")).count())
     totals = collect_bounded(counts.groupBy("group").agg(F.sum("count")), MAX_GROUPS, f"groups in {group!r}")
     rows = sum(total for _, total in totals)
     shares = F.create_map(*(F.lit(item) for name, total in totals for item in (name, total / rows)))
@@ -78,8 +78,7 @@ def kruskal_wallis_test(df: DataFrame, group: str, value: str) -> tuple[Signific
 
     It also returns (group, rows, mean rank) for each group. Rows that lack either value are left out.
     """
-    pairs = df.select(column(group).alias("group"), finite(value).alias("value")).dropna()
-    placed = running_total(pairs.groupBy("value", "group").count(), ["value", "group"], "count", "through")
+    placed = running_total(count_group_values(df, group, value), ["value", "group"], "count", "through")
     same_value = Window.partitionBy("value")
     ranked = placed.withColumn("ties", F.sum("count").over(same_value)).withColumn(
         "rank", F.max("through").over(same_value) - (F.col("ties") - 1) / 2

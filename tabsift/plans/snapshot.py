@@ -116,17 +116,25 @@ def snapshot_merge(
 ) -> DataFrame:
     """Bring a stored snapshot up to date with newly arrived transactions, and report what changed per record.
 
-    The transactions loaded before ``arrived_since`` make the stored snapshot unless it exists. The
-    others are merged into it as one delivery, without reading the earlier ones again.
+    The first run stores the snapshot of the transactions loaded before ``arrived_since``. Every run then
+    merges, as one delivery, those that were loaded after the last one that the stored snapshot knows.
     """
-    workspace = Workspace.of(spark, "snapshot_merge", out_dir)
-    folder = workspace.path(f"snapshot-{arrived_since}")
+    folder = Workspace.of(spark, "snapshot_merge", out_dir).path("snapshot")
     store = LatestRowStore(spark, folder, "parcelid", "transactiondate", snapshot_builder(spark, data_dir))
     transactions = catalog.transactions(spark, data_dir)
-    is_new = F.col("loaded_at") >= arrived_since
-    store.merge(transactions.where(~is_new), "history")
-    store.merge(transactions.where(is_new), "arrivals")
-    return _changes(store.read(after_delivery="history"), store.read())
+
+    def loaded_before(moment: str) -> Column:
+        return F.col("loaded_at") < F.lit(moment).cast("timestamp_ntz")
+
+    # A delivery is named after the moment up to which it reaches.
+    if (since := store.last_delivery()) is None:
+        since = arrived_since.isoformat()
+        store.merge(transactions.where(loaded_before(since)), since)
+    arrivals = transactions.where(~loaded_before(since))
+    until = arrivals.selectExpr("STRING(max(loaded_at) + INTERVAL 1 MICROSECOND)").collect()[0][0]
+    if until is not None:
+        store.merge(arrivals.where(loaded_before(until)), until)
+    return _changes(store.read(after_delivery=since), store.read())
 
 
 def _changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.names import column
 from tabsift.functions.values import finite, month_of, present_sql
+from tabsift.operators.joins import narrow_to_keys
 from tabsift.operators.profile import name_at_position
 from tabsift.sources.versioned import ReportTable
 from tabsift.streaming.job import StreamJob
@@ -82,7 +83,8 @@ class MonthlyErrors(StreamJob):
                 F.sum(F.abs(self._error)).alias("absolute_sum"),
             )
         )
-        placed = per_key.join(self._areas, self._key, "left").fillna("unknown", "area")
+        areas = narrow_to_keys(self._areas, batch, self._key)
+        placed = per_key.join(areas, self._key, "left").fillna("unknown", "area")
         self._sums.add(placed.drop(self._key), batch_id)
 
     def report(self) -> DataFrame:

@@ -71,6 +71,12 @@ def test_ties_go_to_the_first_centre_and_scoring_moves_no_rows(spark):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_distances_are_not_computed_again_for_a_null_check(spark):
+    table = spark.range(5).selectExpr("id AS x", "id AS y")
+    members = ClusterModel(XY, [1, 1], [[0, 0], [2, 0]]).members(table, label="name")
+    assert plan_of(members.where("name IS NOT NULL")).count("pow(") == plan_of(members).count("pow(")
+
+
 def test_models_check_their_input(spark):
     with pytest.raises(ValueError, match="lacks"):
         ClusterModel(["x", "z"], [1, 1], [[0, 0]]).assign(table_of(spark, [(0, 0)]))

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tabsift.operators.joins import attach_by_key, lookup_join, many_to_many_join
+from tabsift.operators.joins import attach_by_key, lookup_join, many_to_many_join, narrow_to_keys
 from tabsift.operators.latest import group_max, latest_rows, latest_values, mark_preferred
 from tabsift.runtime import small_table
 from tests.checks import plan_of, rows_of
@@ -54,6 +54,12 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, skewed):
     assert "Broadcast" not in plan_of(lookup_join(skewed, is_large, "k", "left"))
 
 
+def test_a_large_table_is_narrowed_to_a_few_keys_without_a_shuffle(spark):
+    narrowed = narrow_to_keys(spark.range(5_000_000), spark.range(6).selectExpr("id % 2 AS id"), "id")
+    assert rows_of(narrowed) == [(0,), (1,)]
+    assert "hashpartitioning" not in plan_of(narrowed)
+
+
 def test_attaching_tells_which_side_knows_a_key(spark):
     left = small_table(spark, [(1, None), (2, "b")], "k int, a string")
     right = small_table(spark, [(2, 20), (3, None)], "k int, b int")

@@ -19,6 +19,7 @@ from tests.checks import (
     clustering_quality,
     held_out_sizes,
     min_max_scaled,
+    plan_of,
     split_sizes,
     squared_distances,
 )
@@ -64,9 +65,24 @@ def test_exploration_splits_the_cleaned_rows_and_takes_roles_from_train(spark, m
     assert grid.query("column_y == 'logerror'").frequency.sum() == len(train) == split_sizes(rows)[0]
 
 
-def test_merging_the_same_arrivals_again_changes_nothing(spark, small, tmp_path):
-    snapshot.snapshot_merge(spark, small.folder, str(tmp_path))
-    assert_matches_sql(snapshot.snapshot_merge(spark, small.folder, str(tmp_path)), small, SNAPSHOT_MERGE)
+def test_each_merge_takes_only_what_has_arrived_since_the_last(spark, small, tmp_path):
+    for table in (catalog.PROPERTIES, *catalog.CODE_TABLES):
+        small.execute(f"COPY {table} TO '{tmp_path}/{table}.parquet'")
+
+    def merge(available):
+        small.execute(f"COPY (FROM predictions_2017 WHERE {available}) TO '{tmp_path}/predictions_2017.parquet'")
+        return snapshot.snapshot_merge(spark, str(tmp_path), str(tmp_path / "out"))
+
+    merge("loaded_at < '2017-12-01'")
+    second = merge("loaded_at >= '2017-11-01'").where("rows_after > 0").select("id", "rows_after", "date_after")
+    assert_matches_sql(second, small, f"SELECT id, rows_after, date_after FROM ({SNAPSHOT_MERGE}) WHERE rows_after > 0")
+    assert {row.change_kind for row in merge("true").collect()} == {"unchanged"}
+
+
+def test_snapshot_filters_reach_the_scans_and_unused_columns_are_not_read(spark, small):
+    plan = plan_of(snapshot.compute_snapshot(spark, small.folder).select("id", "logerror"))
+    assert "IsNotNull(latitude)" in plan and "EqualTo(propertylandusedesc,Single Family Residential)" in plan
+    assert "loaded_at" not in plan and "propertyzoningdesc" not in plan
 
 
 def test_running_profile_does_not_reread_closed_months(spark, small, tmp_path):
