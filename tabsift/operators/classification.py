@@ -1,16 +1,21 @@
-"""Decision trees on tables of texts and numbers, gaps included."""
+"""Decision trees on tables of texts and numbers, gaps included.
+
+MLlib grows the tree. It is then kept as plain rules, which are saved as JSON and scored as one CASE
+expression: several times faster than building a feature vector for every row.
+"""
 
 import math
-import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabsift.functions.labels import recode
 from tabsift.functions.names import Names, as_list, column, require_columns
 from tabsift.functions.values import finite
 from tabsift.operators.columns import select_columns, text_columns
@@ -23,7 +28,7 @@ MAX_DEPTH = 6
 # No leaf may hold less than this share of the training rows. A rarer level can therefore never be
 # split off, so only levels above it need an indicator, and there are at most 1 / share of them.
 MIN_LEAF_SHARE = 0.002
-# Spark's trees predict at most this many classes. Any labels beyond the commonest are pooled in one.
+# Any labels beyond the commonest are pooled in one class.
 MAX_CLASSES = 100
 MAX_MODELS = 1000
 MIN_ROWS_PER_TASK = 20_000
@@ -31,15 +36,20 @@ MAX_TASKS = 10_000
 # A missing number sorts below every real one, so a tree can treat it as a case of its own.
 MISSING_NUMBER = -1e300
 
+_TREE_NODE = re.compile(r"If \(feature (?P<input>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<label>\d+)")
+
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A fitted tree with the encoding of its inputs. Without training rows it has no labels and no tree."""
+    """A fitted tree. Its inputs are the columns ``numbers``, then an indicator for each of the ``levels``.
+
+    ``rules`` is a label, or a dictionary that leads to further rules ``at_most`` and ``above`` by
+    comparing an ``input`` with a ``threshold``. It is None if there were no training rows.
+    """
 
     numbers: Sequence[str]
     levels: Mapping[str, Sequence[str]]
-    labels: Sequence[str]
-    tree: DecisionTreeClassificationModel | None = None
+    rules: dict | str | None
 
     @classmethod
     def fit(cls, df: DataFrame, features: Names, target: str, max_depth: int = MAX_DEPTH) -> "TreeClassifier":
@@ -47,29 +57,30 @@ class TreeClassifier:
         return _fit_examples(_examples(df, features, target), as_list(features), target, max_depth)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TreeClassifier":
+    def load(cls, spark: SparkSession, path: str) -> "TreeClassifier":
         """Read what :meth:`save` wrote."""
-        saved = filesystem.read_json(spark, f"{folder}/classifier.json")
-        tree = saved.pop("tree")
-        return cls(**saved, tree=tree and DecisionTreeClassificationModel.load(f"{folder}/{tree}"))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the classifier in ``folder``. An earlier one stays usable until the new one is complete."""
-        tree = None if self.tree is None else f"tree-{uuid.uuid4().hex}"
-        if tree is not None:
-            self.tree.save(f"{folder}/{tree}")
-        saved = {"numbers": self.numbers, "levels": self.levels, "labels": self.labels, "tree": tree}
-        filesystem.write_json(spark, f"{folder}/classifier.json", saved)
+        return cls(**filesystem.read_json(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier as JSON."""
+        filesystem.write_json(spark, path, asdict(self))
+
+    def prediction(self) -> Column:
+        """The predicted label of a row, also if its features are missing or unseen."""
+        inputs = _inputs(self.numbers, self.levels)
+
+        def decide(rules: dict | str | None) -> Column:
+            if not isinstance(rules, dict):
+                return F.lit(rules)
+            goes_left = inputs[rules["input"]] <= rules["threshold"]
+            return F.when(goes_left, decide(rules["at_most"])).otherwise(decide(rules["above"]))
+
+        return decide(self.rules).cast("string")
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
-        """Add the predicted label to every row, also to rows with missing or unseen features."""
+        """Add :meth:`prediction` as the column ``output``."""
         require_columns(df, [*self.numbers, *self.levels])
-        if self.tree is None:
-            return df.withColumn(output, F.lit(None).cast("string"))
-        scored = self.tree.transform(df.withColumn("_features", _feature_vector(self.numbers, self.levels)))
-        # The pooled class has no label of its own and falls back on the commonest.
-        label = F.coalesce(F.get(F.lit(list(self.labels)), F.col("_class").cast("int")), F.lit(self.labels[0]))
-        return scored.withColumn(output, label).drop("_features", "_class")
+        return df.withColumn(output, self.prediction())
 
 
 def fit_per_group(
@@ -87,12 +98,9 @@ def fit_per_group(
 def predict_per_group(
     df: DataFrame, group: str, classifiers: Mapping[object, TreeClassifier], output: str
 ) -> DataFrame:
-    """Add the prediction of each row's own group in a single pass; null for a group without classifier."""
-    df = df.withColumn(output, F.lit(None).cast("string"))
-    for name, classifier in classifiers.items():
-        own = F.when(column(group) == name, F.col("_guess")).otherwise(column(output))
-        df = classifier.predict(df, "_guess").withColumn(output, own).drop("_guess")
-    return df
+    """Add the prediction of each row's own group; null for a group without a classifier."""
+    predictions = {name: classifier.prediction() for name, classifier in classifiers.items()}
+    return df.withColumn(output, recode(column(group), predictions))
 
 
 def accuracy(df: DataFrame, target: str, predictions: Names, by: Names) -> DataFrame:
@@ -112,31 +120,30 @@ def _fit_examples(examples: DataFrame, features: list[str], target: str, max_dep
     numbers = [name for name in features if name not in texts]
     distinct_rows, rows = examples.agg(F.count("*"), F.sum(COPIES)).collect()[0]
     if not distinct_rows:
-        return TreeClassifier(numbers, {name: [] for name in texts}, [])
+        return TreeClassifier(numbers, {name: [] for name in texts}, None)
     commonest = _commonest_texts(examples, [*texts, target], max(MAX_CLASSES, math.ceil(1 / MIN_LEAF_SHARE)))
     levels = {name: sorted(text for text, count in commonest[name] if count >= MIN_LEAF_SHARE * rows) for name in texts}
     labels = [text for text, _ in commonest[target][: MAX_CLASSES - 1]]
-    place = F.array_position(F.lit(labels), column(target).cast("string"))
+    if not (inputs := _inputs(numbers, levels)):
+        return TreeClassifier(numbers, levels, labels[0])
+
     # Spark samples rows to choose thresholds; a fixed layout makes that sample, and the tree, repeatable.
     content = [column(name) for name in (*features, target)]
     tasks = min(math.ceil(distinct_rows / MIN_ROWS_PER_TASK), MAX_TASKS)
     laid_out = examples.repartition(tasks, *content).sortWithinPartitions(*content)
+    place = F.array_position(F.lit(labels), column(target).cast("string"))
+    label = F.when(place > 0, place - 1).otherwise(len(labels)).cast("double")
+    # Stating the number of classes saves MLlib a pass.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
     training = laid_out.select(
-        _feature_vector(numbers, levels).alias("_features"),
-        F.when(place > 0, place - 1).otherwise(len(labels)).cast("double").alias("label"),
-        COPIES,
+        array_to_vector(F.array(*inputs)).alias("features"), label.alias("label", metadata=classes), COPIES
     )
     learner = DecisionTreeClassifier(
-        featuresCol="_features",
-        weightCol=COPIES,
-        predictionCol="_class",
-        rawPredictionCol="",
-        probabilityCol="",
-        maxDepth=max_depth,
-        minWeightFractionPerNode=MIN_LEAF_SHARE,
-        seed=0,
+        weightCol=COPIES, maxDepth=max_depth, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=0
     )
-    return TreeClassifier(numbers, levels, labels, learner.fit(training))
+    nodes = _TREE_NODE.finditer(learner.fit(training).toDebugString)
+    # The pooled class has no label of its own and falls back on the commonest.
+    return TreeClassifier(numbers, levels, _read_rules(nodes, [*labels, labels[0]]))
 
 
 def _commonest_texts(examples: DataFrame, names: list[str], keep: int) -> dict[str, list[tuple[str, int]]]:
@@ -151,8 +158,15 @@ def _commonest_texts(examples: DataFrame, names: list[str], keep: int) -> dict[s
     return commonest
 
 
-def _feature_vector(numbers: Sequence[str], levels: Mapping[str, Sequence[str]]) -> Column:
+def _inputs(numbers: Sequence[str], levels: Mapping[str, Sequence[str]]) -> list[Column]:
     filled = [F.coalesce(finite(name), F.lit(MISSING_NUMBER)) for name in numbers]
-    indicators = OneHotEncoder(levels, drop_first=False).indicator_values()
-    # The constant keeps the vector from being empty when no level is common enough.
-    return array_to_vector(F.array(F.lit(0.0), *filled, *indicators))
+    return [*filled, *OneHotEncoder(levels, drop_first=False).indicator_values()]
+
+
+def _read_rules(nodes: Iterator[re.Match], labels: Sequence[str]) -> dict | str:
+    """The rules below the next node of MLlib's listing, in which a node precedes its two subtrees."""
+    node = next(nodes)
+    if node["label"] is not None:
+        return labels[int(node["label"])]
+    at_most, above = _read_rules(nodes, labels), _read_rules(nodes, labels)
+    return {"input": int(node["input"]), "threshold": float(node["threshold"]), "at_most": at_most, "above": above}

@@ -72,7 +72,7 @@ def transportation_classifier(
 ) -> DataFrame:
     """Predict how customers travel, from their raw features and with the segment in place of three of them.
 
-    The ``accuracy`` of both trees on each split is stored.
+    It stores the ``predictions`` of both trees and their ``accuracy`` per split.
     """
     rows = _split_travellers(spark, data_dir, model_path)
     inputs = {"predicted_raw": RAW_TRAVEL_FEATURES, "predicted_with_segment": TRAVEL_FEATURES_WITH_SEGMENT}
@@ -89,7 +89,7 @@ def segment_classifier(
 ) -> DataFrame:
     """Learn to place customers in a segment from attributes that were not used to make the segments.
 
-    The ``classifier`` is saved for new customers, and its ``accuracy`` on each split is stored.
+    It saves ``classifier.json`` for new customers, and stores the ``predictions`` and their ``accuracy`` per split.
     """
     workspace = Workspace.of(spark, "segment_classifier", out_dir)
     table = training_tables.cluster_as_target(
@@ -98,9 +98,8 @@ def segment_classifier(
     rows = assign_splits(table, KEY, SMALL_HOLDOUT_SPLIT)
     classifier = TreeClassifier.fit(rows.where(is_train()), OTHER_ATTRIBUTES, "segment")
     scored = classifier.predict(rows, "predicted_segment").select(KEY, "segment", SPLIT, "predicted_segment")
-    store = partial(_store_predictions, scored, workspace, "segment", ["predicted_segment"], [SPLIT])
-    stored, _ = in_parallel(spark, [store, partial(classifier.save, spark, workspace.path("classifier"))])
-    return stored
+    classifier.save(spark, workspace.path("classifier.json"))
+    return _store_predictions(scored, workspace, "segment", ["predicted_segment"], [SPLIT])
 
 
 def per_segment_models(
@@ -108,7 +107,7 @@ def per_segment_models(
 ) -> DataFrame:
     """Train a transportation model for each segment and score every customer with their own.
 
-    The ``accuracy`` per segment and split is stored.
+    It stores the ``predictions`` and their ``accuracy`` per segment and split.
     """
     output = "predicted_transportation"
     rows = _split_travellers(spark, data_dir, model_path)

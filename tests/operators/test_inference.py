@@ -53,13 +53,14 @@ def test_a_tree_learns_from_gaps_and_scores_unseen_levels(spark):
     rows = [(None, "blue"), (1, "red"), (2, "blue"), (99, "blue"), (2, "new"), (2, None)]
     new = small_table(spark, rows, "n int, t string")
     guesses = [row.guess for row in tree.predict(new, "guess").collect()]
-    assert guesses[:4] == ["gap", "red", "low", "high"] and set(guesses[4:]) <= set(tree.labels)
+    assert guesses[:4] == ["gap", "red", "low", "high"]
+    assert set(guesses[4:]) <= {"red", "low"}
 
 
 def test_a_tree_does_not_depend_on_partitioning(spark):
     train = spark.range(40_000).selectExpr("sin(id) AS n", "IF(sin(id) + cos(id * id) > 0, 'up', 'down') AS answer")
     trees = [TreeClassifier.fit(layout, "n", "answer", max_depth=3) for layout in (train, train.repartition(3))]
-    assert len({tree.tree.toDebugString.split("\n", 1)[1] for tree in trees}) == 1
+    assert trees[0] == trees[1] and isinstance(trees[0].rules, dict)
 
 
 def test_any_number_of_labels_is_accepted(spark):

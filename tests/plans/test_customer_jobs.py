@@ -253,7 +253,7 @@ def test_segment_is_predicted_from_other_attributes_and_the_model_is_saved(spark
     rows = by_customer(segment_models.segment_classifier(spark, awkward.folder, str(tmp_path)), segmented)
     features = segment_models.OTHER_ATTRIBUTES
     assert_sound_predictions(rows, segmented, "segment", "predicted_segment", features, ["group_size"])
-    saved = TreeClassifier.load(spark, str(tmp_path / "segment_classifier/classifier"))
+    saved = TreeClassifier.load(spark, str(tmp_path / "segment_classifier/classifier.json"))
     newcomers = catalog.customers(spark, awkward.folder).select("customer_id", *features)
     again = saved.predict(newcomers, "guess").toPandas().set_index("customer_id").guess
     assert list(again[rows.index]) == list(rows.predicted_segment)
