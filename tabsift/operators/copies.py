@@ -9,7 +9,8 @@ from tabsift.runtime import stage, task_count
 COPIES = "_copies"
 COPY_NUMBER = "_copy_number"
 
-# The most copies of one row that are unfolded together.
+# A row with more copies than this is unfolded by other tasks than the one that reads it, in blocks.
+FEW_COPIES = 16
 BLOCK_SIZE = 32_768
 
 
@@ -21,16 +22,15 @@ def fold_copies(df: DataFrame) -> DataFrame:
 def number_copies(df: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Add ``COPY_NUMBER``, which counts identical rows from 0 and so gives any table a repeatable key.
 
-    Copies are folded before the shuffle and unfolded after it. A row with very many copies is
-    unfolded in blocks, by many tasks.
+    Copies are folded before the shuffle and unfolded after it, so a hot row overloads no task.
     """
+    few = min(FEW_COPIES, block_size)
     folded = stage(fold_copies(df))
     copies, start = F.col(COPIES), F.col("_block_start")
-    blocks = folded.withColumn("_block_start", F.lit(0).cast("bigint"))
-    numerous = folded.where(copies > block_size)
+    blocks = folded.where(copies <= few).withColumn("_block_start", F.lit(0).cast("bigint"))
+    numerous = folded.where(copies > few)
     if not numerous.isEmpty():
-        later_starts = F.explode(F.sequence(F.lit(block_size), copies - 1, F.lit(block_size)))
-        later_blocks = numerous.withColumn("_block_start", later_starts)
-        blocks = blocks.union(later_blocks.repartition(task_count(df.sparkSession), start, *map(quoted, df.columns)))
+        cut = numerous.withColumn("_block_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_size))))
+        blocks = blocks.union(cut.repartition(task_count(df.sparkSession), start, *map(quoted, df.columns)))
     numbers = F.explode(F.sequence(start, F.least(start + block_size, copies) - 1))
     return blocks.withColumn(COPY_NUMBER, numbers).drop(COPIES, "_block_start")

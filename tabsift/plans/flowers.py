@@ -92,16 +92,16 @@ def flower_scaled_clusters(spark: SparkSession, data_dir: str, out_dir: str | No
     return labelled.select(KEY, "species", SPLIT, *scaled_sepal, "raw_cluster", in_train)
 
 
-def flower_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inertia of the best clustering by sepal size for each k from 2 to 11, with its elbow score."""
-    return elbow_table(spark, _kmeans(SEPAL).sweep(catalog.flowers(spark, data_dir), ELBOW_COUNTS))
+def flower_elbow_curve(spark: SparkSession, data_dir: str, features: Sequence[str] = SEPAL) -> DataFrame:
+    """The inertia of the best clustering, by default by sepal size, for each k from 2 to 11, with its elbow score."""
+    return elbow_table(spark, _kmeans(features).sweep(catalog.flowers(spark, data_dir), ELBOW_COUNTS))
 
 
-def multi_k_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flower's cluster by sepal size for each k from 2 to 5, to compare the clusterings side by side."""
-    flowers = catalog.flowers(spark, data_dir).select(KEY, *SEPAL)
-    models = {k: fit.model for k, fit in _kmeans(SEPAL).sweep(flowers, COMPARED_COUNTS).items()}
-    return assign_side_by_side(flowers, models).select(KEY, "k", *SEPAL, "cluster")
+def multi_k_assign(spark: SparkSession, data_dir: str, features: Sequence[str] = SEPAL) -> DataFrame:
+    """Every flower's cluster, by default by sepal size, for each k from 2 to 5, to compare them side by side."""
+    flowers = catalog.flowers(spark, data_dir).select(KEY, *features)
+    models = {k: fit.model for k, fit in _kmeans(features).sweep(flowers, COMPARED_COUNTS).items()}
+    return assign_side_by_side(flowers, models).select(KEY, "k", *features, "cluster")
 
 
 def clusters_against_species(spark: SparkSession, data_dir: str) -> DataFrame:

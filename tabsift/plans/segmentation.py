@@ -1,6 +1,7 @@
 """Finding customer segments: how many there are, where their centres lie and what they are called."""
 
 import json
+from collections.abc import Sequence
 from functools import partial
 from importlib import resources
 
@@ -109,10 +110,16 @@ def customer_feature_clusters(spark: SparkSession, data_dir: str, out_dir: str |
     return labelled
 
 
-def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit four customer clusters from ten starts, and save the fit with the lowest inertia."""
-    customers, scaler = _complete_customers(spark, data_dir)
-    fits = _kmeans(scaler).fit_every_start(customers, SEGMENTS)
+def kmeans_restarts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+    k: int = SEGMENTS,
+) -> DataFrame:
+    """Fit ``k`` customer clusters, four by default, from ten starts and save the fit with the lowest inertia."""
+    customers, scaler = _complete_customers(spark, data_dir, features)
+    fits = _kmeans(scaler).fit_every_start(customers, k)
     best = min(range(len(fits)), key=lambda start: fits[start].inertia)
     _save(spark, Workspace.of(spark, "kmeans_restarts", out_dir), fits[best].model, scaler)
     rows = [(n, _scaled_centres(fit, scaler), fit.inertia, n == best, fit.rows) for n, fit in enumerate(fits)]
@@ -120,14 +127,16 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return small_table(spark, rows, schema)
 
 
-def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def elbow_curve(spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """The inertia and scaled centres of the best customer clustering for each k from 2 to 11."""
-    customers, scaler = _complete_customers(spark, data_dir)
+    customers, scaler = _complete_customers(spark, data_dir, features)
     rows = [(k, fit.inertia, _scaled_centres(fit, scaler), fit.rows) for k, fit in _sweep(customers, scaler).items()]
     return small_table(spark, rows, "k int, inertia double, centres array<array<double>>, point_count bigint")
 
 
-def choose_cluster_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def choose_cluster_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features: Sequence[str] = FEATURES
+) -> DataFrame:
     """Choose the number of customer segments at the elbow of the inertia curve, with the evidence for each k.
 
     Beside its inertia, each k shows the percentage of inertia saved over k - 1, its elbow score, its
@@ -135,7 +144,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, out_dir: str | None
     and ``side_by_side`` holds every customer's cluster for the chosen k and its neighbours.
     """
     workspace = Workspace.of(spark, "choose_cluster_count", out_dir)
-    customers, scaler = _complete_customers(spark, data_dir)
+    customers, scaler = _complete_customers(spark, data_dir, features)
     schema = """k int, inertia double, inertia_saved_percent double, elbow_score double,
                 silhouette double, smallest_cluster_percent double, is_chosen boolean"""
     if not (fits := _sweep(customers, scaler)):
@@ -146,7 +155,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str, out_dir: str | None
     chosen = max(fits, key=lambda k: (elbows[k], separations[k]))
     _save(spark, workspace, fits[chosen].model, scaler)
     shortlist = {k: fit.model for k, fit in fits.items() if abs(k - chosen) <= 1}
-    write_table(assign_side_by_side(customers.select(KEY, *FEATURES), shortlist), workspace.path("side_by_side"))
+    write_table(assign_side_by_side(customers.select(KEY, *features), shortlist), workspace.path("side_by_side"))
     rows = []
     for k, fit in fits.items():
         saved = 100 * (1 - fit.inertia / fits[k - 1].inertia) if k - 1 in fits else None
@@ -164,14 +173,14 @@ def kmeans_warm_start(
     return centres.withColumnsRenamed({"cluster": "segment", "cluster_size": "customer_count"})
 
 
-def _complete_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MinMaxScaler]:
-    customers = catalog.customers(spark, data_dir).where(all_finite(FEATURES))
-    return customers, MinMaxScaler.fit(customers, FEATURES)
+def _complete_customers(spark: SparkSession, data_dir: str, features: Sequence[str]) -> tuple[DataFrame, MinMaxScaler]:
+    customers = catalog.customers(spark, data_dir).where(all_finite(features))
+    return customers, MinMaxScaler.fit(customers, features)
 
 
 def _kmeans(scaler: MinMaxScaler) -> KMeans:
     # Ages, incomes and scores are whole numbers, so any number of customers folds into few points.
-    return KMeans(FEATURES, scaler.factors, fold_equal_points=True)
+    return KMeans(list(scaler.ranges), scaler.factors, fold_equal_points=True)
 
 
 def _sweep(customers: DataFrame, scaler: MinMaxScaler) -> dict[int, ClusterFit]:
@@ -180,7 +189,7 @@ def _sweep(customers: DataFrame, scaler: MinMaxScaler) -> dict[int, ClusterFit]:
 
 
 def _scaled_centres(fit: ClusterFit, scaler: MinMaxScaler) -> list[list[float]]:
-    return [list(map(scaler.scale_value, FEATURES, centre)) for centre in fit.model.centres]
+    return [list(map(scaler.scale_value, fit.model.features, centre)) for centre in fit.model.centres]
 
 
 def _save(spark: SparkSession, workspace: Workspace, model: ClusterModel, scaler: MinMaxScaler) -> None:

@@ -16,6 +16,7 @@ from tabsift.plans.workspace import Workspace
 from tabsift.runtime import small_table
 from tabsift.sources.csv import fetch_through_copy
 
+# The land use that the snapshot covers, and the last day on which a parcel's latest transaction may fall.
 SINGLE_FAMILY = "Single Family Residential"
 CUTOFF = date(2017, 12, 31)
 SNAPSHOT_FILE = "property_snapshot.csv"

@@ -1,9 +1,9 @@
 """Clusters on a stream: assigning arrivals to fixed centres, or letting the centres follow them."""
 
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import column, quoted
@@ -34,6 +34,35 @@ class SegmentRouter(StreamJob):
         self.segments.append(batch, batch_id)
 
 
+@dataclass
+class _Month:
+    """Per cluster: its centre when the month began, its rows in the month, and the number and sum of all so far."""
+
+    first_day: str
+    opening_centres: list[list[float]]
+    counts: list[int]
+    totals: list[int]
+    sums: list[list[float]]
+
+    @classmethod
+    def before_all(cls, model: ClusterModel) -> "_Month":
+        no_sums = [[0.0] * len(model.features)] * model.k
+        return cls(date.min.isoformat(), list(model.centres), [0] * model.k, [0] * model.k, no_sums)
+
+    @property
+    def centres(self) -> list[list[float]]:
+        clusters = zip(self.sums, self.totals, self.opening_centres, strict=True)
+        return [[x / total for x in sums] if total else list(opening) for sums, total, opening in clusters]
+
+    def followed_by(self, first_day: str) -> "_Month":
+        return _Month(first_day, self.centres, [0] * len(self.counts), list(self.totals), list(self.sums))
+
+    def add(self, cluster: int, count: int, sums: list[float]) -> None:
+        self.counts[cluster] += count
+        self.totals[cluster] += count
+        self.sums[cluster] = [old + new for old, new in zip(self.sums[cluster], sums, strict=True)]
+
+
 class MonthlyKMeans(StreamJob):
     """Sequential k-means: each centre is the mean of all rows that were ever assigned to it.
 
@@ -56,61 +85,50 @@ class MonthlyKMeans(StreamJob):
         previous = self._log.latest()
         if previous is not None and batch_id <= previous["batch_id"]:
             return
-        months = [] if previous is None else previous["months"]
-        while self._absorb_earliest_month(batch, months):
-            batch = batch.where(F.col("_month") > date.fromisoformat(months[-1]["month"]))
-        self._log.publish({"batch_id": batch_id, "months": months}, previous)
+        months = self._months(previous)
+        # A pass settles the earliest month that is left; the usual batch of one month takes a single pass.
+        while totals := self._assign(batch, months[-1]):
+            earliest = min(row.month for row in totals)
+            if earliest != months[-1].first_day:
+                months.append(months[-1].followed_by(earliest))
+            for month, cluster, count, *sums in totals:
+                if month == earliest:
+                    months[-1].add(cluster, count, sums)
+            if all(row.month == earliest for row in totals):
+                break
+            batch = batch.where(F.col("_month") > earliest)
+        self._log.publish({"batch_id": batch_id, "months": list(map(asdict, months))}, previous)
 
     def model(self) -> ClusterModel:
         """The centres as they stand now."""
-        return replace(self._start, centres=self._centres_after(self._months()))
+        return replace(self._start, centres=self._months(self._log.latest())[-1].centres)
 
     def history(self) -> DataFrame:
         """Per month and cluster: its rows of that month and so far, and ``centre_<feature>`` afterwards."""
-        rows, totals = [], [0] * self._start.k
-        for month in self._months():
-            totals = [total + count for total, count in zip(totals, month["counts"], strict=True)]
-            clusters = zip(self._start.labels, month["counts"], totals, month["centres"], strict=True)
-            rows += [(date.fromisoformat(month["month"]), *figures, *centre) for *figures, centre in clusters]
+        rows = [
+            (date.fromisoformat(month.first_day), label, count, total, *centre)
+            for month in self._months(self._log.latest())
+            if any(month.counts)
+            for label, count, total, centre in zip(self._start.labels, month.counts, month.totals, month.centres)
+        ]
         centre_columns = ", ".join(f"{quoted('centre_' + name)} double" for name in self._start.features)
         schema = f"load_month date, segment string, month_count bigint, total_count bigint, {centre_columns}"
         return small_table(self.spark, rows, schema)
 
-    def _absorb_earliest_month(self, points: DataFrame, months: list[dict]) -> bool:
-        """Add the earliest month of ``points`` to ``months``, and tell whether later months remain."""
-        features = self._start.features
-        month, centres = F.col("_month"), constant(flatten(self._centres_after(months)), "array<double>")
-        if months:
-            current = date.fromisoformat(months[-1]["month"])
-            before_current = constant(flatten(self._centres_after(months[:-1])), "array<double>")
-            centres = F.when(month <= current, before_current).otherwise(centres)
-            month = F.greatest(month, F.lit(current))
-        totals = (
-            with_nearest(points.withColumn(CENTRES, centres), features, self._start.scales, self._start.k)
-            .groupBy(month.cast("string"), NEAREST)
-            .agg(F.count("*"), *(F.sum(finite(name)) for name in features))
+    def _assign(self, points: DataFrame, current: _Month) -> list[Row]:
+        """Counts and sums per month and cluster, with later months assigned by the centres after ``current``."""
+        opening, closing = (constant(flatten(c), "array<double>") for c in (current.opening_centres, current.centres))
+        current_month = F.lit(current.first_day).cast("date")
+        carrying = points.withColumn(CENTRES, F.when(F.col("_month") > current_month, closing).otherwise(opening))
+        return (
+            with_nearest(carrying, self._start.features, self._start.scales, self._start.k)
+            .groupBy(F.greatest("_month", current_month).alias("month"), NEAREST)
+            .agg(F.count("*"), *(F.sum(finite(name)) for name in self._start.features))
+            .withColumn("month", F.col("month").cast("string"))
             .collect()
         )
-        if not totals:
-            return False
-        earliest = min(row[0] for row in totals)
-        if not months or months[-1]["month"] != earliest:
-            zeros = [[0.0] * len(features) for _ in range(self._start.k)]
-            months.append({"month": earliest, "counts": [0] * self._start.k, "sums": zeros})
-        state = months[-1]
-        for _, cluster, count, *sums in (row for row in totals if row[0] == earliest):
-            state["counts"][cluster] += count
-            state["sums"][cluster] = [old + new for old, new in zip(state["sums"][cluster], sums, strict=True)]
-        state["centres"] = self._centres_after(months)
-        return any(row[0] != earliest for row in totals)
-
-    def _centres_after(self, months: list[dict]) -> list[list[float]]:
-        centres = []
-        for cluster, start in enumerate(self._start.centres):
-            count = sum(month["counts"][cluster] for month in months)
-            sums = map(sum, zip(*(month["sums"][cluster] for month in months)))
-            centres.append([total / count for total in sums] if count else list(map(float, start)))
-        return centres
-
-    def _months(self) -> list[dict]:
-        return (self._log.latest() or {"months": []})["months"]
+
+    def _months(self, manifest: dict | None) -> list[_Month]:
+        if manifest is None:
+            return [_Month.before_all(self._start)]
+        return [_Month(**month) for month in manifest["months"]]

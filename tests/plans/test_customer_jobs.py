@@ -196,6 +196,13 @@ def test_the_elbow_of_the_customers_is_at_four(spark, small, tmp_path):
     assert set(pd.read_parquet(tmp_path / "choose_cluster_count/side_by_side").k) == {3, 4, 5}
 
 
+def test_other_features_can_be_chosen(spark, awkward, customers):
+    features = ["annual_income", "age"]
+    points = customers[features].dropna().apply(min_max_scaled).to_numpy()
+    for row in segmentation.kmeans_restarts(spark, awkward.folder, features=features, k=3).collect():
+        assert_converged_fit(row, points)
+
+
 def test_warm_start_equals_textbook_iteration(spark, awkward, customers):
     points = customers[FEATURES].dropna().to_numpy() * AGE_DOUBLED
     centres, labels = lloyd(points, list(SAVED_CENTRES.values()) * AGE_DOUBLED)
