@@ -18,6 +18,8 @@ KEY_BUCKETS = 4096
 # A bucket is spread once it holds this many times its even share, and at least this many rows.
 HOT_FACTOR = 4
 MIN_HOT_ROWS = 1000
+# A row's salt is drawn from its leading columns only, so that Spark can still prune the others.
+SPREADING_COLUMNS = 3
 
 _SALT = "_salt"
 
@@ -45,7 +47,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     if _fits_broadcast(right):
         return _left_columns_first(left.join(right, as_list(on)), left)
     # Its place in the stored file lets each of many identical rows draw a salt of its own.
-    stored = stage(right).withColumn("_row", F.col("_metadata.row_index"))
+    stored = stage(right).select(F.col("_metadata.row_index").alias("_row"), "*")
     return _salted_join(left, stored, as_list(on), "inner", right_can_be_hot=True).drop("_row")
 
 
@@ -132,9 +134,9 @@ def _salt_counts(sizes: Sequence[int], may_spread: Sequence[bool]) -> list[int]:
 
 
 def _with_salt(df: DataFrame, bucket: Column, own: list[int], other: list[int]) -> DataFrame:
-    # The partition number parts identical rows. Row order plays no role, so a retried task agrees.
+    # Row order plays no role, so a retried task deals alike. The partition number parts identical rows.
     content = [quoted(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
-    spreader = F.expr(f"xxhash64({', '.join(['spark_partition_id()', *content])})")
+    spreader = F.expr(f"xxhash64({', '.join(['spark_partition_id()', *content[:SPREADING_COLUMNS]])})")
     dealt = df.withColumn(_SALT, F.pmod(spreader, constant(own, "array<int>")[bucket]))
     # At most one side spreads a bucket: its rows keep their one salt, the other side's take them all.
     salts = F.sequence(F.col(_SALT), F.col(_SALT) + constant(other, "array<int>")[bucket] - 1)

@@ -20,20 +20,20 @@ from tabsift.plans.snapshot import snapshot_builder
 from tabsift.plans.workspace import Workspace
 from tabsift.runtime import stage
 from tabsift.streaming.clusters import MonthlyKMeans, SegmentRouter
-from tabsift.streaming.job import StreamJob
-from tabsift.streaming.landing import by_arrival, replay
+from tabsift.streaming.landing import by_arrival, by_key, by_month, replay
 from tabsift.streaming.latest import LatestRowsJob
 from tabsift.streaming.monitors import MonthlyErrors, NullMonitor
 from tabsift.streaming.screening import CsvFileLoader, OutlierScreen
 
 DELIVERIES = 3
+IN_ORDER_OF_ARRIVAL = by_arrival("loaded_at", DELIVERIES)
 
 
 def stream_property_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the snapshot of single-family properties, with all its columns, current while transactions stream in."""
     folder = Workspace.of(spark, "stream_property_snapshot", out_dir).folder
     job = LatestRowsJob(spark, folder, "parcelid", "transactiondate", snapshot_builder(spark, data_dir))
-    _replay_by_arrival(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, job)
+    replay(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, IN_ORDER_OF_ARRIVAL, job)
     return job.table.read().select("id", "parcelid", "fips", "logerror", "transactiondate", "heating", "ac_type")
 
 
@@ -41,7 +41,7 @@ def stream_null_monitor(spark: SparkSession, data_dir: str, out_dir: str | None
     """Watch the missing values of arriving transactions per day and column."""
     folder = Workspace.of(spark, "stream_null_monitor", out_dir).folder
     job = NullMonitor(spark, folder, ["parcelid", "logerror", "transactiondate"])
-    _replay_by_arrival(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, job)
+    replay(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, IN_ORDER_OF_ARRIVAL, job)
     return job.report()
 
 
@@ -53,7 +53,7 @@ def stream_outlier_screen(
     transactions = catalog.transactions(spark, data_dir)
     is_new = F.col("loaded_at") >= arrived_since
     job = OutlierScreen(spark, folder, catalog.TRANSACTION_SCHEMA, "logerror", history=transactions.where(~is_new))
-    _replay_by_arrival(transactions.where(is_new), catalog.TRANSACTION_SCHEMA, job)
+    replay(transactions.where(is_new), catalog.TRANSACTION_SCHEMA, IN_ORDER_OF_ARRIVAL, job)
     days = job.screened().groupBy(F.col("loaded_at").cast("date").alias("load_date"), "verdict")
     return days.agg(F.count("*").alias("row_count"))
 
@@ -64,7 +64,7 @@ def stream_county_errors(spark: SparkSession, data_dir: str, out_dir: str | None
     newest = latest_values(catalog.properties(spark, data_dir), "parcelid", "id", "fips")
     counties = stage(newest.select("parcelid", recode(F.col("fips"), catalog.COUNTIES).alias("area")))
     job = MonthlyErrors(spark, folder, counties, "parcelid", "transactiondate", "logerror")
-    _replay_by_arrival(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, job)
+    replay(catalog.transactions(spark, data_dir), catalog.TRANSACTION_SCHEMA, IN_ORDER_OF_ARRIVAL, job)
     names = "county", "transaction_month", "transaction_count", "late_count", "mean_logerror", "mean_abs_logerror"
     return job.report().toDF(*names)
 
@@ -72,8 +72,7 @@ def stream_county_errors(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_point_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load point files as they arrive, quarantine bad lines and keep a load report per file."""
     job = CsvFileLoader(spark, Workspace.of(spark, "stream_point_files", out_dir).folder, AXES)
-    whole_files = F.pmod(F.xxhash64("file_name"), F.lit(DELIVERIES))
-    replay(catalog.point_lines(spark, data_dir), catalog.POINT_LINE_SCHEMA, whole_files, job)
+    replay(catalog.point_lines(spark, data_dir), catalog.POINT_LINE_SCHEMA, by_key("file_name", DELIVERIES), job)
     return job.report.read()
 
 
@@ -83,7 +82,7 @@ def stream_segment_assign(
     """Store arriving customers by segment, and track per month how far they are from the saved centres."""
     folder = Workspace.of(spark, "stream_segment_assign", out_dir).folder
     job = SegmentRouter(spark, folder, catalog.CUSTOMER_SCHEMA, saved_segments(spark, model_path))
-    _replay_by_arrival(catalog.customers(spark, data_dir), catalog.CUSTOMER_SCHEMA, job)
+    replay(catalog.customers(spark, data_dir), catalog.CUSTOMER_SCHEMA, IN_ORDER_OF_ARRIVAL, job)
     months = job.segments.read().groupBy(month_of("loaded_at").alias("load_month"), "segment")
     return months.agg(F.count("*").alias("customer_count"), F.avg("squared_distance").alias("mean_squared_distance"))
 
@@ -93,9 +92,5 @@ def stream_kmeans(
 ) -> DataFrame:
     """Let the segment centres follow the stream of new customers month by month, without revisiting earlier ones."""
     job = MonthlyKMeans(spark, Workspace.of(spark, "stream_kmeans", out_dir).folder, saved_segments(spark, model_path))
-    replay(catalog.customers(spark, data_dir), catalog.CUSTOMER_SCHEMA, month_of("loaded_at"), job)
+    replay(catalog.customers(spark, data_dir), catalog.CUSTOMER_SCHEMA, by_month("loaded_at"), job)
     return job.history()
-
-
-def _replay_by_arrival(table: DataFrame, schema: str, job: StreamJob) -> None:
-    replay(table, schema, by_arrival(table, "loaded_at", DELIVERIES), job)

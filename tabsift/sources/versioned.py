@@ -6,8 +6,10 @@ folder has one writer at a time. Superseded data is left for the platform's rete
 """
 
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +27,12 @@ class ManifestLog:
 
     def latest(self) -> dict | None:
         """The current manifest, or None before the first step."""
-        names = filesystem.list_names(self._spark, self._folder)
-        return filesystem.read_json(self._spark, f"{self._folder}/{names[-1]}") if names else None
+        # Versions have no gaps, so a few probes find the last one where a listing would grow without end.
+        beyond = 1
+        while not self._is_unused(beyond):
+            beyond *= 2
+        steps = bisect_left(range(beyond), True, lo=beyond // 2, key=self._is_unused)
+        return self.version(steps - 1) if steps else None
 
     def version(self, number: int) -> dict:
         """The manifest of an earlier step, counted from 0."""
@@ -37,6 +43,9 @@ class ManifestLog:
         version = 0 if previous is None else previous["version"] + 1
         filesystem.publish_json(self._spark, self._path(version), {**manifest, "version": version})
 
+    def _is_unused(self, version: int) -> bool:
+        return not filesystem.exists(self._spark, self._path(version))
+
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:012d}.json"
 
@@ -64,7 +73,7 @@ class ReportTable:
         """Insert ``rows``, adding their figures to stored rows with the same key. A repeated batch is ignored."""
         self._merge(rows, batch_id, F.sum)
 
-    def _merge(self, rows: DataFrame, batch_id: int | None, combine) -> None:
+    def _merge(self, rows: DataFrame, batch_id: int | None, combine: Callable[[Column], Column]) -> None:
         previous = self._log.latest()
         last_batch = -1 if previous is None else previous["batch_id"]
         if batch_id is not None and batch_id <= last_batch:

@@ -1,9 +1,12 @@
 """Streams of Parquet files that arrive in a folder, and replaying a stored table as such a stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import column
+from tabsift.functions.values import month_of
 from tabsift.sources import filesystem
 from tabsift.sources.parquet import write_table
 from tabsift.streaming.job import StreamJob
@@ -17,16 +20,31 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def by_arrival(table: DataFrame, loaded_at: str, deliveries: int) -> Column:
-    """Labels for :func:`replay` that cut a table by time of arrival into deliveries of about equal size."""
-    seconds = F.unix_seconds(column(loaded_at).cast("timestamp"))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = table.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01)
-    return F.lpad(sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0)).cast("string"), 6, "0")
+def by_arrival(loaded_at: str, deliveries: int) -> Callable[[DataFrame], Column]:
+    """A rule for :func:`replay` that cuts a table by time of arrival into deliveries of about equal size."""
+
+    def label(table: DataFrame) -> Column:
+        seconds = F.unix_seconds(column(loaded_at).cast("timestamp"))
+        shares = [number / deliveries for number in range(1, deliveries)]
+        cuts = table.select(seconds.alias("seconds")).approxQuantile("seconds", shares, 0.01)
+        number = sum(((seconds > cut).cast("int") for cut in cuts), F.lit(0))
+        return F.format_string("%06d", number)
+
+    return label
+
+
+def by_month(loaded_at: str) -> Callable[[DataFrame], Column]:
+    """A rule for :func:`replay` that delivers one calendar month after another."""
+    return lambda table: month_of(loaded_at)
+
+
+def by_key(key: str, deliveries: int) -> Callable[[DataFrame], Column]:
+    """A rule for :func:`replay` that keeps all rows of a key in the same delivery."""
+    return lambda table: F.pmod(F.xxhash64(column(key)), F.lit(deliveries))
 
 
-def replay(table: DataFrame, schema: str, delivery: Column, job: StreamJob) -> None:
-    """Backfill ``job`` from a stored table, one batch per value of ``delivery``, in the order of their texts.
+def replay(table: DataFrame, schema: str, rule: Callable[[DataFrame], Column], job: StreamJob) -> None:
+    """Backfill ``job`` from a stored table, one batch per label that ``rule`` gives, in the order of their texts.
 
     The table is cut into deliveries in one pass. Each is moved into ``<job folder>/landing`` while the
     job is stopped, so it arrives whole however many files it has. An interrupted replay resumes where
@@ -35,7 +53,7 @@ def replay(table: DataFrame, schema: str, delivery: Column, job: StreamJob) -> N
     spark = table.sparkSession
     waiting, landing = f"{job.folder}/waiting", f"{job.folder}/landing"
     if not filesystem.exists(spark, landing):
-        write_table(table.withColumn("delivery", delivery), waiting, partition_by="delivery")
+        write_table(table.withColumn("delivery", rule(table)), waiting, partition_by="delivery")
         if not filesystem.list_names(spark, waiting):
             # An empty table is delivered too, so that the job sets up its own tables.
             write_table(table, f"{waiting}/delivery=empty")

@@ -18,6 +18,14 @@ def sales(spark, rows):
     return small_table(spark, rows, "k int, day date")
 
 
+def test_the_latest_manifest_is_found_after_every_step(spark, tmp_path):
+    log = ManifestLog(spark, str(tmp_path))
+    assert log.latest() is None
+    for step in range(19):
+        log.publish({"step": step}, log.latest())
+        assert log.latest() == {"step": step, "version": step}
+
+
 def test_only_one_of_two_writers_succeeds(spark, tmp_path):
     log = ManifestLog(spark, str(tmp_path))
     log.publish({"writer": 1}, None)
