@@ -24,7 +24,7 @@ from tabsift.plans import (
     transactions,
 )
 from tabsift.session import build_session
-from tabsift.sources.parquet import write_table
+from tabsift.sources.parquet import require_replaceable, write_table
 
 JOB_MODULES = (
     snapshot,
@@ -59,12 +59,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(_parser(jobs).parse_args(argv))
     job, master, result_path = jobs[options.pop("job")], options.pop("master"), options.pop("result")
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
-    result = job(build_session(master, settings), **options)
+    spark = build_session(master, dict(options.pop("conf")))
     if result_path is None:
-        result.show()
+        job(spark, **options).show()
     else:
-        write_table(result, result_path)
+        # Checked first, so that a wrong path does not surface only after hours of work.
+        require_replaceable(spark, result_path)
+        write_table(job(spark, **options), result_path)
 
 
 def _is_job(function: Callable) -> bool:
@@ -83,13 +84,20 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the source tables")
         command.add_argument("--result", help="store the result as Parquet here instead of showing its first rows")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+        command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_parsing(parameter))
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parsing(parameter: inspect.Parameter) -> dict:
     match parameter.default:
         case date():

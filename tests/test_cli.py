@@ -20,3 +20,15 @@ def test_result_is_shown_by_default(spark, small, capsys):
     main(["minmax_train_fit", small.folder, "--validate-from", "2000-01-01", "--test-from", "2100-01-01"])
     shown = capsys.readouterr().out
     assert "validate" in shown and "train" not in shown
+
+
+def test_a_malformed_setting_is_named(capsys):
+    with pytest.raises(SystemExit):
+        main(["sample_n", "tables", "--conf", "oops"])
+    assert "expected KEY=VALUE, not 'oops'" in capsys.readouterr().err
+
+
+def test_an_occupied_result_path_is_refused_before_any_table_is_read(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        main(["sample_n", str(tmp_path / "no_tables_here"), "--result", str(tmp_path)])
