@@ -17,7 +17,7 @@ def draw_starts(
         return np.tile(_sorted(cells), (starts, 1, 1)), np.zeros(starts)
     # Distances below are expanded into dot products, which are accurate only near the origin.
     origin = np.median(cells, axis=0)
-    cells = cells - origin
+    cells = np.asfortranarray(cells - origin)
     centres = _spread_out(cells, weights, k, starts, np.random.default_rng([seed, k]))
     moving = np.arange(starts)
     for _ in range(MAX_UPDATES):

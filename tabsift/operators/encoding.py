@@ -46,14 +46,15 @@ class OneHotEncoder:
         """Every indicator as 0 or 1, in order."""
         return [_text(name).eqNullSafe(level).cast("int") for name, level in self.indicators]
 
-    def append(self, df: DataFrame, prefixed: bool = False) -> DataFrame:
+    def append(self, df: DataFrame, prefixed: bool = False, reserved: Sequence[str] = ()) -> DataFrame:
         """Append the indicators, named by their bare level or, if ``prefixed``, ``<column>_<level>``.
 
-        Spark ignores case in names. A bare name that is empty or in use therefore gets the prefix, and
-        a prefixed name in use gets a number: ``Male``, ``gender_male``, ``gender_male_2``.
+        Spark ignores case in names. A bare name that is in use or ``reserved`` for later therefore gets
+        the prefix, and a prefixed name in use gets a number: ``Male``, ``gender_male``, ``gender_male_2``.
+        A level that is empty or, like working columns, starts with an underscore is always prefixed.
         """
         require_columns(df, self.levels)
-        names = self._column_names(df.columns, prefixed)
+        names = self._column_names([*df.columns, *reserved], prefixed)
         return df.select("*", *(value.alias(name) for value, name in zip(self.indicator_values(), names, strict=True)))
 
     def replace(self, df: DataFrame) -> DataFrame:
@@ -82,11 +83,12 @@ class OneHotEncoder:
         return list(self.levels[name][int(self.drop_first) :])
 
     def _column_names(self, in_use: Iterable[str], prefixed: bool) -> list[str]:
-        taken = {"", *(name.lower() for name in in_use)}
+        taken = {name.lower() for name in in_use}
         names = []
         for owner, level in self.indicators:
             full = f"{owner}_{level}"
-            choices = chain([] if prefixed else [level], [full], (f"{full}_{number}" for number in count(2)))
+            bare = [] if prefixed or not level or level.startswith("_") else [level]
+            choices = chain(bare, [full], (f"{full}_{number}" for number in count(2)))
             names.append(next(name for name in choices if name.lower() not in taken))
             taken.add(names[-1].lower())
         return names

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.draws import random_category, random_integer
-from tabsift.operators.columns import select_columns, separate_target
 from tabsift.operators.encoding import OneHotEncoder
 from tabsift.operators.missing import nulls_by_column
 from tabsift.operators.outliers import Fences, fence_report
 from tabsift.operators.preparation import Preparation
 from tabsift.operators.profile import description_table, table_shape
 from tabsift.operators.quantiles import QUARTILES, summarize_numbers
+from tabsift.operators.recipes import Scaling, prepare_for_modelling
 from tabsift.operators.scaling import SCALED, MinMaxScaler, scale_within_groups
 from tabsift.operators.splitting import (
     DEFAULT_SEED,
@@ -81,15 +81,12 @@ def encode_split_scale(
     """
     workspace = Workspace.of(spark, "encode_split_scale", out_dir)
     with cached(fetch_customers(spark, data_dir, workspace.root)) as customers:
-        encoder, rows = _encode_and_split(customers)
-        full = write_table(rows, workspace.path("full"), SPLIT)
-    both_scales = scale_within_groups(full, SPLIT, SCALED_FEATURES, SCALED)
-    scaled = both_scales.withColumns({name: F.col(name + SCALED) for name in SCALED_FEATURES})
-    x, y = separate_target(select_columns(scaled, full.columns), target, [KEY, SPLIT])
-    write_xy = partial(write_tables, {"X": x, "y": y}, workspace.folder, SPLIT)
-    in_parallel(spark, [write_xy, partial(write_table, table_shape(full, SPLIT), workspace.path("shapes"))])
-    unscaled = dict.fromkeys([*SCALED_FEATURES, target])
-    return both_scales.select(KEY, SPLIT, _indicator_list(encoder), *unscaled, *(n + SCALED for n in SCALED_FEATURES))
+        table = prepare_for_modelling(customers, KEY, SCALED_FEATURES, Scaling.PER_SPLIT)
+        x, y = table.features_and_target(target)
+        stored = write_tables({"full": table.unscaled(), "X": x, "y": y}, workspace.folder, SPLIT)
+    write_table(table_shape(stored["full"], SPLIT), workspace.path("shapes"))
+    shown = dict.fromkeys([*SCALED_FEATURES, target, *(name + SCALED for name in SCALED_FEATURES)])
+    return table.rows.select(KEY, SPLIT, _indicator_list(table.encoder), *shown)
 
 
 def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,12 +98,10 @@ def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str |
     workspace = Workspace.of(spark, "encode_split_scale_train", out_dir)
 
     def prepare(customers: DataFrame) -> DataFrame:
-        encoder, rows = _encode_and_split(customers)
-        scaler = MinMaxScaler.fit(rows.where(is_train()), SCALED_FEATURES)
-        scaled = {name: F.when(is_train(), scaler.scaled(name)).otherwise(F.col(name)) for name in SCALED_FEATURES}
-        stored = write_table(rows.withColumns(scaled), workspace.path("splits"), SPLIT)
+        table = prepare_for_modelling(customers, KEY, SCALED_FEATURES, Scaling.TRAIN_ONLY)
+        stored = write_table(table.scaled(), workspace.path("splits"), SPLIT)
         write_table(table_shape(stored, SPLIT), workspace.path("shapes"))
-        return stored.select(KEY, SPLIT, _indicator_list(encoder), *SCALED_FEATURES, TARGET)
+        return stored.select(KEY, SPLIT, _indicator_list(table.encoder), *SCALED_FEATURES, TARGET)
 
     with cached(fetch_customers(spark, data_dir, workspace.root)) as customers:
         inspect = partial(_write_inspection, customers, workspace.folder)
@@ -200,14 +195,6 @@ def saved_preparation_apply(
     )
 
 
-def _encode_and_split(customers: DataFrame) -> tuple[OneHotEncoder, DataFrame]:
-    """Levels come from all customers, so that every split has the same columns."""
-    find_levels = partial(OneHotEncoder.fit, customers, TEXT_FEATURES)
-    split = partial(assign_splits, customers, KEY, MODELLING_SPLIT)
-    encoder, rows = in_parallel(customers.sparkSession, [find_levels, split])
-    return encoder, encoder.append(rows)
-
-
 def _write_inspection(customers: DataFrame, folder: str) -> None:
     summaries = summarize_numbers(customers, probabilities=QUARTILES)
     fences = {name: Fences.around(s.quantiles[0.25], s.quantiles[0.75]) for name, s in summaries.items()}

@@ -14,7 +14,8 @@ FROM (SELECT unnest({SEGMENT_NAMES}) AS segment) LEFT JOIN {SEGMENTED_CUSTOMERS}
 
 CLUSTER_SILHOUETTE = f"""
 WITH members AS (
-    SELECT customer_id, segment, 2 * age AS x, annual_income AS y, spending_score AS z FROM {SEGMENTED_CUSTOMERS}),
+    SELECT customer_id, segment, 2 * age::HUGEINT AS x, annual_income::HUGEINT AS y, spending_score::HUGEINT AS z
+    FROM {SEGMENTED_CUSTOMERS}),
 sums AS (
     SELECT segment AS other, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(z) AS sz, sum(x * x + y * y + z * z) AS ss
     FROM members GROUP BY 1),

@@ -18,8 +18,9 @@ from tabsift.operators.clustering.diagnostics import (
     silhouettes,
 )
 from tabsift.operators.profile import table_shape
+from tabsift.operators.recipes import find_segments
 from tabsift.operators.scaling import SCALED, MinMaxScaler
-from tabsift.operators.splitting import MODELLING_SPLIT, SMALL_HOLDOUT_SPLIT, SPLIT, assign_splits, is_train
+from tabsift.operators.splitting import MODELLING_SPLIT, SPLIT, assign_splits, is_train
 from tabsift.plans import catalog
 from tabsift.plans.customer_preparation import KEY, SCALED_FEATURES, fetch_customers
 from tabsift.plans.workspace import Workspace
@@ -65,22 +66,20 @@ def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``train`` rows with their segment.
     """
     workspace = Workspace.of(spark, "segment_customers", out_dir)
-    rows = assign_splits(catalog.customers(spark, data_dir), KEY, SMALL_HOLDOUT_SPLIT)
-    train = rows.where(is_train()).drop(SPLIT)
-    scaler = MinMaxScaler.fit(train, FEATURES)
-    fit = _kmeans(scaler).fit(train, SEGMENTS)
-    model = name_segments(fit)
-    _save(spark, workspace, model, scaler)
-    write_tables({"train": model.assign(train, label="segment"), "shapes": table_shape(rows, SPLIT)}, workspace.folder)
+    found = find_segments(catalog.customers(spark, data_dir), KEY, FEATURES, SEGMENTS, fold_equal_points=True)
+    model = name_segments(found.fit)
+    _save(spark, workspace, model, found.scaler)
+    train = model.assign(found.rows.where(is_train()).drop(SPLIT), label="segment")
+    write_tables({"train": train, "shapes": table_shape(found.rows, SPLIT)}, workspace.folder)
     cluster = F.when(is_train(), F.col("cluster"))
-    return scaler.transform(model.assign(rows), SCALED).select(
+    return found.scaler.transform(model.assign(found.rows), SCALED).select(
         KEY,
         SPLIT,
         *FEATURES,
         *(name + SCALED for name in FEATURES),
         cluster.alias("cluster"),
         model.label_of(cluster).alias("segment"),
-        fit.size_of(cluster).alias("segment_size"),
+        found.fit.size_of(cluster).alias("segment_size"),
     )
 
 

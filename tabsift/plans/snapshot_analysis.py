@@ -1,12 +1,10 @@
 """From the property snapshot to tables that are ready to explore and to model."""
 
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.labels import recode
 from tabsift.functions.names import quoted
 from tabsift.functions.values import all_finite
 from tabsift.operators import missing, profile
@@ -14,8 +12,8 @@ from tabsift.operators.clustering import KMeans
 from tabsift.operators.clustering.diagnostics import with_centroids
 from tabsift.operators.columns import numeric_columns
 from tabsift.operators.distributions import bin_edges, fit_axes, pair_grid
-from tabsift.operators.encoding import OneHotEncoder
-from tabsift.operators.outliers import drop_outliers, with_upper_outlier_distances
+from tabsift.operators.outliers import with_upper_outlier_distances
+from tabsift.operators.recipes import CleanedTable, clean_table
 from tabsift.operators.scaling import MinMaxScaler
 from tabsift.operators.sketches import estimate_distinct
 from tabsift.operators.splitting import EXPLORATION_SPLIT, SPLIT, assign_splits, is_train
@@ -29,34 +27,13 @@ from tabsift.sources.parquet import write_table, write_tables
 # Identifiers and raw codes, which say nothing about a home's value.
 ID_COLUMNS = ("id", "parcelid", "buildingqualitytypeid", "heatingorsystemtypeid", "propertylandusetypeid")
 
-# The first county is the baseline and has no indicator.
-COUNTY_ENCODER = OneHotEncoder({"fips": sorted(catalog.COUNTIES.values())})
-COUNTY_INDICATORS = [f"{name}_{county.lower()}" for name, county in COUNTY_ENCODER.indicators]
-
 LOCATION_FEATURES = ("latitude", "longitude", "yearbuilt")
 LOCATION_CLUSTERS = 4
 
 
-@dataclass(frozen=True)
-class CleanedSnapshot:
-    """The surviving ``rows``, still with all their columns, and the ``kept_columns`` that cleaning leaves."""
-
-    rows: DataFrame
-    kept_columns: list[str]
-
-    @property
-    def table_columns(self) -> list[str]:
-        """The columns of the cleaned table."""
-        return [*self.kept_columns, *COUNTY_INDICATORS]
-
-
-def clean_snapshot(snapshot: DataFrame) -> CleanedSnapshot:
-    """Drop error outliers, then sparse columns, then sparse rows; name and encode the county."""
-    inliers = drop_outliers(snapshot, "logerror")
-    dense = missing.Completeness.measure(inliers).dense_columns()
-    named = missing.drop_sparse_rows(inliers, columns=dense).withColumn("fips", recode(F.col("fips"), catalog.COUNTIES))
-    encoded = named.withColumns(dict(zip(COUNTY_INDICATORS, COUNTY_ENCODER.indicator_values(), strict=True)))
-    return CleanedSnapshot(encoded, [name for name in dense if name not in ID_COLUMNS])
+def clean_snapshot(snapshot: DataFrame) -> CleanedTable:
+    """Drop error outliers, then sparse columns, then sparse rows; name and encode the county; remove the ids."""
+    return clean_table(snapshot, "logerror", {"fips": catalog.COUNTIES}, ID_COLUMNS)
 
 
 def property_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,9 +44,9 @@ def property_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     workspace = Workspace.of(spark, "property_clean", out_dir)
     with cached(property_snapshot(spark, data_dir, workspace.root)) as snapshot:
         cleaned = clean_snapshot(snapshot)
-        write_table(cleaned.rows.select(cleaned.table_columns), workspace.path("cleaned"))
+        write_table(cleaned.table(), workspace.path("cleaned"))
     listing = _name_list(cleaned.kept_columns).alias("kept_columns")
-    return cleaned.rows.select("id", "logerror", "transactiondate", "fips", *COUNTY_INDICATORS, listing)
+    return cleaned.rows.select("id", "logerror", "transactiondate", "fips", *cleaned.indicators, listing)
 
 
 def property_explore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -80,7 +57,7 @@ def property_explore(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace = Workspace.of(spark, "property_explore", out_dir)
     with cached(property_snapshot(spark, data_dir, workspace.root)) as snapshot:
         cleaned = clean_snapshot(snapshot)
-        rows = assign_splits(cleaned.rows.select("id", *cleaned.table_columns), scheme=EXPLORATION_SPLIT)
+        rows = assign_splits(cleaned.table("id"), scheme=EXPLORATION_SPLIT)
     # Every row has the same property type, so it has no role to play.
     train = rows.where(is_train()).select([name for name in cleaned.kept_columns if name != "property_type"])
 

@@ -23,6 +23,12 @@ def test_clashing_indicator_names_are_kept_apart(spark):
     assert rows_of(encoder.replace(table)) == [(0, 0, 1, 1, 0, 0), (0, 1, 0, 0, 0, 1), (1, 0, 0, 0, 1, 0)]
 
 
+def test_indicators_leave_reserved_and_working_names_free(spark):
+    table = small_table(spark, zip(["_lows", "later"]), "t string")
+    encoded = OneHotEncoder.fit(table, drop_first=False).append(table, reserved=["LATER"])
+    assert encoded.columns == ["t", "t__lows", "t_later"]
+
+
 def test_too_many_levels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 5 levels"):
         OneHotEncoder.fit(spark.range(6), "id", max_levels=5)
