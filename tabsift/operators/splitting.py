@@ -6,7 +6,8 @@ split is a plain expression: rows are neither sorted nor shuffled, and partition
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +65,8 @@ def assign_splits(
     ``key`` must be unique. Without one, whole rows are the key and identical rows are numbered, so that
     they can fall into different splits; that costs one shuffle.
     """
+    if not all(0 <= share <= 1 for share in astuple(scheme)):
+        raise ValueError(f"The shares of {scheme} must lie in [0, 1]")
     if key is not None:
         return df.withColumn(SPLIT, _split_rule(df, require_columns(df, key), scheme, seed))
     numbered = number_copies(df)
@@ -101,13 +104,16 @@ def _split_rule(df: DataFrame, key: list[str], scheme: HoldOut | Retain, seed: i
 
 def _find_cuts(tickets: DataFrame, scheme: HoldOut | Retain) -> list[float] | None:
     """The first ticket after the test rows and after the validation rows; None if a cut falls between equals."""
-    ranked = OrderStatistics(tickets, ["ticket"])
-    rows = ranked.summaries["ticket"].count
-    test, validate = scheme.sizes(rows)
-    if min(test, validate) < 0 or test + validate > rows:
-        raise ValueError(f"The shares of {scheme} must lie in [0, 1]")
-    cuts = (test, test + validate)
-    wanted = [("ticket", rank) for cut in cuts for rank in (cut - 1, cut) if 0 <= rank < rows]
-    ticket_at = {-1: -math.inf, rows: math.inf}
-    ticket_at.update((rank, ticket) for (_, rank), ticket in ranked.values_at(wanted).items())
-    return None if any(ticket_at[cut - 1] == ticket_at[cut] for cut in cuts) else [ticket_at[cut] for cut in cuts]
+    # Tickets are uniform, so a cut lies very near its share of the rows, and selection is finest around
+    # zero. Measuring the tickets from that share, which is exact, finds the cut in two passes at any size.
+    shares = [size / 2**40 for size in accumulate(scheme.sizes(2**40))]
+    offsets = [(F.col("ticket") - share).alias(name) for name, share in zip((TEST, VALIDATE), shares)]
+    ranked = OrderStatistics(tickets.select(offsets), [TEST, VALIDATE])
+    rows = ranked.summaries[TEST].count
+    cuts = dict(zip((TEST, VALIDATE), accumulate(scheme.sizes(rows))))
+    found = ranked.values_at((name, rank) for name, cut in cuts.items() for rank in (cut - 1, cut) if 0 <= rank < rows)
+    last_in = [found.get((name, cut - 1), -math.inf) for name, cut in cuts.items()]
+    first_out = [found.get((name, cut), math.inf) for name, cut in cuts.items()]
+    if any(last == first for last, first in zip(last_in, first_out)):
+        return None
+    return [first + share for first, share in zip(first_out, shares)]

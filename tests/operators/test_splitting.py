@@ -5,6 +5,7 @@ from tabsift.operators.splitting import (
     EXPLORATION_SPLIT,
     MODELLING_SPLIT,
     SMALL_HOLDOUT_SPLIT,
+    HoldOut,
     assign_splits,
     sample_rows,
     split_tables,
@@ -40,6 +41,11 @@ def test_a_keyed_split_moves_no_rows(spark):
     assert "Exchange" not in plan_of(assign_splits(spark.range(50), "id"))
 
 
+def test_shares_are_checked(spark):
+    with pytest.raises(ValueError, match="shares"):
+        assign_splits(spark.range(5), "id", HoldOut(test=20, validate=25))
+
+
 def test_a_key_that_cannot_give_exact_sizes_is_refused(spark):
     with pytest.raises(ValueError, match="not unique"):
         assign_splits(spark.range(50).selectExpr("1 AS k"), "k")
