@@ -73,6 +73,7 @@ def _measure_cells(points: DataFrame, features: Sequence[str], axes: list[Column
     (lows, highs, sums), weights = np.hsplit(table[:, :-1], 3), table[:, -1]
     # A sum's last digits depend on the order of the rows. Snapping each mean to a fine lattice within
     # its cell removes that noise, so the same points lead to the same starts in any partitioning.
+    # The nudge keeps simple fractions such as 1/32 from landing exactly between two lattice points.
     sides = highs - lows
     offsets = np.divide(sums / weights[:, None] - lows, sides, out=np.zeros_like(sides), where=sides > 0)
-    return [weights, lows + sides * offsets.round(4), lows, highs]
+    return [weights, lows + sides * (offsets + np.pi * 1e-8).round(4), lows, highs]

@@ -39,6 +39,16 @@ def test_the_fit_does_not_depend_on_partitioning(spark):
     np.testing.assert_allclose(one.model.centres, other.model.centres, rtol=1e-12)
 
 
+def test_grid_cells_of_coarse_values_are_identical_in_any_partitioning(spark):
+    values = np.random.default_rng(8).normal(5, 1, (20_000, 4)).round(1)
+    table = small_table(spark, values.tolist(), "a double, b double, c double, d double")
+    one, other = (
+        grid.summarize_on_grid(kmeans.weighted_points(layout, table.columns), table.columns, np.ones(4), 3)[0]
+        for layout in (table.coalesce(1), table.repartition(7))
+    )
+    np.testing.assert_array_equal(one, other)
+
+
 def test_a_far_outlier_does_not_hide_the_other_clusters(spark):
     points = np.vstack([blobs(), [[1e9, -1e9]]])
     fit = KMeans(XY).fit(table_of(spark, points), 4)
