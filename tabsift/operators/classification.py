@@ -1,7 +1,7 @@
 """Decision trees on tables of texts and numbers, gaps included.
 
 MLlib grows the tree. It is then kept as plain rules, which are saved as JSON and scored as one CASE
-expression: several times faster than building a feature vector for every row.
+expression, which saves building a feature vector for every row.
 """
 
 import math

@@ -33,7 +33,7 @@ def with_nearest(
 
     distances = ", ".join(map(squared_distance, range(max(max_clusters, 2))))
     # Spark compiles a subexpression that occurs twice into a method of its own. Stating the distances
-    # only once would give one method too long for the JIT compiler from ten centres on: 20 times slower.
+    # only once would give one method too long for the JIT compiler from ten centres on, and ten times slower.
     both = f"named_struct('each', array({distances}), 'least', least({distances})) AS _to"
     return (
         df.selectExpr("*", *(f"{finite_sql(name)} AS {x}" for name, x in zip(features, point, strict=True)))

@@ -29,7 +29,7 @@ def approx_quartiles(df: DataFrame, columns: Names | None = None, rank_error: fl
     """Quartile estimates, with the exact count and extremes, of every numeric column in a single pass.
 
     The KLL sketch is randomised, so estimates can vary between runs. It is sized so that a rank which
-    is off by ``rank_error`` times the number of values would be seven standard deviations out.
+    is off by ``rank_error`` times the number of values would be about seven standard deviations out.
     """
     names = chosen_or_numeric(df, columns)
     listed = small_table(df.sparkSession, enumerate(names), "position int, column_name string")
