@@ -33,9 +33,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         lookup = stage(lookup)
-        if not _fits_broadcast(lookup):
+        if not fits_broadcast(lookup):
             return _salted_join(rows, lookup, as_list(on), how, right_can_be_hot=False)
     if _size_in_bytes(lookup) <= TINY_LOOKUP_BYTES:
         lookup = F.broadcast(lookup)
@@ -44,7 +44,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """An inner join in which either side may have a hot key. Pass the narrower or costlier side as ``right``."""
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return _left_columns_first(left.join(right, as_list(on)), left)
     # Its place in the stored file lets each of many identical rows draw a salt of its own.
     stored = stage(right).select(F.col("_metadata.row_index").alias("_row"), "*")
@@ -57,10 +57,10 @@ def narrow_to_keys(table: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
     If the table is large and the keys are few, the others are dropped during the scan. A small batch
     can then meet a large stored table without all of that table being shuffled.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return table
     keys = stage(wanted.select(*map(column, as_list(on))).distinct())
-    return lookup_join(table, keys, on, "left_semi") if _fits_broadcast(keys) else table
+    return lookup_join(table, keys, on, "left_semi") if fits_broadcast(keys) else table
 
 
 def attach_by_key(
@@ -80,6 +80,12 @@ def attach_by_key(
     return joined.select(*map(column, key), found_in.alias("found_in"), *map(column, others))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the size that Spark plans with is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, right_can_be_hot: bool) -> DataFrame:
     """A shuffle join in which a hot key is shared by many tasks.
 
@@ -102,11 +108,6 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, rig
     return _left_columns_first(salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT), left)
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
-
-
 def _size_in_bytes(df: DataFrame) -> int:
     """The size that Spark plans with: that of the files for a stored table, otherwise an estimate."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
