@@ -49,11 +49,11 @@ class SpanClassifier:
 
         pattern_weights, trait_weights, reliabilities = [], [], {}
         for number, kind in enumerate(KINDS):
-            model = LabelModel.fit(counts[number], voters(kind))
+            model = LabelModel.fit(counts[number])
             by_pattern, by_trait = _train(model, [row for row in examples if row.kind == number])
             pattern_weights.append(by_pattern.tolist())
             trait_weights.append(by_trait.tolist())
-            estimates = zip(LABELERS, model.reliabilities().tolist(), voters(kind))
+            estimates = zip(LABELERS, model.reliabilities.tolist(), voters(kind))
             reliabilities[kind.name] = {labeler: estimate for labeler, estimate, takes_part in estimates if takes_part}
         return cls(pattern_weights, trait_weights, reliabilities)
 

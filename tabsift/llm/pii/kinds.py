@@ -54,8 +54,12 @@ def _is_phone(value: str) -> bool:
     return 9 <= len(_digits(value)) <= 15
 
 
+def _is_local_phone(value: str) -> bool:
+    return re.fullmatch("[2-9][0-9]{2}[2-9][0-9]{6}|0[1-9][0-9]{7,10}", _digits(value)) is not None
+
+
 def _is_national_id(value: str) -> bool:
-    area, group, serial = map(int, value.split("-"))
+    area, group, serial = map(int, re.split("[ -]", value))
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
@@ -121,12 +125,14 @@ DOUBTFUL_KINDS = (
         "local_phone",
         r"(?<![\w.-])((?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4})(?![\w-]| [0-9])",
         layout=r"^(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$",
+        check=_is_local_phone,
         cues=_PHONE_CUES,
         counter_cues=_NUMBER_COUNTER_CUES,
     ),
     Kind(
         "national_id",
-        r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])",
+        r"(?<![\w-])([0-9]{3}[ -][0-9]{2}[ -][0-9]{4})(?![\w-])",
+        layout="-.*-",
         check=_is_national_id,
         cues="security ssn taxpayer",
         counter_cues=_NUMBER_COUNTER_CUES,

@@ -1,4 +1,8 @@
-"""How far each labeler can be trusted, estimated from the votes alone (Dawid and Skene, 1979)."""
+"""How far each labeler can be trusted, estimated from the votes alone.
+
+As in data programming (Ratner et al., 2016), a labeler that votes is right with a probability of its own,
+independently of the others. Labelers that agree where they overlap must then be reliable.
+"""
 
 from dataclasses import dataclass
 from itertools import product
@@ -9,49 +13,43 @@ from tabsift.llm.pii.labelers import LABELERS
 
 # Every way in which the labelers can vote. Counts per pattern are all that the estimate needs from a corpus.
 PATTERNS = np.array(list(product((-1, 0, 1), repeat=len(LABELERS))))
-# Before any votes are seen: how often a labeler votes -1, 0 and 1 on harmless and on personal candidates,
-PRIOR_CONFUSION = np.array([[0.45, 0.5, 0.05], [0.05, 0.5, 0.45]])
-# and how many candidates are harmless and personal.
-PRIOR_SHARES = np.array([0.7, 0.3])
-# The prior weighs as much as this share of the votes. A fixed weight would vanish in a large corpus, and a kind
-# whose candidates are all of one class would then be split in two by chance.
-PRIOR_WEIGHT = 0.2
+# Before any votes are seen, the form of a value is trusted less than lists and cue words,
+PRIOR_RELIABILITIES = {"regex": 0.75, "checksum": 0.75, "gazetteer": 0.9, "context": 0.9}
+# and a candidate on which nobody votes has these odds of being personal data.
+PRIOR_ODDS = 0.25
+# The prior weighs as much as this share of the votes. A fixed weight would vanish in a large corpus, where
+# one much-copied passage could then discredit a labeler.
+PRIOR_WEIGHT = 0.25
 MIN_PRIOR_VOTES = 10
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-9
 
-_CAST = np.eye(3)[PATTERNS + 1]
-
 
 @dataclass(frozen=True)
 class LabelModel:
-    """For one kind: the ``shares`` of the two classes, and ``confusion[labeler, class, vote + 1]``."""
+    """For one kind of candidate, the share of each labeler's votes that are right."""
 
-    shares: np.ndarray
-    confusion: np.ndarray
+    reliabilities: np.ndarray
 
     @classmethod
-    def fit(cls, counts: np.ndarray, voters: list[bool]) -> "LabelModel":
+    def fit(cls, counts: np.ndarray) -> "LabelModel":
         """Expectation-maximisation on the number of candidates with each of the ``PATTERNS``."""
-        strength = MIN_PRIOR_VOTES + PRIOR_WEIGHT * counts.sum()
-        model = cls(PRIOR_SHARES, np.tile(PRIOR_CONFUSION, (len(LABELERS), 1, 1)))
+        # A lone vote says nothing about who is right.
+        counts = counts * (np.abs(PATTERNS).sum(axis=1) > 1)
+        cast = counts @ np.abs(PATTERNS)
+        prior = np.array([PRIOR_RELIABILITIES[labeler] for labeler in LABELERS])
+        prior_votes = MIN_PRIOR_VOTES + PRIOR_WEIGHT * cast
+        model = cls(prior)
         for _ in range(MAX_ITERATIONS):
-            personal = model.posteriors()
-            members = counts[:, None] * np.column_stack([1 - personal, personal])
-            cast = np.einsum("pc,plv->lcv", members, _CAST) * np.array(voters)[:, None, None]
-            shares, confusion = members.sum(axis=0) + strength * PRIOR_SHARES, cast + strength * PRIOR_CONFUSION
-            model = cls(shares / shares.sum(), confusion / confusion.sum(axis=2, keepdims=True))
-            if np.abs(model.posteriors() - personal).max() < TOLERANCE:
+            personal = counts * model.posteriors(prior_odds=1)
+            right = personal @ (PATTERNS == 1) + (counts - personal) @ (PATTERNS == -1)
+            # No labeler is taken to be worse than a guess, or the two classes could swap their meaning.
+            previous, model = model, cls(np.maximum(0.5, (right + prior_votes * prior) / (cast + prior_votes)))
+            if np.abs(model.reliabilities - previous.reliabilities).max() < TOLERANCE:
                 break
         return model
 
-    def posteriors(self) -> np.ndarray:
+    def posteriors(self, prior_odds: float = PRIOR_ODDS) -> np.ndarray:
         """For each of the ``PATTERNS``, the probability that a candidate with these votes is personal data."""
-        joint = self.shares * np.einsum("plv,lcv->plc", _CAST, self.confusion).prod(axis=1)
-        return joint[:, 1] / joint.sum(axis=1)
-
-    def reliabilities(self) -> np.ndarray:
-        """For each labeler, the share of its votes that are right."""
-        right = self.shares[0] * self.confusion[:, 0, 0] + self.shares[1] * self.confusion[:, 1, 2]
-        wrong = self.shares[0] * self.confusion[:, 0, 2] + self.shares[1] * self.confusion[:, 1, 0]
-        return right / (right + wrong)
+        odds = prior_odds * ((self.reliabilities / (1 - self.reliabilities)) ** PATTERNS).prod(axis=1)
+        return odds / (1 + odds)
