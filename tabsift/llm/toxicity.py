@@ -25,8 +25,9 @@ from tabsift.runtime import stage, task_count
 
 # Every text counts as this many words longer, so that the density of a very short one stays in range.
 LENGTH_SMOOTHING = 20
-# Word beginnings of these lengths may enter the lexicon as stems.
+# Word beginnings of these lengths may enter the lexicon as stems, if toxic words go on from them in several ways.
 STEM_LENGTHS = range(3, 9)
+MIN_BRANCHES = 3
 # The surroundings of a hit are so many characters before it. A term seen in this many is no artefact of copying.
 CONTEXT_CHARS = 16
 MIN_CONTEXTS = 6
@@ -43,29 +44,30 @@ class LexiconMatcher:
 
     def match(self, text: str) -> tuple[float, int, list[int]]:
         """The weight of the hits, the number of words, and the entries hit. A word counts for its heaviest entry."""
-        padded = f" {fold(text)} "
-        hits = sorted(self._hits(padded), key=lambda hit: self._weights[hit[1]])
-        heaviest = {start: self._weights[entry] for start, entry in hits}
-        return sum(heaviest.values()), padded.count(" ") - 1, sorted({entry for _, entry in hits})
+        padded, hits = self._hits(text)
+        heaviest = dict(sorted((start, self._weights[entry]) for start, entry in hits))
+        return sum(heaviest.values()), len(padded.split()), sorted({entry for _, entry in hits})
 
     def in_context(self, text: str) -> list[tuple[int, str, bool]]:
         """For each hit: its entry, what precedes it, and whether no entry earlier in the lexicon was hit."""
-        padded = f" {fold(text)} "
-        hits = self._hits(padded)
+        padded, hits = self._hits(text)
         first = min((entry for _, entry in hits), default=None)
         return [(entry, padded[max(0, start - CONTEXT_CHARS) : start], entry == first) for start, entry in hits]
 
-    def _hits(self, padded: str) -> set[tuple[int, int]]:
-        found = list(self._occurrences(padded))
+    def _hits(self, text: str) -> tuple[str, set[tuple[int, int]]]:
+        """The folded text, and the start and entry of every hit in it that no exception excuses."""
+        padded = f" {fold(text)} "
+        # Folding reads a 1 as an i, also where it stands for an l. A text with a 1 is tried with the two merged.
+        blurred = without_accents(padded).replace("l", "i") if "1" in text else without_accents(padded)
+        found = [occurrence for spelling in {padded, blurred} for occurrence in self._occurrences(spelling)]
         excused = {place for start, end, entry in found if entry is None for place in range(start, end)}
-        return {(start, entry) for start, _, entry in found if start not in excused}
+        return padded, {(start, entry) for start, _, entry in found if start not in excused}
 
     def _occurrences(self, padded: str) -> Iterator[tuple[int, int, int | None]]:
-        for spelling in {padded, without_accents(padded)} if len(self._automaton) else ():
-            for end, (length, entry) in self._automaton.iter(spelling):
-                is_bare_stem = spelling[end] != " " and spelling[end + 1] == " "
-                if not is_bare_stem:
-                    yield end + 1 - length, end, entry
+        for end, (length, entry) in self._automaton.iter(padded) if len(self._automaton) else ():
+            is_bare_stem = padded[end] != " " and padded[end + 1] == " "
+            if not is_bare_stem:
+                yield end + 1 - length, end, entry
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -74,7 +76,6 @@ class LexiconMatcher:
         for entry, phrase in [*lightest_first, *((None, phrase) for phrase in self._exceptions)]:
             if words := fold(phrase):
                 needle = f" {words}" if phrase.endswith("*") else f" {words} "
-                # Folding reads a 1 as an i, also where it stands for an l.
                 for spelling in (needle.replace("l", "i"), needle):
                     automaton.add_word(spelling, (len(spelling), entry))
         automaton.make_automaton()
@@ -193,10 +194,10 @@ def _telling_terms(examples: DataFrame, min_precision: float, min_evidence: floa
 
 
 def _stems(words: DataFrame) -> DataFrame:
-    """The counts of word beginnings after which the toxic uses really branch. 'wor' is no stem of 'worthless'."""
+    """The counts of the beginnings at which toxic words branch. 'wor' is no stem just because of 'worthless'."""
     cut = words.withColumn("length", F.explode(F.lit(list(STEM_LENGTHS)))).where(F.col("length") < F.length("word"))
     stem, next_letter = F.concat(F.left("word", "length"), F.lit("*")), F.substring("word", F.col("length") + 1, 1)
     totals = [F.sum("toxic").alias("toxic"), F.sum("uses").alias("uses")]
     branches = cut.groupBy(stem.alias("term"), next_letter).agg(*totals)
-    stems = branches.groupBy("term").agg(*totals, F.max("toxic").alias("main_branch"))
-    return stems.where("2 * main_branch <= toxic").drop("main_branch")
+    stems = branches.groupBy("term").agg(*totals, F.count_if(2 * F.col("toxic") > F.col("uses")).alias("branches"))
+    return stems.where(F.col("branches") >= MIN_BRANCHES).drop("branches")
