@@ -1,5 +1,6 @@
 """A stored table of each key's latest rows that absorbs new deliveries without being rewritten."""
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -12,6 +13,7 @@ from tabsift.functions.names import column
 from tabsift.operators.joins import lookup_join, narrow_to_keys
 from tabsift.operators.latest import group_max
 from tabsift.runtime import in_parallel
+from tabsift.sources import filesystem
 from tabsift.sources.parquet import write_table
 from tabsift.sources.versioned import ManifestLog
 
@@ -56,15 +58,20 @@ class LatestRowStore:
         A newer date replaces a key's rows, the same date adds to them, and an older date is ignored.
         """
         previous = self._log.latest()
-        if previous is not None and delivery_id in previous["deliveries"]:
-            return
+        if previous is not None:
+            if self._version_after(delivery_id, previous) is not None:
+                return
+            # A manifest names only the last delivery. Earlier ones leave a receipt each, so manifests do not grow.
+            receipt = self._receipt_path(previous["delivery"]["id"])
+            if not filesystem.exists(self._spark, receipt):
+                filesystem.publish_json(self._spark, receipt, previous["delivery"])
         part = uuid.uuid4().hex
         dates = write_table(self._advanced_dates(delivery, previous), self._path("dates", part))
         current = lookup_join(delivery, dates.drop(_SUPERSEDED), [self._key, self._date], "left_semi")
         rows = write_table(self._build(current), self._path("rows", part))
-        earlier = previous or {"deliveries": {}, "parts": [], "version": -1}
+        earlier = previous or {"parts": [], "version": -1}
         manifest = {
-            "deliveries": {**earlier["deliveries"], delivery_id: earlier["version"] + 1},
+            "delivery": {"id": delivery_id, "version": earlier["version"] + 1},
             "parts": [*earlier["parts"], part],
             "schemas": {"rows": rows.schema.jsonValue(), "dates": dates.schema.jsonValue()},
         }
@@ -74,14 +81,16 @@ class LatestRowStore:
 
     def last_delivery(self) -> str | None:
         """The id of the delivery that was merged last, or None if there has been none."""
-        deliveries = (self._log.latest() or {"deliveries": {}})["deliveries"]
-        return max(deliveries, key=deliveries.get, default=None)
+        manifest = self._log.latest()
+        return None if manifest is None else manifest["delivery"]["id"]
 
     def read(self, after_delivery: str | None = None) -> DataFrame:
         """The table as it is now, or as it was right after a given delivery. Later merges do not affect it."""
         manifest = self._current()
         if after_delivery is not None:
-            manifest = self._log.version(manifest["deliveries"][after_delivery])
+            if (version := self._version_after(after_delivery, manifest)) is None:
+                raise LookupError(f"The delivery {after_delivery!r} has not been merged into {self._folder}")
+            manifest = self._log.version(version)
         rows = self._read("rows", manifest)
         if len(manifest["parts"]) == 1:
             return rows
@@ -117,6 +126,17 @@ class LatestRowStore:
             .select(key, date, F.when(date > stored, stored).alias(_SUPERSEDED))
         )
 
+    def _version_after(self, delivery_id: str, manifest: dict) -> int | None:
+        """The version that a delivery led to, or None if it has not been merged."""
+        if manifest["delivery"]["id"] == delivery_id:
+            return manifest["delivery"]["version"]
+        if not filesystem.exists(self._spark, receipt := self._receipt_path(delivery_id)):
+            return None
+        return filesystem.read_json(self._spark, receipt)["version"]
+
+    def _receipt_path(self, delivery_id: str) -> str:
+        return self._path("receipts", f"{hashlib.sha256(delivery_id.encode()).hexdigest()}.json")
+
     def _current(self) -> dict:
         if (manifest := self._log.latest()) is None:
             raise LookupError(f"Nothing has been merged into {self._folder} yet")

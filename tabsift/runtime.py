@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_scratch_groups: ContextVar[tuple[str, ...]] = ContextVar("scratch_groups", default=())
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder, shared by all executors, that holds intermediate tables.
@@ -41,9 +44,20 @@ def _local_scratch_root() -> str:
     return root
 
 
+@contextmanager
+def scratch_group(*names: str) -> Iterator[None]:
+    """Keep the scratch tables made inside the block in a folder of their own, such as that of a job or a batch."""
+    token = _scratch_groups.set((*_scratch_groups.get(), *names))
+    try:
+        yield
+    finally:
+        _scratch_groups.reset(token)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the scratch root that nothing has used before."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path ``<root>/<application>/<groups>/<purpose>-<id>``, which tells a retention rule whose it is."""
+    owner = [scratch_root(spark), spark.sparkContext.applicationId, *_scratch_groups.get()]
+    return "/".join([*owner, f"{purpose}-{uuid.uuid4().hex}"])
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -73,7 +87,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 

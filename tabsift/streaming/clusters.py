@@ -68,7 +68,8 @@ class MonthlyKMeans(StreamJob):
 
     Rows go to the nearest centre as it stood before their month and are never reassigned, so the state
     is only a count and a sum per month and cluster. Months must arrive in order, but a batch may hold
-    several or part of one. A straggler from a month that is over counts towards the current month.
+    several or part of one. A straggler from a month that is over moves no centre; it is set aside in
+    the table ``late_rows``, with its own month.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: ClusterModel, loaded_at: str = "loaded_at"):
@@ -76,6 +77,8 @@ class MonthlyKMeans(StreamJob):
         self._start = model
         self._loaded_at = loaded_at
         self._log = ManifestLog(spark, f"{folder}/centres")
+        features = ", ".join(f"{quoted(name)} double" for name in model.features)
+        self.late_rows = AppendTable(spark, f"{folder}/late_rows", f"{features}, load_month date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         points = stream.where(all_finite(self._start.features) & column(self._loaded_at).isNotNull())
@@ -86,8 +89,13 @@ class MonthlyKMeans(StreamJob):
         if previous is not None and batch_id <= previous["batch_id"]:
             return
         months = self._months(previous)
+        totals, reached = self._assign(batch, months[-1]), months[-1].first_day
+        if any(row.month < reached for row in totals):
+            late = batch.where(F.col("_month") < reached)
+            self.late_rows.append(late.withColumnRenamed("_month", "load_month"), batch_id)
+            totals = [row for row in totals if row.month >= reached]
         # A pass settles the earliest month that is left; the usual batch of one month takes a single pass.
-        while totals := self._assign(batch, months[-1]):
+        while totals:
             earliest = min(row.month for row in totals)
             if earliest != months[-1].first_day:
                 months.append(months[-1].followed_by(earliest))
@@ -96,7 +104,7 @@ class MonthlyKMeans(StreamJob):
                     months[-1].add(cluster, count, sums)
             if all(row.month == earliest for row in totals):
                 break
-            batch = batch.where(F.col("_month") > earliest)
+            totals = self._assign(batch.where(F.col("_month") > earliest), months[-1])
         self._log.publish({"batch_id": batch_id, "months": list(map(asdict, months))}, previous)
 
     def model(self) -> ClusterModel:
@@ -122,7 +130,7 @@ class MonthlyKMeans(StreamJob):
         carrying = points.withColumn(CENTRES, F.when(F.col("_month") > current_month, closing).otherwise(opening))
         return (
             with_nearest(carrying, self._start.features, self._start.scales, self._start.k)
-            .groupBy(F.greatest("_month", current_month).alias("month"), NEAREST)
+            .groupBy(F.col("_month").alias("month"), NEAREST)
             .agg(F.count("*"), *(F.sum(finite(name)) for name in self._start.features))
             .withColumn("month", F.col("month").cast("string"))
             .collect()

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tabsift.runtime import scratch_group
 from tabsift.sources import filesystem
 
 
@@ -15,7 +17,8 @@ class StreamJob(ABC):
 
     After a stop, Spark hands over the unfinished batch again under the same id. Every job stores a batch
     in such a way that doing so twice is the same as doing so once, so no row is lost or repeated.
-    There are no watermarks: a row counts however late it is.
+    There are no watermarks: no row is dropped for being late. The scratch tables of a batch share a
+    folder, which is dead once the next batch has begun.
     """
 
     output_mode = "append"
@@ -34,7 +37,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Run in the background. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        run = f"{type(self).__name__}-{uuid.uuid4().hex}"
+
+        def store_in_own_scratch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_group(run, f"batch-{batch_id}"):
+                self.store(batch, batch_id)
+
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(store_in_own_scratch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
