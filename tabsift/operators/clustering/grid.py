@@ -1,65 +1,89 @@
-"""A bounded stand-in for a table of points: the count and mean of the points in each cell of a grid."""
+"""A bounded stand-in for a table of points: the count and mean of the points in each cell of a nested grid."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import quoted
 from tabsift.functions.values import double_sql
+from tabsift.operators.clustering.seeding import rough_inertia
 from tabsift.operators.copies import COPIES
 
 MAX_CELLS = 16_384
-# The grid is fine enough once no cell blends more than this share of the points.
-MAX_BLENDED_SHARE = 0.02
-# Beyond this many halvings of an axis, doubles no longer tell its cells apart.
-MAX_HALVINGS = 50
+# A cell is fine enough once it can hide no more than this share of the inertia of a clustering.
+MAX_HIDDEN_SHARE = 0.02
+# Each cell that a pass divides is one branch of an expression. The others wait for the next pass.
+SPLITS_PER_PASS = 32
 
 
+class _Cells(NamedTuple):
+    """The weight, mean, lowest and highest corner of each occupied cell."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+
+@np.errstate(over="ignore", invalid="ignore")
 def summarize_on_grid(
-    points: DataFrame, features: Sequence[str], scales: Sequence[float], min_cells: int
+    points: DataFrame, features: Sequence[str], scales: np.ndarray, clusters: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The means and weights of at most ``MAX_CELLS`` occupied cells. Every point counts in one of them.
+    """The means and weights of cells fine enough to find so many ``clusters``. Every point counts in one of them.
 
-    Halving an axis at most doubles the occupied cells, so each pass knows how much finer it may go.
-    One pass after the bounding box usually suffices; far outliers, which squeeze the other points into
-    a few cells, take more. There are ``min_cells`` cells or more if there are that many distinct points.
+    A coarse cell is divided between its own corners, which always parts some of its points however far
+    other points lie. So there are fewer cells than clusters only if no cell holds two different points.
+    One pass after the bounding box usually suffices, and each magnitude of far outliers takes another.
     """
-    weights, means, lows, highs = _measure_cells(points, features, [F.lit(0)])
-    if not len(weights):
-        return means, weights
-    origin, extent = lows[0], highs[0] - lows[0]
-    halvings = np.zeros(len(features), dtype=int)
-    while room := int(np.log2(MAX_CELLS / len(weights))):
-        blended = highs > lows
-        heaviest_blend = weights[blended.any(axis=1)].max(initial=0)
-        if len(weights) >= min_cells and heaviest_blend <= MAX_BLENDED_SHARE * weights.sum():
-            break
-        finer = _halve_widest(halvings, np.abs(extent * scales) * blended.any(axis=0), room)
-        if (finer == halvings).all():
+    limit = max(MAX_CELLS, 2 * clusters)
+    cells = _measure_cells(points, features, "0")
+    while 0 < len(cells.weights) < limit:
+        room = limit - len(cells.weights)
+        coarse = _coarsest_first(cells, scales, clusters)[: min(SPLITS_PER_PASS, room)]
+        if not len(coarse):
             break
-        halvings = finer
-        axes = [_cell_number(*axis) for axis in zip(features, origin, extent, halvings, strict=True) if axis[-1]]
-        weights, means, lows, highs = _measure_cells(points, features, axes)
-    return means, weights
+        halvings = int(math.log2(1 + room // len(coarse)))
+        branches = [
+            _division(features, scales, cells.lows[cell], cells.highs[cell], halvings, first_part=number << halvings)
+            for number, cell in enumerate(coarse)
+        ]
+        parts = _measure_cells(points, features, f"CASE {' '.join(branches)} END")
+        cells = _Cells(*(np.concatenate([np.delete(old, coarse, axis=0), new]) for old, new in zip(cells, parts)))
+    return cells.means, cells.weights
 
 
-def _halve_widest(halvings: np.ndarray, extent: np.ndarray, times: int) -> np.ndarray:
-    halvings = halvings.copy()
-    for _ in range(times):
-        widths = np.where(halvings < MAX_HALVINGS, extent / 2.0**halvings, 0.0)
-        halvings[widths.argmax()] += widths.max() > 0
-    return halvings
+def _coarsest_first(cells: _Cells, scales: np.ndarray, clusters: int) -> np.ndarray:
+    hidden = cells.weights * (((cells.highs - cells.lows) * scales / 2) ** 2).sum(axis=1)
+    allowed = MAX_HIDDEN_SHARE * rough_inertia(cells.means, cells.weights, scales, clusters)
+    coarse = np.flatnonzero((cells.highs > cells.lows).any(axis=1) & ~(hidden < allowed))
+    return coarse[np.argsort(-hidden[coarse], kind="stable")]
 
 
-def _cell_number(name: str, origin: float, extent: float, halvings: int) -> Column:
-    share = f"({quoted(name)} - {double_sql(origin)}) / {double_sql(extent)}"
-    return F.expr(f"least(floor({share} * {2**halvings}), {2**halvings - 1})")
+def _division(
+    features: Sequence[str], scales: np.ndarray, lows: np.ndarray, highs: np.ndarray, halvings: int, first_part: int
+) -> str:
+    """A branch of a CASE that numbers the parts of one cell, halved so many times along its widest side."""
+    widths = np.where(highs > lows, np.abs((highs / 2 - lows / 2) * scales), -1.0)
+    parts = np.ones(len(features), dtype=int)
+    for _ in range(halvings):
+        parts[(widths / parts).argmax()] *= 2
+    inside, number = [], [str(first_part)]
+    for name, low, high, count, stride in zip(map(quoted, features), lows, highs, parts, parts.cumprod() // parts):
+        inside.append(f"{name} >= {double_sql(low)} AND {name} <= {double_sql(high)}")
+        if count > 1:
+            # Halving the values keeps the width finite.
+            shrink = 0.5 if math.isinf(high - low) else 1.0
+            share = f"({name} * {shrink}D - {double_sql(low * shrink)}) / {double_sql(high * shrink - low * shrink)}"
+            number.append(f"least(floor({share} * {count}), {count - 1}) * {stride}")
+    return f"WHEN {' AND '.join(inside)} THEN {' + '.join(number)}"
 
 
-def _measure_cells(points: DataFrame, features: Sequence[str], axes: list[Column]) -> list[np.ndarray]:
-    """The weight, mean, lowest and highest corner of each occupied cell, in a fixed order."""
+def _measure_cells(points: DataFrame, features: Sequence[str], cell_number: str) -> _Cells:
+    """The cells to which an expression assigns points, in a fixed order."""
     names = [quoted(name) for name in features]
     measures = [
         *(f"min({name})" for name in names),
@@ -67,13 +91,12 @@ def _measure_cells(points: DataFrame, features: Sequence[str], axes: list[Column
         *(f"sum({name} * {COPIES})" for name in names),
         f"sum({COPIES})",
     ]
-    keyed = points.select("*", *(axis.alias(f"_axis{place}") for place, axis in enumerate(axes)))
-    rows = keyed.groupBy(keyed.columns[-len(axes) :]).agg(*map(F.expr, measures)).collect()
-    table = np.array(sorted(row[len(axes) :] for row in rows), dtype=float).reshape(-1, len(measures))
+    rows = points.groupBy(F.expr(f"BIGINT({cell_number}) AS cell")).agg(*map(F.expr, measures)).collect()
+    table = np.array(sorted(row[1:] for row in rows if row.cell is not None), dtype=float).reshape(-1, len(measures))
     (lows, highs, sums), weights = np.hsplit(table[:, :-1], 3), table[:, -1]
     # A sum's last digits depend on the order of the rows. Snapping each mean to a fine lattice within
     # its cell removes that noise, so the same points lead to the same starts in any partitioning.
     # The nudge keeps simple fractions such as 1/32 from landing exactly between two lattice points.
-    sides = highs - lows
+    sides = np.nan_to_num(highs - lows)
     offsets = np.divide(sums / weights[:, None] - lows, sides, out=np.zeros_like(sides), where=sides > 0)
-    return [weights, lows + sides * (offsets + np.pi * 1e-8).round(4), lows, highs]
+    return _Cells(weights, lows + sides * (offsets + np.pi * 1e-8).clip(0, 1).round(4), lows, highs)

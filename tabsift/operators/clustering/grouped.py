@@ -1,7 +1,7 @@
 """A separate k-means model for every group, for any number of groups of any size.
 
-No task sees a whole group. Starts are worked out per group on its bounded grid summary; the updates
-are joins and aggregates over all rows, and the centres stay in a table throughout.
+No task sees a whole group. Starts are worked out per group on its bounded grid summary. All different
+starts are then updated by joins and aggregates over all rows, and their centres stay in a table throughout.
 """
 
 from collections.abc import Sequence
@@ -51,48 +51,55 @@ def cluster_within_groups(
     axes = [f"x{axis}" for axis in range(len(features))]
     with cached(select_columns(scaled, [group, *scaled_names]).toDF("group", *axes)) as points:
         moving = stage(_draw_starts(points, axes, k, starts, seed))
-        settled = []
-        for _ in range(max_updates):
-            models = stage(_update(points, moving, axes, k))
-            settled.append(models.where("settled").drop("settled"))
-            moving = models.where("NOT settled").drop("settled")
+        finished = []
+        for update in range(max_updates + 1):
+            fits = stage(_update(points, moving, axes, k))
+            is_over = F.col("settled") | F.lit(update == max_updates)
+            finished.append(fits.where(is_over))
+            moving = fits.where(~is_over).select("group", "start", F.col("updated").alias(CENTRES))
             if moving.isEmpty():
                 break
-    models = reduce(DataFrame.union, settled, moving).withColumnRenamed("group", group)
+    # Single precision hides the noise of summing in any order, so that equal fits tie and the first wins.
+    best = F.min(F.struct(F.log("inertia").cast("float"), "start", CENTRES))[CENTRES].alias(CENTRES)
+    models = reduce(DataFrame.union, finished).groupBy(F.col("group").alias(group)).agg(best)
     labelled = with_nearest(lookup_join(scaled, models, group), scaled_names, [1.0] * len(axes), k)
     outputs = {"k": (F.size(CENTRES) / len(axes)).cast("int"), "cluster": F.col(NEAREST)}
     return labelled.withColumns(outputs).drop(*WORKING_COLUMNS)
 
 
-def _mean_point(axes: Sequence[str]) -> Column:
+def _mean_point(axes: Sequence[str], precision: str = "DOUBLE") -> Column:
     # Clamping makes the mean of equal points exactly that point.
-    return F.expr(f"array({', '.join(f'greatest(min({x}), least(max({x}), avg({x})))' for x in axes)})")
+    return F.expr(f"array({', '.join(f'greatest(min({x}), least(max({x}), {precision}(avg({x}))))' for x in axes)})")
 
 
 def _draw_starts(points: DataFrame, axes: list[str], k: int, starts: int, seed: int) -> DataFrame:
     side = int(MAX_CELLS_PER_GROUP ** (1 / len(axes)))
     grid = [F.expr(f"least(floor({x} * {side}), {side - 1})") for x in axes]
-    cells = points.groupBy("group", *grid).agg(F.count("*").alias("weight"), _mean_point(axes).alias("mean"))
+    # Dropping the last digits, which depend on the order of the rows, keeps the starts repeatable.
+    cells = points.groupBy("group", *grid).agg(F.count("*").alias("weight"), _mean_point(axes, "FLOAT").alias("mean"))
 
-    def best_start(table: pa.Table) -> pa.Table:
+    def different_starts(table: pa.Table) -> pa.Table:
         means = table["mean"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-        # Dropping the last digits, which depend on the order of the rows, keeps the starts repeatable.
-        means = means.round(9)
         order = np.lexsort(means.T)
-        centres, inertias = seeding.draw_starts(means[order], table["weight"].to_numpy()[order], k, starts, seed)
-        return pa.table({"group": table["group"][:1], CENTRES: [centres[inertias.argmin()].ravel()]})
+        weights = table["weight"].to_numpy()[order]
+        drawn = seeding.draw_starts(means[order], weights, np.ones(len(axes)), k, starts, seed)
+        centres = np.unique(drawn.reshape(starts, -1), axis=0)
+        group = table["group"].take([0] * len(centres))
+        return pa.table({"group": group, "start": np.arange(len(centres)), CENTRES: list(centres)})
 
-    schema = f"group {points.schema['group'].dataType.simpleString()}, {CENTRES} array<double>"
+    schema = f"group {points.schema['group'].dataType.simpleString()}, start bigint, {CENTRES} array<double>"
     spread = cells.select("group", "weight", "mean").repartition(task_count(points.sparkSession), "group")
-    return spread.groupBy("group").applyInArrow(best_start, schema)
+    return spread.groupBy("group").applyInArrow(different_starts, schema)
 
 
 def _update(points: DataFrame, models: DataFrame, axes: list[str], k: int) -> DataFrame:
-    """One pass. A converged group is ``settled`` and keeps its centres; the others get new ones."""
+    """One pass. Per group and start: its centres, their ``inertia``, whether they are ``settled``, and ``updated``."""
     width = len(axes)
+    per_group = models.groupBy("group").agg(F.collect_list(F.struct("start", CENTRES)).alias("starts"))
+    carrying = lookup_join(points, per_group, "group").select("group", *axes, F.inline("starts"))
     clusters = (
-        with_nearest(lookup_join(points, models, "group"), axes, [1.0] * width, k)
-        .groupBy("group", NEAREST)
+        with_nearest(carrying, axes, [1.0] * width, k)
+        .groupBy("group", "start", NEAREST)
         .agg(
             F.count("*").alias("size"),
             F.sum(DISTANCE).alias("inertia"),
@@ -100,12 +107,13 @@ def _update(points: DataFrame, models: DataFrame, axes: list[str], k: int) -> Da
             F.expr(" OR ".join(f"min({x}) < max({x})" for x in axes)).alias("can_split"),
             F.expr(f"array({', '.join(f'max({x}) - min({x})' for x in axes)})").alias("extent"),
         )
-        .join(models, "group")
+        .join(models, ["group", "start"])
     )
     shift = " + ".join(f"pow(mean[{axis}] - {CENTRES}[{NEAREST} * {width} + {axis}], 2)" for axis in range(width))
-    groups = clusters.groupBy("group", CENTRES).agg(
+    groups = clusters.groupBy("group", "start", CENTRES).agg(
+        F.sum("inertia").alias("inertia"),
         F.expr("sort_array(collect_list(mean)) AS means"),
-        F.expr(f"max({shift}) <= {TOLERANCE**2} * sum(inertia) / sum(size) + 1e-18 AS at_rest"),
+        F.expr(f"max({shift}) <= {TOLERANCE**2} * sum(inertia) / sum(size) AS at_rest"),
         F.expr("max(IF(can_split, struct(inertia, mean, extent), NULL)) AS loosest"),
     )
     # A group that is short of clusters splits its loosest one: a second centre goes just beside the
@@ -116,5 +124,4 @@ def _update(points: DataFrame, models: DataFrame, axes: list[str], k: int) -> Da
     all_used = F.size("means") * width == F.size(CENTRES)
     settled = F.col("at_rest") & all_used & ~is_short
     updated = F.flatten(F.when(is_short, F.array_append("means", beside)).otherwise(F.col("means")))
-    centres = F.when(settled, F.col(CENTRES)).otherwise(updated)
-    return groups.select("group", centres.alias(CENTRES), settled.alias("settled"))
+    return groups.select("group", "start", CENTRES, "inertia", settled.alias("settled"), updated.alias("updated"))

@@ -1,16 +1,17 @@
 """Lloyd's algorithm as Spark aggregates, with many fits sharing each pass over the data.
 
 At scale the cost of k-means is the number of passes, and MLlib spends dozens on every start of every
-k. Here the starts are first worked out on a bounded grid summary of all points. All fits then advance
+k. Here the starts are first worked out on a bounded grid summary of all points. All of them then advance
 together: a pass assigns each row under each fit and sums up by fit and cluster, so only those sums are
 shuffled. A whole elbow curve typically takes a handful of passes. Results do not depend on partitioning.
 """
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched, chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,8 +23,8 @@ from tabsift.operators.clustering.grid import summarize_on_grid
 from tabsift.operators.clustering.model import ClusterFit, ClusterModel
 from tabsift.operators.clustering.nearest import CENTRES, DISTANCE, NEAREST, flatten, with_nearest
 from tabsift.operators.clustering.seeding import draw_starts
-from tabsift.operators.copies import COPIES, fold_copies
-from tabsift.runtime import cached, stage
+from tabsift.operators.copies import COPIES
+from tabsift.runtime import cached, in_parallel, task_count
 
 STARTS = 10
 MAX_UPDATES = 300
@@ -48,7 +49,8 @@ class KMeans:
         fold_equal_points: Merge equal points before iterating. That takes a shuffle, and pays when
             features are coarse, such as whole years, so that far fewer points remain.
 
-    A table with fewer than k distinct points gets fewer clusters.
+    Only a table with fewer than k distinct points gets fewer clusters. A table that
+    :func:`fold_copies` has folded is taken with its weights.
     """
 
     features: Sequence[str]
@@ -64,37 +66,43 @@ class KMeans:
         return self.sweep(df, [k])[k]
 
     def sweep(self, df: DataFrame, ks: Iterable[int]) -> dict[int, ClusterFit]:
-        """For each number of clusters in ``ks``, the fit from the start that does best on the grid summary."""
-        ks = list(ks)
-        return dict(zip(ks, self._fit(df, ks, every_start=False), strict=True))
+        """For each number of clusters in ``ks``, the fit from the start that ends with the lowest inertia."""
+        return {k: fits[best_start(fits)] for k, fits in self._fit(df, list(ks)).items()}
 
     def fit_every_start(self, df: DataFrame, k: int) -> list[ClusterFit]:
         """The outcome of each start for ``k`` clusters, to see how much the starts matter."""
-        return self._fit(df, [k], every_start=True)
+        return self._fit(df, [k])[k]
 
-    def _fit(self, df: DataFrame, ks: list[int], every_start: bool) -> list[ClusterFit]:
+    def _fit(self, df: DataFrame, ks: list[int]) -> dict[int, list[ClusterFit]]:
         if min(*ks, self.starts) < 1:
             raise ValueError("k-means needs at least one cluster and one start")
         scales = np.ones(len(self.features)) if self.scales is None else np.array(self.scales, dtype=float)
         with _stored_points(df, self.features, self.fold_equal_points) as points:
             cells, weights = summarize_on_grid(points, self.features, scales, max(ks))
-            models = []
-            for k in ks:
-                starts, inertias = draw_starts(cells * scales, weights, k, self.starts, self.seed)
-                for centres in starts if every_start else starts[[inertias.argmin()]]:
-                    models.append(ClusterModel(list(self.features), scales.tolist(), (centres / scales).tolist()))
-            if not len(cells):
-                return [ClusterFit(model, [], [], []) for model in models]
-            return _iterate(points, models, partial(self._advance, points, np.ptp(cells, axis=0)))
-
-    def _advance(self, points: DataFrame, extents: np.ndarray, fit: ClusterFit, updates: int) -> ClusterModel | None:
+            draws = [partial(draw_starts, cells, weights, scales, k, self.starts, self.seed) for k in ks]
+            starts = chain.from_iterable(in_parallel(df.sparkSession, draws))
+            models = [ClusterModel(list(self.features), scales.tolist(), centres.tolist()) for centres in starts]
+            if len(cells):
+                leeway = np.ptp(MAX_EXTENT_SHARE * cells, axis=0)
+                fits = _iterate(points, models, partial(self._advance, points, leeway))
+            else:
+                fits = [ClusterFit(model, [], [], []) for model in models]
+        return dict(zip(ks, map(list, batched(fits, self.starts)), strict=True))
+
+    def _advance(self, points: DataFrame, leeway: np.ndarray, fit: ClusterFit, updates: int) -> ClusterModel | None:
         if 0 in fit.sizes and updates < self.max_updates + fit.model.k:
             return _refill_empty_cluster(points, fit)
         radii = math.sqrt(fit.inertia / fit.rows) / np.array(fit.model.scales)
-        converged = _at_rest(fit, np.minimum(self.tolerance * radii, MAX_EXTENT_SHARE * extents))
+        converged = _at_rest(fit, np.minimum(self.tolerance * radii, leeway))
         return None if converged or updates >= self.max_updates else fit.recentred().model
 
 
+def best_start(fits: Sequence[ClusterFit]) -> int:
+    """The place of the fit with the lowest inertia; the first of those that differ only by rounding noise."""
+    lowest = min(fit.inertia for fit in fits)
+    return next(place for place, fit in enumerate(fits) if math.isclose(fit.inertia, lowest, rel_tol=1e-12))
+
+
 def refit(
     df: DataFrame, model: ClusterModel, max_updates: int = MAX_UPDATES, fold_equal_points: bool = False
 ) -> ClusterFit:
@@ -118,19 +126,24 @@ def measure(df: DataFrame, model: ClusterModel) -> ClusterFit:
 def weighted_points(df: DataFrame, features: Sequence[str], fold_equal_points: bool = False) -> DataFrame:
     """The features, as doubles, of the rows in which all are finite, with a weight in ``COPIES``."""
     names = require_columns(df, features)
-    points = df.where(all_finite(names)).selectExpr(*(f"DOUBLE({name}) AS {name}" for name in map(quoted, names)))
-    return fold_copies(points) if fold_equal_points else points.withColumn(COPIES, F.lit(1))
+    doubles = [f"DOUBLE({name}) AS {name}" for name in map(quoted, names)]
+    points = df.where(all_finite(names)).selectExpr(*doubles, COPIES if COPIES in df.columns else f"1 AS {COPIES}")
+    return points.groupBy(*map(column, names)).agg(F.sum(COPIES).alias(COPIES)) if fold_equal_points else points
 
 
 def _stored_points(df: DataFrame, features: Sequence[str], fold: bool) -> AbstractContextManager[DataFrame]:
     points = weighted_points(df, features, fold)
-    # A cache would keep one partition per shuffle partition, however few points the fold leaves.
-    return nullcontext(stage(points)) if fold else cached(points)
+    if fold or COPIES in df.columns:
+        # Folded points take few bytes, but every fit works on each, so they are dealt to all cores.
+        points = points.repartition(task_count(df.sparkSession), *map(column, features))
+    return cached(points)
 
 
 def _at_rest(fit: ClusterFit, allowed: np.ndarray | float = 0.0) -> bool:
     """Whether every centre is its rows' mean, up to ``allowed`` and the noise of summing in any order."""
-    return np.allclose(fit.means, fit.model.centres, rtol=1e-13, atol=allowed)
+    radii = np.sqrt(np.divide(fit.inertias, np.maximum(fit.sizes, 1)))[:, None] / np.abs(fit.model.scales)
+    noise = 1e-13 * (np.abs(fit.model.centres) + radii)
+    return not (np.abs(np.subtract(fit.means, fit.model.centres)) > allowed + noise).any()
 
 
 def _iterate(
@@ -149,22 +162,25 @@ def _iterate(
 
 def _measure_all(points: DataFrame, models: list[ClusterModel]) -> list[ClusterFit]:
     """One pass for all models, which share their features and scales. Equal models are measured once."""
-    distinct = [model for place, model in enumerate(models) if model not in models[:place]]
+    distinct = {tuple(flatten(model.centres)): model for model in models}
     features, scales = models[0].features, models[0].scales
-    runs = F.posexplode(constant([flatten(model.centres) for model in distinct], "array<array<double>>"))
+    runs = F.posexplode(constant(list(distinct), "array<array<double>>"))
     scored = with_nearest(points.select("*", runs.alias("_run", CENTRES)), features, scales, max(m.k for m in models))
-    sums = [F.expr(f"sum({name} * {COPIES})") for name in (DISTANCE, *map(quoted, features))]
-    totals = scored.groupBy("_run", NEAREST).agg(F.sum(COPIES), *sums).collect()
+    # Offsets from the centre, unlike the values themselves, sum up exactly where a huge value repeats.
+    offsets = [f"({quoted(x)} - {CENTRES}[{NEAREST} * {len(features)} + {axis}])" for axis, x in enumerate(features)]
+    sums = [F.expr(f"sum({term} * {COPIES})") for term in ("1", DISTANCE, *offsets)]
+    totals = {row[:2]: row[2:] for row in scored.groupBy("_run", NEAREST).agg(*sums).collect()}
 
-    def fit_of(model: ClusterModel) -> ClusterFit:
+    def fit_of(run: int, model: ClusterModel) -> ClusterFit:
         sizes, means, inertias = [0] * model.k, [list(centre) for centre in model.centres], [0.0] * model.k
-        for run, cluster, size, inertia, *feature_sums in totals:
-            if distinct[run] == model:
-                sizes[cluster], inertias[cluster] = size, inertia
-                means[cluster] = [total / size for total in feature_sums]
+        for cluster, centre in enumerate(model.centres):
+            if (run, cluster) in totals:
+                sizes[cluster], inertias[cluster], *shifts = totals[run, cluster]
+                means[cluster] = [start + shift / sizes[cluster] for start, shift in zip(centre, shifts)]
         return ClusterFit(model, sizes, means, inertias)
 
-    return [fit_of(model) for model in models]
+    fits = {centres: fit_of(run, model) for run, (centres, model) in enumerate(distinct.items())}
+    return [fits[tuple(flatten(model.centres))] for model in models]
 
 
 def _refill_empty_cluster(points: DataFrame, fit: ClusterFit) -> ClusterModel:

@@ -7,40 +7,61 @@ cells. That leaves the passes over the real rows, which are the expensive part,
 import numpy as np
 
 MAX_UPDATES = 100
+# Squared distances stop here, so that their weighted sums stay finite.
+FARTHEST = 1e280
+# Dot products tell the nearest centre as long as no cell lies more than this many typical distances away.
+SAFE_REACH = 1e5
 
 
 def draw_starts(
-    cells: np.ndarray, weights: np.ndarray, k: int, starts: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """``starts`` independent sets of up to ``k`` sorted centres, and the inertia of each on the cells."""
+    cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, starts: int, seed: int
+) -> np.ndarray:
+    """``starts`` independent sets of ``k`` sorted centres, or of all cells if there are fewer."""
     if len(cells) <= k:
-        return np.tile(_sorted(cells), (starts, 1, 1)), np.zeros(starts)
-    # Distances below are expanded into dot products, which are accurate only near the origin.
-    origin = np.median(cells, axis=0)
-    cells = np.asfortranarray(cells - origin)
-    centres = _spread_out(cells, weights, k, starts, np.random.default_rng([seed, k]))
+        return np.tile(_sorted(cells), (starts, 1, 1))
+    cells = np.asfortranarray(cells)
+    centres, inertias = _spread_out(cells, weights, scales, k, starts, np.random.default_rng([seed, k]))
+    reach = _squared_distances(cells, scales, cells[None, :1]).max()
+    closeness = _quick_closeness if reach < SAFE_REACH**2 * inertias.min() / weights.sum() else _exact_closeness
     moving = np.arange(starts)
     for _ in range(MAX_UPDATES):
-        updated = _cell_means(cells, weights, centres[moving])
+        updated = _cell_means(cells, weights, centres[moving], closeness(cells, scales, centres[moving]))
         moved = (updated != centres[moving]).any(axis=(1, 2))
         centres[moving] = updated
         moving = moving[moved]
         if not len(moving):
             break
-    inertias = _squared_distances(cells, centres).min(axis=1) @ weights
-    return np.array([_sorted(start + origin) for start in centres]), inertias
+    return np.array([_sorted(start) for start in centres])
+
+
+def rough_inertia(cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int) -> float:
+    """The inertia of ``k`` well-spread centres on the cells, which is within a small factor of the best."""
+    return 0.0 if len(cells) <= k else _spread_out(cells, weights, scales, k, 1, np.random.default_rng(0))[1][0]
 
 
 def _sorted(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]
 
 
-def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _squared_distances(cells: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Indexed by start, centre and cell."""
-    return sum((centres[:, :, axis, None] - cells[:, axis]) ** 2 for axis in range(cells.shape[1]))
+    with np.errstate(over="ignore"):
+        squares = (((centres[:, :, axis, None] - cells[:, axis]) * scale) ** 2 for axis, scale in enumerate(scales))
+        return np.fmin(sum(squares), FARTHEST)
+
+
+def _exact_closeness(cells: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return -_squared_distances(cells, scales, centres)
 
 
-def _spread_out(cells: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
+def _quick_closeness(cells: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    cells, centres = (cells - cells[0]) * scales, (centres - cells[0]) * scales
+    return centres @ cells.T - (centres**2).sum(axis=2, keepdims=True) / 2
+
+
+def _spread_out(
+    cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, starts: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Add one centre at a time: of a few cells drawn by squared distance, the one that helps most."""
     each_start = np.arange(starts)
     nearest = np.full((starts, len(cells)), np.inf)
@@ -49,24 +70,24 @@ def _spread_out(cells: np.ndarray, weights: np.ndarray, k: int, starts: int, ran
         odds = np.cumsum(weights * nearest if chosen else np.tile(weights, (starts, 1)), axis=1)
         draws = random.random((starts, 2 + int(np.log(k)) if chosen else 1)) * odds[:, -1:]
         candidates = cells[(odds[:, None, :] < draws[:, :, None]).sum(axis=2)]
-        outcomes = np.minimum(nearest[:, None, :], _squared_distances(cells, candidates))
+        outcomes = np.minimum(nearest[:, None, :], _squared_distances(cells, scales, candidates))
         best = (outcomes @ weights).argmin(axis=1)
         nearest = outcomes[each_start, best]
         chosen.append(candidates[each_start, best])
-    return np.stack(chosen, axis=1)
+    return np.stack(chosen, axis=1), nearest @ weights
 
 
-def _cell_means(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _cell_means(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, closeness: np.ndarray) -> np.ndarray:
     """Move every centre to the mean of its nearest cells; one without cells stays."""
     starts, k, _ = centres.shape
-    closeness = centres @ cells.T - (centres**2).sum(axis=2, keepdims=True) / 2
     # The last closest centre; much faster than argmax, which is slow along a short inner axis.
-    closest = ((closeness == closeness.max(axis=1, keepdims=True)) * np.arange(k, dtype=np.uint16)[:, None]).max(axis=1)
+    closest = ((closeness == closeness.max(axis=1, keepdims=True)) * np.arange(k, dtype=np.int32)[:, None]).max(axis=1)
     slots = (closest + k * np.arange(starts)[:, None]).ravel()
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(slots, np.tile(values, starts), starts * k).reshape(starts, k)
-
-    mass = total(weights)[:, :, None]
-    sums = np.stack([total(weights * coordinates) for coordinates in cells.T], axis=2)
-    return np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+    masses = np.tile(weights, starts)
+    mass = np.bincount(slots, masses, starts * k)
+    means = centres.reshape(starts * k, -1).copy()
+    for mean, coordinates in zip(means.T, np.tile(cells.T, starts)):
+        # Summing offsets from one of its own cells keeps a mean exact where all its cells agree.
+        mean[slots] = coordinates
+        mean += np.bincount(slots, masses * (coordinates - mean[slots]), len(mass)) / np.maximum(mass, 1)
+    return means.reshape(centres.shape)

@@ -6,7 +6,7 @@ from tabsift.operators.clustering.diagnostics import cluster_profile, elbow_scor
 from tabsift.operators.clustering.grouped import cluster_within_groups
 from tabsift.operators.clustering.training_tables import write_cluster_tables
 from tabsift.runtime import small_table
-from tests.checks import INF, NAN, best_inertia, plan_of, rows_of, squared_distances
+from tests.checks import INF, NAN, assert_good_clustering, best_inertia, plan_of, rows_of, squared_distances
 
 XY = ["x", "y"]
 
@@ -55,6 +55,36 @@ def test_a_far_outlier_does_not_hide_the_other_clusters(spark):
     assert fit.inertia <= 1.001 * best_inertia(blobs(), 3)
 
 
+@pytest.mark.parametrize(
+    "strays",
+    [
+        [[1e20, 1e20]],
+        [[3.4e38, -3.4e38]] * 3,
+        [[1e6, 1e6], [1e12, 1e12], [-1e25, 1e25], [1e25, 1e25], [1.000001e25, 1e25], [1e140, 1e140]],
+        [[1.7e308, 0.0], [-1.7e308, 0.0]],
+    ],
+)
+@pytest.mark.parametrize("max_updates", [0, 300])
+def test_strays_of_any_magnitudes_take_one_cluster_each(spark, strays, max_updates):
+    k = 3 + len(np.unique(strays, axis=0))
+    fit = KMeans(XY, max_updates=max_updates).fit(table_of(spark, np.vstack([blobs(), strays])), k)
+    assert len(fit.sizes) == k and min(fit.sizes) > 0
+    assert fit.inertia <= 1.001 * best_inertia(blobs(), 3)
+
+
+def test_a_sweep_keeps_the_start_with_the_lowest_true_inertia(spark):
+    table = table_of(spark, np.random.default_rng(1).random((20_000, 2)))
+    for k, fit in KMeans(XY).sweep(table, [6, 11]).items():
+        inertias = [start.inertia for start in KMeans(XY).fit_every_start(table, k)]
+        assert fit.inertia == pytest.approx(min(inertias), rel=1e-11) and max(inertias) > min(inertias)
+
+
+def test_a_sentinel_does_not_spoil_the_clusters_of_its_group(spark):
+    table = table_of(spark, np.vstack([blobs(), [[1e20, 1e20]]])).selectExpr("*", "1 AS area")
+    rows = cluster_within_groups(table, "area", XY, 4).toPandas()
+    assert_good_clustering(rows, ["x_scaled", "y_scaled"], "cluster", 4)
+
+
 def test_many_features(spark):
     random = np.random.default_rng(6)
     points = random.normal(size=(1500, 20)) + random.choice(3 * random.normal(size=(4, 20)), 1500)
@@ -69,7 +99,7 @@ def test_the_grid_summary_is_bounded_and_counts_every_point(spark):
 
 
 def test_a_start_that_leaves_a_cluster_empty_is_repaired(spark, monkeypatch):
-    stranded = np.array([[[0.0, 0.0], [100.0, 100.0]]]), np.zeros(1)
+    stranded = np.array([[[0.0, 0.0], [100.0, 100.0]]] * kmeans.STARTS)
     monkeypatch.setattr(kmeans, "draw_starts", lambda *_: stranded)
     assert KMeans(XY, max_updates=0).fit(table_of(spark, [(0, 0), (0, 1), (9, 0)]), 2).sizes == [2, 1]
 
