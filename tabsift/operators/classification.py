@@ -1,60 +1,67 @@
-"""Decision trees on tables of texts and numbers, gaps included.
+"""Decision trees on tables of texts and numbers, gaps included, for any number of labels.
 
-MLlib grows the tree. It is then kept as plain rules, which are saved as JSON and scored as one CASE
-expression, which saves building a feature vector for every row.
+A tree grows one level per pass. The Gini impurity of a split needs only sums over the labels, which Spark
+aggregates, so the labels are never listed or pooled; MLlib would hold a counter for each in every bin.
+The tree is kept as plain rules, which are saved as JSON and scored as one CASE expression.
 """
 
-import math
-import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import groupby
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.labels import recode
 from tabsift.functions.names import Names, as_list, column, require_columns
-from tabsift.functions.values import finite
+from tabsift.functions.values import constant, finite
 from tabsift.operators.columns import select_columns, text_columns
 from tabsift.operators.copies import COPIES, fold_copies
-from tabsift.operators.encoding import OneHotEncoder
+from tabsift.operators.quantiles import summarize_numbers
 from tabsift.runtime import collect_bounded, in_parallel, stage
 from tabsift.sources import filesystem
 
-MAX_DEPTH = 6
-# No leaf may hold less than this share of the training rows. A rarer level can therefore never be
-# split off, so only levels above it need an indicator, and there are at most 1 / share of them.
+MAX_DEPTH = 8
 MIN_LEAF_SHARE = 0.002
-# Any labels beyond the commonest are pooled in one class.
-MAX_CLASSES = 100
 MAX_MODELS = 1000
-MIN_ROWS_PER_TASK = 20_000
-MAX_TASKS = 10_000
-# A missing number sorts below every real one, so a tree can treat it as a case of its own.
-MISSING_NUMBER = -1e300
+# A number may be cut at this many quantiles, and beside each of its common values.
+QUANTILE_CUTS = 32
+# A split must gain more than rounding noise, relative to the rows of its node.
+MIN_GAIN = 1e-9
 
-_TREE_NODE = re.compile(r"If \(feature (?P<input>\d+) <= (?P<threshold>\S+)\)|Predict: (?P<label>\d+)")
+
+@dataclass(frozen=True)
+class TreeShape:
+    """How far a tree may grow. No leaf holds less than ``min_leaf_share`` of the training rows.
+
+    A rarer value can therefore never be split off, which bounds the splits worth trying.
+    """
+
+    max_depth: int = MAX_DEPTH
+    min_leaf_share: float = MIN_LEAF_SHARE
+
+    def __post_init__(self):
+        if not 0 < self.min_leaf_share <= 1:
+            raise ValueError(f"min_leaf_share must lie in (0, 1], not {self.min_leaf_share}")
 
 
 @dataclass(frozen=True)
 class TreeClassifier:
-    """A fitted tree. Its inputs are the columns ``numbers``, then an indicator for each of the ``levels``.
+    """A fitted tree over ``features``.
 
-    ``rules`` is a label, or a dictionary that leads to further rules ``at_most`` and ``above`` by
-    comparing an ``input`` with a ``threshold``. It is None if there were no training rows.
+    ``rules`` is a label, or a dictionary that leads on to the rules ``yes`` and ``no``. It asks whether a
+    ``feature`` ``equals`` a text, or is missing or ``at_most`` a number. It is None without training rows.
     """
 
-    numbers: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    features: Sequence[str]
     rules: dict | str | None
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Names, target: str, max_depth: int = MAX_DEPTH) -> "TreeClassifier":
+    def fit(cls, df: DataFrame, features: Names, target: str, shape: TreeShape = TreeShape()) -> "TreeClassifier":
         """Learn the text column ``target`` from the rows that have it. The same rows give the same tree."""
-        return _fit_examples(_examples(df, features, target), as_list(features), target, max_depth)
+        return _fit_examples(_examples(df, features, target), as_list(features), target, shape)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeClassifier":
@@ -67,31 +74,39 @@ class TreeClassifier:
 
     def prediction(self) -> Column:
         """The predicted label of a row, also if its features are missing or unseen."""
-        inputs = _inputs(self.numbers, self.levels)
 
         def decide(rules: dict | str | None) -> Column:
             if not isinstance(rules, dict):
                 return F.lit(rules)
-            goes_left = inputs[rules["input"]] <= rules["threshold"]
-            return F.when(goes_left, decide(rules["at_most"])).otherwise(decide(rules["above"]))
+            if "equals" in rules:
+                holds = column(rules["feature"]).eqNullSafe(rules["equals"])
+            else:
+                number = finite(rules["feature"])
+                holds = number.isNull() | (number <= F.lit(rules["at_most"]))
+            return F.when(holds, decide(rules["yes"])).otherwise(decide(rules["no"]))
 
         return decide(self.rules).cast("string")
 
     def predict(self, df: DataFrame, output: str) -> DataFrame:
         """Add :meth:`prediction` as the column ``output``."""
-        require_columns(df, [*self.numbers, *self.levels])
+        require_columns(df, self.features)
         return df.withColumn(output, self.prediction())
 
 
 def fit_per_group(
-    df: DataFrame, group: str, features: Names, target: str, max_depth: int = MAX_DEPTH
+    df: DataFrame,
+    group: str,
+    features: Names,
+    target: str,
+    shape: TreeShape = TreeShape(),
+    max_models: int = MAX_MODELS,
 ) -> dict[object, TreeClassifier]:
-    """A classifier for each non-null group. One pass prepares them all; each is a distributed fit."""
+    """A classifier for each non-null group. Each is a distributed fit, so more than ``max_models`` is an error."""
     features = as_list(features)
     examples = _examples(df.where(column(group).isNotNull()), [group, *features], target)
-    found = collect_bounded(examples.select(column(group)).distinct(), MAX_MODELS, f"groups in {group!r}")
+    found = collect_bounded(examples.select(column(group)).distinct(), max_models, f"groups in {group!r}")
     parts = {name: examples.where(column(group) == name) for (name,) in sorted(found)}
-    fits = [partial(_fit_examples, part, features, target, max_depth) for part in parts.values()]
+    fits = [partial(_fit_examples, part, features, target, shape) for part in parts.values()]
     return dict(zip(parts, in_parallel(df.sparkSession, fits), strict=True))
 
 
@@ -110,63 +125,122 @@ def accuracy(df: DataFrame, target: str, predictions: Names, by: Names) -> DataF
     return df.groupBy(*map(column, as_list(by))).agg(F.count("*").alias("row_count"), *shares)
 
 
+@dataclass(frozen=True)
+class _Feature:
+    """A feature in numbered bins. Bin 0 holds its missing values, and the last bin what ``cuts`` leave."""
+
+    name: str
+    is_number: bool
+    cuts: list
+
+    def bin(self) -> Column:
+        if self.is_number:
+            value = finite(self.name)
+            place = 1 + F.size(F.filter(constant(self.cuts, "array<double>"), lambda cut: cut < value))
+        else:
+            value = column(self.name).cast("string")
+            known = F.array_position(constant(self.cuts, "array<string>"), value)
+            place = F.when(known > 0, known).otherwise(len(self.cuts) + 1)
+        return F.when(value.isNull(), 0).otherwise(place).cast("int")
+
+    def question(self, last_bin: int) -> dict:
+        return {"feature": self.name, "at_most" if self.is_number else "equals": [None, *self.cuts][last_bin]}
+
+
 def _examples(df: DataFrame, features: Names, target: str) -> DataFrame:
     """Equal training rows as one weighted row, which shrinks coarse features to a small table."""
     return stage(fold_copies(select_columns(df, [*as_list(features), target]).where(column(target).isNotNull())))
 
 
-def _fit_examples(examples: DataFrame, features: list[str], target: str, max_depth: int) -> TreeClassifier:
-    texts = [name for name in features if name in text_columns(examples)]
-    numbers = [name for name in features if name not in texts]
-    distinct_rows, rows = examples.agg(F.count("*"), F.sum(COPIES)).collect()[0]
-    if not distinct_rows:
-        return TreeClassifier(numbers, {name: [] for name in texts}, None)
-    commonest = _commonest_texts(examples, [*texts, target], max(MAX_CLASSES, math.ceil(1 / MIN_LEAF_SHARE)))
-    levels = {name: sorted(text for text, count in commonest[name] if count >= MIN_LEAF_SHARE * rows) for name in texts}
-    labels = [text for text, _ in commonest[target][: MAX_CLASSES - 1]]
-    if not (inputs := _inputs(numbers, levels)):
-        return TreeClassifier(numbers, levels, labels[0])
-
-    # Spark samples rows to choose thresholds; a fixed layout makes that sample, and the tree, repeatable.
-    content = [column(name) for name in (*features, target)]
-    tasks = min(math.ceil(distinct_rows / MIN_ROWS_PER_TASK), MAX_TASKS)
-    laid_out = examples.repartition(tasks, *content).sortWithinPartitions(*content)
-    place = F.array_position(F.lit(labels), column(target).cast("string"))
-    label = F.when(place > 0, place - 1).otherwise(len(labels)).cast("double")
-    # Stating the number of classes saves MLlib a pass.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
-    training = laid_out.select(
-        array_to_vector(F.array(*inputs)).alias("features"), label.alias("label", metadata=classes), COPIES
-    )
-    learner = DecisionTreeClassifier(
-        weightCol=COPIES, maxDepth=max_depth, minWeightFractionPerNode=MIN_LEAF_SHARE, seed=0
-    )
-    nodes = _TREE_NODE.finditer(learner.fit(training).toDebugString)
-    # The pooled class has no label of its own and falls back on the commonest.
-    return TreeClassifier(numbers, levels, _read_rules(nodes, [*labels, labels[0]]))
-
-
-def _commonest_texts(examples: DataFrame, names: list[str], keep: int) -> dict[str, list[tuple[str, int]]]:
-    """The ``keep`` commonest (text, rows) of each column, commonest first."""
-    texts = F.posexplode(F.array(*(column(name).cast("string") for name in names))).alias("position", "text")
-    counts = examples.select(texts, COPIES).dropna().groupBy("position", "text").agg(F.sum(COPIES).alias("rows"))
-    place = F.row_number().over(Window.partitionBy("position").orderBy(F.desc("rows"), "text"))
-    found = sorted(counts.select(place.alias("place"), "*").where(F.col("place") <= keep).collect())
-    commonest = {name: [] for name in names}
-    for row in found:
-        commonest[names[row.position]].append((row.text, row.rows))
-    return commonest
-
-
-def _inputs(numbers: Sequence[str], levels: Mapping[str, Sequence[str]]) -> list[Column]:
-    filled = [F.coalesce(finite(name), F.lit(MISSING_NUMBER)) for name in numbers]
-    return [*filled, *OneHotEncoder(levels, drop_first=False).indicator_values()]
-
-
-def _read_rules(nodes: Iterator[re.Match], labels: Sequence[str]) -> dict | str:
-    """The rules below the next node of MLlib's listing, in which a node precedes its two subtrees."""
-    node = next(nodes)
-    if node["label"] is not None:
-        return labels[int(node["label"])]
-    at_most, above = _read_rules(nodes, labels), _read_rules(nodes, labels)
-    return {"input": int(node["input"]), "threshold": float(node["threshold"]), "at_most": at_most, "above": above}
+def _fit_examples(examples: DataFrame, names: list[str], target: str, shape: TreeShape) -> TreeClassifier:
+    if not (rows := examples.agg(F.sum(COPIES)).first()[0]):
+        return TreeClassifier(names, None)
+    min_leaf = shape.min_leaf_share * rows
+    features = _features(examples, names, min_leaf)
+    bins = F.array(*(feature.bin() for feature in features)).cast("array<int>").alias("bins")
+    label = column(target).cast("string").alias("label")
+    binned = stage(examples.groupBy(bins, label).agg(F.sum(COPIES).alias("rows")))
+
+    # A node is None if it is a leaf. Else the bins ``low`` to ``high`` of a feature lead to the node
+    # ``yes``, and all others to the node after that one.
+    nodes, first_open = [None], 0
+    for _ in range(shape.max_depth):
+        growing = binned.withColumn("node", _leaf_of(nodes, shape)).where(F.col("node") >= first_open)
+        first_open = len(nodes)
+        for node, sums in groupby(_sums_per_bin(growing, features), lambda row: row.node):
+            if split := _best_split(list(sums), features, min_leaf):
+                nodes[node] = {**split, "yes": len(nodes)}
+                nodes += [None, None]
+        if first_open == len(nodes):
+            break
+
+    votes = binned.groupBy(_leaf_of(nodes, shape).alias("node"), "label").agg((-F.sum("rows")).alias("rarity"))
+    labels = dict(votes.groupBy("node").agg(F.min(F.struct("rarity", "label"))["label"]).collect())
+
+    def rules_at(node: int) -> dict | str:
+        if (split := nodes[node]) is None:
+            return labels[node]
+        yes, no = rules_at(split["yes"]), rules_at(split["yes"] + 1)
+        return yes if yes == no else {**features[split["feature"]].question(split["high"]), "yes": yes, "no": no}
+
+    return TreeClassifier(names, rules_at(0))
+
+
+def _features(examples: DataFrame, names: list[str], min_leaf: float) -> list[_Feature]:
+    numbers = [name for name in names if name not in text_columns(examples)]
+    values = examples.withColumns({name: finite(name) for name in numbers})
+    texts = F.array(*(column(name).cast("string") for name in names)).cast("array<string>")
+    counts = values.select(F.posexplode(texts), COPIES).dropna().groupBy("pos", "col").agg(F.sum(COPIES).alias("rows"))
+    common = counts.where(F.col("rows") >= min_leaf).collect()
+    summaries = summarize_numbers(values, numbers, [cut / QUANTILE_CUTS for cut in range(1, QUANTILE_CUTS)])
+    features = []
+    for position, name in enumerate(names):
+        cuts = {row.col for row in common if row.pos == position}
+        if name in numbers:
+            cuts = {*map(float, cuts), *summaries[name].quantiles.values()} - {None}
+        features.append(_Feature(name, name in numbers, sorted(cuts)))
+    return features
+
+
+def _leaf_of(nodes: list[dict | None], shape: TreeShape) -> Column:
+    splits = constant(nodes, "array<struct<feature: int, low: int, high: int, yes: int>>")
+
+    def descend(node: Column, _: Column) -> Column:
+        split = splits[node]
+        is_outside = ~F.col("bins")[split["feature"]].between(split["low"], split["high"])
+        return F.coalesce(split["yes"] + is_outside.cast("int"), node)
+
+    return F.aggregate(F.array_repeat(F.lit(0), shape.max_depth), F.lit(0), descend)
+
+
+def _sums_per_bin(growing: DataFrame, features: list[_Feature]) -> list[Row]:
+    """Per node, feature and bin: what the bin adds to the yes side of a split.
+
+    With c the rows of a label on that side and t those in the whole node, these are the increases of
+    the sums over all labels of c (``rows``), c * c (``squares``) and c * t (``products``).
+    """
+    stacked = growing.select("node", "label", "rows", F.posexplode("bins").alias("feature", "bin"))
+    counts = stacked.groupBy("node", "feature", "label", "bin").agg(F.sum("rows").cast("double").alias("rows"))
+    label_in_node, rows = Window.partitionBy("node", "feature", "label"), F.col("rows")
+    is_number = constant([feature.is_number for feature in features], "array<boolean>")[F.col("feature")]
+    before = F.when(is_number, F.sum(rows).over(label_in_node.orderBy("bin")) - rows).otherwise(0.0)
+    in_node = F.sum(rows).over(label_in_node)
+    terms = counts.withColumns({"squares": rows * (2 * before + rows), "products": rows * in_node})
+    sums = [F.sum(name).alias(name) for name in ("rows", "squares", "products")]
+    return sorted(terms.groupBy("node", "feature", "bin").agg(*sums).collect())
+
+
+def _best_split(sums: list[Row], features: list[_Feature], min_leaf: float) -> dict | None:
+    """The split of one node that lowers the Gini impurity most; the first of equals."""
+    best, best_gain = None, 0.0
+    for feature, rows in groupby(sums, lambda row: row.feature):
+        bins, *increases = np.array([row[2:] for row in rows]).T
+        size, _, purity = np.sum(increases, axis=1)
+        is_number = features[feature].is_number
+        for last_bin, yes, squares, products in zip(bins, *(np.cumsum(increases, axis=1) if is_number else increases)):
+            if last_bin <= len(features[feature].cuts) and min(yes, size - yes) >= min_leaf:
+                gain = squares / yes + (purity - 2 * products + squares) / (size - yes) - purity / size
+                if gain > best_gain + MIN_GAIN * size:
+                    best_gain = gain
+                    best = {"feature": feature, "low": 0 if is_number else int(last_bin), "high": int(last_bin)}
+    return best

@@ -40,14 +40,15 @@ def chi_square_tail(statistic: float, degrees_of_freedom: int) -> float:
     return min(1.0, series + (math.erfc(math.sqrt(half)) if odd else 0.0))
 
 
-def contingency_table(df: DataFrame, group: str, category: str) -> DataFrame:
+def contingency_table(df: DataFrame, group: str, category: str, max_groups: int = MAX_GROUPS) -> DataFrame:
     """``observed`` and ``expected`` rows for every occurring group and category, empty cells included.
 
-    Rows that lack either value are left out.
+    Rows that lack either value are left out. Every category gets a row for every group, so more than
+    ``max_groups`` is an error.
     """
     known = df.where(column(group).isNotNull() & column(category).isNotNull())
     counts = stage(known.groupBy(column(group).alias("group"), column(category).alias("category")).count())
-    totals = collect_bounded(counts.groupBy("group").agg(F.sum("count")), MAX_GROUPS, f"groups in {group!r}")
+    totals = collect_bounded(counts.groupBy("group").agg(F.sum("count")), max_groups, f"groups in {group!r}")
     rows = sum(total for _, total in totals)
     shares = F.create_map(*(F.lit(item) for name, total in totals for item in (name, total / rows)))
     shares = shares.cast(f"map<{counts.schema['group'].dataType.simpleString()}, double>")
@@ -73,10 +74,13 @@ def chi_square_test(table: DataFrame) -> Significance:
     return Significance(rows, math.fsum(part for _, _, part, _ in per_group), (len(per_group) - 1) * (categories - 1))
 
 
-def kruskal_wallis_test(df: DataFrame, group: str, value: str) -> tuple[Significance, list[tuple]]:
+def kruskal_wallis_test(
+    df: DataFrame, group: str, value: str, max_groups: int = MAX_GROUPS
+) -> tuple[Significance, list[tuple]]:
     """The rank test, corrected for ties, of whether ``value`` is distributed alike in all groups.
 
-    It also returns (group, rows, mean rank) for each group. Rows that lack either value are left out.
+    It also returns (group, rows, mean rank) for each group, so more than ``max_groups`` is an error.
+    Rows that lack either value are left out.
     """
     placed = running_total(count_group_values(df, group, value), ["value", "group"], "count", "through")
     same_value = Window.partitionBy("value")
@@ -90,7 +94,7 @@ def kruskal_wallis_test(df: DataFrame, group: str, value: str) -> tuple[Signific
         F.sum(F.col("count") * (F.pow("ties", 2) - 1)).alias("tie_term"),
         F.max("ties").alias("largest_tie"),
     )
-    groups = sorted(collect_bounded(per_group, MAX_GROUPS, f"groups in {group!r}"))
+    groups = sorted(collect_bounded(per_group, max_groups, f"groups in {group!r}"))
     mean_ranks = [(g.group, g.rows, g.mean_rank) for g in groups]
     rows = sum(g.rows for g in groups)
     if len(groups) < 2 or groups[0].largest_tie == rows:

@@ -6,7 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.operators.classification import TreeClassifier, accuracy, fit_per_group, predict_per_group
+from tabsift.operators.classification import (
+    MAX_DEPTH,
+    MIN_LEAF_SHARE,
+    TreeClassifier,
+    TreeShape,
+    accuracy,
+    fit_per_group,
+    predict_per_group,
+)
 from tabsift.operators.clustering import training_tables
 from tabsift.operators.columns import separate_target
 from tabsift.operators.splitting import SMALL_HOLDOUT_SPLIT, SPLIT, assign_splits, is_train
@@ -68,7 +76,12 @@ def cluster_segments(
 
 
 def transportation_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    max_depth: int = MAX_DEPTH,
+    min_leaf_share: float = MIN_LEAF_SHARE,
 ) -> DataFrame:
     """Predict how customers travel, from their raw features and with the segment in place of three of them.
 
@@ -76,7 +89,8 @@ def transportation_classifier(
     """
     rows = _split_travellers(spark, data_dir, model_path)
     inputs = {"predicted_raw": RAW_TRAVEL_FEATURES, "predicted_with_segment": TRAVEL_FEATURES_WITH_SEGMENT}
-    fits = [partial(TreeClassifier.fit, rows.where(is_train()), features, TRAVEL) for features in inputs.values()]
+    train, shape = rows.where(is_train()), TreeShape(max_depth, min_leaf_share)
+    fits = [partial(TreeClassifier.fit, train, features, TRAVEL, shape) for features in inputs.values()]
     for output, classifier in zip(inputs, in_parallel(spark, fits), strict=True):
         rows = classifier.predict(rows, output)
     workspace = Workspace.of(spark, "transportation_classifier", out_dir)
@@ -85,7 +99,12 @@ def transportation_classifier(
 
 
 def segment_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    max_depth: int = MAX_DEPTH,
+    min_leaf_share: float = MIN_LEAF_SHARE,
 ) -> DataFrame:
     """Learn to place customers in a segment from attributes that were not used to make the segments.
 
@@ -96,14 +115,20 @@ def segment_classifier(
         catalog.customers(spark, data_dir), saved_segments(spark, model_path), KEY, OTHER_ATTRIBUTES, "segment"
     )
     rows = assign_splits(table, KEY, SMALL_HOLDOUT_SPLIT)
-    classifier = TreeClassifier.fit(rows.where(is_train()), OTHER_ATTRIBUTES, "segment")
+    shape = TreeShape(max_depth, min_leaf_share)
+    classifier = TreeClassifier.fit(rows.where(is_train()), OTHER_ATTRIBUTES, "segment", shape)
     scored = classifier.predict(rows, "predicted_segment").select(KEY, "segment", SPLIT, "predicted_segment")
     classifier.save(spark, workspace.path("classifier.json"))
     return _store_predictions(scored, workspace, "segment", ["predicted_segment"], [SPLIT])
 
 
 def per_segment_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_path: str | None = None,
+    max_depth: int = MAX_DEPTH,
+    min_leaf_share: float = MIN_LEAF_SHARE,
 ) -> DataFrame:
     """Train a transportation model for each segment and score every customer with their own.
 
@@ -111,7 +136,8 @@ def per_segment_models(
     """
     output = "predicted_transportation"
     rows = _split_travellers(spark, data_dir, model_path)
-    classifiers = fit_per_group(rows.where(is_train()), "segment", TRAVEL_FEATURES_WITHIN_SEGMENT, TRAVEL)
+    shape = TreeShape(max_depth, min_leaf_share)
+    classifiers = fit_per_group(rows.where(is_train()), "segment", TRAVEL_FEATURES_WITHIN_SEGMENT, TRAVEL, shape)
     scored = predict_per_group(rows, "segment", classifiers, output).select(KEY, "segment", TRAVEL, SPLIT, output)
     workspace = Workspace.of(spark, "per_segment_models", out_dir)
     return _store_predictions(scored, workspace, TRAVEL, [output], ["segment", SPLIT])

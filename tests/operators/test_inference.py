@@ -2,7 +2,7 @@
 
 import pytest
 
-from tabsift.operators.classification import TreeClassifier, fit_per_group, predict_per_group
+from tabsift.operators.classification import TreeClassifier, TreeShape, fit_per_group, predict_per_group
 from tabsift.operators.significance import (
     Significance,
     chi_square_tail,
@@ -59,7 +59,8 @@ def test_a_tree_learns_from_gaps_and_scores_unseen_levels(spark):
 
 def test_a_tree_does_not_depend_on_partitioning(spark):
     train = spark.range(40_000).selectExpr("sin(id) AS n", "IF(sin(id) + cos(id * id) > 0, 'up', 'down') AS answer")
-    trees = [TreeClassifier.fit(layout, "n", "answer", max_depth=3) for layout in (train, train.repartition(3))]
+    shape = TreeShape(max_depth=3)
+    trees = [TreeClassifier.fit(layout, "n", "answer", shape) for layout in (train, train.repartition(3))]
     assert trees[0] == trees[1] and isinstance(trees[0].rules, dict)
 
 
@@ -69,6 +70,27 @@ def test_any_number_of_labels_is_accepted(spark):
     assert rows_of(guesses) == [(0, "0"), (1, "1")]
 
 
+def test_a_long_tail_of_labels_does_not_hide_the_commonest_one_in_a_leaf(spark):
+    answer = "CASE WHEN id % 2 = 0 THEN 'car' WHEN id % 20 < 6 THEN 'bus' ELSE concat('route', id) END AS answer"
+    train = spark.range(4000).selectExpr("id % 2 AS n", answer)
+    assert TreeClassifier.fit(train, "n", "answer").rules == {"feature": "n", "at_most": 0, "yes": "car", "no": "bus"}
+
+
+def test_a_rare_label_is_predicted_where_the_features_determine_it(spark):
+    rare = "IF(id < 20, 'ferry', concat('route', id % 150)) AS answer"
+    train = spark.range(6000).selectExpr("IF(id < 20, 'island', 'town') AS t", rare)
+    tree = TreeClassifier.fit(train, "t", "answer")
+    assert {row.guess for row in tree.predict(train.where("t = 'island'"), "guess").collect()} == {"ferry"}
+    assert isinstance(TreeClassifier.fit(train, "t", "answer", TreeShape(min_leaf_share=0.01)).rules, str)
+
+
+def test_limits_on_groups_are_parameters(spark):
+    table = spark.range(3000).selectExpr("id % 1500 AS g", "id % 7 AS v", "'x' AS answer")
+    assert len(kruskal_wallis_test(table, "g", "v", max_groups=1500)[1]) == 1500
+    with pytest.raises(ValueError, match="more than 2 groups"):
+        fit_per_group(table, "v", "g", "answer", max_models=2)
+
+
 def test_each_group_is_scored_by_its_own_tree(spark):
     rows = [("a", 1, "x"), ("a", 2, "y"), ("b", 1, "z"), ("b", 2, "z"), ("unlabelled", 1, None)]
     table = small_table(spark, rows, "g string, n int, answer string")
