@@ -24,19 +24,23 @@ SPREADING_COLUMNS = 3
 _SALT = "_salt"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", rows_per_key: str | None = None
+) -> DataFrame:
     """Join a large, possibly skewed table with one of unknown size that has at most one row per key.
 
     Spark broadcasts a lookup within its broadcast threshold, so that ``rows`` is not shuffled. But its
     estimates for aggregates are far too high, so a lookup that seems large is first written out and
     measured. If it really is large, the join is salted. The columns of ``rows`` keep their order.
+
+    If the lookup was aggregated from ``rows``, its column ``rows_per_key`` saves the scan for hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     if not fits_broadcast(lookup):
         lookup = stage(lookup)
         if not fits_broadcast(lookup):
-            return _salted_join(rows, lookup, as_list(on), how, right_can_be_hot=False)
+            return _salted_join(rows, lookup, as_list(on), how, rows_per_key=rows_per_key)
     if _size_in_bytes(lookup) <= TINY_LOOKUP_BYTES:
         lookup = F.broadcast(lookup)
     return _left_columns_first(rows.join(lookup, as_list(on), how), rows)
@@ -86,7 +90,14 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
 
 
-def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, right_can_be_hot: bool) -> DataFrame:
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    how: str,
+    right_can_be_hot: bool = False,
+    rows_per_key: str | None = None,
+) -> DataFrame:
     """A shuffle join in which a hot key is shared by many tasks.
 
     One extra pass over the keys finds the hot ones. On the side that has more of them, their rows are
@@ -94,7 +105,7 @@ def _salted_join(left: DataFrame, right: DataFrame, on: list[str], how: str, rig
     That leaves a salt about a thousandth of the rows at most, which adaptive execution can split further.
     """
     bucket = _key_bucket(left, right, on)
-    left_sizes = _bucket_sizes(left, bucket)
+    left_sizes = _bucket_sizes(left, bucket) if rows_per_key is None else _bucket_sizes(right, bucket, rows_per_key)
     right_sizes = _bucket_sizes(right, bucket) if right_can_be_hot else [0] * KEY_BUCKETS
     left_salts = _salt_counts(left_sizes, [mine >= other for mine, other in zip(left_sizes, right_sizes)])
     right_salts = _salt_counts(right_sizes, [mine > other for mine, other in zip(right_sizes, left_sizes)])
@@ -124,8 +135,8 @@ def _key_bucket(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
 
 
-def _bucket_sizes(df: DataFrame, bucket: Column) -> list[int]:
-    sizes = dict(df.groupBy(bucket).count().collect())
+def _bucket_sizes(df: DataFrame, bucket: Column, weight: str | None = None) -> list[int]:
+    sizes = dict(df.groupBy(bucket).agg(F.count("*") if weight is None else F.sum(column(weight))).collect())
     return [sizes.get(number, 0) for number in range(KEY_BUCKETS)]
 
 

@@ -7,7 +7,7 @@ each key with an aggregate instead, which is combined before the shuffle, and jo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.names import Names, as_list, column
+from tabsift.functions.names import Names, as_list, column, quoted
 from tabsift.operators.joins import lookup_join
 from tabsift.runtime import stage
 
@@ -24,10 +24,12 @@ def latest_rows(df: DataFrame, key: Names, order: str, not_after: object = None)
 
     ``not_after`` applies once the latest is chosen: a key with any later row is left out entirely.
     """
-    newest = group_max(df, key, order)
-    if not_after is not None:
-        newest = newest.where(column(order) <= F.lit(not_after))
-    return lookup_join(df, newest, [*as_list(key), order], "left_semi")
+    dated = df.dropna(subset=[*map(quoted, as_list(key)), quoted(order)])
+    per_key = dated.groupBy(*map(column, as_list(key)))
+    newest = per_key.agg(F.max(column(order)).alias("_newest"), F.count("*").alias("_rows"))
+    in_time = dated if not_after is None else dated.where(column(order) <= F.lit(not_after))
+    compared = lookup_join(in_time, newest, key, rows_per_key="_rows")
+    return compared.where(column(order) == F.col("_newest")).drop("_newest", "_rows")
 
 
 def latest_values(df: DataFrame, key: Names, order: str, values: Names) -> DataFrame:

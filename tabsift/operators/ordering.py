@@ -1,5 +1,6 @@
 """Order, positions and running totals over a whole table, without a single-partition window."""
 
+from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.names import Names, as_list, column
 from tabsift.functions.values import constant, present_sql
 from tabsift.operators.joins import lookup_join
-from tabsift.runtime import small_table, stage
+from tabsift.runtime import stage
 from tabsift.sources.parquet import write_table
 
 
@@ -39,9 +40,9 @@ def write_ranked(df: DataFrame, by: str, key: Names, path: str) -> DataFrame:
         F.col("_metadata.row_index").alias("_row"),
     )
     # Part numbers are padded to five digits only, so longer names come later.
-    files = sorted(stored.groupBy("_file").count().collect(), key=lambda row: (len(row[0]), row[0]))
-    starts = zip((name for name, _ in files), accumulate((rows for _, rows in files), initial=1))
-    placed = lookup_join(stored, small_table(df.sparkSession, starts, "_file string, _start bigint"), "_file")
+    files = stage(stored.groupBy("_file").count()).withColumn("length", F.length("_file"))
+    starts = running_total(files, ["length", "_file"], "count", "end").selectExpr("_file", "end - count + 1 AS _start")
+    placed = lookup_join(stored, starts, "_file")
     placed = placed.withColumn("sort_position", F.col("_start") + F.col("_row")).drop("_file", "_start", "_row")
     ranks = placed.groupBy("_value").agg(F.min("sort_position").alias("value_rank"))
     return lookup_join(placed, ranks, "_value").select(
@@ -50,7 +51,12 @@ def write_ranked(df: DataFrame, by: str, key: Names, path: str) -> DataFrame:
 
 
 def running_total(df: DataFrame, order: Names, amount: str, output: str) -> DataFrame:
-    """Add the sum of the integer column ``amount`` over all rows up to and including each one.
+    """Add the sum of the integer column ``amount`` over all rows up to and including each one."""
+    return running_totals(df, order, {amount: output})
+
+
+def running_totals(df: DataFrame, order: Names, outputs: Mapping[str, str]) -> DataFrame:
+    """:func:`running_total` for several amounts at once; ``outputs`` names the result of each.
 
     Rows are cut into ranges of ``order``. Each range is summed up by its own task, starting from the
     total of the ranges before it.
@@ -58,8 +64,12 @@ def running_total(df: DataFrame, order: Names, amount: str, output: str) -> Data
     order = [column(name) for name in as_list(order)]
     # Range bounds are sampled anew on every evaluation; storing the rows fixes them.
     ranged = stage(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranged.groupBy("_range").agg(F.sum(column(amount))).collect())
-    offsets = list(accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0))
+    sums = F.array(*(F.sum(column(amount)) for amount in outputs))
+    per_range = dict(ranged.groupBy("_range").agg(sums).collect())
+    earlier = [per_range.get(number, [0] * len(outputs)) for number in range(max(per_range, default=0))]
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = constant(offsets, "array<bigint>")[F.col("_range")] + F.sum(column(amount)).over(so_far)
-    return ranged.withColumn(output, total).drop("_range")
+    totals = {}
+    for place, (amount, output) in enumerate(outputs.items()):
+        offsets = list(accumulate((amounts[place] for amounts in earlier), initial=0))
+        totals[output] = constant(offsets, "array<bigint>")[F.col("_range")] + F.sum(column(amount)).over(so_far)
+    return ranged.withColumns(totals).drop("_range")

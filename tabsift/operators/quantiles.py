@@ -19,8 +19,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabsift.functions.names import Names, column
-from tabsift.functions.values import all_finite, constant, finite_sql
+from tabsift.functions.names import Names, column, quoted
+from tabsift.functions.values import all_finite, constant, double_sql, finite_sql
 from tabsift.operators.columns import chosen_or_numeric
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import running_total
@@ -188,6 +188,14 @@ def _interpolate(below: float, above: float, fraction: float) -> float:
     return below + (above - below) * fraction
 
 
+def _in_any(intervals: Sequence[_Interval]) -> str:
+    """A filter for the rows with a value in one of the intervals, nested in halves so that it stays shallow."""
+    if middle := len(intervals) // 2:
+        return f"({_in_any(intervals[:middle])}) OR ({_in_any(intervals[middle:])})"
+    name, low, high, *_ = intervals[0]
+    return f"DOUBLE({quoted(name)}) >= {double_sql(low)} AND DOUBLE({quoted(name)}) <= {double_sql(high)}"
+
+
 def _narrow(df: DataFrame, open_ranks: Mapping[_Interval, list[int]], buckets: int) -> list[tuple[_Interval, int]]:
     """One pass: pair every open rank with the bucket of its interval that holds it."""
     intervals = list(open_ranks)
@@ -205,8 +213,10 @@ def _narrow(df: DataFrame, open_ranks: Mapping[_Interval, list[int]], buckets: i
                floor((value * s.scale - s.low * s.scale) / (s.high * s.scale - s.low * s.scale) * {buckets}))"""
     )
     in_order = Window.partitionBy("position").orderBy("low")
+    # Most rows lie in no interval, and are dropped before they are repeated for each.
+    wanted = df.where(_in_any(intervals))
     hits = (
-        stack_numbers(df, [interval.name for interval in intervals])
+        stack_numbers(wanted, [interval.name for interval in intervals])
         .withColumn("s", search)
         .where("value >= s.low AND value <= s.high")
         .groupBy("position", bucket)

@@ -10,11 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.names import Names, column
+from tabsift.functions.names import Names, column, require_columns
 from tabsift.functions.values import finite
 from tabsift.operators.columns import chosen_or_numeric
 from tabsift.operators.joins import lookup_join
-from tabsift.operators.quantiles import summarize_numbers
 from tabsift.sources import filesystem
 
 SCALED = "_scaled"
@@ -29,8 +28,20 @@ class MinMaxScaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Names | None = None) -> "MinMaxScaler":
         """Learn the ranges of ``columns``, by default of every numeric column."""
-        summaries = summarize_numbers(df, columns)
-        return cls({name: [s.minimum, s.maximum] if s.count else None for name, s in summaries.items()})
+        names = chosen_or_numeric(df, columns)
+        return cls._between(names, *df.agg(*_extremes(names)).first())
+
+    @classmethod
+    def fit_per_group(cls, df: DataFrame, group: str, groups: Sequence, columns: Names) -> list["MinMaxScaler"]:
+        """A scaler for each of a few known ``groups``, in one pass. For many, see :func:`scale_within_groups`."""
+        names = require_columns(df, columns)
+        rows = df.where(column(group).isin(*groups)).groupBy(column(group)).agg(*_extremes(names)).collect()
+        found = {name: cls._between(names, lows, highs) for name, lows, highs in rows}
+        return [found.get(name, cls(dict.fromkeys(names))) for name in groups]
+
+    @classmethod
+    def _between(cls, names: Sequence[str], lows: Sequence, highs: Sequence) -> "MinMaxScaler":
+        return cls({name: None if low is None else [low, high] for name, low, high in zip(names, lows, highs)})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MinMaxScaler":
@@ -70,11 +81,14 @@ def scale_within_groups(df: DataFrame, group: str, columns: Names | None = None,
     The result replaces the columns or, with ``suffix``, stands beside them. A null group gives null.
     """
     names = [name for name in chosen_or_numeric(df, columns) if name != group]
-    lows = F.array(*(F.min(finite(name)) for name in names)).alias("_lows")
-    highs = F.array(*(F.max(finite(name)) for name in names)).alias("_highs")
-    ranged = lookup_join(df, df.groupBy(column(group)).agg(lows, highs), group, "left")
+    ranged = lookup_join(df, df.groupBy(column(group)).agg(*_extremes(names)), group, "left")
     scaled = {}
     for place, name in enumerate(names):
         low, high = F.col("_lows")[place], F.col("_highs")[place]
         scaled[name + suffix] = (finite(name) - low) / F.when(high > low, high - low).otherwise(1.0)
     return ranged.withColumns(scaled).drop("_lows", "_highs")
+
+
+def _extremes(names: Sequence[str]) -> list[Column]:
+    lows, highs = (F.array(*(extreme(finite(name)) for name in names)) for extreme in (F.min, F.max))
+    return [lows.alias("_lows"), highs.alias("_highs")]

@@ -16,6 +16,7 @@ from tabsift.functions.draws import seeded_hash, uniform
 from tabsift.functions.names import Names, require_columns
 from tabsift.operators.copies import COPY_NUMBER, number_copies
 from tabsift.operators.quantiles import OrderStatistics
+from tabsift.runtime import small_table
 
 SPLIT = "split"
 TRAIN, VALIDATE, TEST = "train", "validate", "test"
@@ -57,6 +58,38 @@ MODELLING_SPLIT = Retain(untested=0.8, train=0.7)
 SMALL_HOLDOUT_SPLIT = HoldOut(test=0.05, validate=0.05)
 
 
+@dataclass(frozen=True)
+class Split:
+    """The expression that tells the split of a row from its key, and the number of rows that it gives to each."""
+
+    rule: Column
+    sizes: dict[str, int]
+
+    @classmethod
+    def fit(cls, df: DataFrame, key: Names, scheme: HoldOut | Retain, seed: int = DEFAULT_SEED) -> "Split":
+        """Find the cuts that give exactly the sizes of ``scheme``. ``key`` must be unique."""
+        if not all(0 <= share <= 1 for share in astuple(scheme)):
+            raise ValueError(f"The shares of {scheme} must lie in [0, 1]")
+        key = require_columns(df, key)
+        for draw in range(MAX_DRAWS):
+            ticket = uniform(key, seed, f"split-{draw}")
+            rows, cuts = _find_cuts(df.select(ticket.alias("ticket")), scheme)
+            if cuts:
+                test, validate = scheme.sizes(rows)
+                rule = F.when(ticket < cuts[0], TEST).when(ticket < cuts[1], VALIDATE).otherwise(TRAIN)
+                return cls(rule, {TRAIN: rows - test - validate, VALIDATE: validate, TEST: test})
+        raise ValueError(f"The key {key} is not unique; leave it out to split by whole rows")
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add the column ``split``."""
+        return df.withColumn(SPLIT, self.rule)
+
+    def shapes(self, rows: DataFrame) -> DataFrame:
+        """``row_count`` and ``column_count`` of each split that has any of the split ``rows``, without reading them."""
+        shapes = [(name, size, len(rows.columns) - 1) for name, size in self.sizes.items() if size]
+        return small_table(rows.sparkSession, shapes, f"{SPLIT} string, row_count bigint, column_count int")
+
+
 def assign_splits(
     df: DataFrame, key: Names | None = None, scheme: HoldOut | Retain = EXPLORATION_SPLIT, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -65,12 +98,10 @@ def assign_splits(
     ``key`` must be unique. Without one, whole rows are the key and identical rows are numbered, so that
     they can fall into different splits; that costs one shuffle.
     """
-    if not all(0 <= share <= 1 for share in astuple(scheme)):
-        raise ValueError(f"The shares of {scheme} must lie in [0, 1]")
     if key is not None:
-        return df.withColumn(SPLIT, _split_rule(df, require_columns(df, key), scheme, seed))
+        return Split.fit(df, key, scheme, seed).assign(df)
     numbered = number_copies(df)
-    return numbered.withColumn(SPLIT, _split_rule(numbered, numbered.columns, scheme, seed)).drop(COPY_NUMBER)
+    return Split.fit(numbered, numbered.columns, scheme, seed).assign(numbered).drop(COPY_NUMBER)
 
 
 def is_train() -> Column:
@@ -94,16 +125,8 @@ def sample_rows(df: DataFrame, rows: int, key: Names, seed: int = DEFAULT_SEED)
     return in_order.selectExpr("posexplode(draws)").selectExpr("pos + 1 AS draw_no", "col.row.*")
 
 
-def _split_rule(df: DataFrame, key: list[str], scheme: HoldOut | Retain, seed: int) -> Column:
-    for draw in range(MAX_DRAWS):
-        ticket = uniform(key, seed, f"split-{draw}")
-        if cuts := _find_cuts(df.select(ticket.alias("ticket")), scheme):
-            return F.when(ticket < cuts[0], TEST).when(ticket < cuts[1], VALIDATE).otherwise(TRAIN)
-    raise ValueError(f"The key {key} is not unique; leave it out to split by whole rows")
-
-
-def _find_cuts(tickets: DataFrame, scheme: HoldOut | Retain) -> list[float] | None:
-    """The first ticket after the test rows and after the validation rows; None if a cut falls between equals."""
+def _find_cuts(tickets: DataFrame, scheme: HoldOut | Retain) -> tuple[int, list[float] | None]:
+    """The number of rows, and the first ticket after the test and the validation rows, unless a cut parts equals."""
     # Tickets are uniform, so a cut lies very near its share of the rows, and selection is finest around
     # zero. Measuring the tickets from that share, which is exact, finds the cut in two passes at any size.
     shares = [size / 2**40 for size in accumulate(scheme.sizes(2**40))]
@@ -115,5 +138,5 @@ def _find_cuts(tickets: DataFrame, scheme: HoldOut | Retain) -> list[float] | No
     last_in = [found.get((name, cut - 1), -math.inf) for name, cut in cuts.items()]
     first_out = [found.get((name, cut), math.inf) for name, cut in cuts.items()]
     if any(last == first for last, first in zip(last_in, first_out)):
-        return None
-    return [first + share for first, share in zip(first_out, shares)]
+        return rows, None
+    return rows, [first + share for first, share in zip(first_out, shares)]
