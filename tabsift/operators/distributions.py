@@ -26,6 +26,7 @@ from tabsift.operators.quantiles import (
     stack_numbers,
     summarize_numbers,
 )
+from tabsift.operators.scaling import MinMaxScaler
 from tabsift.runtime import small_table
 
 
@@ -44,8 +45,7 @@ class Axis:
 
 def fit_axes(df: DataFrame, columns: Names | None, bins: int) -> dict[str, Axis]:
     """An axis over the finite values of each column that has any."""
-    summaries = summarize_numbers(df, columns)
-    return {name: Axis(s.minimum, s.maximum, bins) for name, s in summaries.items() if s.count}
+    return {name: Axis(*ends, bins) for name, ends in MinMaxScaler.fit(df, columns).ranges.items() if ends}
 
 
 def histogram_axes(summaries: Mapping[str, NumberSummary], bins: int | None = None) -> dict[str, Axis]:
@@ -119,25 +119,24 @@ def facet_grid(df: DataFrame, facet: str, x: str, y: str, shade: str, bins: int)
     )
 
 
-def box_stats(df: DataFrame, group: str, value: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
-    """Box plot figures of ``value`` for each group: exact quartiles, whiskers and the values beyond them.
+def box_stats(
+    df: DataFrame, group: str, value: str, multiplier: float = IQR_MULTIPLIER
+) -> tuple[DataFrame, DataFrame]:
+    """Box plot figures of ``value`` for each group, and the outliers: each ``value`` beyond them with its ``count``.
 
-    The whiskers are the outermost values within the fences, a value on a fence included.
+    The quartiles are exact. The whiskers are the outermost values within the fences, a value on a fence included.
     """
     ranked = rank_within_groups(df, group, value)
     quartiles = ("q1", "median", "q3")
-    boxes = ranked.groupBy("group").agg(*(ranked_quantile(p).alias(name) for name, p in zip(quartiles, QUARTILES)))
+    middles = ranked.groupBy("group").agg(*(ranked_quantile(p).alias(name) for name, p in zip(quartiles, QUARTILES)))
+    placed, name = lookup_join(ranked, middles, "group"), F.col("group").alias(group)
     inside = F.col("value").between(*fence_bounds(F.col("q1"), F.col("q3"), multiplier))
-    return (
-        lookup_join(ranked, boxes, "group")
-        .groupBy(F.col("group").alias(group), "value_count", *quartiles)
-        .agg(
-            F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
-            F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-            F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("outlier_count"),
-            F.sort_array(F.collect_list(F.when(~inside, F.col("value")))).alias("outlier_values"),
-        )
+    boxes = placed.groupBy(name, "value_count", *quartiles).agg(
+        F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
+        F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("outlier_count"),
     )
+    return boxes, placed.where(~inside).select(name, "value", "count")
 
 
 def _automatic_bins(summary: NumberSummary) -> int:

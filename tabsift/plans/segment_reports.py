@@ -65,7 +65,10 @@ def cluster_facets(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def box_stats(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Box plot figures of group size per segment: quartiles, whiskers and the values beyond them."""
-    return distributions.box_stats(segmented_customers(spark, data_dir, model_path), "segment", "group_size")
+    boxes, outliers = distributions.box_stats(segmented_customers(spark, data_dir, model_path), "segment", "group_size")
+    # Group sizes are small whole numbers, so the outlying ones make a short list.
+    listed = outliers.groupBy("segment").agg(F.sort_array(F.collect_list("value")).alias("outlier_values"))
+    return boxes.join(listed, "segment", "left").withColumn("outlier_values", F.coalesce("outlier_values", F.array()))
 
 
 def segment_hair_color_test(

@@ -91,5 +91,7 @@ def test_a_row_counts_for_the_pairs_it_has_values_for(spark):
 
 def test_a_value_on_a_fence_is_a_whisker(spark):
     rows = [("on", v) for v in (1, 2, 3, 4, 7)] + [("off", v) for v in (1, 2, 3, 4, 8)] + [("none", None), (None, 1)]
-    boxes = distributions.box_stats(small_table(spark, rows, "g string, v int"), "g", "v")
-    assert rows_of(boxes) == [("off", 5, 2, 3, 4, 1, 4, 1, [8]), ("on", 5, 2, 3, 4, 1, 7, 0, [])]
+    boxes, outliers = distributions.box_stats(small_table(spark, rows, "g string, v int"), "g", "v")
+    assert rows_of(boxes) == [("off", 5, 2, 3, 4, 1, 4, 1), ("on", 5, 2, 3, 4, 1, 7, 0)]
+    assert rows_of(outliers) == [("off", 8, 1)]
+    assert "collect_list" not in plan_of(boxes) + plan_of(outliers)
