@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 from tabsift.functions.names import column
 from tabsift.functions.values import without_nan_sql
 from tabsift.sources import filesystem
+from tabsift.sources.csv_records import read_in_splits
 from tabsift.sources.parquet import require_replaceable
 
 # Written after the rows, so it also marks an export as finished.
@@ -47,16 +48,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     filesystem.publish_json(spark, f"{path}/{SCHEMA_FILE}", layout)
 
 
-def read_csv(spark: SparkSession, path: str, types: str | None = None, line_breaks_in_values: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder, whose name needs no extension.
 
     An export of :func:`write_csv` comes back with its stored schema. Any other CSV loses a leading
     saved index and gets the column ``types`` (DDL, matched by name), or inferred types without them.
-    If it has no ``line_breaks_in_values``, say so: only then can many tasks share one large file.
+    Many tasks share a large file; see :func:`read_in_splits`.
     """
     if filesystem.exists(spark, f"{path}/{SCHEMA_FILE}"):
         return _read_export(spark, path)
-    df = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_values, inferSchema=types is None)
+    df = read_in_splits(spark, path, inferSchema=types is None)
     if df.columns and df.columns[0] in SAVED_INDEX_NAMES:
         df = df.drop(df.columns[0])
     if types is None:

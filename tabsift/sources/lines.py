@@ -1,18 +1,18 @@
 """Text files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsift.runtime import stage
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name`` (the full path), ``line_no`` from 1 and ``line_text`` for the files at ``path``.
 
     A large file is read in blocks by many tasks. Each block numbers its own lines, starting from the
-    number of lines in the file's earlier blocks.
+    number of lines in the file's earlier blocks. Without ``line_end``, any kind of line break ends a line.
     """
-    scanned = spark.read.text(path).select(
+    scanned = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
@@ -25,3 +25,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = stage(blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift")))
     numbered = lines.join(shifts, ["file_name", "block"])
     return numbered.select("file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text")
+
+
+def base_name(file_path: Column) -> Column:
+    """The name of a file, without its folder, from the escaped path that Spark reports."""
+    return F.url_decode(F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B")))
