@@ -4,17 +4,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.labels import prefix_label
 from tabsift.functions.names import Names, column, require_columns
 from tabsift.functions.values import constant
 from tabsift.operators.columns import text_columns
+from tabsift.operators.joins import lookup_join
 from tabsift.operators.profile import frequencies
-from tabsift.runtime import collect_bounded
+from tabsift.runtime import collect_bounded, stage
+from tabsift.sources.parquet import write_table
 
-# Every level becomes a column, so a table with more levels than this needs another encoding.
+# Every level becomes a column. For more levels, raise ``max_levels`` or keep them in a LevelTable.
 MAX_LEVELS = 10_000
 
 
@@ -32,8 +34,13 @@ class OneHotEncoder:
     def fit(
         cls, df: DataFrame, columns: Names | None = None, drop_first: bool = True, max_levels: int = MAX_LEVELS
     ) -> "OneHotEncoder":
-        """Learn the distinct texts of ``columns`` (all text columns by default), in code point order."""
+        """Learn the distinct texts of ``columns`` (all text columns by default), in code point order.
+
+        More than ``max_levels`` in all is an error.
+        """
         names = text_columns(df) if columns is None else require_columns(df, columns)
+        if not names:
+            return cls({}, drop_first)
         found = collect_bounded(frequencies(df, names).drop("frequency"), max_levels, f"levels in {names}")
         return cls({name: sorted(level for owner, level in found if owner == name) for name in names}, drop_first)
 
@@ -94,6 +101,44 @@ class OneHotEncoder:
         return names
 
 
+@dataclass(frozen=True)
+class LevelTable:
+    """Any number of levels, kept in a table: ``column_name``, ``level`` and whether it ``has_indicator``.
+
+    It gives the sparse form of a one-hot encoding in which each column's first level has no indicator.
+    """
+
+    table: DataFrame
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Names | None = None) -> "LevelTable":
+        """Learn the distinct texts of ``columns``, by default of all text columns."""
+        levels = stage(frequencies(df, columns).select("column_name", F.col("value_text").alias("level")))
+        firsts = levels.groupBy("column_name").agg(F.min("level").alias("first"))
+        compared = lookup_join(levels, firsts, "column_name")
+        return cls(compared.selectExpr("column_name", "level", "level != first AS has_indicator"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LevelTable":
+        """Read what :meth:`save` wrote."""
+        return cls(spark.read.parquet(path))
+
+    def save(self, path: str) -> None:
+        """Store the levels as Parquet."""
+        write_table(self.table, path)
+
+    def transform(self, df: DataFrame, columns: Names, separator: str = "=") -> DataFrame:
+        """Add the lists ``indicators``, of those that are 1, and ``unseen_levels``, as ``<column>=<text>``."""
+        flags = {name: f"_has_indicator{place}" for place, name in enumerate(require_columns(df, columns))}
+        for name, flag in flags.items():
+            known = self.table.where(F.col("column_name") == name).select("level", "has_indicator")
+            df = lookup_join(df.withColumn("_level", _text(name)), known.toDF("_level", flag), "_level", "left")
+        indicators = [F.when(F.col(flag), _label(name, separator)) for name, flag in flags.items()]
+        unseen = [F.when(F.isnull(flag), _label(name, separator)) for name, flag in flags.items()]
+        df = df.withColumn("indicators", F.array_compact(F.array(*indicators)))
+        return df.withColumn("unseen_levels", F.array_compact(F.array(*unseen))).drop("_level", *flags.values())
+
+
 def _text(name: str) -> Column:
     return column(name).cast("string")
 

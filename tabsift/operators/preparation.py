@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabsift.functions.names import Names
-from tabsift.operators.encoding import OneHotEncoder
+from tabsift.operators.encoding import MAX_LEVELS, OneHotEncoder
 from tabsift.operators.outliers import Fences, fit_fences
 from tabsift.operators.scaling import SCALED, MinMaxScaler
 from tabsift.runtime import in_parallel
@@ -23,12 +23,14 @@ class Preparation:
     encoder: OneHotEncoder
 
     @classmethod
-    def fit(cls, df: DataFrame, screen: Names, scale: Names, encode: Names) -> "Preparation":
-        """Learn fences for the columns ``screen``, ranges for ``scale`` and levels for ``encode``."""
+    def fit(
+        cls, df: DataFrame, screen: Names, scale: Names, encode: Names = (), max_levels: int = MAX_LEVELS
+    ) -> "Preparation":
+        """Learn fences for the columns ``screen``, ranges for ``scale`` and up to ``max_levels`` for ``encode``."""
         fits = [
             partial(fit_fences, df, screen),
             partial(MinMaxScaler.fit, df, scale),
-            partial(OneHotEncoder.fit, df, encode),
+            partial(OneHotEncoder.fit, df, encode, max_levels=max_levels),
         ]
         return cls(*in_parallel(df.sparkSession, fits))
 

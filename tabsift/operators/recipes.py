@@ -1,30 +1,25 @@
 """The usual sequences of operators, for any table: cleaning, preparing for a model, and segmenting."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.labels import recode
 from tabsift.functions.names import Names, as_list, column, require_columns, require_distinct
+from tabsift.operators.cleaning_audit import Thresholds
 from tabsift.operators.clustering import ClusterFit, KMeans
 from tabsift.operators.columns import select_columns, separate_target
-from tabsift.operators.encoding import OneHotEncoder
+from tabsift.operators.copies import fold_copies
+from tabsift.operators.encoding import MAX_LEVELS, OneHotEncoder
 from tabsift.operators.missing import Completeness, drop_sparse_rows
 from tabsift.operators.outliers import drop_outliers
-from tabsift.operators.scaling import SCALED, MinMaxScaler, scale_within_groups
-from tabsift.operators.splitting import (
-    DEFAULT_SEED,
-    MODELLING_SPLIT,
-    SMALL_HOLDOUT_SPLIT,
-    SPLIT,
-    assign_splits,
-    is_train,
-)
-from tabsift.runtime import in_parallel
+from tabsift.operators.scaling import SCALED, MinMaxScaler
+from tabsift.operators.splitting import DEFAULT_SEED, MODELLING_SPLIT, SMALL_HOLDOUT_SPLIT, SPLIT, Split, is_train
+from tabsift.runtime import in_parallel, stage
 
 
 @dataclass(frozen=True)
@@ -41,7 +36,11 @@ class CleanedTable:
 
 
 def clean_table(
-    df: DataFrame, screen: str, code_names: Mapping[str, Mapping] | None = None, unwanted: Names = ()
+    df: DataFrame,
+    screen: str,
+    code_names: Mapping[str, Mapping] | None = None,
+    unwanted: Names = (),
+    thresholds: Thresholds = Thresholds(),
 ) -> CleanedTable:
     """Drop the outliers of the column ``screen``, then sparse columns, then sparse rows. Nothing is imputed.
 
@@ -49,16 +48,17 @@ def clean_table(
         code_names: For each column of codes, the name of each code. The names replace the codes, and all
             but the first in sorted order get an indicator ``<column>_<name>`` in lower case.
         unwanted: Columns that count while pruning but are left out afterwards, if pruning kept them.
+        thresholds: What counts as an outlier, a sparse column and a sparse row.
     """
     unwanted = require_columns(df, unwanted)
     code_names = code_names or {}
-    inliers = drop_outliers(df, screen)
-    dense = Completeness.measure(inliers).dense_columns()
+    inliers = drop_outliers(df, screen, thresholds.multiplier)
+    dense = Completeness.measure(inliers).dense_columns(thresholds.column_share)
     encoder = OneHotEncoder({name: sorted(set(names.values())) for name, names in code_names.items()})
     indicators = [f"{name}_{level}".lower() for name, level in encoder.indicators]
     require_distinct([*df.columns, *indicators])
     rows = (
-        drop_sparse_rows(inliers, columns=dense)
+        drop_sparse_rows(inliers, thresholds.row_share, dense)
         .withColumns({name: recode(column(name), names) for name, names in code_names.items()})
         .withColumns(dict(zip(indicators, encoder.indicator_values(), strict=True)))
     )
@@ -75,21 +75,30 @@ class Scaling(Enum):
 
 @dataclass(frozen=True)
 class ModellingTable:
-    """``rows`` with indicators, ``split`` and, beside each of ``scaled_columns``, ``<name>_scaled``."""
+    """The ``encoded`` rows, with indicators and ``split``, and the expressions that scale some of their columns."""
 
-    rows: DataFrame
+    encoded: DataFrame
     key: Sequence[str]
-    scaled_columns: Sequence[str]
+    scaled_values: Mapping[str, Column]
     encoder: OneHotEncoder
+    split: Split
+
+    @property
+    def rows(self) -> DataFrame:
+        """The table with ``<name>_scaled`` beside the original columns."""
+        return self.encoded.withColumns({name + SCALED: value for name, value in self.scaled_values.items()})
 
     def unscaled(self) -> DataFrame:
         """The encoded and split table in its original units."""
-        return self.rows.drop(*(name + SCALED for name in self.scaled_columns))
+        return self.encoded
 
     def scaled(self) -> DataFrame:
         """The same table with the scaled values in place of the original ones."""
-        replaced = self.rows.withColumns({name: column(name + SCALED) for name in self.scaled_columns})
-        return select_columns(replaced, self.unscaled().columns)
+        return self.encoded.withColumns(dict(self.scaled_values))
+
+    def shapes(self) -> DataFrame:
+        """The rows and columns of each split."""
+        return self.split.shapes(self.encoded)
 
     def features_and_target(self, target: str) -> tuple[DataFrame, DataFrame]:
         """The scaled X and the unscaled y, both with the key and ``split``."""
@@ -99,47 +108,64 @@ class ModellingTable:
 
 
 def prepare_for_modelling(
-    df: DataFrame, key: Names, scale: Names, scaling: Scaling = Scaling.ON_TRAIN, seed: int = DEFAULT_SEED
+    df: DataFrame,
+    key: Names,
+    scale: Names,
+    scaling: Scaling = Scaling.ON_TRAIN,
+    seed: int = DEFAULT_SEED,
+    max_levels: int = MAX_LEVELS,
 ) -> ModellingTable:
     """Encode the text columns, split three ways, and min-max scale the columns ``scale``.
 
-    The levels come from all rows, so that every split has the same columns.
+    The levels come from all rows, so that every split has the same columns. Each becomes a column, so
+    more than ``max_levels`` is an error.
     """
     key, scale = as_list(key), require_columns(df, scale)
-    find_levels = partial(OneHotEncoder.fit, df.drop(*key))
-    encoder, split = in_parallel(df.sparkSession, [find_levels, partial(assign_splits, df, key, MODELLING_SPLIT, seed)])
-    rows = encoder.append(split, reserved=[name + SCALED for name in scale])
+    find_levels = partial(OneHotEncoder.fit, df.drop(*key), max_levels=max_levels)
+    encoder, split = in_parallel(df.sparkSession, [find_levels, partial(Split.fit, df, key, MODELLING_SPLIT, seed)])
+    rows = split.assign(df)
     if scaling is Scaling.PER_SPLIT:
-        return ModellingTable(scale_within_groups(rows, SPLIT, scale, SCALED), key, scale, encoder)
-    scaler = MinMaxScaler.fit(split.where(is_train()), scale)
-    applies = is_train() | F.lit(scaling is Scaling.ON_TRAIN)
-    scaled = {name + SCALED: F.when(applies, scaler.scaled(name)).otherwise(column(name)) for name in scale}
-    return ModellingTable(rows.withColumns(scaled), key, scale, encoder)
+        scalers = dict(zip(split.sizes, MinMaxScaler.fit_per_group(rows, SPLIT, list(split.sizes), scale)))
+        scaled = {name: recode(F.col(SPLIT), {part: scalers[part].scaled(name) for part in scalers}) for name in scale}
+    else:
+        scaler = MinMaxScaler.fit(rows.where(is_train()), scale)
+        applies = is_train() | F.lit(scaling is Scaling.ON_TRAIN)
+        scaled = {name: F.when(applies, scaler.scaled(name)).otherwise(column(name)) for name in scale}
+    return ModellingTable(encoder.append(rows, reserved=[name + SCALED for name in scale]), key, scaled, encoder, split)
 
 
 @dataclass(frozen=True)
 class Segmentation:
-    """The ``rows`` with their ``split``, the ranges of the training rows, and the clusters found in those."""
+    """The ``rows`` with their ``split``, the ranges of the training rows, and for each k the clusters in those."""
 
     rows: DataFrame
+    split: Split
     scaler: MinMaxScaler
-    fit: ClusterFit
+    fits: Mapping[int, ClusterFit]
+
+    @property
+    def fit(self) -> ClusterFit:
+        """The clusters for the first or only k."""
+        return next(iter(self.fits.values()))
 
 
 def find_segments(
     df: DataFrame,
     key: Names,
     features: Sequence[str],
-    k: int,
+    k: int | Iterable[int],
     seed: int = DEFAULT_SEED,
     fold_equal_points: bool = False,
 ) -> Segmentation:
     """Set small validation and test sets aside, and find ``k`` clusters in the rest, min-max scaled.
 
-    ``seed`` decides the split. For ``fold_equal_points``, see :class:`KMeans`.
+    ``k`` may be several numbers, and ``seed`` decides the split. For ``fold_equal_points``, see :class:`KMeans`.
     """
-    rows = assign_splits(df, key, SMALL_HOLDOUT_SPLIT, seed)
-    train = rows.where(is_train())
+    split = Split.fit(df, key, SMALL_HOLDOUT_SPLIT, seed)
+    rows = split.assign(df)
+    train = select_columns(rows.where(is_train()), features)
+    if fold_equal_points:
+        train = stage(fold_copies(train))
     scaler = MinMaxScaler.fit(train, features)
-    kmeans = KMeans(features, scaler.factors, fold_equal_points=fold_equal_points)
-    return Segmentation(rows, scaler, kmeans.fit(train, k))
+    fits = KMeans(features, scaler.factors).sweep(train, [k] if isinstance(k, int) else k)
+    return Segmentation(rows, split, scaler, fits)

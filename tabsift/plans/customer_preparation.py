@@ -1,5 +1,9 @@
-"""Fetching the customers and preparing them for modelling: encoding, splitting and scaling."""
+"""Fetching the customers and preparing them for modelling: encoding, splitting and scaling.
 
+A job that makes a column of every level fails if there are more than its ``max_levels``.
+"""
+
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -7,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.draws import random_category, random_integer
-from tabsift.operators.encoding import OneHotEncoder
+from tabsift.operators.encoding import MAX_LEVELS, LevelTable, OneHotEncoder
 from tabsift.operators.missing import nulls_by_column
 from tabsift.operators.outliers import Fences, fence_report
 from tabsift.operators.preparation import Preparation
@@ -73,7 +77,7 @@ def customer_summary(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def encode_split_scale(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str = TARGET
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str = TARGET, max_levels: int = MAX_LEVELS
 ) -> DataFrame:
     """Encode the text columns, split three ways, separate the target, and scale age and income within each split.
 
@@ -81,15 +85,17 @@ def encode_split_scale(
     """
     workspace = Workspace.of(spark, "encode_split_scale", out_dir)
     with cached(fetch_customers(spark, data_dir, workspace.root)) as customers:
-        table = prepare_for_modelling(customers, KEY, SCALED_FEATURES, Scaling.PER_SPLIT)
+        table = prepare_for_modelling(customers, KEY, SCALED_FEATURES, Scaling.PER_SPLIT, max_levels=max_levels)
         x, y = table.features_and_target(target)
-        stored = write_tables({"full": table.unscaled(), "X": x, "y": y}, workspace.folder, SPLIT)
-    write_table(table_shape(stored["full"], SPLIT), workspace.path("shapes"))
+        per_split = partial(write_tables, {"full": table.unscaled(), "X": x, "y": y}, workspace.folder, SPLIT)
+        stored, _ = in_parallel(spark, [per_split, partial(write_table, table.shapes(), workspace.path("shapes"))])
     shown = dict.fromkeys([*SCALED_FEATURES, target, *(name + SCALED for name in SCALED_FEATURES)])
-    return table.rows.select(KEY, SPLIT, _indicator_list(table.encoder), *shown)
+    return replace(table, encoded=stored["full"]).rows.select(KEY, SPLIT, _indicator_list(table.encoder), *shown)
 
 
-def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_split_scale_train(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Inspect the customers, encode the text columns, split three ways, and scale age and income in train only.
 
     It stores ``splits``, with a table per split, their ``shapes``, and the ``statistics``, ``fences``
@@ -98,9 +104,9 @@ def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str |
     workspace = Workspace.of(spark, "encode_split_scale_train", out_dir)
 
     def prepare(customers: DataFrame) -> DataFrame:
-        table = prepare_for_modelling(customers, KEY, SCALED_FEATURES, Scaling.TRAIN_ONLY)
+        table = prepare_for_modelling(customers, KEY, SCALED_FEATURES, Scaling.TRAIN_ONLY, max_levels=max_levels)
         stored = write_table(table.scaled(), workspace.path("splits"), SPLIT)
-        write_table(table_shape(stored, SPLIT), workspace.path("shapes"))
+        write_table(table.shapes(), workspace.path("shapes"))
         return stored.select(KEY, SPLIT, _indicator_list(table.encoder), *SCALED_FEATURES, TARGET)
 
     with cached(fetch_customers(spark, data_dir, workspace.root)) as customers:
@@ -109,10 +115,12 @@ def encode_split_scale_train(spark: SparkSession, data_dir: str, out_dir: str |
     return result
 
 
-def one_hot_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def one_hot_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Store the customers with a 0/1 column for each hair colour but the first, and list those indicators."""
     customers = catalog.customers(spark, data_dir)
-    encoder = OneHotEncoder.fit(customers, "hair_color")
+    encoder = OneHotEncoder.fit(customers, "hair_color", max_levels=max_levels)
     stored = write_table(encoder.append(customers), Workspace.of(spark, "one_hot_append", out_dir).path("encoded"))
     return stored.select(
         KEY,
@@ -122,10 +130,12 @@ def one_hot_append(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def one_hot_replace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def one_hot_replace(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Store the customers with prefixed 0/1 columns in place of their texts, and list each one's set indicators."""
     customers = catalog.customers(spark, data_dir)
-    encoder = OneHotEncoder.fit(customers, drop_first=False)
+    encoder = OneHotEncoder.fit(customers, drop_first=False, max_levels=max_levels)
     write_table(encoder.replace(customers), Workspace.of(spark, "one_hot_replace", out_dir).path("encoded"))
     return customers.select(
         KEY,
@@ -180,18 +190,23 @@ def random_attributes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 def saved_preparation_apply(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, arrived_since: date = date(2017, 10, 1)
 ) -> DataFrame:
-    """Learn fences, ranges and levels from earlier customers, save them, and prepare the new ones from that file."""
-    path = Workspace.of(spark, "saved_preparation_apply", out_dir).path("preparation.json")
+    """Learn fences, ranges and levels from earlier customers, save them, and prepare the new ones from that state.
+
+    The figures are saved as ``preparation.json`` and the levels, however many there are, as the table ``levels``.
+    """
+    workspace = Workspace.of(spark, "saved_preparation_apply", out_dir)
+    figures_path, levels_path = workspace.path("preparation.json"), workspace.path("levels")
     customers = catalog.customers(spark, data_dir)
     is_new = F.col("loaded_at") >= arrived_since
-    Preparation.fit(customers.where(~is_new), "annual_income", SCALED_FEATURES, TEXT_FEATURES).save(spark, path)
-    saved = Preparation.load(spark, path)
-    return saved.transform(customers.where(is_new)).select(
+    Preparation.fit(customers.where(~is_new), "annual_income", SCALED_FEATURES).save(spark, figures_path)
+    LevelTable.fit(customers.where(~is_new), TEXT_FEATURES).save(levels_path)
+    prepared = Preparation.load(spark, figures_path).transform(customers.where(is_new))
+    encoded = LevelTable.load(spark, levels_path).transform(prepared, TEXT_FEATURES)
+    return encoded.select(
         KEY,
         F.col("annual_income_outlier").alias("income_outlier"),
         *(name + SCALED for name in SCALED_FEATURES),
-        _indicator_list(saved.encoder),
-        F.concat_ws("|", *saved.encoder.unseen_labels("=")).alias("unseen_levels"),
+        *(F.array_join(name, "|").alias(name) for name in ("indicators", "unseen_levels")),
     )
 
 

@@ -29,13 +29,15 @@ def nulls_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.nulls_by_row(catalog.properties(spark, data_dir), "id")
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the properties without the columns that are less than half filled, and say why each stays or goes."""
+def drop_sparse_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, column_share: float = missing.COLUMN_SHARE
+) -> DataFrame:
+    """Store the properties without the sparse columns, by default those under half full, and say why each goes."""
     properties = catalog.properties(spark, data_dir)
     completeness = missing.Completeness.measure(properties)
-    kept = completeness.dense_columns()
+    kept = completeness.dense_columns(column_share)
     write_table(select_columns(properties, kept), Workspace.of(spark, "drop_sparse_columns", out_dir).path("pruned"))
-    threshold = missing.required_values(missing.COLUMN_SHARE, completeness.rows)
+    threshold = missing.required_values(column_share, completeness.rows)
     verdicts = [
         (name, count, threshold, name in kept, kept.index(name) if name in kept else None)
         for name, count in completeness.present.items()
@@ -44,12 +46,14 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, out_dir: str | None
     return small_table(spark, verdicts, schema)
 
 
-def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The property records that have at least three quarters of their values."""
-    return missing.nan_to_null(missing.drop_sparse_rows(catalog.properties(spark, data_dir)))
+def drop_sparse_rows(spark: SparkSession, data_dir: str, row_share: float = missing.ROW_SHARE) -> DataFrame:
+    """The property records that have enough of their values, by default three quarters."""
+    return missing.nan_to_null(missing.drop_sparse_rows(catalog.properties(spark, data_dir), row_share))
 
 
-def handle_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def handle_missing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, row_share: float = missing.ROW_SHARE
+) -> DataFrame:
     """Prune sparse columns and then sparse rows under three settings, and list the records that survive each.
 
     One count of the values serves all settings. Each pruned table is stored as ``pruned_<percent>``.
@@ -59,7 +63,7 @@ def handle_missing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables = {}
     for percent in COLUMN_PERCENTS:
         dense = select_columns(properties, completeness.dense_columns(percent / 100))
-        tables[f"pruned_{percent}"] = missing.drop_sparse_rows(dense)
+        tables[f"pruned_{percent}"] = missing.drop_sparse_rows(dense, row_share)
     stored = write_tables(tables, Workspace.of(spark, "handle_missing", out_dir).folder)
     survivors = [
         table.select(
@@ -67,24 +71,24 @@ def handle_missing(spark: SparkSession, data_dir: str, out_dir: str | None = Non
             "id",
             values_present(table.schema).alias("values_present"),
             F.lit(len(table.columns)).alias("columns_kept"),
-            F.lit(missing.required_values(missing.ROW_SHARE, len(table.columns))).alias("row_threshold"),
+            F.lit(missing.required_values(row_share, len(table.columns))).alias("row_threshold"),
         )
         for percent, table in zip(COLUMN_PERCENTS, stored.values(), strict=True)
     ]
     return reduce(DataFrame.union, survivors)
 
 
-def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_bounds(spark: SparkSession, data_dir: str, multiplier: float = outliers.IQR_MULTIPLIER) -> DataFrame:
     """The outlier fences of every numeric property column, with the number of values beyond them."""
     properties = catalog.properties(spark, data_dir)
-    return outliers.fence_report(properties, outliers.fit_fences(properties))
+    return outliers.fence_report(properties, outliers.fit_fences(properties, multiplier=multiplier))
 
 
-def upper_outlier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def upper_outlier_columns(spark: SparkSession, data_dir: str, multiplier: float = outliers.IQR_MULTIPLIER) -> DataFrame:
     """For every property and numeric column, the distance by which the value exceeds the upper fence."""
     properties = catalog.properties(spark, data_dir)
     distances = [name + outliers.DISTANCE_SUFFIX for name in numeric_columns(properties)]
-    return select_columns(outliers.with_upper_outlier_distances(properties), ["id", *distances])
+    return select_columns(outliers.with_upper_outlier_distances(properties, multiplier=multiplier), ["id", *distances])
 
 
 def minmax_columns(spark: SparkSession, data_dir: str) -> DataFrame:

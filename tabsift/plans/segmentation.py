@@ -1,30 +1,34 @@
 """Finding customer segments: how many there are, where their centres lie and what they are called."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.functions.values import all_finite
+from tabsift.functions.values import all_finite, constant
 from tabsift.operators.clustering import ClusterFit, ClusterModel, KMeans, refit
 from tabsift.operators.clustering.diagnostics import (
+    COMPARED_COUNTS,
     ELBOW_COUNTS,
     assign_side_by_side,
     elbow_scores,
+    elbow_table,
     overall_silhouette,
     silhouettes,
 )
-from tabsift.operators.profile import table_shape
+from tabsift.operators.clustering.kmeans import best_start
+from tabsift.operators.columns import select_columns
+from tabsift.operators.copies import fold_copies
 from tabsift.operators.recipes import find_segments
 from tabsift.operators.scaling import SCALED, MinMaxScaler
 from tabsift.operators.splitting import MODELLING_SPLIT, SPLIT, assign_splits, is_train
 from tabsift.plans import catalog
 from tabsift.plans.customer_preparation import KEY, SCALED_FEATURES, fetch_customers
 from tabsift.plans.workspace import Workspace
-from tabsift.runtime import cached, in_parallel, small_table
+from tabsift.runtime import in_parallel, small_table, stage
 from tabsift.sources.parquet import write_table, write_tables
 
 FEATURES = ("age", "annual_income", "spending_score")
@@ -70,7 +74,7 @@ def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None =
     model = name_segments(found.fit)
     _save(spark, workspace, model, found.scaler)
     train = model.assign(found.rows.where(is_train()).drop(SPLIT), label="segment")
-    write_tables({"train": train, "shapes": table_shape(found.rows, SPLIT)}, workspace.folder)
+    write_tables({"train": train, "shapes": found.split.shapes(found.rows)}, workspace.folder)
     cluster = F.when(is_train(), F.col("cluster"))
     return found.scaler.transform(model.assign(found.rows), SCALED).select(
         KEY,
@@ -90,19 +94,20 @@ def customer_feature_clusters(spark: SparkSession, data_dir: str, out_dir: str |
     """
     workspace = Workspace.of(spark, "customer_feature_clusters", out_dir)
     male = F.col("gender").eqNullSafe("Male").cast("int").alias("male")
-    with cached(fetch_customers(spark, data_dir, workspace.root).select(KEY, male, *SCALED_FEATURES)) as customers:
-        split = assign_splits(customers, KEY, MODELLING_SPLIT)
-        scaler = MinMaxScaler.fit(split.where(is_train()), SCALED_FEATURES)
-        # Outside train the scaled features are null, which keeps those rows out of every fit.
-        scaled = [F.when(is_train(), scaler.scaled(name)).alias(name + SCALED) for name in SCALED_FEATURES]
-        rows = split.select(KEY, is_train().alias("is_train"), "male", *scaled)
-
-        def fit_pair(pair: str) -> ClusterModel:
-            fit = KMeans(FEATURE_PAIRS[pair], fold_equal_points=True).fit(rows, CLUSTERS_PER_PAIR)
-            write_table(fit.table(spark), workspace.path(f"centres_{pair}"))
-            return fit.model
-
-        models = in_parallel(spark, [partial(fit_pair, pair) for pair in FEATURE_PAIRS])
+    customers = stage(fetch_customers(spark, data_dir, workspace.root).select(KEY, male, *SCALED_FEATURES))
+    split = assign_splits(customers, KEY, MODELLING_SPLIT)
+    scaler = MinMaxScaler.fit(split.where(is_train()), SCALED_FEATURES)
+    # Outside train the scaled features are null, which keeps those rows out of every fit.
+    scaled = [F.when(is_train(), scaler.scaled(name)).alias(name + SCALED) for name in SCALED_FEATURES]
+    rows = split.select(KEY, is_train().alias("is_train"), "male", *scaled)
+    points = stage(fold_copies(rows.where("is_train").drop(KEY, "is_train")))
+
+    def fit_pair(pair: str) -> ClusterModel:
+        fit = KMeans(FEATURE_PAIRS[pair], fold_equal_points=True).fit(points, CLUSTERS_PER_PAIR)
+        write_table(fit.table(spark), workspace.path(f"centres_{pair}"))
+        return fit.model
+
+    models = in_parallel(spark, [partial(fit_pair, pair) for pair in FEATURE_PAIRS])
     labelled = rows
     for pair, model in zip(FEATURE_PAIRS, models, strict=True):
         labelled = model.assign(labelled, cluster=f"cluster_{pair}")
@@ -119,7 +124,7 @@ def kmeans_restarts(
     """Fit ``k`` customer clusters, four by default, from ten starts and save the fit with the lowest inertia."""
     customers, scaler = _complete_customers(spark, data_dir, features)
     fits = _kmeans(scaler).fit_every_start(customers, k)
-    best = min(range(len(fits)), key=lambda start: fits[start].inertia)
+    best = best_start(fits)
     _save(spark, Workspace.of(spark, "kmeans_restarts", out_dir), fits[best].model, scaler)
     rows = [(n, _scaled_centres(fit, scaler), fit.inertia, n == best, fit.rows) for n, fit in enumerate(fits)]
     schema = "start_no int, centres array<array<double>>, inertia double, is_best boolean, point_count bigint"
@@ -133,6 +138,41 @@ def elbow_curve(spark: SparkSession, data_dir: str, features: Sequence[str] = FE
     return small_table(spark, rows, "k int, inertia double, centres array<array<double>>, point_count bigint")
 
 
+def customer_train_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features: Sequence[str] = FEATURES,
+    shown: Sequence[str] = ("age_scaled", "annual_income_scaled"),
+) -> DataFrame:
+    """Split and scale the customers, and cluster the training rows for every k from 2 to 11.
+
+    Every row lists its ``clusters`` and the ``inertias`` by ascending k. The job stores the ``elbow_curve``,
+    and in ``side_by_side`` the clusters for k up to 5, fitted on all ``features`` beside the ``shown`` columns.
+    """
+    found = find_segments(catalog.customers(spark, data_dir), KEY, features, ELBOW_COUNTS, fold_equal_points=True)
+    fits = _with_enough_points(found.fits)
+    rows = found.scaler.transform(found.rows, SCALED)
+    compared = assign_side_by_side(rows.where(is_train()), {k: found.fits[k].model for k in COMPARED_COUNTS})
+    around_means = {k: fit.recentred() for k, fit in fits.items()}
+    tables = {
+        "elbow_curve": elbow_table(spark, around_means),
+        "side_by_side": select_columns(compared.where(F.col("k").isin(*fits)), [KEY, "k", *shown, "cluster"]),
+    }
+    write_tables(tables, Workspace.of(spark, "customer_train_sweep", out_dir).folder)
+    for k, fit in fits.items():
+        rows = fit.model.assign(rows, cluster=f"_cluster{k}")
+    clusters = F.array(*(f"_cluster{k}" for k in fits)).cast("array<int>")
+    return rows.select(
+        KEY,
+        SPLIT,
+        *features,
+        *(name + SCALED for name in features),
+        F.when(is_train() & all_finite(features), clusters).alias("clusters"),
+        constant([fit.inertia for fit in around_means.values()], "array<double>").alias("inertias"),
+    )
+
+
 def choose_cluster_count(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, features: Sequence[str] = FEATURES
 ) -> DataFrame:
@@ -183,8 +223,12 @@ def _kmeans(scaler: MinMaxScaler) -> KMeans:
 
 
 def _sweep(customers: DataFrame, scaler: MinMaxScaler) -> dict[int, ClusterFit]:
-    """The best fit for each candidate k that does not exceed the number of distinct points."""
-    return {k: fit for k, fit in _kmeans(scaler).sweep(customers, ELBOW_COUNTS).items() if fit.model.k == k}
+    return _with_enough_points(_kmeans(scaler).sweep(customers, ELBOW_COUNTS))
+
+
+def _with_enough_points(fits: Mapping[int, ClusterFit]) -> dict[int, ClusterFit]:
+    """Leave out every k above the number of distinct points; no other fit comes back short."""
+    return {k: fit for k, fit in fits.items() if fit.model.k == k}
 
 
 def _scaled_centres(fit: ClusterFit, scaler: MinMaxScaler) -> list[list[float]]:

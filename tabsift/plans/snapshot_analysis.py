@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tabsift.functions.names import quoted
 from tabsift.functions.values import all_finite
 from tabsift.operators import missing, profile
+from tabsift.operators.cleaning_audit import Thresholds
 from tabsift.operators.clustering import KMeans
 from tabsift.operators.clustering.diagnostics import with_centroids
 from tabsift.operators.columns import numeric_columns
 from tabsift.operators.distributions import bin_edges, fit_axes, pair_grid
-from tabsift.operators.outliers import with_upper_outlier_distances
+from tabsift.operators.outliers import IQR_MULTIPLIER, with_upper_outlier_distances
 from tabsift.operators.recipes import CleanedTable, clean_table
 from tabsift.operators.scaling import MinMaxScaler
 from tabsift.operators.sketches import estimate_distinct
@@ -31,20 +32,28 @@ LOCATION_FEATURES = ("latitude", "longitude", "yearbuilt")
 LOCATION_CLUSTERS = 4
 
 
-def clean_snapshot(snapshot: DataFrame) -> CleanedTable:
+def clean_snapshot(snapshot: DataFrame, thresholds: Thresholds = Thresholds()) -> CleanedTable:
     """Drop error outliers, then sparse columns, then sparse rows; name and encode the county; remove the ids."""
-    return clean_table(snapshot, "logerror", {"fips": catalog.COUNTIES}, ID_COLUMNS)
+    return clean_table(snapshot, "logerror", {"fips": catalog.COUNTIES}, ID_COLUMNS, thresholds)
 
 
-def property_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def property_clean(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    multiplier: float = IQR_MULTIPLIER,
+    column_share: float = missing.COLUMN_SHARE,
+    row_share: float = missing.ROW_SHARE,
+) -> DataFrame:
     """Clean the stored snapshot, acquiring it first if need be, and store it as the table ``cleaned``.
 
     The result has a row for each surviving row, with its property's id, and lists the surviving columns.
     """
     workspace = Workspace.of(spark, "property_clean", out_dir)
-    with cached(property_snapshot(spark, data_dir, workspace.root)) as snapshot:
-        cleaned = clean_snapshot(snapshot)
-        write_table(cleaned.table(), workspace.path("cleaned"))
+    # Parsed once; the passes that follow read only the columns they need.
+    snapshot = stage(property_snapshot(spark, data_dir, workspace.root))
+    cleaned = clean_snapshot(snapshot, Thresholds(multiplier, column_share, row_share))
+    write_table(cleaned.table(), workspace.path("cleaned"))
     listing = _name_list(cleaned.kept_columns).alias("kept_columns")
     return cleaned.rows.select("id", "logerror", "transactiondate", "fips", *cleaned.indicators, listing)
 

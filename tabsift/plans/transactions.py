@@ -1,5 +1,8 @@
 """Jobs on the transactions and the error of their price estimates."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tabsift.functions.values import all_finite, finite
 from tabsift.operators import joins
 from tabsift.operators.latest import group_max, latest_rows, latest_values, mark_preferred
 from tabsift.operators.missing import nan_to_null
-from tabsift.operators.outliers import drop_outliers, with_upper_outlier_distances
+from tabsift.operators.outliers import IQR_MULTIPLIER, drop_outliers, with_upper_outlier_distances
 from tabsift.operators.quantiles import summarize_numbers
 from tabsift.operators.running_profile import RunningProfile
 from tabsift.operators.sketches import approx_fences, approx_quartiles_by
@@ -28,14 +31,14 @@ def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "percent_point int, quantile_value double, value_count bigint")
 
 
-def iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_filter(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """The transactions whose estimate error lies strictly inside the outlier fences."""
-    return drop_outliers(catalog.transactions(spark, data_dir), "logerror")
+    return drop_outliers(catalog.transactions(spark, data_dir), "logerror", multiplier)
 
 
-def upper_outlier_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def upper_outlier_distance(spark: SparkSession, data_dir: str, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
     """Every transaction with the distance by which its estimate error exceeds the upper fence."""
-    return with_upper_outlier_distances(nan_to_null(catalog.transactions(spark, data_dir)), "logerror")
+    return with_upper_outlier_distances(nan_to_null(catalog.transactions(spark, data_dir)), "logerror", multiplier)
 
 
 def approx_iqr_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +92,21 @@ def split_three_way(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return assign_splits(nan_to_null(catalog.transactions(spark, data_dir)), scheme=EXPLORATION_SPLIT, seed=seed)
 
 
-def profile_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def profile_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reload_months: Sequence[str] = ()
+) -> DataFrame:
     """Keep a running profile of the estimate error up to date from a stored summary of each month's delivery.
 
     A rerun reads only the last stored month, which may have been incomplete, and the months after it.
+    Name any earlier month that has changed in ``reload_months``, as in 2017-03, to replace its summary.
     """
     profile = RunningProfile(spark, Workspace.of(spark, "profile_merge", out_dir).path("summaries"))
     deliveries = catalog.transactions(spark, data_dir)
     if (last_month := profile.last_month()) is not None:
-        deliveries = deliveries.where(F.col("loaded_at") >= last_month)
+        wanted = F.col("loaded_at") >= last_month
+        for first_day in (date.fromisoformat(f"{month}-01") for month in reload_months):
+            wanted |= (F.col("loaded_at") >= first_day) & (F.col("loaded_at") < F.add_months(F.lit(first_day), 1))
+        deliveries = deliveries.where(wanted)
     profile.load(deliveries, "loaded_at", "logerror")
     return profile.read().selectExpr(
         "load_month",

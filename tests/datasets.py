@@ -82,6 +82,11 @@ def write_empty_tables(source: Dataset, folder) -> Dataset:
     return _derive(source, folder, lambda table: f"FROM {table} WHERE false")
 
 
+def write_changed_tables(source: Dataset, folder, **queries: str) -> Dataset:
+    """The tables of ``source``, but for those given as queries over them."""
+    return _derive(source, folder, lambda table: queries.get(table, f"FROM {table}"))
+
+
 def _derive(source: Dataset, folder, query_for) -> Dataset:
     for table in TABLES:
         source.execute(f"COPY ({query_for(table)}) TO '{folder}/{table}.parquet'")
