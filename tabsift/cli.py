@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,15 +21,18 @@ from tabsift.plans import (
     segmentation,
     snapshot,
     snapshot_analysis,
+    snapshot_models,
     streams,
     transactions,
 )
+from tabsift.runtime import scratch_group
 from tabsift.session import build_session
 from tabsift.sources.parquet import require_replaceable, write_table
 
 JOB_MODULES = (
     snapshot,
     snapshot_analysis,
+    snapshot_models,
     property_profile,
     property_quality,
     property_clusters,
@@ -44,28 +48,29 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that make a DataFrame from just a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and _is_job(function)
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line, and show or store its result."""
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run the job of ``modules`` that the command line names, and show or store its result."""
+    jobs = find_jobs(modules)
     options = vars(_parser(jobs).parse_args(argv))
-    job, master, result_path = jobs[options.pop("job")], options.pop("master"), options.pop("result")
+    name, master, result_path = options.pop("job"), options.pop("master"), options.pop("result")
     spark = build_session(master, dict(options.pop("conf")))
-    if result_path is None:
-        job(spark, **options).show()
-    else:
-        # Checked first, so that a wrong path does not surface only after hours of work.
-        require_replaceable(spark, result_path)
-        write_table(job(spark, **options), result_path)
+    with scratch_group(name):
+        if result_path is None:
+            jobs[name](spark, **options).show()
+        else:
+            # Checked first, so that a wrong path does not surface only after hours of work.
+            require_replaceable(spark, result_path)
+            write_table(jobs[name](spark, **options), result_path)
 
 
 def _is_job(function: Callable) -> bool:
@@ -104,6 +109,8 @@ def _parsing(parameter: inspect.Parameter) -> dict:
             return {"type": date.fromisoformat}
         case int() | float():
             return {"type": type(parameter.default)}
+        case (tuple(), *_):
+            return {"nargs": "*", "type": lambda text: tuple(map(float, text.split(",")))}
         case tuple():
             return {"nargs": "*"}
     return {}

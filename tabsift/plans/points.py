@@ -1,4 +1,7 @@
-"""Reading files of 2-D points and clustering them."""
+"""Reading files of 2-D points and clustering them.
+
+The lines come from the table ``point_lines`` or, where a job is given ``csv_dir``, from the files in that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from tabsift.operators.splitting import EXPLORATION_SPLIT, SPLIT, assign_splits,
 from tabsift.plans import catalog
 from tabsift.plans.workspace import Workspace
 from tabsift.runtime import stage
+from tabsift.sources.lines import base_name, read_lines
 from tabsift.sources.parquet import write_tables
 
 KEY = "line_id"
@@ -19,28 +23,30 @@ TRAIN_SEED = 123
 WHOLE_CLUSTERS = 8
 
 
-def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Read every point file by its own header and tell good lines from bad ones.
 
     The good ones are stored as ``points``, and the others, with their status, as ``quarantine``.
     """
     workspace = Workspace.of(spark, "csv_scan", out_dir)
-    lines = _parse_lines(spark, data_dir)
+    lines = _parse_lines(_lines(spark, data_dir, csv_dir))
     write_tables({"points": _points(lines).drop(KEY), "quarantine": _quarantine(lines)}, workspace.folder)
     return lines.select(KEY, "file_name", "status", *AXES)
 
 
-def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_infer_types(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Infer the columns and types of every point file from its whole content."""
-    return infer_column_types(catalog.point_lines(spark, data_dir))
+    return infer_column_types(_lines(spark, data_dir, csv_dir))
 
 
-def point_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def point_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Read the point files, split the points three ways and find four clusters in the training points.
 
     It stores the labelled ``train`` points, the ``centres`` and the lines in ``quarantine``.
     """
-    lines = _parse_lines(spark, data_dir)
+    lines = _parse_lines(_lines(spark, data_dir, csv_dir))
     points = assign_splits(_points(lines), KEY, EXPLORATION_SPLIT)
     train = points.where(is_train()).drop(SPLIT)
     fit = KMeans(AXES, seed=TRAIN_SEED).fit(train, TRAIN_CLUSTERS)
@@ -55,27 +61,57 @@ def point_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return labelled.withColumns({f"centre_{name}": centre[axis] for axis, name in enumerate(AXES)})
 
 
-def point_clusters_whole(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def point_clusters_whole(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Read the point files and find eight clusters in all points, with their centres, sizes and inertia.
 
     It stores the labelled ``points`` and the lines in ``quarantine``.
     """
-    lines = _parse_lines(spark, data_dir)
+    lines = _parse_lines(_lines(spark, data_dir, csv_dir))
     fit = KMeans(AXES).fit(_points(lines), WHOLE_CLUSTERS)
     tables = {"points": fit.model.assign(_points(lines)), "quarantine": _quarantine(lines)}
     write_tables(tables, Workspace.of(spark, "point_clusters_whole", out_dir).folder)
     return fit.table(spark, prefix="centre_").withColumn("total_points", F.lit(fit.rows).cast("bigint"))
 
 
-def point_elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_elbow_curve(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """The inertia of the best clustering of the training points for each k from 2 to 11, with its elbow score."""
-    points = assign_splits(_points(_parse_lines(spark, data_dir)), KEY, EXPLORATION_SPLIT)
+    points = assign_splits(_points(_parse_lines(_lines(spark, data_dir, csv_dir))), KEY, EXPLORATION_SPLIT)
     return elbow_table(spark, KMeans(AXES, seed=TRAIN_SEED).sweep(points.where(is_train()), ELBOW_COUNTS))
 
 
-def _parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_folder_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = WHOLE_CLUSTERS
+) -> DataFrame:
+    """Read the CSV files in the data folder itself, each by its header, and find ``k`` clusters in their points.
+
+    File names need no extension. It stores the labelled ``points``, the ``centres`` and the lines in ``quarantine``.
+    """
+    lines = _parse_lines(_lines_of_files(spark, data_dir))
+    fit = KMeans(AXES).fit(_points(lines), k)
+    labelled = fit.model.assign(lines).selectExpr("file_name", "line_no AS line_position", "status", *AXES, "cluster")
+    tables = {
+        "points": labelled.where(F.col("status") == OK).drop("status"),
+        "centres": fit.recentred().table(spark),
+        "quarantine": _quarantine(lines).withColumnRenamed("line_no", "line_position"),
+    }
+    write_tables(tables, Workspace.of(spark, "csv_folder_clusters", out_dir).folder)
+    return labelled
+
+
+def _lines(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
+    return catalog.point_lines(spark, data_dir) if csv_dir is None else _lines_of_files(spark, csv_dir)
+
+
+def _lines_of_files(spark: SparkSession, folder: str) -> DataFrame:
+    lines = read_lines(spark, folder).withColumn("file_name", base_name(F.col("file_name")))
+    return lines.select(F.xxhash64("file_name", "line_no").alias(KEY), "*")
+
+
+def _parse_lines(lines: DataFrame) -> DataFrame:
     """Parse once; only the lines that go to quarantine need their text afterwards."""
-    parsed = parse_numbers(catalog.point_lines(spark, data_dir), AXES)
+    parsed = parse_numbers(lines, AXES)
     return stage(parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))))
 
 

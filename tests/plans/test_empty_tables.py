@@ -8,6 +8,7 @@ from tabsift.cli import find_jobs
 ROWS_WITHOUT_DATA = {
     "approx_distinct_counts": 34,
     "approx_quartile_fences": 27,
+    "cleaning_threshold_audit": 5,
     "column_info": 43,
     "column_roles": 30,
     "customer_summary": 2 + 9 * 3 + 5 * 8,
@@ -18,6 +19,7 @@ ROWS_WITHOUT_DATA = {
     "kmeans_restarts": 10,
     "kmeans_warm_start": 4,
     "nulls_by_column": 30,
+    "property_correlations": 66,
     "property_summary": 2 + 39 * 3 + 28 * 8,
     "property_wrangle": 39 + 28,
     "segment_hair_color_test": 1,
@@ -28,8 +30,9 @@ ROWS_WITHOUT_DATA = {
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, empty, run_selected):
-    return run_selected(lambda name: find_jobs()[name](spark, empty.folder).collect())
+def outcomes(spark, empty, run_selected, tmp_path_factory):
+    folders = {"csv_folder_clusters": str(tmp_path_factory.mktemp("no_files"))}
+    return run_selected(lambda name: find_jobs()[name](spark, folders.get(name, empty.folder)).collect())
 
 
 @pytest.mark.parametrize("name", find_jobs())
