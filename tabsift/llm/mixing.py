@@ -17,7 +17,7 @@ from tabsift.functions.names import column
 from tabsift.functions.values import constant
 from tabsift.llm.rows import one_row_per, row_key
 from tabsift.llm.text import SPACE, WORD, let, text_of
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import MIN_HOT_ROWS, lookup_join
 from tabsift.operators.ordering import running_total
 from tabsift.runtime import small_table, stage
 
@@ -26,6 +26,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 # Points find their source through an equi-join on at least this many equal cells of the unit interval.
 MIN_CELLS = 1024
 
+_PIECE_COLUMNS = ("slot", "position", "row.id", "source.name", "epoch", "first_word", "words")
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -73,13 +75,15 @@ class Mix:
             return F.transform("pieces", with_text)
 
         words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
-        joined = wanted.join(one_row_per(self._texts, "row").hint("merge"), "row")
+        texts = one_row_per(self._texts, "row")
+        if self._documents.groupBy("row").count().where(F.col("count") > MIN_HOT_ROWS).isEmpty():
+            joined = wanted.join(texts.hint("merge"), "row")
+        else:
+            # Salting a much-repeated row takes a second shuffle of the texts.
+            joined = lookup_join(wanted, texts, "row")
         return joined.select(F.inline(let(words, cut))).withColumnsRenamed({"id": "doc_id", "name": "source"})
 
 
-_PIECE_COLUMNS = ("slot", "position", "row.id", "source.name", "epoch", "first_word", "words")
-
-
 def mix_sources(
     docs: DataFrame,
     weights: Weights,

@@ -81,5 +81,11 @@ def test_odd_rows_each_count_and_unnamed_sources_get_nothing(spark):
     assert sorted((row.size, row.taken) for row in usage) == [*[(0, 0)] * 3, (5, 10), *[(6, 12)] * 4, (29, 0)]
 
 
+def test_a_much_repeated_row_gives_its_text_to_every_copy(spark, no_broadcast):
+    mixed = mix_sources(documents(spark, [(1, "a b")] * 3000 + [(2, "c")]), [1], block_words=10**6).texts()
+    assert Counter(piece.text for piece in mixed.collect()) == {"a b": 3000, "c": 1}
+    assert "_salt" in plan_of(mixed)
+
+
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, []), [1]).usage().collect() == []
