@@ -130,8 +130,8 @@ class ToxicityModel:
         """
         sample = F.broadcast(draw(binary_labels(labels, key, label), "id", [max_labelled]))
         labelled = docs.select(column(key).alias("id"), text_of(text).alias("text")).join(sample, "id")
-        labelled = labelled.repartition(task_count(docs.sparkSession), "id")
-        examples = stage(labelled.groupBy("id", "label").agg(F.min("text").alias("text")))
+        once_each = labelled.groupBy("id", "label").agg(F.min("text").alias("text"))
+        examples = stage(once_each.repartition(task_count(docs.sparkSession), "id"))
         if examples.select("label").distinct().count() < 2:
             return self
         candidates = _telling_terms(examples, min_precision, min_evidence, max_entries)
