@@ -16,8 +16,9 @@ class Kind:
     Where that group takes no part, the match only skips a run that cannot start a candidate, which keeps
     the search linear. Texts in which ``trigger`` is not found are not searched.
 
-    ``layout`` is the regex labeler and ``check`` the checksum labeler. ``known`` and ``harmless`` are the
-    gazetteers that speak for and against a value, and ``cues`` and ``counter_cues`` the words before it that do.
+    ``layout`` is the regex labeler and ``check`` the checksum labeler; with ``must_pass``, a match that fails
+    the check is no candidate. ``known`` and ``harmless`` are the gazetteers that speak for and against a
+    value, and ``cues`` and ``counter_cues`` the words before it that do.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Kind:
     trigger: str = "[0-9]"
     layout: str | None = None
     check: Callable[[str], bool] | None = None
+    must_pass: bool = False
     known: str | None = None
     harmless: str | None = None
     cues: str = ""
@@ -73,12 +75,13 @@ def _looks_random(value: str) -> bool:
     return bits_per_character >= 3 and len(re.findall("[-_/]", value)) <= 2 + len(value) // 20
 
 
+_CARD_CUES = "amex card carte credit karte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _NUMBER_COUNTER_CUES = "article doi invoice isbn item order part serial sku tracking"
 _NAME_CUES = "author contact dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed sincerely"
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 
-# A candidate of these kinds is personal data by definition if it passes its check, and no candidate otherwise.
+# A candidate of these kinds is personal data by definition.
 CERTAIN_KINDS = (
     Kind(
         "email",
@@ -95,6 +98,7 @@ CERTAIN_KINDS = (
         r"[0-9]++((?:\.[0-9]++){3})?",
         layout=r"^[1-9][0-9]{1,2}(\.(0|[1-9][0-9]{0,2})){3}$",
         check=_is_ip,
+        must_pass=True,
         harmless=f"^{_any_of(gazetteers.PRIVATE_NETWORKS)}",
         cues="address client host ip login server",
         counter_cues="build chapter release section version",
@@ -104,8 +108,9 @@ CERTAIN_KINDS = (
         r"([0-9](?:[ -]?[0-9])+)",
         layout=r"^([0-9]{4}[ -]?){3}[0-9]{3,4}$",
         check=_is_card,
+        must_pass=True,
         known=f"^{_any_of(gazetteers.CARD_PREFIXES)}",
-        cues="amex card carte credit karte mastercard tarjeta visa",
+        cues=_CARD_CUES,
         counter_cues=_NUMBER_COUNTER_CUES,
     ),
     Kind(
@@ -113,6 +118,7 @@ CERTAIN_KINDS = (
         r"(\+[0-9][ ().0-9-]+[0-9])",
         layout=r"^\+[0-9]{1,3}[ .-]?(\([0-9]{1,4}\)[ .-]?)?[0-9]{1,12}+([ .-][0-9]{2,8}){0,4}$",
         check=_is_phone,
+        must_pass=True,
         known=rf"^\+{_any_of(gazetteers.CALLING_CODES)}",
         cues=_PHONE_CUES,
         counter_cues=_NUMBER_COUNTER_CUES,
@@ -121,9 +127,19 @@ CERTAIN_KINDS = (
 
 # The classifier decides on these. Where two accepted spans overlap, both are reported.
 DOUBTFUL_KINDS = (
+    # A card number beside other digits, such as its expiry date, which the certain kind takes as one failing run.
+    Kind(
+        "payment_number",
+        r"(?<![\w.-])([0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w-])",
+        check=_is_card,
+        must_pass=True,
+        known=f"^{_any_of(gazetteers.CARD_PREFIXES)}",
+        cues=_CARD_CUES,
+        counter_cues=_NUMBER_COUNTER_CUES,
+    ),
     Kind(
         "local_phone",
-        r"(?<![\w.-])((?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4})(?![\w-]| [0-9])",
+        r"(?<![\w.-])((?:\([0-9]{2,5}\) ?|[0-9]{3,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,4})(?![\w-]| [0-9]{3,4}\b)",
         layout=r"^(\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$",
         check=_is_local_phone,
         cues=_PHONE_CUES,

@@ -29,9 +29,9 @@ def candidates_in(text: str) -> list[tuple[int, int, int, str, str, int]]:
                 continue
             start, end = match.start(), match.end(1)
             checksum = 0 if kind.check is None else 1 if kind.check(text[start:end]) else -1
+            if kind.must_pass and checksum < 0:
+                continue
             if number < len(CERTAIN_KINDS):
-                if checksum < 0:
-                    continue
                 certain[start:end] = b"\1" * (end - start)
             elif certain.find(1, start, end) >= 0:
                 continue
