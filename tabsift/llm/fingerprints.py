@@ -57,7 +57,8 @@ class BottomK:
     def merge_groups(self, parts: DataFrame, by: Names, sketch: str = "sketch") -> DataFrame:
         """``by`` and one merged sketch per group. Null sketches add nothing; null keys form a group.
 
-        Each task passes on at most k distinct hashes of a group, however many parts the group has.
+        Each task passes on at most k distinct hashes of a group, however many parts the group has,
+        provided that k is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
         """
         group = F.struct(*map(column, as_list(by))).alias("group")
         hashes = parts.select(group, F.explode_outer(column(sketch)).alias("hash")).distinct()

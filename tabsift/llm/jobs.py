@@ -67,7 +67,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     described = describe_documents(read_table(spark, data_dir, "documents"))
     model = CoTraining().fit(described, _training_labels(spark, data_dir))
     scored = model.score(described).withColumnRenamed("id", "doc_id")
-    return scored.select(*_verdict_columns(), "content_score", "metadata_score")
+    judged = scored.select(*_verdict_columns(), "content_score", "metadata_score")
+    return judged.withColumn("keep", F.col("predicted") == 1)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

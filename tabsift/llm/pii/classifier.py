@@ -13,6 +13,7 @@ from tabsift.llm.pii.kinds import CERTAIN_KINDS, KINDS
 from tabsift.llm.pii.label_model import PATTERNS, LabelModel
 from tabsift.llm.pii.labelers import LABELERS, candidates, voters, votes
 from tabsift.llm.rows import draw
+from tabsift.llm.saving import SavedAsJson
 from tabsift.llm.text import let, text_of
 from tabsift.runtime import stage
 
@@ -26,7 +27,7 @@ _VOTE_FEATURES = np.column_stack([np.ones(len(PATTERNS)), PATTERNS == 1, PATTERN
 
 
 @dataclass(frozen=True)
-class SpanClassifier:
+class SpanClassifier(SavedAsJson):
     """Per kind: the log odds of each vote pattern, what each trait adds, and each labeler's estimated reliability."""
 
     pattern_weights: list[list[float]]

@@ -18,6 +18,7 @@ from tabsift.functions.values import constant
 from tabsift.llm.logistic import fit_logistic, probability, with_intercept
 from tabsift.llm.quality_views import CATEGORY_BUCKETS, category_buckets, content_features, layout_features
 from tabsift.llm.rows import binary_labels, draw
+from tabsift.llm.saving import SavedAsJson
 from tabsift.llm.text import text_of
 from tabsift.operators.joins import lookup_join
 from tabsift.runtime import stage
@@ -44,7 +45,7 @@ def describe_documents(
 
 
 @dataclass(frozen=True)
-class QualityModel:
+class QualityModel(SavedAsJson):
     """The calibrated weights of each view (intercept, numbers, buckets), and how the views are combined."""
 
     views: dict[str, list[float]]

@@ -19,6 +19,7 @@ from tabsift.functions.values import constant
 from tabsift.llm.folding import fold, without_accents
 from tabsift.llm.logistic import fit_logistic, probability, with_intercept
 from tabsift.llm.rows import binary_labels, draw, free_name
+from tabsift.llm.saving import SavedAsJson
 from tabsift.llm.text import each_text, text_of
 from tabsift.llm.toxic_words import EXCEPTIONS, INSULTS
 from tabsift.runtime import stage, task_count
@@ -83,7 +84,7 @@ class LexiconMatcher:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class ToxicityModel(SavedAsJson):
     """A lexicon and its calibration. As it stands it knows English insults; :meth:`fit` teaches it more.
 
     ``calibration`` gives the log odds: an intercept, and slopes for the logarithms of the hits' weight per

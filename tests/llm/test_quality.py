@@ -1,6 +1,6 @@
 import pytest
 
-from tabsift.llm.quality import CoTraining, describe_documents
+from tabsift.llm.quality import CoTraining, QualityModel, describe_documents
 from tabsift.llm.rows import draw
 from tabsift.runtime import small_table
 from tests.checks import rows_of
@@ -22,12 +22,14 @@ def numbers(seed):
     return "\n".join(f"the {seed * n}." for n in range(20))
 
 
-def test_a_view_learns_junk_that_only_the_other_view_could_label(spark):
+def test_a_view_learns_junk_that_only_the_other_view_could_label(spark, tmp_path):
     kinds = [(good, "news"), (good, "news"), (shouting, "farm"), (numbers, "farm")]
     described = describe_documents(documents(spark, [(n, kinds[n % 4][0](n), kinds[n % 4][1]) for n in range(800)]))
     labels = small_table(spark, [(n, int(n % 4 < 2)) for n in range(120) if n % 4 != 3], LABELS)
     alone, together = (CoTraining(exchanges=count).fit(described, labels) for count in (0, 2))
     before, after = (model.score(described).toPandas().set_index("id").sort_index() for model in (alone, together))
+    together.save(spark, f"{tmp_path}/model.json")
+    assert QualityModel.load(spark, f"{tmp_path}/model.json") == together
     assert min(together.pseudo_labels.values()) > 0
     assert after.content_score[3::4].mean() < min(0.1, before.content_score[3::4].mean() / 2)
     assert ((after.score >= 0.5) == (after.index % 4 < 2)).all()

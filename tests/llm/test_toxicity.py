@@ -41,14 +41,15 @@ def test_the_same_hit_weighs_less_in_a_longer_text(spark):
     assert [row.toxic_terms for row in rows] == [["idiot"]] * 3 + [[]]
 
 
-def test_labels_teach_new_stems_but_not_the_rare_words_of_copies(spark):
+def test_labels_teach_new_stems_but_not_the_rare_words_of_copies(spark, tmp_path):
     def toxic(seed, ending):
         return f"{prose(seed, 30)} zorg{ending} {prose(-seed, 30)} zorg{ending}{ending}"
 
     texts = [toxic(n, "abcdefgh"[n % 8]) for n in range(30)] + [toxic(99, "a") + " quux"] * 30
     rows = list(enumerate([*texts, *(prose(n) + " zorg" for n in range(200, 600))]))
     labels = small_table(spark, [(key, int(key < len(texts))) for key, _ in rows], LABELS)
-    model = ToxicityModel().fit(documents(spark, rows + ODD_ROWS), labels)
+    ToxicityModel().fit(documents(spark, rows + ODD_ROWS), labels).save(spark, f"{tmp_path}/model.json")
+    model = ToxicityModel.load(spark, f"{tmp_path}/model.json")
     unseen = [toxic(1000, "x"), f"{prose(1001)} quux quux zorg", "what a stupid moron"]
     scored = model.score(documents(spark, enumerate(unseen))).collect()
     assert [row.score >= 0.5 for row in scored] == [True, False, True] and scored[1].toxic_terms == []
