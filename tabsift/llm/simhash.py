@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ from tabsift.runtime import stage, task_count
 
 BITS = 64
 HASH_SEED = 42
+# The bits of so many hashes are spread out and counted at a time, however long the text is.
+SHINGLES_PER_CHUNK = 8192
 
 _TREES = "shard bigint, part bigint, values array<bigint>, edges array<int>"
 
@@ -42,11 +44,13 @@ def simhash(text: str, shingle_words: int) -> int:
     shingle; a text without words has fingerprint zero.
     """
     words = text.encode().lower().split()
-    shingles = map(b" ".join, zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-    digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)))
-    bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), signed=True)
+    shingles = map(b" ".join, zip(*(islice(words, shift, None) for shift in range(min(shingle_words, len(words))))))
+    digests = map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))
+    lead_of_ones = np.zeros(BITS, np.int64)
+    while chunk := b"".join(islice(digests, SHINGLES_PER_CHUNK)):
+        bits = np.unpackbits(np.frombuffer(chunk, np.uint8)).reshape(-1, BITS)
+        lead_of_ones += 2 * bits.sum(axis=0, dtype=np.int16) - len(bits)
+    return int.from_bytes(np.packbits(lead_of_ones > 0).tobytes(), signed=True)
 
 
 @dataclass(frozen=True)
