@@ -16,7 +16,7 @@ from tabsift.functions.names import column
 from tabsift.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from tabsift.llm.text import let, text_of
 from tabsift.operators.joins import lookup_join
-from tabsift.runtime import small_table, stage
+from tabsift.runtime import small_table, stage, task_count
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -30,6 +30,8 @@ LEGAL_WORDING = (
 # Lines of legal wording that are at most this far apart belong to the same notice.
 NOTICE_GAP_LINES = 6
 
+# Years and holders differ from file to file and say nothing about the licence.
+_COPYRIGHT_HOLDER = r"(?i)copyright *(?:\(c\)|©|[0-9]{4})[^\n.;]{0,200}?(?=[\n.;]|all rights|licen|under|\z)"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=[^\p{N}])|\n(?=[^\p{L}\n]*+(?:Copyright|SPDX))"
 _TOKEN = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
@@ -57,19 +59,21 @@ def scan_licenses(
     steps = F.filter(F.split(column(path).cast("string"), "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
     folder = F.slice(steps, 1, F.greatest(F.array_size(steps) - 1, F.lit(0)))
+    notices = F.when(is_license_file, F.array(text_of(text))).otherwise(legal_notices(text_of(text)))
     found = stage(
         files.select(
             column(key).alias("id"),
             column(path).alias("path"),
             F.struct(column(repository).alias("repository"), folder.alias("steps")).alias("directory"),
             is_license_file.alias("is_license_file"),
-            F.when(is_license_file, F.array(text_of(text))).otherwise(legal_notices(text_of(text))).alias("notices"),
+            F.transform(notices, lambda notice: F.regexp_replace(notice, _COPYRIGHT_HOLDER, "")).alias("notices"),
         )
     ).withColumn("wording", F.md5(F.array_join("notices", "\0")))
 
-    # The same header or licence text recurs in very many files, and is compared once.
+    # The same header or licence text recurs in very many files, and is compared once. What is left
+    # takes few bytes but much work, so it is dealt to all cores.
     wordings = found.where(F.size("notices") > 0).select("wording", "notices").dropDuplicates(["wording"])
-    matches = _best_matches(wordings, templates, min_similarity)
+    matches = _best_matches(wordings.repartition(task_count(files.sparkSession), "wording"), templates, min_similarity)
     judged = lookup_join(found.drop("notices"), matches, "wording", "left")
     name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     own = F.when(name.isNotNull(), _statement(name, F.col("similarity"), F.col("path").alias("path")))
