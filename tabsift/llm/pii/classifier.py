@@ -46,12 +46,12 @@ class SpanClassifier(SavedAsJson):
         counts = np.zeros((len(KINDS), len(PATTERNS)))
         for kind, pattern, count in seen.groupBy("kind", "pattern").sum("count").collect():
             counts[kind, pattern] = count
-        examples = sorted(draw(seen, "case", [max_examples] * len(KINDS), "kind").collect())
+        examples = draw(seen, "case", [max_examples] * len(KINDS), "kind")
 
         pattern_weights, trait_weights, reliabilities = [], [], {}
         for number, kind in enumerate(KINDS):
             model = LabelModel.fit(counts[number])
-            by_pattern, by_trait = _train(model, [row for row in examples if row.kind == number])
+            by_pattern, by_trait = _train(model, examples[number].to_pylist())
             pattern_weights.append(by_pattern.tolist())
             trait_weights.append(by_trait.tolist())
             estimates = zip(LABELERS, model.reliabilities.tolist(), voters(kind))
@@ -109,12 +109,12 @@ def _describe(candidate: Column) -> Column:
     return F.struct(candidate["kind"].alias("kind"), pattern.alias("pattern"), F.array(*buckets).alias("traits"))
 
 
-def _train(model: LabelModel, examples: list) -> tuple[np.ndarray, np.ndarray]:
+def _train(model: LabelModel, examples: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     """Logistic regression on soft labels. Each pattern also enters once without traits, so unseen ones are covered."""
-    patterns = np.array([*range(len(PATTERNS)), *(row.pattern for row in examples)])
+    patterns = np.array([*range(len(PATTERNS)), *(row["pattern"] for row in examples)])
     traits = np.zeros((len(patterns), TRAIT_BUCKETS))
     for place, row in enumerate(examples, len(PATTERNS)):
-        np.add.at(traits[place], row.traits, TRAIT_SCALE)
+        np.add.at(traits[place], row["traits"], TRAIT_SCALE)
     # Damped, so that one much-copied passage does not drown all other examples.
     importance = 1 + np.log([*[1] * len(PATTERNS), *(row["count"] for row in examples)])
     features = np.hstack([_VOTE_FEATURES[patterns], traits])

@@ -7,6 +7,7 @@ labels that neither has trained on, and their log odds are combined.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +85,7 @@ class CoTraining:
         """
         known = lookup_join(described, binary_labels(labels, key, label), "id", "left")
         known = stage(known.select(F.xxhash64("id", *VIEWS).alias("ticket"), *VIEWS, "label"))
-        labelled = draw(known.where("label IS NOT NULL"), "ticket", [self.max_labelled]).toArrow().sort_by("ticket")
+        (labelled,) = draw(known.where("label IS NOT NULL"), "ticket", [self.max_labelled])
         good = int(_labels(labelled).sum())
         prior_odds = float(np.log((good + 1) / (len(labelled) - good + 1)))
         if good in (0, len(labelled)):
@@ -117,9 +118,8 @@ class CoTraining:
         sure = unlabelled.withColumn("verdict", F.explode(F.array(*verdicts))).where("verdict IS NOT NULL")
         sure = sure.withColumns({"label": F.col("verdict") % 2, "lot": F.xxhash64("ticket", F.lit(exchange))})
         good = round(self.per_exchange * good_share)
-        drawn = draw(sure, "lot", [self.per_exchange - good, good] * len(VIEWS), "verdict").toArrow().sort_by("ticket")
-        teachers = drawn["verdict"].to_numpy() // 2
-        return {view: drawn.filter(teachers == number) for number, view in enumerate(VIEWS)}
+        drawn = draw(sure, "lot", [self.per_exchange - good, good] * len(VIEWS), "verdict")
+        return dict(zip(VIEWS, map(pa.concat_tables, batched(drawn, 2))))
 
 
 class _Learner:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,18 +42,19 @@ def binary_labels(labels: DataFrame, key: str, label: str) -> DataFrame:
     return votes.where(F.col("label").isin(0.0, 1.0)).withColumn("label", F.col("label").cast("int"))
 
 
-def draw(df: DataFrame, identity: str, quotas: Sequence[int], stratum: str | None = None) -> DataFrame:
-    """A repeatable sample of at most ``quotas[s]`` different ``identity`` values from each stratum ``s``.
+def draw(df: DataFrame, identity: str, quotas: Sequence[int], stratum: str | None = None) -> list[pa.Table]:
+    """For each stratum s, a repeatable sample of at most ``quotas[s]`` rows that differ in ``identity``.
 
-    Without ``stratum`` there is one quota. The strata are counted first, so that the scan can pass on
-    hardly more rows than are wanted, however many partitions there are.
+    Without ``stratum`` there is one. The strata are counted first, so that the scan passes on hardly more
+    rows than are wanted, however many partitions there are.
     """
     group = F.lit(0) if stratum is None else column(stratum)
     ticketed = df.withColumns({"_stratum": group, "_ticket": F.pmod(F.xxhash64(column(identity)), F.lit(_TICKETS))})
     sizes = dict(ticketed.groupBy("_stratum").agg(F.approx_count_distinct("_ticket")).collect())
-    limits = [_TICKETS * (1.5 * quota + 50) / max(1, sizes.get(number, 0)) for number, quota in enumerate(quotas)]
-    likely = ticketed.where(F.col("_ticket") < constant(limits, "array<double>")[F.col("_stratum")])
-    place = F.row_number().over(Window.partitionBy("_stratum").orderBy("_ticket"))
-    placed = likely.dropDuplicates(["_stratum", "_ticket"]).withColumn("_place", place)
-    wanted = F.col("_place") <= constant(list(quotas), "array<int>")[F.col("_stratum")]
-    return placed.where(wanted).drop("_stratum", "_ticket", "_place")
+    ample = [3 * quota // 2 + 50 for quota in quotas]
+    limits = [_TICKETS * rows / max(1, sizes.get(number, 0)) for number, rows in enumerate(ample)]
+    chance = F.col("_ticket") / constant(limits, "array<double>")[F.col("_stratum")]
+    likely = ticketed.where(chance < 1).dropDuplicates(["_stratum", "_ticket"])
+    drawn = likely.orderBy(chance).limit(2 * sum(ample)).toArrow()
+    strata, drawn = drawn["_stratum"].to_numpy(), drawn.select(df.columns)
+    return [drawn.filter(strata == number).slice(0, quota) for number, quota in enumerate(quotas)]

@@ -129,7 +129,8 @@ class ToxicityModel(SavedAsJson):
         likelihood ratio against chance reaches ``min_evidence``; the model gains at most ``max_entries``.
         Null and contradictory labels are ignored. Without both labels the model stays as it is.
         """
-        sample = F.broadcast(draw(binary_labels(labels, key, label), "id", [max_labelled]))
+        known = binary_labels(labels, key, label)
+        sample = F.broadcast(docs.sparkSession.createDataFrame(draw(known, "id", [max_labelled])[0], known.schema))
         labelled = docs.select(column(key).alias("id"), text_of(text).alias("text")).join(sample, "id")
         once_each = labelled.groupBy("id", "label").agg(F.min("text").alias("text"))
         examples = stage(once_each.repartition(task_count(docs.sparkSession), "id"))

@@ -3,7 +3,6 @@ import pytest
 from tabsift.llm.quality import CoTraining, QualityModel, describe_documents
 from tabsift.llm.rows import draw
 from tabsift.runtime import small_table
-from tests.checks import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
 LABELS = "doc_id bigint, quality int"
@@ -59,5 +58,6 @@ def test_an_empty_table(spark):
 
 def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.range(30_000).selectExpr("greatest(id, 10000) AS id", "INT(id >= 29990) AS rare")
-    samples = [rows_of(draw(layout, "id", [100, 50], "rare")) for layout in (rows, rows.repartition(3))]
-    assert samples[0] == samples[1] and len(set(samples[0])) == len(samples[0]) == 110
+    samples = [draw(layout, "id", [100, 50], "rare") for layout in (rows, rows.repartition(3))]
+    assert samples[0] == samples[1]
+    assert [(len(part), len(part["id"].unique())) for part in samples[0]] == [(100, 100), (10, 10)]
