@@ -1,6 +1,7 @@
 """The corpus jobs on the given tables."""
 
 import hashlib
+import re
 import zlib
 
 import pytest
@@ -16,6 +17,16 @@ def by_id(spark, data, table, name):
     return {row[0]: row[name] for row in read_table(spark, data.folder, table).collect()}
 
 
+def further_spans(text, certain):
+    """What the given texts hold beyond the certain spans: card numbers beside other digits, and access tokens."""
+    for number in re.finditer(r"\b[0-9]{16}\b", text):
+        is_new = all(end <= number.start() or start >= number.end() for _, start, end in certain)
+        if is_new and plain_certain_spans(number[0]):
+            yield f"payment_number:{number.start()}:{number.end()}"
+    for token in re.finditer(r"\b[0-9a-fA-F]{40}\b", text):
+        yield f"secret:{token.start()}:{token.end()}"
+
+
 def test_every_document_with_a_benchmark_item_is_flagged_and_few_others(spark, medium):
     texts, items = by_id(spark, medium, "documents", "text"), by_id(spark, medium, "benchmark", "text")
     verbatim = {key for key, text in texts.items() if any(item in text for item in items.values())}
@@ -37,7 +48,7 @@ def test_personal_data_digests_cover_the_certain_spans(spark, medium):
         listed = ",".join(f"{CERTAIN_KINDS[kind].name}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and row.spans.startswith(listed)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in range(4)]
-        assert row.n_spans - len(spans) == row.spans.count("secret") >= texts[row.doc_id].count('token = "')
+        assert row.spans.removeprefix(listed).strip(",") == ",".join(further_spans(texts[row.doc_id], spans))
     assert len(found) == len(texts)
 
 
