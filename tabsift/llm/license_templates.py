@@ -93,8 +93,22 @@ NOTICES = (
     Template("Unlicense", UNLICENSE_GRANT),
 )
 
+# The titles of long licences, and the paragraphs by which a short one shows among other text.
+EXCERPTS = (
+    Template("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    Template("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    Template("BSD-2-Clause", BSD_DISCLAIMER),
+    Template("BSD-3-Clause", BSD_ENDORSEMENT_CLAUSE),
+    Template("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    Template("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    Template("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    Template("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+)
+
 TEMPLATES = (
     *NOTICES,
+    *EXCERPTS,
     *(
         Template(identifier, f"{phrase} {name}")
         for identifier, names in NAMES.items()

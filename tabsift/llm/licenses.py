@@ -21,7 +21,7 @@ from tabsift.runtime import small_table, stage, task_count
 UNRECOGNISED = "NOASSERTION"
 
 # File names such as LICENSE, COPYING.txt and LICENSE-APACHE-2.0.
-LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[a-z]+(-?[0-9.]*[0-9])?)?(\.(txt|md|rst))?$"
+LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[a-z]+(-?[0-9.]*[0-9])?)?(\.(txt|md|rst|apache|bsd|mit))?$"
 # A line with one of these belongs to a legal notice.
 LEGAL_WORDING = (
     *("licen", "copyright", "rights", "permi", "warrant", "liab", "distribut", "later version"),
@@ -29,6 +29,8 @@ LEGAL_WORDING = (
 )
 # Lines of legal wording that are at most this far apart belong to the same notice.
 NOTICE_GAP_LINES = 6
+# From this similarity on, a passage states a licence clearly.
+CLEAR_SIMILARITY = 0.7
 
 # Years and holders differ from file to file and say nothing about the licence.
 _COPYRIGHT_HOLDER = r"(?i)copyright *(?:\(c\)|©|[0-9]{4})[^\n.;]{0,200}?(?=[\n.;]|all rights|licen|under|\z)"
@@ -51,8 +53,9 @@ def scan_licenses(
 
     ``origin`` is 'license_file', 'header' (a notice anywhere in the file), 'inherited' or 'none', and
     ``license_path`` is the file that states the licence. A licence file that resembles no template
-    gives 'NOASSERTION', which is inherited too. Among several statements a grant beats a mere 'all rights
-    reserved', then the more similar wins, then the first by name.
+    gives 'NOASSERTION', which is inherited too. A grant always beats a mere 'all rights reserved'.
+    Within a file the first clear statement counts, since those of bundled works follow it. Otherwise,
+    and among the licence files of one directory, the most similar wins, then the first by name.
 
     Null repositories count as one repository. A file with a null path neither inherits nor passes on.
     """
@@ -127,11 +130,13 @@ def _best_matches(wordings: DataFrame, templates: Sequence[Template], min_simila
     Paragraphs and sentences are compared too, so that other text in a notice cannot drown a short statement.
     """
 
-    def cut(separator: str) -> Column:
-        return F.flatten(F.transform("notices", lambda notice: F.split(notice, separator)))
+    def before_their_parts(texts: Column, separator: str) -> Column:
+        return F.flatten(F.transform(texts, lambda whole: F.array_prepend(F.split(whole, separator), whole)))
 
-    passages = F.array_distinct(F.concat("notices", cut(_PARAGRAPH_BREAK), cut(_SENTENCE_BREAK)))
-    passages = F.filter(passages, _is_legal)
+    def in_reading_order(notice: Column) -> Column:
+        return F.array_prepend(before_their_parts(F.split(notice, _PARAGRAPH_BREAK), _SENTENCE_BREAK), notice)
+
+    passages = F.filter(F.array_distinct(F.flatten(F.transform("notices", in_reading_order))), _is_legal)
     counts = _term_frequencies(wordings.select("wording", F.posexplode(passages).alias("passage", "text")))
     # The index grows with the templates alone, which the caller holds in memory.
     terms = counts.join(F.broadcast(_template_index(wordings.sparkSession, templates)), "term", "left")
@@ -142,7 +147,9 @@ def _best_matches(wordings: DataFrame, templates: Sequence[Template], min_simila
         F.round(F.sum(F.col("own_weight") * F.col("weight")), 6).alias("similarity")
     )
     close = cosines.where(F.col("similarity") >= min_similarity)
-    best = close.groupBy("wording").agg(F.min(_statement(F.col("license"), F.col("similarity"))).alias("best"))
+    statement, is_clear = _statement(F.col("license"), F.col("similarity")), F.col("similarity") >= CLEAR_SIMILARITY
+    precedence = F.struct(statement["grants_nothing"], ~is_clear, F.when(is_clear, F.col("passage")), statement)
+    best = close.groupBy("wording").agg(F.min_by(statement, precedence).alias("best"))
     return best.select("wording", "best.license", "best.similarity")
 
 

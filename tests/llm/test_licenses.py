@@ -11,6 +11,7 @@ from tests.checks import plan_of
 from tests.llm.corpus import prose, with_extra_columns
 
 FILES = "file_id bigint, repository string, path string, text string"
+BUNDLE = f"Apache License\nVersion 2.0, January 2004\n\n{prose(0, 1500)}\n\nThird-party code:\n\n{wording.MIT_GRANT}"
 
 
 def as_header(notice):
@@ -35,6 +36,7 @@ CASES = [
     ("r", None, prose(5), None, "none", None),
     ("other", "main.py", prose(2), None, "none", None),
     ("other", "b.py", "ALL RIGHTS RESERVED", ALL_RIGHTS_RESERVED, "header", "b.py"),
+    ("bundle", "LICENSE.APACHE", BUNDLE, "Apache-2.0", "license_file", "LICENSE.APACHE"),
     (None, "UNLICENSE", None, UNRECOGNISED, "license_file", "UNLICENSE"),
     (None, "a/b", "x", UNRECOGNISED, "inherited", "UNLICENSE"),
     *(("h", name, as_header(notice), name, "header", name) for name, notice in NOTICES if name != "Unlicense"),
