@@ -46,6 +46,11 @@ def lookup_join(
     return _left_columns_first(rows.join(lookup, as_list(on), how), rows)
 
 
+def shuffled_lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` without the broadcast, for a lookup that is far larger in memory than when stored."""
+    return _salted_join(rows, lookup.hint("merge"), as_list(on), how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """An inner join in which either side may have a hot key. Pass the narrower or costlier side as ``right``."""
     if fits_broadcast(right):
