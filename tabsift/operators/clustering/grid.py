@@ -13,7 +13,7 @@ from tabsift.functions.values import double_sql
 from tabsift.operators.clustering.seeding import rough_inertia
 from tabsift.operators.copies import COPIES
 
-MAX_CELLS = 16_384
+MAX_CELLS = 65_536
 # A cell is fine enough once it can hide no more than this share of the inertia of a clustering.
 MAX_HIDDEN_SHARE = 0.02
 # Each cell that a pass divides is one branch of an expression. The others wait for the next pass.

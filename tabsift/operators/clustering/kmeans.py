@@ -3,7 +3,7 @@
 At scale the cost of k-means is the number of passes, and MLlib spends dozens on every start of every
 k. Here the starts are first worked out on a bounded grid summary of all points. All of them then advance
 together: a pass assigns each row under each fit and sums up by fit and cluster, so only those sums are
-shuffled. A whole elbow curve typically takes a handful of passes. Results do not depend on partitioning.
+shuffled. A whole elbow curve typically takes a dozen passes. Results do not depend on partitioning.
 """
 
 import math
@@ -31,6 +31,7 @@ MAX_UPDATES = 300
 TOLERANCE = 0.015
 # Nor may a converged centre be further from its rows' mean than this share of any feature's extent.
 MAX_EXTENT_SHARE = 0.004
+MOMENTUM = 0.7
 DEFAULT_SEED = 42
 
 
@@ -89,12 +90,14 @@ class KMeans:
                 fits = [ClusterFit(model, [], [], []) for model in models]
         return dict(zip(ks, map(list, batched(fits, self.starts)), strict=True))
 
-    def _advance(self, points: DataFrame, leeway: np.ndarray, fit: ClusterFit, updates: int) -> ClusterModel | None:
+    def _advance(
+        self, points: DataFrame, leeway: np.ndarray, fit: ClusterFit, before: ClusterFit, updates: int
+    ) -> ClusterModel | None:
         if 0 in fit.sizes and updates < self.max_updates + fit.model.k:
             return _refill_empty_cluster(points, fit)
         radii = math.sqrt(fit.inertia / fit.rows) / np.array(fit.model.scales)
         converged = _at_rest(fit, np.minimum(self.tolerance * radii, leeway))
-        return None if converged or updates >= self.max_updates else fit.recentred().model
+        return None if converged or updates >= self.max_updates else _with_momentum(fit, before)
 
 
 def best_start(fits: Sequence[ClusterFit]) -> int:
@@ -111,7 +114,7 @@ def refit(
     A centre without rows stays where it is.
     """
 
-    def advance(fit: ClusterFit, updates: int) -> ClusterModel | None:
+    def advance(fit: ClusterFit, _: ClusterFit, updates: int) -> ClusterModel | None:
         return None if _at_rest(fit) or updates + 1 >= max_updates else fit.recentred().model
 
     with _stored_points(df, model.features, fold_equal_points) as points:
@@ -120,7 +123,7 @@ def refit(
 
 def measure(df: DataFrame, model: ClusterModel) -> ClusterFit:
     """The size, mean and inertia of the clusters of ``model`` in ``df``, in one pass. No centre moves."""
-    return _measure_all(weighted_points(df, model.features), [model])[0]
+    return _measure_all(weighted_points(df, model.features), [model], model.k)[0]
 
 
 def weighted_points(df: DataFrame, features: Sequence[str], fold_equal_points: bool = False) -> DataFrame:
@@ -146,26 +149,35 @@ def _at_rest(fit: ClusterFit, allowed: np.ndarray | float = 0.0) -> bool:
     return not (np.abs(np.subtract(fit.means, fit.model.centres)) > allowed + noise).any()
 
 
-def _iterate(
-    points: DataFrame, models: list[ClusterModel], advance: Callable[[ClusterFit, int], ClusterModel | None]
-) -> list[ClusterFit]:
-    """Measure all models in shared passes, replacing each by ``advance`` of its fit until that is None."""
+def _with_momentum(fit: ClusterFit, before: ClusterFit) -> ClusterModel:
+    """The means as centres, moved on a little while they keep drifting one way. That halves the passes of slow fits."""
+    drift, pull = np.subtract(fit.means, before.means), np.subtract(fit.means, fit.model.centres)
+    keeps_drifting = 0 not in before.sizes and np.sum((drift * fit.model.scales) * (pull * fit.model.scales)) > 0
+    return replace(fit.model, centres=(fit.means + MOMENTUM * drift).tolist() if keeps_drifting else fit.means)
+
+
+def _iterate(points: DataFrame, models: list[ClusterModel], advance: Callable) -> list[ClusterFit]:
+    """Measure all models in shared passes, replacing each by ``advance(fit, fit before, updates)`` until None."""
     fits = {}
     moving = dict(enumerate(models))
+    # The same for all passes, so that they share their compiled code.
+    max_clusters = max(model.k for model in models)
     updates = 0
     while moving:
-        fits.update(zip(moving, _measure_all(points, list(moving.values())), strict=True))
-        moving = {run: model for run in moving if (model := advance(fits[run], updates)) is not None}
+        measured = dict(zip(moving, _measure_all(points, list(moving.values()), max_clusters), strict=True))
+        advanced = {run: advance(fit, fits.get(run, fit), updates) for run, fit in measured.items()}
+        moving = {run: model for run, model in advanced.items() if model is not None}
+        fits.update(measured)
         updates += 1
     return [fits[run] for run in range(len(models))]
 
 
-def _measure_all(points: DataFrame, models: list[ClusterModel]) -> list[ClusterFit]:
+def _measure_all(points: DataFrame, models: list[ClusterModel], max_clusters: int) -> list[ClusterFit]:
     """One pass for all models, which share their features and scales. Equal models are measured once."""
     distinct = {tuple(flatten(model.centres)): model for model in models}
     features, scales = models[0].features, models[0].scales
     runs = F.posexplode(constant(list(distinct), "array<array<double>>"))
-    scored = with_nearest(points.select("*", runs.alias("_run", CENTRES)), features, scales, max(m.k for m in models))
+    scored = with_nearest(points.select("*", runs.alias("_run", CENTRES)), features, scales, max_clusters)
     # Offsets from the centre, unlike the values themselves, sum up exactly where a huge value repeats.
     offsets = [f"({quoted(x)} - {CENTRES}[{NEAREST} * {len(features)} + {axis}])" for axis, x in enumerate(features)]
     sums = [F.expr(f"sum({term} * {COPIES})") for term in ("1", DISTANCE, *offsets)]

@@ -7,6 +7,8 @@ cells. That leaves the passes over the real rows, which are the expensive part,
 import numpy as np
 
 MAX_UPDATES = 100
+# As many starts are iterated together as need about so many distances.
+DISTANCES_AT_ONCE = 500_000
 # Squared distances stop here, so that their weighted sums stay finite.
 FARTHEST = 1e280
 # Dot products tell the nearest centre as long as no cell lies more than this many typical distances away.
@@ -23,14 +25,14 @@ def draw_starts(
     centres, inertias = _spread_out(cells, weights, scales, k, starts, np.random.default_rng([seed, k]))
     reach = _squared_distances(cells, scales, cells[None, :1]).max()
     closeness = _quick_closeness if reach < SAFE_REACH**2 * inertias.min() / weights.sum() else _exact_closeness
-    moving = np.arange(starts)
-    for _ in range(MAX_UPDATES):
-        updated = _cell_means(cells, weights, centres[moving], closeness(cells, scales, centres[moving]))
-        moved = (updated != centres[moving]).any(axis=(1, 2))
-        centres[moving] = updated
-        moving = moving[moved]
-        if not len(moving):
-            break
+    for moving in np.array_split(np.arange(starts), min(starts, 1 + starts * k * len(cells) // DISTANCES_AT_ONCE)):
+        for _ in range(MAX_UPDATES):
+            updated = _cell_means(cells, weights, centres[moving], closeness(cells, scales, centres[moving]))
+            moved = (updated != centres[moving]).any(axis=(1, 2))
+            centres[moving] = updated
+            moving = moving[moved]
+            if not len(moving):
+                break
     return np.array([_sorted(start) for start in centres])
 
 
