@@ -13,7 +13,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,9 +93,14 @@ class OrderStatistics:
                     open_ranks[interval].append(rank)
                 else:
                     found[interval.name, rank] = value
-            pending = _narrow(self._df, open_ranks, self._buckets) if open_ranks else []
+            pending = _narrow(self._rows_in(list(open_ranks)), open_ranks, self._buckets) if open_ranks else []
         return found
 
+    def _rows_in(self, intervals: list[_Interval]) -> DataFrame:
+        """At least the rows with a value in one of the intervals. Filtering pays once it drops most rows."""
+        share = sum((part.last - part.first + 1) / self.summaries[part.name].count for part in intervals)
+        return self._df.where(_in_any(intervals)) if share < 0.5 else self._df
+
 
 def summarize_numbers(
     df: DataFrame, columns: Names | None = None, probabilities: Sequence[float] = ()
@@ -196,8 +201,19 @@ def _in_any(intervals: Sequence[_Interval]) -> str:
     return f"DOUBLE({quoted(name)}) >= {double_sql(low)} AND DOUBLE({quoted(name)}) <= {double_sql(high)}"
 
 
+def _stack_by_interval(df: DataFrame, ascending: Sequence[_Interval]) -> DataFrame:
+    """Each finite ``value`` once, with the ``position`` of the only interval of its column that can hold it."""
+    lows = {name: [part.low for part in parts] for name, parts in groupby(ascending, lambda part: part.name)}
+    firsts = constant(list(accumulate(map(len, lows.values()), initial=0)), "array<int>")[F.col("position")]
+    own_lows = constant(list(lows.values()), "array<array<double>>")[F.col("position")]
+    later = range(1, max(map(len, lows.values())))
+    passed = [F.when(F.get(own_lows, place) <= F.col("value"), place) for place in reversed(later)]
+    return stack_numbers(df, list(lows)).withColumn("position", firsts + F.coalesce(*passed, F.lit(0)))
+
+
 def _narrow(df: DataFrame, open_ranks: Mapping[_Interval, list[int]], buckets: int) -> list[tuple[_Interval, int]]:
     """One pass: pair every open rank with the bucket of its interval that holds it."""
+    open_ranks = dict(sorted(open_ranks.items()))
     intervals = list(open_ranks)
     searches = [
         # Halving the values keeps the width of an interval finite.
@@ -213,10 +229,8 @@ def _narrow(df: DataFrame, open_ranks: Mapping[_Interval, list[int]], buckets: i
                floor((value * s.scale - s.low * s.scale) / (s.high * s.scale - s.low * s.scale) * {buckets}))"""
     )
     in_order = Window.partitionBy("position").orderBy("low")
-    # Most rows lie in no interval, and are dropped before they are repeated for each.
-    wanted = df.where(_in_any(intervals))
     hits = (
-        stack_numbers(wanted, [interval.name for interval in intervals])
+        _stack_by_interval(df, intervals)
         .withColumn("s", search)
         .where("value >= s.low AND value <= s.high")
         .groupBy("position", bucket)
