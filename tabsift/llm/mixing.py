@@ -113,7 +113,7 @@ def mix_sources(
         docs.select(
             # Tells repeated rows apart. Storing the table fixes the numbers, and no order depends on them.
             F.monotonically_increasing_id().alias("serial"),
-            row_key(key, text).alias("row"),
+            row_key(docs, key, text).alias("row"),
             F.struct(name.isNull().alias("nameless"), name.alias("name")).alias("source"),
             F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size"),
         )
@@ -124,7 +124,7 @@ def mix_sources(
     quotas = quotas.withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
     sources = stage(running_total(quotas, "source", "blocks", "cumulative_blocks"))
     pieces = _cut_into_blocks(documents, sources, block_words, seed).join(_slots(sources), ["source", "block"])
-    texts = docs.select(row_key(key, text).alias("row"), text_of(text).alias("text"))
+    texts = docs.select(row_key(docs, key, text).alias("row"), text_of(text).alias("text"))
     return Mix(texts, documents, sources, pieces)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabsift.functions.names import column
 from tabsift.functions.values import constant
@@ -21,9 +22,11 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def row_key(key: str, text: str) -> Column:
+def row_key(df: DataFrame, key: str, text: str) -> Column:
     """A value shared only by rows with the same id and text. It joins to itself even if the id is null."""
-    return F.struct(column(key).alias("id"), F.xxhash64(text_of(text)).alias("text_hash"))
+    # Stored fields are nullable. With any other type, a join to stored keys would cast and shuffle once more.
+    as_stored = StructType().add("id", df.select(column(key)).schema[0].dataType).add("text_hash", "long")
+    return F.struct(column(key), F.xxhash64(text_of(text))).cast(as_stored)
 
 
 def one_row_per(df: DataFrame, name: str, tie_break: Sequence[str] = ()) -> DataFrame:

@@ -88,11 +88,12 @@ class SimHashDedup:
         members = self._members(self._fingerprinted(docs, key, text))
         kept = _first_of(members, "group").select(F.col("first.row").alias(row))
         others = [name for name in docs.columns if name not in (key, text)]
-        return one_row_per(docs.withColumn(row, row_key(key, text)), row, others).join(kept, row, "left_semi").drop(row)
+        distinct_rows = one_row_per(docs.withColumn(row, row_key(docs, key, text)), row, others)
+        return distinct_rows.join(kept, row, "left_semi").drop(row)
 
     def _fingerprinted(self, docs: DataFrame, key: str, text: str) -> DataFrame:
         fingerprint = each_text(partial(simhash, shingle_words=self.shingle_words), "bigint")(text_of(text))
-        row = row_key(key, text)
+        row = row_key(docs, key, text)
         precedence = F.struct(row["id"].isNull().alias("nameless"), row.alias("row"))
         return stage(docs.select(precedence.alias("first"), fingerprint.alias("fingerprint")))
 

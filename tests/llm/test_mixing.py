@@ -47,6 +47,10 @@ def test_each_source_gives_its_capped_target(mix):
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(mix.usage()))
 
 
+def test_the_texts_and_their_pieces_are_shuffled_once_each(mix):
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?row#", plan_of(mix.texts()))) == 2
+
+
 def test_slots_are_full_and_hold_the_stated_words(pieces):
     words = {key: re.findall(WORD, text) for key, text, _ in ROWS}
     filled = defaultdict(int)

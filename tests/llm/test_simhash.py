@@ -10,7 +10,7 @@ from tabsift.llm.bktree import BKTree
 from tabsift.llm.components import connected_components
 from tabsift.llm.simhash import SimHashDedup, as_hex, shard_masks
 from tabsift.runtime import small_table
-from tests.checks import rows_of
+from tests.checks import plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
 
@@ -78,11 +78,12 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, request, crowded):
     assert len(set(groups.values())) < len(set(fingerprints.values())) - 50
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, no_broadcast):
     rows = [*ODD_ROWS, (2, prose(1)), (1, prose(1)), (None, prose(1))]
     table = with_extra_columns(documents(spark, rows), "row", "place", "fingerprint", "first")
     kept = SimHashDedup().deduplicate(table)
     assert kept.columns == table.columns
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?row_", plan_of(kept))) == 2, "one shuffle per side"
     expected = [ODD_ROWS[0], ODD_ROWS[1], *ODD_ROWS[5:], (1, prose(1))]
     assert sorted(map(str, rows_of(kept.select("doc_id", "text")))) == sorted(map(str, expected))
 
