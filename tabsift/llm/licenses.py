@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabsift.functions.names import column
 from tabsift.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from tabsift.llm.text import let, text_of
-from tabsift.operators.joins import lookup_join
+from tabsift.operators.joins import lookup_join, shuffled_lookup_join
 from tabsift.runtime import small_table, stage, task_count
 
 UNRECOGNISED = "NOASSERTION"
@@ -82,7 +82,8 @@ def scan_licenses(
     own = F.when(name.isNotNull(), _statement(name, F.col("similarity"), F.col("path").alias("path")))
     judged = stage(judged.select("id", "path", "directory", "is_license_file", own.alias("own")))
 
-    resolved = lookup_join(judged, _inherited_by_directory(judged), "directory", "left")
+    # Paths compress so well that their stored size says little about a broadcast.
+    resolved = shuffled_lookup_join(judged, _inherited_by_directory(judged), "directory", "left")
     # 'All rights reserved' in a header is boilerplate that does not revoke the licence of the directory.
     yields = F.isnull("own") | (F.col("own.grants_nothing") & ~F.col("is_license_file"))
     inherits = yields & F.isnotnull("inherited")
@@ -203,5 +204,6 @@ def _inherited_by_directory(judged: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(0), F.size("directory.steps"))
     ancestor = F.col("directory").withField("steps", F.slice("directory.steps", 1, F.col("depth")))
     levels = placed.select("directory").distinct().withColumn("depth", F.explode(depths))
-    offers = lookup_join(levels.withColumn("ancestor", ancestor), licensed.agg(F.min("own").alias("own")), "ancestor")
+    statements = licensed.agg(F.min("own").alias("own"))
+    offers = shuffled_lookup_join(levels.withColumn("ancestor", ancestor), statements, "ancestor")
     return offers.groupBy("directory").agg(F.max_by("own", "depth").alias("inherited"))
