@@ -91,8 +91,8 @@ def _measure_cells(points: DataFrame, features: Sequence[str], cell_number: str)
         *(f"sum({name} * {COPIES})" for name in names),
         f"sum({COPIES})",
     ]
-    rows = points.groupBy(F.expr(f"BIGINT({cell_number}) AS cell")).agg(*map(F.expr, measures)).collect()
-    table = np.array(sorted(row[1:] for row in rows if row.cell is not None), dtype=float).reshape(-1, len(measures))
+    cells = points.groupBy(F.expr(f"BIGINT({cell_number}) AS cell")).agg(*map(F.expr, measures)).toArrow()
+    table = np.column_stack(cells.drop_null().sort_by("cell").columns[1:]).astype(float)
     (lows, highs, sums), weights = np.hsplit(table[:, :-1], 3), table[:, -1]
     # A sum's last digits depend on the order of the rows. Snapping each mean to a fine lattice within
     # its cell removes that noise, so the same points lead to the same starts in any partitioning.

@@ -24,7 +24,7 @@ from tabsift.operators.clustering.model import ClusterFit, ClusterModel
 from tabsift.operators.clustering.nearest import CENTRES, DISTANCE, NEAREST, flatten, with_nearest
 from tabsift.operators.clustering.seeding import draw_starts
 from tabsift.operators.copies import COPIES
-from tabsift.runtime import cached, in_parallel, task_count
+from tabsift.runtime import cached, task_count
 
 STARTS = 10
 MAX_UPDATES = 300
@@ -80,8 +80,7 @@ class KMeans:
         scales = np.ones(len(self.features)) if self.scales is None else np.array(self.scales, dtype=float)
         with _stored_points(df, self.features, self.fold_equal_points) as points:
             cells, weights = summarize_on_grid(points, self.features, scales, max(ks))
-            draws = [partial(draw_starts, cells, weights, scales, k, self.starts, self.seed) for k in ks]
-            starts = chain.from_iterable(in_parallel(df.sparkSession, draws))
+            starts = chain.from_iterable(draw_starts(cells, weights, scales, k, self.starts, self.seed) for k in ks)
             models = [ClusterModel(list(self.features), scales.tolist(), centres.tolist()) for centres in starts]
             if len(cells):
                 leeway = np.ptp(MAX_EXTENT_SHARE * cells, axis=0)

@@ -4,11 +4,14 @@ Each start is drawn by greedy k-means++ (Arthur and Vassilvitskii, 2007) and the
 cells. That leaves the passes over the real rows, which are the expensive part, little to correct.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 
 MAX_UPDATES = 100
 # As many starts are iterated together as need about so many distances.
-DISTANCES_AT_ONCE = 500_000
+DISTANCES_AT_ONCE = 100_000
 # Squared distances stop here, so that their weighted sums stay finite.
 FARTHEST = 1e280
 # Dot products tell the nearest centre as long as no cell lies more than this many typical distances away.
@@ -24,10 +27,11 @@ def draw_starts(
     cells = np.asfortranarray(cells)
     centres, inertias = _spread_out(cells, weights, scales, k, starts, np.random.default_rng([seed, k]))
     reach = _squared_distances(cells, scales, cells[None, :1]).max()
-    closeness = _quick_closeness if reach < SAFE_REACH**2 * inertias.min() / weights.sum() else _exact_closeness
+    is_compact = reach < SAFE_REACH**2 * inertias.min() / weights.sum()
+    update = _quick_update(cells, weights, scales) if is_compact else partial(_careful_update, cells, weights, scales)
     for moving in np.array_split(np.arange(starts), min(starts, 1 + starts * k * len(cells) // DISTANCES_AT_ONCE)):
         for _ in range(MAX_UPDATES):
-            updated = _cell_means(cells, weights, centres[moving], closeness(cells, scales, centres[moving]))
+            updated = update(centres[moving])
             moved = (updated != centres[moving]).any(axis=(1, 2))
             centres[moving] = updated
             moving = moving[moved]
@@ -52,15 +56,6 @@ def _squared_distances(cells: np.ndarray, scales: np.ndarray, centres: np.ndarra
         return np.fmin(sum(squares), FARTHEST)
 
 
-def _exact_closeness(cells: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return -_squared_distances(cells, scales, centres)
-
-
-def _quick_closeness(cells: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    cells, centres = (cells - cells[0]) * scales, (centres - cells[0]) * scales
-    return centres @ cells.T - (centres**2).sum(axis=2, keepdims=True) / 2
-
-
 def _spread_out(
     cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, starts: int, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -79,12 +74,26 @@ def _spread_out(
     return np.stack(chosen, axis=1), nearest @ weights
 
 
-def _cell_means(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray, closeness: np.ndarray) -> np.ndarray:
+def _quick_update(cells: np.ndarray, weights: np.ndarray, scales: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that does what :func:`_careful_update` does, in two matrix products."""
+    origin = cells[0]
+    extended = np.vstack([((cells - origin) * scales).T, np.ones(len(cells))])
+    weighted = np.ascontiguousarray((extended * weights).T)
+
+    def update(centres: np.ndarray) -> np.ndarray:
+        shifted = (centres - origin) * scales
+        closeness = np.concatenate([shifted, (shifted**2).sum(axis=2, keepdims=True) / -2], axis=2) @ extended
+        members = np.equal(closeness, closeness.max(axis=1, keepdims=True), out=closeness)
+        sums, mass = np.split(members @ weighted, [-1], axis=2)
+        return np.where(mass > 0, origin + sums / np.maximum(mass, 1) / scales, centres)
+
+    return update
+
+
+def _careful_update(cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Move every centre to the mean of its nearest cells; one without cells stays."""
     starts, k, _ = centres.shape
-    # The last closest centre; much faster than argmax, which is slow along a short inner axis.
-    closest = ((closeness == closeness.max(axis=1, keepdims=True)) * np.arange(k, dtype=np.int32)[:, None]).max(axis=1)
-    slots = (closest + k * np.arange(starts)[:, None]).ravel()
+    slots = (_squared_distances(cells, scales, centres).argmin(axis=1) + k * np.arange(starts)[:, None]).ravel()
     masses = np.tile(weights, starts)
     mass = np.bincount(slots, masses, starts * k)
     means = centres.reshape(starts * k, -1).copy()
