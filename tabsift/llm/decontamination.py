@@ -137,8 +137,11 @@ def with_benchmark_matches(
     """Add ``output``: the ``(item_id, distance, end_word)`` of every item that the text holds, by item.
 
     Null and empty texts hold no item; null and empty items are in no text. A repeated item counts once,
-    and of equally close passages the first. The benchmark is sent to the tasks in blocks of at most
-    ``max_index_chars`` characters plus one item. One block costs one scan of ``docs`` and no shuffle.
+    and of equally close passages the first. Texts of any length are searched whole, and repeated rows each.
+    An empty benchmark matches nothing, an empty table stays empty, and a column called ``output`` is replaced.
+
+    The benchmark is sent to the tasks in blocks of at most ``max_index_chars`` characters plus one item.
+    One block costs one scan of ``docs`` and no shuffle.
     """
     items = benchmark.select(column(item_key).alias("id"), text_of(item_text).alias("text")).distinct()
     result_type = f"array<struct<item_id: {items.schema['id'].dataType.simpleString()}, distance: int, end_word: int>>"

@@ -31,7 +31,10 @@ class BottomK:
             raise ValueError("A sketch needs k of 2 or more and shingles of 1 word or more")
 
     def with_sketches(self, docs: DataFrame, text: str = "text", output: str = "sketch") -> DataFrame:
-        """Add the sketch of every text."""
+        """Add the sketch of every whole text, however long, in place of any column called ``output``.
+
+        Equal texts get equal sketches, repeated rows each get one, and an empty table stays empty.
+        """
         return docs.withColumn(output, self.sketch(text_of(text)))
 
     def sketch(self, text: Column) -> Column:

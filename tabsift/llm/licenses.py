@@ -57,7 +57,9 @@ def scan_licenses(
     Within a file the first clear statement counts, since those of bundled works follow it. Otherwise,
     and among the licence files of one directory, the most similar wins, then the first by name.
 
-    Null repositories count as one repository. A file with a null path neither inherits nor passes on.
+    Null repositories count as one repository. A file with a null path neither inherits nor passes on, and a
+    null or empty text states nothing. Texts of any length are read whole. Repeated rows and null keys each
+    get a row, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     steps = F.filter(F.split(column(path).cast("string"), "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))

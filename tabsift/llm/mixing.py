@@ -102,8 +102,10 @@ def mix_sources(
     to the sources in code point order. Null is a source like any other and comes last. A target stops at
     ``max_repeats`` times the source's size, and the excess is shared among the others by weight.
 
-    Every source gives its target to the nearest word, so its last block may be short. Documents without
-    words are never taken, and repeated rows each count. The same rows and seed give the same mix.
+    Every source gives its target to the nearest word, so its last block may be short. Null and empty texts
+    are never taken, a long text spans many blocks, and repeated rows and null ids each count. Other columns
+    are ignored whatever their names, and an empty table gives an empty mix. The same rows and seed give the
+    same mix.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(values) < 0 or share < 0 or min(max_repeats, block_words) < 1:

@@ -62,7 +62,8 @@ class SpanClassifier(SavedAsJson):
         """Add ``spans``: each ``(kind, start, end, score, certain)``, in the order of ``KINDS``, then start.
 
         Certain spans, the well-formed e-mail addresses, IP addresses, card and phone numbers, stay whatever
-        they score; the others need ``threshold``. Null and empty texts have no spans.
+        they score; the others need ``threshold``. Null and empty texts have no spans. Long texts are searched
+        whole and repeated rows each. A column called ``spans`` is replaced, and an empty table stays empty.
         """
         return docs.withColumn("spans", self._spans(text_of(text), threshold))
 

@@ -35,6 +35,8 @@ def describe_documents(
     """The ``id`` and both views of every row, stored, so that the texts are read once.
 
     ``facts`` are categorical columns about the page. A view has ``numbers`` and category ``buckets``.
+    A null text is empty, a long one counts whole, and a null fact is a category of its own. Repeated rows
+    and null ids each get a row, other columns are ignored whatever their names, and an empty table stays empty.
     """
 
     def view(numbers: Column, categories: Sequence[str]) -> Column:

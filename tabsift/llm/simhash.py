@@ -73,7 +73,9 @@ class SimHashDedup:
     def groups(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row of ``docs``: ``key``, ``fingerprint`` and ``component_id``, the least id of its group.
 
-        Texts without words share fingerprint zero. A null id names a group only if all its ids are null.
+        Null and empty texts share fingerprint zero, and long ones count whole. Repeated rows each get a row.
+        A null id names a group only if all its ids are null. Other columns are ignored whatever their names,
+        and an empty table gives an empty result.
         """
         marked = self._fingerprinted(docs, key, text)
         members = self._members(marked)

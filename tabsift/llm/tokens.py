@@ -132,7 +132,8 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
     """Add ``n_words``, ``n_tokens`` and ``n_unknown``, all 0 for a null or empty text.
 
     A word is a run of letters and digits of any length, or any other single character but white space.
-    Case counts. A word that the vocabulary cannot spell is one unknown token.
+    Case counts. A word that the vocabulary cannot spell is one unknown token. Texts of any length are
+    counted whole, and repeated rows each. Columns with the three names are replaced; an empty table stays empty.
     """
     counts = free_name(docs, "counts")
     count = text_function(LongestMatchAutomaton(vocabulary).count_texts, ", ".join(f"{name} bigint" for name in COUNTS))

@@ -98,7 +98,8 @@ class ToxicityModel(SavedAsJson):
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, and the ``toxic_terms`` found. Only the text has any influence.
 
-        Null and empty texts get the score of any text without a hit.
+        Null and empty texts get the score of any text without a hit. Long texts are read whole and repeated
+        rows each. Columns with the two names are replaced, and an empty table stays empty.
         """
         found = free_name(docs, "found")
         matched = docs.withColumn(found, self._match(text_of(text)))

@@ -82,7 +82,8 @@ def with_url_verdicts(
     """Add ``host``, ``path``, the name of the first fitting ``rule`` and its ``verdict``.
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. A null URL, or one without
-    ``://``, has an empty host and path. All rules are tried in one pass over each URL, without a shuffle.
+    ``://``, has an empty host and path. Repeated rows each get a verdict, columns with the four names are
+    replaced, and an empty table stays empty. All rules are tried in one pass over each whole URL, however long.
     """
     owners = [rule for rule in rules for _ in rule.patterns]
     automaton = GlobAutomaton([pattern for rule in rules for pattern in rule.patterns])

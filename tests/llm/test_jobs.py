@@ -9,8 +9,7 @@ import pytest
 from tabsift.llm import jobs
 from tabsift.llm.pii import CERTAIN_KINDS
 from tabsift.sources.parquet import read_table
-from tests.llm.test_pii import plain_certain_spans
-from tests.llm.test_simhash import groups_by_all_pairs, plain_simhash
+from tests.llm.brute_force import groups_by_all_pairs, plain_certain_spans, plain_simhash
 
 
 def by_id(spark, data, table, name):

@@ -3,7 +3,6 @@ import re
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tabsift.llm.bktree import BKTree
@@ -11,24 +10,10 @@ from tabsift.llm.components import connected_components
 from tabsift.llm.simhash import SimHashDedup, as_hex, shard_masks
 from tabsift.runtime import small_table
 from tests.checks import plan_of, rows_of
+from tests.llm.brute_force import groups_by_all_pairs, plain_simhash
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
 
-def plain_simhash(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, min(len(words), 1)))]
-    hashes = [xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def groups_by_all_pairs(fingerprints):
-    groups = {key: key for key in fingerprints}
-    for key, value in fingerprints.items():
-        linked = {groups[other] for other, theirs in fingerprints.items() if (value ^ theirs).bit_count() <= 4}
-        groups = {other: min(linked) if group in linked else group for other, group in groups.items()}
-    return groups
-
-
 def near_copies(seed, count, words):
     chance = random.Random(seed)
     for copy in range(count):
