@@ -13,7 +13,7 @@ from tabsift.llm.jobs import NEAR_DUPLICATES, SOURCE_WEIGHTS, toxicity_model
 from tabsift.llm.mixing import mix_sources
 from tabsift.llm.pii import SpanClassifier
 from tabsift.llm.rows import free_name
-from tabsift.runtime import stage
+from tabsift.runtime import scratch_group, stage
 from tabsift.sources.parquet import read_table
 
 
@@ -60,6 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is stored as Parquet in the scratch space and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        with scratch_group(name):
+            docs = stage(apply(spark, docs, sf_dir))
     return docs
