@@ -24,8 +24,24 @@ def draw_starts(
     """``starts`` independent sets of ``k`` sorted centres, or of all cells if there are fewer."""
     if len(cells) <= k:
         return np.tile(_sorted(cells), (starts, 1, 1))
-    cells = np.asfortranarray(cells)
-    centres, inertias = _spread_out(cells, weights, scales, k, starts, np.random.default_rng([seed, k]))
+    draw = partial(_settled_starts, np.asfortranarray(cells), weights, scales, k, np.random.default_rng([seed, k]))
+    centres = draw(starts)
+    # A start that ends where an earlier one did explores nothing new, so it gets one more try.
+    repeats = [n for n in range(starts) if (centres[:n] == centres[n]).all(axis=(1, 2)).any()]
+    if repeats:
+        centres[repeats] = draw(len(repeats))
+    return centres
+
+
+def rough_inertia(cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int) -> float:
+    """The inertia of ``k`` well-spread centres on the cells, which is within a small factor of the best."""
+    return 0.0 if len(cells) <= k else _spread_out(cells, weights, scales, k, 1, np.random.default_rng(0))[1][0]
+
+
+def _settled_starts(
+    cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int, random: np.random.Generator, starts: int
+) -> np.ndarray:
+    centres, inertias = _spread_out(cells, weights, scales, k, starts, random)
     reach = _squared_distances(cells, scales, cells[None, :1]).max()
     is_compact = reach < SAFE_REACH**2 * inertias.min() / weights.sum()
     update = _quick_update(cells, weights, scales) if is_compact else partial(_careful_update, cells, weights, scales)
@@ -40,11 +56,6 @@ def draw_starts(
     return np.array([_sorted(start) for start in centres])
 
 
-def rough_inertia(cells: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int) -> float:
-    """The inertia of ``k`` well-spread centres on the cells, which is within a small factor of the best."""
-    return 0.0 if len(cells) <= k else _spread_out(cells, weights, scales, k, 1, np.random.default_rng(0))[1][0]
-
-
 def _sorted(centres: np.ndarray) -> np.ndarray:
     return centres[np.lexsort(centres.T[::-1])]
 
