@@ -3,16 +3,21 @@
 An item with a budget of k word edits is cut into k + 1 pieces. Any passage within the budget leaves one
 piece untouched, so only the surroundings of exact piece hits need checking. They are checked with the
 bit-parallel edit distance of Myers (1999).
+
+The same holds for any m neighbouring pieces and m - 1 edits, so the same hits also reveal excerpts of an
+item, such as a question copied without its answers.
 """
 
 import re
 import sys
 import unicodedata
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import compress, count, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,24 +61,49 @@ def closest_passage(pattern: Sequence[str], text: Sequence[str]) -> tuple[int, i
     return best
 
 
+class Stretch(NamedTuple):
+    """The words ``low`` up to ``high`` of an item, and the ``edits`` allowed in them."""
+
+    low: int
+    high: int
+    edits: int
+
+
 @dataclass(frozen=True)
 class EditBudget:
     """How far a passage may differ from an item: by ``error_rate`` of its words, but ``min_words`` must be left.
 
-    Items of fewer than ``min_words`` words occur by chance and are not searched for.
+    Items of fewer than ``min_words`` words occur by chance and are not searched for. Of a longer item,
+    an excerpt of ``excerpt_words`` words counts under the same rule; with None, only whole items do.
     """
 
     error_rate: float = 0.2
     min_words: int = 5
+    excerpt_words: int | None = 30
 
     def __post_init__(self):
         if not 0 <= self.error_rate < 1 or self.min_words < 1:
             raise ValueError("error_rate must lie in [0, 1) and min_words must be positive")
+        if self.excerpt_words is not None and self.excerpt_words < self.min_words:
+            raise ValueError("excerpt_words must be at least min_words")
 
     def edits(self, words: int) -> int:
         """The word edits allowed in an item of this length; negative if it is too short."""
         return min(int(self.error_rate * words), words - self.min_words)
 
+    def cuts(self, words: int) -> list[int]:
+        """The bounds of the pieces of an item of this length; none if it is too short."""
+        pieces = self.edits(words) + 1
+        return [words * piece // pieces for piece in range(pieces + 1)] if pieces > 0 else []
+
+    def excerpts(self, words: int) -> Iterator[Stretch]:
+        """From each piece of an item of this length on, the fewest pieces that make up ``excerpt_words`` words."""
+        cuts = self.cuts(words) if self.excerpt_words else []
+        for first, low in enumerate(cuts):
+            stop = bisect_left(cuts, low + self.excerpt_words)
+            if stop < len(cuts):
+                yield Stretch(low, cuts[stop], min(self.edits(cuts[stop] - low), stop - first - 1))
+
 
 class PieceIndex:
     """The pieces of a block of items, looked up by their leading words. Each task builds it on first use."""
@@ -82,28 +112,27 @@ class PieceIndex:
         self._items, self._budget = items, budget
 
     def matches(self, text: str) -> list[tuple]:
-        """For each item that ``text`` holds: its id, the distance, and the word at which the passage ends."""
+        """For each item that ``text`` holds: its id, the distance, where the passage ends, and if it is an excerpt."""
         words, found = comparable_words(text), []
-        for item, starts in self._likely_starts(words).items():
+        for item, hits in self._piece_hits(words).items():
             pattern = self._patterns[item]
-            edits = self._budget.edits(len(pattern))
-            passages = []
-            for low, high in _merged((max(0, start - edits), start + len(pattern) + edits) for start in sorted(starts)):
-                distance, end = closest_passage(pattern, words[low:high])
-                passages.append((distance, low + end))
-            if min(passages)[0] <= edits:
-                found.append((self._items[item][0], *min(passages)))
+            whole = [Stretch(0, len(pattern), self._budget.edits(len(pattern)))]
+            for is_excerpt, stretches in ((False, whole), (True, self._budget.excerpts(len(pattern)))):
+                if passages := [passage for part in stretches for passage in _verified(pattern, part, words, hits)]:
+                    found.append((self._items[item][0], *min(passages), is_excerpt))
+                    break
         return found
 
-    def _likely_starts(self, words: tuple[str, ...]) -> dict[int, set[int]]:
+    def _piece_hits(self, words: tuple[str, ...]) -> dict[int, dict[int, list[int]]]:
+        """By item and by the start of a piece in it: the positions of that piece in ``words``."""
         lead, pieces = self._pieces
-        starts = defaultdict(set)
+        hits = defaultdict(dict)
         leads = zip(*(words[shift:] for shift in range(lead)))
         for position in compress(count(), map(pieces.__contains__, leads)):
             for item, low, high in pieces[words[position : position + lead]]:
                 if words[position : position + high - low] == self._patterns[item][low:high]:
-                    starts[item].add(position - low)
-        return starts
+                    hits[item].setdefault(low, []).append(position)
+        return hits
 
     @cached_property
     def _patterns(self) -> list[tuple[str, ...]]:
@@ -111,11 +140,8 @@ class PieceIndex:
 
     @cached_property
     def _pieces(self) -> tuple[int, dict]:
-        cuts = []
-        for item, pattern in enumerate(self._patterns):
-            if (parts := self._budget.edits(len(pattern)) + 1) > 0:
-                bounds = (len(pattern) * part // parts for part in range(parts + 1))
-                cuts += [(item, low, high) for low, high in pairwise(bounds)]
+        bounds = (pairwise(self._budget.cuts(len(pattern))) for pattern in self._patterns)
+        cuts = [(item, low, high) for item, pairs in enumerate(bounds) for low, high in pairs]
         lead = min((high - low for _, low, high in cuts), default=1)
         pieces = defaultdict(list)
         for item, low, high in cuts:
@@ -134,7 +160,9 @@ def with_benchmark_matches(
     output: str = "matches",
     max_index_chars: int = 8_000_000,
 ) -> DataFrame:
-    """Add ``output``: the ``(item_id, distance, end_word)`` of every item that the text holds, by item.
+    """Add ``output``: the ``(item_id, distance, end_word, is_excerpt)`` of every item that the text holds, by item.
+
+    An excerpt is reported only where the text does not hold the whole item.
 
     Null and empty texts hold no item; null and empty items are in no text. A repeated item counts once,
     and of equally close passages the first. Texts of any length are searched whole, and repeated rows each.
@@ -144,7 +172,8 @@ def with_benchmark_matches(
     One block costs one scan of ``docs`` and no shuffle.
     """
     items = benchmark.select(column(item_key).alias("id"), text_of(item_text).alias("text")).distinct()
-    result_type = f"array<struct<item_id: {items.schema['id'].dataType.simpleString()}, distance: int, end_word: int>>"
+    id_type = items.schema["id"].dataType.simpleString()
+    result_type = f"array<struct<item_id: {id_type}, distance: int, end_word: int, is_excerpt: boolean>>"
 
     def matches_in(block: DataFrame) -> Column:
         index = PieceIndex([(row.id, row.text) for row in block.collect()], budget)
@@ -179,11 +208,26 @@ def _blocks(items: DataFrame, max_chars: int) -> list[DataFrame]:
     return [placed.where(F.col("end").between(start + 1, start + max_chars)) for start in range(0, total, max_chars)]
 
 
-def _merged(ascending_spans: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    low, high = next(ascending_spans)
+def _verified(
+    item: Sequence[str], stretch: Stretch, words: Sequence[str], hits: Mapping[int, list[int]]
+) -> Iterator[tuple[int, int]]:
+    """The distance and end of the closest passage around each cluster of hits, where that is within the budget."""
+    pattern, edits = item[stretch.low : stretch.high], stretch.edits
+    starts = {position - shift for shift in range(len(pattern)) for position in hits.get(stretch.low + shift, ())}
+    for low, high in _merged((max(0, start - edits), start + len(pattern) + edits) for start in sorted(starts)):
+        window = words[low:high]
+        # Every word that the window lacks costs an edit, which rules out most chance hits at once.
+        if len(set(pattern).difference(window)) <= edits:
+            distance, end = closest_passage(pattern, window)
+            if distance <= edits:
+                yield distance, low + end
+
+
+def _merged(ascending_spans: Iterator[tuple[int, int]]) -> list[list[int]]:
+    merged = []
     for start, end in ascending_spans:
-        if start > high:
-            yield low, high
-            low = start
-        high = end
-    yield low, high
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = end
+        else:
+            merged.append([start, end])
+    return merged

@@ -23,19 +23,21 @@ SITE_RULES = (
 )
 NEAR_DUPLICATES = SimHashDedup(shingle_words=4, radius=4)
 FOLDS = 5
+CLOSEST_FIRST = ("is_excerpt", "distance", "item_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents hold a benchmark item, up to a fifth of its words edited, and the closest such item."""
+    """Which documents hold a benchmark item or a long excerpt of one, up to a fifth of its words edited.
+
+    ``item_id``, ``distance`` and ``is_excerpt`` describe the closest match, whole items before excerpts.
+    """
     documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    searched = with_benchmark_matches(documents, benchmark)
-    by_distance = F.transform("matches", lambda match: F.struct(match["distance"], match["item_id"]))
-    return searched.select(
+    closest = F.array_min(F.transform("matches", lambda match: F.struct(*(match[name] for name in CLOSEST_FIRST))))
+    return with_benchmark_matches(documents, benchmark).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.size("matches").alias("n_items"),
-        F.array_min(by_distance)["item_id"].alias("item_id"),
-        F.array_min(by_distance)["distance"].alias("distance"),
+        *(closest[name].alias(name) for name in reversed(CLOSEST_FIRST)),
     )
 
 

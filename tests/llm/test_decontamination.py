@@ -44,15 +44,40 @@ def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert closest_passage(pattern, text) == table_distance(pattern, text)
 
 
-@settings(max_examples=200)
-@given(st.lists(FEW_WORDS, max_size=3), FEW_WORDS, st.sampled_from([0, 0.2, 0.5]))
-def test_pieces_miss_no_passage_within_the_budget(items, text, rate):
-    budget = EditBudget(rate, min_words=2)
-    closest = [(number, *table_distance(item, text)) for number, item in enumerate(items)]
-    expected = [match for match, item in zip(closest, items) if match[1] <= budget.edits(len(item))]
+def plain_match(item, text, budget):
+    whole = [(0, len(item), budget.edits(len(item)))]
+    for is_excerpt, stretches in ((False, whole), (True, budget.excerpts(len(item)))):
+        measured = [(table_distance(item[low:high], text), edits) for low, high, edits in stretches]
+        if close := [passage for passage, edits in measured if passage[0] <= edits]:
+            return (*min(close), is_excerpt)
+    return None
+
+
+@settings(max_examples=600)
+@given(st.lists(FEW_WORDS, max_size=3), FEW_WORDS, st.sampled_from([0, 0.2, 0.5]), st.sampled_from([None, 4, 12]))
+def test_pieces_miss_no_passage_within_the_budget(items, text, rate, excerpt_words):
+    budget = EditBudget(rate, min_words=2, excerpt_words=excerpt_words)
+    expected = [(number, *match) for number, item in enumerate(items) if (match := plain_match(item, text, budget))]
     assert sorted(PieceIndex(list(enumerate(map(" ".join, items))), budget).matches(" ".join(text))) == expected
 
 
+@pytest.mark.parametrize("length", [45, 59, 400])
+def test_a_long_excerpt_is_found_wherever_it_starts_and_a_short_one_never(length):
+    item = prose("long item", length).split()
+    index, whole_only = (PieceIndex([(1, " ".join(item))], EditBudget(excerpt_words=n)) for n in (30, None))
+    for start in range(length - 29):
+        long, short = (f"{prose(0)} {' '.join(item[start : start + words])} {prose(1)}" for words in (30, 20))
+        assert [(key, is_excerpt) for key, _, _, is_excerpt in index.matches(long)] == [(1, True)]
+        assert index.matches(short) == whole_only.matches(long) == []
+
+
+def test_documents_with_an_edited_excerpt_are_dropped(spark):
+    question, answers = prose("question", 50), prose("answers", 100)
+    table = documents(spark, enumerate([f"{prose(0)} {with_edits(question, 6)}", prose(1)]))
+    kept = drop_contaminated(table, benchmark(spark, [(1, f"{question} {answers}")]))
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
 @pytest.mark.parametrize("max_index_chars", [10**6, 200])
 def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark, max_index_chars):
     texts = [
@@ -66,11 +91,11 @@ def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark, max_i
     table = documents(spark, enumerate(texts))
     found = with_benchmark_matches(table, benchmark(spark), max_index_chars=max_index_chars)
     assert [row[1] for row in rows_of(found.select("doc_id", "matches"))] == [
-        [(0, 0, 80)],
-        [(1, 0, 20)],
-        [(2, 4, 20)],
+        [(0, 0, 80, False)],
+        [(1, 0, 20, False)],
+        [(2, 4, 20, False)],
         [],
-        [(0, 0, 200_040), (3, 0, 200_020)],
+        [(0, 0, 200_040, False), (3, 0, 200_020, False)],
         [],
     ]
 
