@@ -16,21 +16,46 @@ class Template(NamedTuple):
 NAMES = {
     "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPL v3"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0 License"),
+    "Artistic-1.0": ("Artistic License",),
+    "Artistic-2.0": ("Artistic License 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "BUSL-1.1": ("Business Source License 1.1",),
+    "CC-BY-3.0": ("Creative Commons Attribution 3.0 Unported License", "CC BY 3.0"),
     "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
     "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"),
+    "CC-BY-NC-ND-4.0": (
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "CC BY-NC-ND 4.0",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "CC BY-NC-SA 4.0",
+    ),
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
+    "CC-BY-SA-3.0": ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC BY-SA 3.0"),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "CDDL-1.0": ("Common Development and Distribution License, Version 1.0",),
+    "EPL-1.0": ("Eclipse Public License v1.0",),
+    "EPL-2.0": ("Eclipse Public License v2.0",),
+    "EUPL-1.2": ("European Union Public Licence v1.2",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GPL v2"),
     "GPL-3.0": ("GNU General Public License, version 3", "GPL v3"),
     "ISC": ("ISC License",),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "LGPL v2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPL v3"),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, version 1.1",),
     "MPL-2.0": ("Mozilla Public License, version 2.0",),
+    "SSPL-1.0": ("Server Side Public License, version 1",),
     "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
 }
 
 # The standard notices and grants, as their publishers word them.
@@ -98,10 +123,17 @@ EXCERPTS = (
     Template("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     Template("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     Template("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    Template("Artistic-1.0", 'The "Artistic License"'),
+    Template("Artistic-2.0", "The Artistic License 2.0"),
     Template("BSD-2-Clause", BSD_DISCLAIMER),
     Template("BSD-3-Clause", BSD_ENDORSEMENT_CLAUSE),
+    Template("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    Template("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    Template("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    Template("GPL-1.0", "GNU General Public License Version 1, February 1989"),
     Template("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     Template("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    Template("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
     Template("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     Template("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
 )

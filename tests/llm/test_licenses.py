@@ -55,6 +55,13 @@ def test_files_state_or_inherit_their_licence(spark, request, shuffled):
     assert not re.search("Python|Cartesian|NestedLoop", plan_of(scanned))
 
 
+def test_related_licences_and_their_versions_are_told_apart(spark):
+    cited = [(identifier, name) for identifier, names in wording.NAMES.items() for name in names]
+    rows = [(n, "r", f"{n}.md", f"{prose(n)}\nLicensed under the {name}.") for n, (_, name) in enumerate(cited)]
+    found = sorted(scan_licenses(small_table(spark, rows, FILES)).collect())
+    assert [row.license for row in found] == [identifier for identifier, _ in cited]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = [Template("A", "license alpha"), Template("B", "license beta")]
     table = small_table(spark, [(1, "r", "a", "License alpha gamma")], FILES)
