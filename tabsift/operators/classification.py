@@ -20,7 +20,7 @@ from tabsift.functions.values import constant, finite
 from tabsift.operators.columns import select_columns, text_columns
 from tabsift.operators.copies import COPIES, fold_copies
 from tabsift.operators.quantiles import summarize_numbers
-from tabsift.runtime import collect_bounded, in_parallel, stage
+from tabsift.runtime import collect_bounded, in_parallel, stage_summary
 from tabsift.sources import filesystem
 
 MAX_DEPTH = 8
@@ -149,7 +149,8 @@ class _Feature:
 
 def _examples(df: DataFrame, features: Names, target: str) -> DataFrame:
     """Equal training rows as one weighted row, which shrinks coarse features to a small table."""
-    return stage(fold_copies(select_columns(df, [*as_list(features), target]).where(column(target).isNotNull())))
+    labelled = select_columns(df, [*as_list(features), target]).where(column(target).isNotNull())
+    return stage_summary(fold_copies(labelled))
 
 
 def _fit_examples(examples: DataFrame, names: list[str], target: str, shape: TreeShape) -> TreeClassifier:
@@ -159,13 +160,15 @@ def _fit_examples(examples: DataFrame, names: list[str], target: str, shape: Tre
     features = _features(examples, names, min_leaf)
     bins = F.array(*(feature.bin() for feature in features)).cast("array<int>").alias("bins")
     label = column(target).cast("string").alias("label")
-    binned = stage(examples.groupBy(bins, label).agg(F.sum(COPIES).alias("rows")))
+    binned = stage_summary(examples.groupBy(bins, label).agg(F.sum(COPIES).alias("rows")))
 
     # A node is None if it is a leaf. Else the bins ``low`` to ``high`` of a feature lead to the node
     # ``yes``, and all others to the node after that one.
     nodes, first_open = [None], 0
-    for _ in range(shape.max_depth):
-        growing = binned.withColumn("node", _leaf_of(nodes, shape)).where(F.col("node") >= first_open)
+    for depth in range(shape.max_depth):
+        # Behind a generator, the way down the tree is not worked out a second time for the filter.
+        placed = binned.withColumn("node", F.explode(F.array(_leaf_of(nodes, depth))))
+        growing = placed.where(F.col("node") >= first_open)
         first_open = len(nodes)
         for node, sums in groupby(_sums_per_bin(growing, features), lambda row: row.node):
             if split := _best_split(list(sums), features, min_leaf):
@@ -174,7 +177,8 @@ def _fit_examples(examples: DataFrame, names: list[str], target: str, shape: Tre
         if first_open == len(nodes):
             break
 
-    votes = binned.groupBy(_leaf_of(nodes, shape).alias("node"), "label").agg((-F.sum("rows")).alias("rarity"))
+    leaf = _leaf_of(nodes, shape.max_depth).alias("node")
+    votes = binned.groupBy(leaf, "label").agg((-F.sum("rows")).alias("rarity"))
     labels = dict(votes.groupBy("node").agg(F.min(F.struct("rarity", "label"))["label"]).collect())
 
     def rules_at(node: int) -> dict | str:
@@ -202,7 +206,7 @@ def _features(examples: DataFrame, names: list[str], min_leaf: float) -> list[_F
     return features
 
 
-def _leaf_of(nodes: list[dict | None], shape: TreeShape) -> Column:
+def _leaf_of(nodes: list[dict | None], depth: int) -> Column:
     splits = constant(nodes, "array<struct<feature: int, low: int, high: int, yes: int>>")
 
     def descend(node: Column, _: Column) -> Column:
@@ -210,7 +214,7 @@ def _leaf_of(nodes: list[dict | None], shape: TreeShape) -> Column:
         is_outside = ~F.col("bins")[split["feature"]].between(split["low"], split["high"])
         return F.coalesce(split["yes"] + is_outside.cast("int"), node)
 
-    return F.aggregate(F.array_repeat(F.lit(0), shape.max_depth), F.lit(0), descend)
+    return F.aggregate(F.array_repeat(F.lit(0), depth), F.lit(0), descend)
 
 
 def _sums_per_bin(growing: DataFrame, features: list[_Feature]) -> list[Row]:

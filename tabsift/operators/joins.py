@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType
 
 from tabsift.functions.names import Names, as_list, column, quoted
 from tabsift.functions.values import constant
-from tabsift.runtime import stage
+from tabsift.runtime import size_in_bytes, stage
 
 # A lookup this small, such as a code table, is broadcast even where automatic broadcasts are off.
 TINY_LOOKUP_BYTES = 16 * 1024
@@ -41,7 +41,7 @@ def lookup_join(
         lookup = stage(lookup)
         if not fits_broadcast(lookup):
             return _salted_join(rows, lookup, as_list(on), how, rows_per_key=rows_per_key)
-    if _size_in_bytes(lookup) <= TINY_LOOKUP_BYTES:
+    if size_in_bytes(lookup) <= TINY_LOOKUP_BYTES:
         lookup = F.broadcast(lookup)
     return _left_columns_first(rows.join(lookup, as_list(on), how), rows)
 
@@ -92,7 +92,7 @@ def attach_by_key(
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size that Spark plans with is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
+    return size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
 
 
 def _salted_join(
@@ -124,11 +124,6 @@ def _salted_join(
     return _left_columns_first(salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT), left)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """The size that Spark plans with: that of the files for a stored table, otherwise an estimate."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
     return joined.selectExpr(*map(quoted, dict.fromkeys(left.columns + joined.columns)))
 

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+# Adaptive execution would merge the shuffle of a table this small into one task anyway.
+ONE_TASK_BYTES = 1024 * 1024
 
 _scratch_groups: ContextVar[tuple[str, ...]] = ContextVar("scratch_groups", default=())
 
@@ -70,6 +72,21 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stage_summary(df: DataFrame) -> DataFrame:
+    """:func:`stage` for distinct rows that are aggregated again and again.
+
+    If they turn out to take at most ``ONE_TASK_BYTES``, they are read as one partition, which spares every
+    later aggregate and window its shuffle. That changes the plan, never the result.
+    """
+    stored = stage(df)
+    return stored.coalesce(1) if size_in_bytes(stored) <= ONE_TASK_BYTES else stored
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a stored table, otherwise an estimate."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached inside the block. A cache that the caller set up is left in place."""

@@ -57,11 +57,13 @@ def test_a_tree_learns_from_gaps_and_scores_unseen_levels(spark):
     assert set(guesses[4:]) <= {"red", "low"}
 
 
-def test_a_tree_does_not_depend_on_partitioning(spark):
+def test_a_tree_does_not_depend_on_partitioning(spark, monkeypatch):
     train = spark.range(40_000).selectExpr("sin(id) AS n", "IF(sin(id) + cos(id * id) > 0, 'up', 'down') AS answer")
     shape = TreeShape(max_depth=3)
     trees = [TreeClassifier.fit(layout, "n", "answer", shape) for layout in (train, train.repartition(3))]
     assert trees[0] == trees[1] and isinstance(trees[0].rules, dict)
+    monkeypatch.setattr("tabsift.runtime.ONE_TASK_BYTES", -1)
+    assert TreeClassifier.fit(train, "n", "answer", shape) == trees[0]
 
 
 def test_any_number_of_labels_is_accepted(spark):

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import StorageLevel
 
-from tabsift.runtime import cached, collect_bounded, in_parallel, scratch_root, small_table, stage
+from tabsift.runtime import cached, collect_bounded, in_parallel, scratch_root, small_table, stage, stage_summary
 from tests.checks import plan_of, rows_of
 
 
@@ -14,6 +14,13 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert rows_of(stage(spark.range(2))) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(0, False), (1000, False), (300_000, True)])
+def test_only_a_small_summary_is_aggregated_without_a_shuffle(spark, rows, is_shuffled):
+    counts = stage_summary(spark.range(rows).selectExpr("id % 2 AS k", "xxhash64(id) AS v")).groupBy("k").count()
+    assert ("Exchange" in plan_of(counts)) == is_shuffled
+    assert sum(count for _, count in counts.collect()) == rows
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
