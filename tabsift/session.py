@@ -17,6 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Recording the Python call site of every column doubles the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs add no classes of their own, so generated code need not go through a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan for its listeners after every stage; this is the cheapest form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
