@@ -24,6 +24,14 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def free_name(name: str, *tables: DataFrame) -> str:
+    """A name like ``name`` that no column of the ``tables`` has, for a column that is dropped again."""
+    taken = {known.lower() for table in tables for known in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def require_columns(df: DataFrame, names: Names) -> list[str]:
     """Return ``names`` as a list, or raise if ``df`` lacks any of them."""
     wanted = as_list(names)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from tabsift.functions.names import Names, as_list, column, quoted
+from tabsift.functions.names import Names, as_list, column, free_name, quoted
 from tabsift.functions.values import constant
 from tabsift.runtime import size_in_bytes, stage
 
@@ -21,8 +21,6 @@ MIN_HOT_ROWS = 1000
 # A row's salt is drawn from its leading columns only, so that Spark can still prune the others.
 SPREADING_COLUMNS = 3
 
-_SALT = "_salt"
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Names, how: str = "inner", rows_per_key: str | None = None
@@ -56,8 +54,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     if fits_broadcast(right):
         return _left_columns_first(left.join(right, as_list(on)), left)
     # Its place in the stored file lets each of many identical rows draw a salt of its own.
-    stored = stage(right).select(F.col("_metadata.row_index").alias("_row"), "*")
-    return _salted_join(left, stored, as_list(on), "inner", right_can_be_hot=True).drop("_row")
+    stored, place = stage(right), free_name("_row", left, right)
+    placed = stored.select(stored.metadataColumn("_metadata")["row_index"].alias(place), "*")
+    return _salted_join(left, placed, as_list(on), "inner", right_can_be_hot=True).drop(place)
 
 
 def narrow_to_keys(table: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
@@ -116,12 +115,13 @@ def _salted_join(
     right_salts = _salt_counts(right_sizes, [mine > other for mine, other in zip(right_sizes, left_sizes)])
     if max(left_salts + right_salts) == 1:
         return _left_columns_first(left.join(right, on, how), left)
-    salted_left = _with_salt(left, bucket, own=left_salts, other=right_salts)
-    salted_right = _with_salt(right, bucket, own=right_salts, other=left_salts)
+    salt = free_name("_salt", left, right)
+    salted_left = _with_salt(left, salt, bucket, own=left_salts, other=right_salts)
+    salted_right = _with_salt(right, salt, bucket, own=right_salts, other=left_salts)
     if max(right_salts) > 1:
         # Copies compress so well that Spark might broadcast them, and one task would meet them all.
         salted_right = salted_right.hint("merge")
-    return _left_columns_first(salted_left.join(salted_right, [*on, _SALT], how).drop(_SALT), left)
+    return _left_columns_first(salted_left.join(salted_right, [*on, salt], how).drop(salt), left)
 
 
 def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
@@ -145,11 +145,11 @@ def _salt_counts(sizes: Sequence[int], may_spread: Sequence[bool]) -> list[int]:
     return [max(1, math.ceil(size / rows_per_salt)) if spread else 1 for size, spread in zip(sizes, may_spread)]
 
 
-def _with_salt(df: DataFrame, bucket: Column, own: list[int], other: list[int]) -> DataFrame:
+def _with_salt(df: DataFrame, salt: str, bucket: Column, own: list[int], other: list[int]) -> DataFrame:
     # Row order plays no role, so a retried task deals alike. The partition number parts identical rows.
     content = [quoted(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
     spreader = F.expr(f"xxhash64({', '.join(['spark_partition_id()', *content[:SPREADING_COLUMNS]])})")
-    dealt = df.withColumn(_SALT, F.pmod(spreader, constant(own, "array<int>")[bucket]))
+    dealt = df.withColumn(salt, F.pmod(spreader, constant(own, "array<int>")[bucket]))
     # At most one side spreads a bucket: its rows keep their one salt, the other side's take them all.
-    salts = F.sequence(F.col(_SALT), F.col(_SALT) + constant(other, "array<int>")[bucket] - 1)
-    return dealt.withColumn(_SALT, F.explode(salts))
+    salts = F.sequence(F.col(salt), F.col(salt) + constant(other, "array<int>")[bucket] - 1)
+    return dealt.withColumn(salt, F.explode(salts))

@@ -86,3 +86,11 @@ def test_one_of_identical_rows_is_chosen(spark):
     rows = small_table(spark, [(1, 5), (1, 5), (1, None), (2, None)], "k int, v int")
     expected = [(1, 5, 3, False), (1, 5, 3, True), (1, None, 3, False), (2, None, 1, True)]
     assert rows_of(mark_preferred(rows, "k", "v")) == expected
+
+
+@pytest.mark.parametrize("join", [lookup_join, many_to_many_join])
+def test_a_salted_join_keeps_columns_named_like_its_own(spark, no_broadcast, join):
+    left = spark.range(6000).selectExpr("IF(id < 3000, 0, id % 10) AS key", "id AS _salt", "'left' AS _row")
+    right = spark.range(10).selectExpr("id AS key", "-id AS _salt_", "'right' AS _metadata")
+    joined, expected = join(left, right, "key"), left.join(right, "key")
+    assert joined.columns == expected.columns and sorted(joined.collect()) == sorted(expected.collect())
