@@ -8,11 +8,11 @@ last return the columns they were given, whatever their names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.functions.names import free_name
 from tabsift.llm.decontamination import drop_contaminated
 from tabsift.llm.jobs import NEAR_DUPLICATES, SOURCE_WEIGHTS, toxicity_model
 from tabsift.llm.mixing import mix_sources
 from tabsift.llm.pii import SpanClassifier
-from tabsift.llm.rows import free_name
 from tabsift.runtime import scratch_group, stage
 from tabsift.sources.parquet import read_table
 
@@ -34,7 +34,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and correct ``n_chars`` where a text changed. Every row stays."""
-    original = free_name(docs, "original")
+    original = free_name("original", docs)
     redacted = SpanClassifier.fit(docs).redact(docs.withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars).drop(original)

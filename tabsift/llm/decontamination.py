@@ -22,8 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.names import column
-from tabsift.llm.rows import free_name
+from tabsift.functions.names import column, free_name
 from tabsift.llm.text import UNSPACED_SCRIPTS, each_text, text_of
 from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import running_total
@@ -183,7 +182,7 @@ def with_benchmark_matches(
     if not earlier_blocks:
         return docs.withColumn(output, F.sort_array(matches_in(last_block)))
 
-    digest, earlier = free_name(docs, "digest"), free_name(docs, f"earlier_{output}")
+    digest, earlier = free_name("digest", docs), free_name(f"earlier_{output}", docs)
     keyed = docs.withColumn(digest, F.sha2(text_of(text), 256))
     hits = [stage(keyed.select(digest, F.explode(matches_in(block)).alias(earlier))) for block in earlier_blocks]
     by_text = reduce(DataFrame.union, hits).distinct().groupBy(digest).agg(F.collect_list(earlier).alias(earlier))
@@ -194,7 +193,7 @@ def with_benchmark_matches(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), **options) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item. ``options`` are those of :func:`with_benchmark_matches`."""
-    matches = free_name(docs, "matches")
+    matches = free_name("matches", docs)
     searched = with_benchmark_matches(docs, benchmark, budget, output=matches, **options)
     return searched.where(F.size(matches) == 0).drop(matches)
 

@@ -7,21 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabsift.functions.names import column
+from tabsift.functions.names import column, free_name
 from tabsift.functions.values import constant
 from tabsift.llm.text import text_of
 
 _TICKETS = 2**52
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """A name like ``name`` that no column of ``df`` has, for a column that is dropped again."""
-    taken = {known.lower() for known in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def row_key(df: DataFrame, key: str, text: str) -> Column:
     """A value shared only by rows with the same id and text. It joins to itself even if the id is null."""
     # Stored fields are nullable. With any other type, a join to stored keys would cast and shuffle once more.
@@ -32,7 +24,7 @@ def row_key(df: DataFrame, key: str, text: str) -> Column:
 def one_row_per(df: DataFrame, name: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """One row for each value of ``name``. Every task drops its own repeats before the shuffle."""
     order = F.to_json(F.struct(*map(column, tie_break))) if tie_break else column(name)
-    place = free_name(df, "place")
+    place = free_name("place", df)
     placed = df.withColumn(place, F.row_number().over(Window.partitionBy(column(name)).orderBy(order)))
     return placed.where(F.col(place) == 1).drop(place)
 

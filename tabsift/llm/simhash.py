@@ -22,9 +22,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.names import free_name
 from tabsift.llm.bktree import BKTree
 from tabsift.llm.components import connected_components, relabel, spanning_links
-from tabsift.llm.rows import free_name, one_row_per, row_key
+from tabsift.llm.rows import one_row_per, row_key
 from tabsift.llm.text import each_text, text_of
 from tabsift.operators.joins import fits_broadcast, lookup_join, many_to_many_join
 from tabsift.runtime import stage, task_count
@@ -86,7 +87,7 @@ class SimHashDedup:
 
     def deduplicate(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Exactly one row of each group, unchanged: that with the least id. Its content breaks a tie."""
-        row = free_name(docs, "row")
+        row = free_name("row", docs)
         members = self._members(self._fingerprinted(docs, key, text))
         kept = _first_of(members, "group").select(F.col("first.row").alias(row))
         others = [name for name in docs.columns if name not in (key, text)]

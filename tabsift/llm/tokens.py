@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.llm.rows import free_name
+from tabsift.functions.names import free_name
 from tabsift.llm.text import UNSPACED_SCRIPTS, text_function, text_of
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
@@ -135,7 +135,7 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
     Case counts. A word that the vocabulary cannot spell is one unknown token. Texts of any length are
     counted whole, and repeated rows each. Columns with the three names are replaced; an empty table stays empty.
     """
-    counts = free_name(docs, "counts")
+    counts = free_name("counts", docs)
     count = text_function(LongestMatchAutomaton(vocabulary).count_texts, ", ".join(f"{name} bigint" for name in COUNTS))
     counted = docs.withColumn(counts, count(text_of(text)))
     return counted.withColumns({name: F.col(counts)[name] for name in COUNTS}).drop(counts)

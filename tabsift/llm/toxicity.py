@@ -14,11 +14,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsift.functions.names import column
+from tabsift.functions.names import column, free_name
 from tabsift.functions.values import constant
 from tabsift.llm.folding import fold, without_accents
 from tabsift.llm.logistic import fit_logistic, probability, with_intercept
-from tabsift.llm.rows import binary_labels, draw, free_name
+from tabsift.llm.rows import binary_labels, draw
 from tabsift.llm.saving import SavedAsJson
 from tabsift.llm.text import each_text, text_of
 from tabsift.llm.toxic_words import EXCEPTIONS, INSULTS
@@ -101,7 +101,7 @@ class ToxicityModel(SavedAsJson):
         Null and empty texts get the score of any text without a hit. Long texts are read whole and repeated
         rows each. Columns with the two names are replaced, and an empty table stays empty.
         """
-        found = free_name(docs, "found")
+        found = free_name("found", docs)
         matched = docs.withColumn(found, self._match(text_of(text)))
         entries = constant(list(self.lexicon), "array<string>")
         terms = F.transform(F.col(found)["entries"], lambda entry: entries[entry])

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabsift.functions.names import free_name
 from tabsift.functions.values import constant
 from tabsift.llm.globs import GlobAutomaton, escape
-from tabsift.llm.rows import free_name
 from tabsift.llm.text import text_function, text_of
 
 ALLOW, BLOCK = "allow", "block"
@@ -88,7 +88,7 @@ def with_url_verdicts(
     owners = [rule for rule in rules for _ in rule.patterns]
     automaton = GlobAutomaton([pattern for rule in rules for pattern in rule.patterns])
     host, path = host_and_path(text_of(url), bare_host)
-    winner = free_name(pages, "winner")
+    winner = free_name("winner", pages)
     matched = pages.withColumns({"host": host, "path": path}).withColumn(
         winner, text_function(automaton.first_matches, "int")(F.concat("host", "path")) + 1
     )
