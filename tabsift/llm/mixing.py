@@ -103,23 +103,21 @@ def mix_sources(
     ``max_repeats`` times the source's size, and the excess is shared among the others by weight.
 
     Every source gives its target to the nearest word, so its last block may be short. Null and empty texts
-    are never taken, a long text spans many blocks, and repeated rows and null ids each count. Other columns
-    are ignored whatever their names, and an empty table gives an empty mix. The same rows and seed give the
-    same mix.
+    are never taken, a long text spans many blocks, and repeated rows and null ids each count and are shuffled
+    on their own. Other columns are ignored whatever their names, and an empty table gives an empty mix. The
+    same rows and seed give the same mix.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(values) < 0 or share < 0 or min(max_repeats, block_words) < 1:
         raise ValueError("Give weights and a share of 0 or more, and positive max_repeats and block_words")
     name = column(source).cast("string")
-    documents = stage(
-        docs.select(
-            # Tells repeated rows apart. Storing the table fixes the numbers, and no order depends on them.
-            F.monotonically_increasing_id().alias("serial"),
-            row_key(docs, key, text).alias("row"),
-            F.struct(name.isNull().alias("nameless"), name.alias("name")).alias("source"),
-            F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size"),
-        )
+    measured = docs.select(
+        row_key(docs, key, text).alias("row"),
+        F.struct(name.isNull().alias("nameless"), name.alias("name")).alias("source"),
+        F.regexp_count(text_of(text), F.lit(WORD)).cast("long").alias("size"),
     )
+    # A short key for joins. Storing the table fixes the numbers, and no order depends on them.
+    documents = stage(_with_copy_numbers(measured).withColumn("serial", F.monotonically_increasing_id()))
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     targets = _with_targets(stage(_with_weights(sizes, weights)), share, max_repeats)
     quotas = targets.withColumn("quota", F.round("target").cast("long"))
@@ -144,6 +142,13 @@ def van_der_corput_rank(index: str, count: int) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def _with_copy_numbers(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 0. The n copies of a row are made in about sqrt(n) separate runs."""
+    counted = rows.groupBy(*rows.columns).count().withColumn("step", F.ceil(F.sqrt("count")))
+    runs = counted.withColumn("first", F.expr("explode(sequence(0, count - 1, step))")).repartition("row", "first")
+    return runs.select(*rows.columns, F.expr("explode(sequence(first, least(first + step, count) - 1))").alias("copy"))
+
+
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         rows = [({"nameless": name is None, "name": name}, float(weight)) for name, weight in weights.items()]
@@ -186,9 +191,9 @@ def _cut_into_blocks(documents: DataFrame, sources: DataFrame, block_words: int,
     """The pieces of documents that fill each ``block`` of each source. Every epoch has an order of its own."""
     used = lookup_join(documents.where("size > 0"), sources.where("quota > 0"), "source")
     uses = used.withColumn("epoch", F.expr("explode(sequence(0, int((quota - 1) div source_size)))"))
-    uses = uses.withColumn("ticket", F.xxhash64("row", "epoch", F.lit(seed)))
+    uses = uses.withColumn("ticket", F.xxhash64("row", "epoch", F.lit(seed), F.nullifzero("copy")))
     uses = uses.withColumn("chunk", F.pmod("ticket", F.ceil(F.sqrt("documents"))))
-    laid = _with_offsets(uses, ["source", "epoch"], ["ticket", "row", "serial"], F.col("size"))
+    laid = _with_offsets(uses, ["source", "epoch"], ["ticket", "row", "copy"], F.col("size"))
     laid = laid.withColumn("start", F.expr("epoch * source_size + offset")).where("start < quota")
     laid = laid.withColumn("stop", F.expr("least(start + size, quota)"))
     blocks = F.expr(f"explode(sequence(start div {block_words}, (stop - 1) div {block_words}))")

@@ -5,7 +5,7 @@ import pytest
 
 from tabsift.llm.mixing import mix_sources, van_der_corput_rank
 from tabsift.llm.text import WORD
-from tests.checks import plan_of
+from tests.checks import plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
 # By code point: B (10 words, weight 5), a (200, 2), b (2790, 1), é (0, 5) and null (3000, 2). Of 6000 words,
@@ -93,3 +93,13 @@ def test_a_much_repeated_row_gives_its_text_to_every_copy(spark, no_broadcast):
 
 def test_an_empty_table(spark):
     assert mix_sources(documents(spark, []), [1]).usage().collect() == []
+
+
+def test_a_much_repeated_row_is_shuffled_among_the_others_alike_in_any_partitioning(spark):
+    rows = [(None, prose("hot", 10))] * 1500 + [(number, prose(number, 10)) for number in range(3000)]
+    table = documents(spark, rows)
+    first, second = (mix_sources(given, [1], block_words=1500) for given in (table, table.repartition(7)))
+    pieces = first.texts().toPandas()
+    hot_share = pieces.doc_id.isna().groupby(pieces.slot).mean()
+    assert len(pieces) == len(rows) and pieces.doc_id.isna().sum() == 1500 and hot_share.between(0.15, 0.55).all()
+    assert rows_of(first.schedule()) == rows_of(second.schedule())
