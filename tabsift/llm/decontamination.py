@@ -6,6 +6,9 @@ bit-parallel edit distance of Myers (1999).
 
 The same holds for any m neighbouring pieces and m - 1 edits, so the same hits also reveal excerpts of an
 item, such as a question copied without its answers.
+
+An edit breaks at most two pairs of neighbouring words. Counting the pairs that a text lacks therefore rules
+out, without loss, the many items that share nothing with it but a stock phrase.
 """
 
 import re
@@ -16,7 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import compress, count, pairwise
+from itertools import accumulate, compress, count, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -113,24 +116,31 @@ class PieceIndex:
     def matches(self, text: str) -> list[tuple]:
         """For each item that ``text`` holds: its id, the distance, where the passage ends, and if it is an excerpt."""
         words, found = comparable_words(text), []
-        for item, hits in self._piece_hits(words).items():
+        hits_by_item = self._piece_hits(words)
+        pairs = set(pairwise(words)) if hits_by_item else set()
+        for item, hits in hits_by_item.items():
             pattern = self._patterns[item]
+            lacking = list(accumulate((pair not in pairs for pair in pairwise(pattern)), initial=0))
             whole = [Stretch(0, len(pattern), self._budget.edits(len(pattern)))]
             for is_excerpt, stretches in ((False, whole), (True, self._budget.excerpts(len(pattern)))):
-                if passages := [passage for part in stretches for passage in _verified(pattern, part, words, hits)]:
+                possible = (part for part in stretches if lacking[part.high - 1] - lacking[part.low] <= 2 * part.edits)
+                if passages := [passage for part in possible for passage in _verified(pattern, part, words, hits)]:
                     found.append((self._items[item][0], *min(passages), is_excerpt))
                     break
         return found
 
     def _piece_hits(self, words: tuple[str, ...]) -> dict[int, dict[int, list[int]]]:
         """By item and by the start of a piece in it: the positions of that piece in ``words``."""
-        lead, pieces = self._pieces
-        hits = defaultdict(dict)
+        lead, lengths = self._lengths_by_lead
+        positions, hits = defaultdict(list), defaultdict(dict)
         leads = zip(*(words[shift:] for shift in range(lead)))
-        for position in compress(count(), map(pieces.__contains__, leads)):
-            for item, low, high in pieces[words[position : position + lead]]:
-                if words[position : position + high - low] == self._patterns[item][low:high]:
-                    hits[item].setdefault(low, []).append(position)
+        for position in compress(count(), map(lengths.__contains__, leads)):
+            for length in lengths[words[position : position + lead]]:
+                if (piece := words[position : position + length]) in self._owners:
+                    positions[piece].append(position)
+        for piece, places in positions.items():
+            for item, low in self._owners[piece]:
+                hits[item][low] = places
         return hits
 
     @cached_property
@@ -138,14 +148,23 @@ class PieceIndex:
         return [tuple(map(sys.intern, comparable_words(text))) for _, text in self._items]
 
     @cached_property
-    def _pieces(self) -> tuple[int, dict]:
-        bounds = (pairwise(self._budget.cuts(len(pattern))) for pattern in self._patterns)
-        cuts = [(item, low, high) for item, pairs in enumerate(bounds) for low, high in pairs]
-        lead = min((high - low for _, low, high in cuts), default=1)
-        pieces = defaultdict(list)
-        for item, low, high in cuts:
-            pieces[self._patterns[item][low : low + lead]].append((item, low, high))
-        return lead, pieces
+    def _owners(self) -> dict[tuple[str, ...], list[tuple[int, int]]]:
+        """For each distinct piece, the items that have it and where it starts in them."""
+        owners = defaultdict(list)
+        for item, pattern in enumerate(self._patterns):
+            for low, high in pairwise(self._budget.cuts(len(pattern))):
+                owners[pattern[low:high]].append((item, low))
+        return owners
+
+    @cached_property
+    def _lengths_by_lead(self) -> tuple[int, dict[tuple[str, ...], list[int]]]:
+        """The length of the shortest piece, and the lengths of the pieces by that many of their leading words."""
+        lead = min(map(len, self._owners), default=1)
+        lengths = defaultdict(list)
+        for piece in self._owners:
+            if len(piece) not in lengths[piece[:lead]]:
+                lengths[piece[:lead]].append(len(piece))
+        return lead, lengths
 
 
 def with_benchmark_matches(

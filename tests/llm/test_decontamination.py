@@ -113,3 +113,18 @@ def test_odd_rows_and_odd_items_leave_clean_documents_alone(spark):
 def test_empty_tables(spark):
     assert with_benchmark_matches(documents(spark, []), benchmark(spark)).collect() == []
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+
+
+def test_a_phrase_that_many_items_share_does_not_make_each_of_them_a_candidate(monkeypatch):
+    opening = "which of the following is"
+    items = [(number, f"{opening} {prose(f'question {number}', 23)}") for number in range(500)]
+    quiz = " ".join([*(f"{opening} {prose(number, 23)}" for number in range(200)), items[7][1]])
+    measured = []
+
+    def counted(pattern, text):
+        measured.append(pattern)
+        return closest_passage(pattern, text)
+
+    monkeypatch.setattr("tabsift.llm.decontamination.closest_passage", counted)
+    assert PieceIndex(items, EditBudget()).matches(quiz) == [(7, 0, 201 * 28, False)]
+    assert len(measured) == 1
