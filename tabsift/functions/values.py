@@ -55,11 +55,12 @@ def all_finite(names: Iterable[str]) -> Column:
 
 def values_present(fields: Iterable[StructField]) -> Column:
     """How many of ``fields`` are not missing in a row."""
-    terms = [f"INT({present_sql(field)} IS NOT NULL)" for field in fields] or ["0"]
-    # Summing in pairs keeps the expression shallow however wide the table is.
+    terms = [f"DOUBLE({present_sql(field)} IS NOT NULL)" for field in fields] or ["0"]
+    # Summing in pairs keeps the expression shallow however wide the table is. The terms are doubles
+    # because the optimizer may rebuild a sum of integers as one long chain, which overflows the stack.
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[start : start + 2])})" for start in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+    return F.expr(terms[0]).cast("int")
 
 
 def constant(value: Any, data_type: str) -> Column:
