@@ -1,10 +1,13 @@
-"""Ready-made jobs on the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""Ready-made jobs on the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.llm.chat import ChatFormatter
+from tabsift.llm.collocations import CollocationMiner
 from tabsift.llm.decontamination import with_benchmark_matches
 from tabsift.llm.mixing import mix_sources
+from tabsift.llm.periodic_runs import RunFinder
 from tabsift.llm.pii import CERTAIN_KINDS, SpanClassifier
 from tabsift.llm.quality import CoTraining, describe_documents
 from tabsift.llm.simhash import SimHashDedup, as_hex
@@ -107,6 +110,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents")).select(*_verdict_columns())
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text, with the spans of its turns and of the assistant's words."""
+    return ChatFormatter().format(read_table(spark, data_dir, "conversations"))
+
+
+def collapsed_repetitions(
+    spark: SparkSession, data_dir: str, min_words: int = RunFinder.min_words, min_repeats: int = RunFinder.min_repeats
+) -> DataFrame:
+    """Where every document repeats itself back to back, and its text without those repeats."""
+    searched = RunFinder(min_words, min_repeats).with_runs(read_table(spark, data_dir, "documents"))
+    return searched.select("doc_id", "runs", "collapsed")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, top: int = CollocationMiner.top) -> DataFrame:
+    """The phrases of two or three words that hold together best in each language."""
+    return CollocationMiner(top=top).mine(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The lexicon that the labelled documents teach, leaving out those that are held out."""
     return ToxicityModel().fit(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))

@@ -32,3 +32,41 @@ SELECT page_id, host, path, rule, coalesce(verdict, if(pattern IS NULL, 'allow',
        if(rule IS NULL, pattern, NULL) AS pattern
 FROM unwanted LEFT JOIN by_site USING (page_id)
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array(
+               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+counts AS MATERIALIZED (
+    SELECT lang, words, count(*) AS uses
+    FROM (SELECT lang, unnest(flatten([[w[i:i + k - 1] FOR i IN range(1, len(w) - k + 2)] FOR k IN [1, 2, 3]])) AS words
+          FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w FROM pieces))
+    GROUP BY ALL
+),
+candidates AS MATERIALIZED (SELECT * FROM counts WHERE len(words) > 1 AND uses >= 10),
+longer AS (
+    SELECT lang, words, max(uses) AS longer_uses
+    FROM (SELECT lang, unnest([words[1:2], words[2:3]]) AS words, uses FROM candidates WHERE len(candidates.words) = 3)
+    GROUP BY ALL
+),
+cuts AS (
+    SELECT lang, words, uses AS a, unnest(range(1, len(words))) AS cut
+    FROM candidates LEFT JOIN longer USING (lang, words) WHERE 100 * coalesce(longer_uses, 0) < 50 * uses
+),
+weakest AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.uses AS l, tail.uses AS r,
+           (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:cut]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(uses)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

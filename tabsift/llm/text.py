@@ -41,16 +41,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
+    """Consecutive slices of whole texts, each of about ``slice_bytes``."""
+    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(slice_numbers)) + 1).tolist(), len(texts)]
+    return [slice(start, end) for start, end in pairwise(cuts)]
+
+
 def text_function(kernel: Callable[[list[str]], Sequence], result_type: str) -> Callable[[Column], Column]:
     """A column function, run on Arrow batches, from a kernel that gives one result for each of a list of texts."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(slice_numbers)) + 1).tolist(), len(texts)]
-        slices = (texts[start:end].to_pylist() for start, end in pairwise(cuts))
-        return pa.concat_arrays([pa.array(kernel(part), arrow_type) for part in slices])
+        return pa.concat_arrays([pa.array(kernel(texts[part].to_pylist()), arrow_type) for part in text_slices(texts)])
 
     return F.arrow_udf(over_texts, spark_type)
 

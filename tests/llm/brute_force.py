@@ -39,3 +39,18 @@ def plain_certain_spans(text):
     for kind, (pattern, check) in enumerate(rules):
         spans += [(kind, *match.span()) for match in re.finditer(pattern, text) if check(match[0])]
     return spans
+
+
+def plain_runs(words, min_words=6, min_repeats=4):
+    """Tries every period in turn; a stretch belongs to the first period that yields it."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        same = bytes(word == later for word, later in zip(words, words[period:]))
+        for stretch in re.finditer(b"\x01{%d,}" % (max(min_words, min_repeats * period) - period), same):
+            periods.setdefault((stretch.start(), len(stretch[0]) + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def plain_collapse(words, runs):
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
