@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType
 
 from tabsift.functions.names import Names, as_list, column, free_name, quoted
 from tabsift.functions.values import constant
+from tabsift.operators.bloom import MAX_FILTER_BYTES, BloomFilter
 from tabsift.runtime import size_in_bytes, stage
 
 # A lookup this small, such as a code table, is broadcast even where automatic broadcasts are off.
@@ -59,16 +60,44 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     return _salted_join(left, placed, as_list(on), "inner", right_can_be_hot=True).drop(place)
 
 
+def bloom_join(large: DataFrame, selective: DataFrame, on: Names, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """An inner join for a ``selective`` side that matches few rows of the ``large`` one, but is no small table.
+
+    A Bloom filter of its keys, of at most ``max_bytes``, drops nearly all other rows before the shuffle.
+    Either side may have a hot key.
+    """
+    selective = stage(selective)
+    bloom = BloomFilter.of(selective.select(_comparable_keys(large, selective, on)), max_bytes)
+    return many_to_many_join(bloom.possible(large), selective, on)
+
+
+def split_by_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Names, max_bytes: int = MAX_FILTER_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The inner :func:`lookup_join`, and the rows that it leaves out, for a lookup that knows few of the rows.
+
+    If the lookup is too large to broadcast, the rows that a Bloom filter rules out still bypass the shuffle.
+    """
+    lookup = stage(lookup)
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, on), lookup_join(rows, lookup, on, "left_anti")
+    bloom = BloomFilter.of(lookup.select(_comparable_keys(rows, lookup, on)), max_bytes)
+    suspects = stage(bloom.possible(rows))
+    known, cleared = (_salted_join(suspects, lookup, as_list(on), how) for how in ("inner", "left_anti"))
+    return known, bloom.ruled_out(rows).union(cleared)
+
+
 def narrow_to_keys(table: DataFrame, wanted: DataFrame, on: Names) -> DataFrame:
     """At least the rows of ``table`` whose key occurs in ``wanted``.
 
-    If the table is large and the keys are few, the others are dropped during the scan. A small batch
-    can then meet a large stored table without all of that table being shuffled.
+    If the table is large, the others are dropped during the scan: all of them if the keys can be broadcast,
+    and otherwise nearly all, by a Bloom filter. A batch can then meet a large stored table without all of
+    that table being shuffled.
     """
     if fits_broadcast(table):
         return table
-    keys = stage(wanted.select(*map(column, as_list(on))).distinct())
-    return lookup_join(table, keys, on, "left_semi") if fits_broadcast(keys) else table
+    keys = stage(wanted.select(_comparable_keys(table, wanted, on)).distinct())
+    return lookup_join(table, keys, on, "left_semi") if fits_broadcast(keys) else BloomFilter.of(keys).possible(table)
 
 
 def attach_by_key(
@@ -128,11 +157,15 @@ def _left_columns_first(joined: DataFrame, left: DataFrame) -> DataFrame:
     return joined.selectExpr(*map(quoted, dict.fromkeys(left.columns + joined.columns)))
 
 
+def _comparable_keys(left: DataFrame, right: DataFrame, on: Names) -> list[Column]:
+    """The keys in the types in which they are compared, since equal keys of different types hash differently."""
+    keys = [column(name) for name in as_list(on)]
+    common = left.select(keys).union(right.select(keys)).schema
+    return [column(field.name).cast(field.dataType).alias(field.name) for field in common]
+
+
 def _key_bucket(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
-    # Equal keys of different types hash differently, so both sides hash the type they are compared in.
-    common = left.select(*map(column, on)).union(right.select(*map(column, on))).schema
-    keys = [column(field.name).cast(field.dataType) for field in common]
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+    return F.pmod(F.xxhash64(*_comparable_keys(left, right, on)), F.lit(KEY_BUCKETS)).cast("int")
 
 
 def _bucket_sizes(df: DataFrame, bucket: Column, weight: str | None = None) -> list[int]:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.datasets import Dataset
 
@@ -20,6 +21,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(df: DataFrame) -> float:
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with a tolerance for the last digits of floats."""
     actual = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)

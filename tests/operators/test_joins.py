@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabsift.operators.joins import attach_by_key, lookup_join, many_to_many_join, narrow_to_keys
 from tabsift.operators.latest import group_max, latest_rows, latest_values, mark_preferred
 from tabsift.runtime import small_table
-from tests.checks import plan_of, rows_of
+from tests.checks import largest_task_share, plan_of, rows_of
 
 JAN, FEB, MAR = (date(2017, month, 1) for month in (1, 2, 3))
 
@@ -22,11 +22,6 @@ def names(spark):
     return spark.range(20_000).selectExpr("id DIV 2 AS k", "STRING(id) AS name")
 
 
-def largest_task_share(df):
-    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_the_result(skewed, names, no_broadcast, how):
     unique = names.where("name % 2 = 0")
