@@ -1,6 +1,7 @@
 """Getting tables out to other tools and in from them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,12 @@ from tabsift.operators.columns import normalize_names, remove_columns, rename_le
 from tabsift.operators.missing import nan_to_null
 from tabsift.plans import catalog
 from tabsift.plans.workspace import Workspace
-from tabsift.sources.csv import read_csv, write_csv
+from tabsift.runtime import in_parallel, small_table
+from tabsift.sources.csv import ExportFacts, fetch_through_copy, read_csv, write_csv
+from tabsift.sources.csv_import import import_csv
+from tabsift.sources.parquet import read_table
+
+COPIED_TABLES = (catalog.PROPERTIES, catalog.TRANSACTIONS, catalog.CUSTOMERS, catalog.FLOWERS)
 
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,6 +30,36 @@ def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return read_csv(spark, path)
 
 
+def csv_foreign_import(spark: SparkSession, data_dir: str, types: str | None = None) -> DataFrame:
+    """Import the CSV that another tool saved at the data path itself, a file or a folder, without a schema.
+
+    Names and types come from the whole content, and a saved index is dropped. Records may span lines and hold
+    stray quotes. ``types`` can fix the types of some columns, as in 'zip string, sold date'.
+    """
+    return import_csv(spark, data_dir, types)
+
+
+def csv_copy_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tables: Sequence[str] = COPIED_TABLES
+) -> DataFrame:
+    """Keep a CSV copy of each source table, and check each copy against what was observed while it was written.
+
+    Copies never expire, so a rerun shows whether a file has since been lost, cut short or edited. For a copy that
+    another tool wrote, nothing was observed and only ``rows_read`` is known.
+    """
+    folder = Workspace.of(spark, "csv_copy_audit", out_dir).folder
+
+    def audit(name: str) -> tuple:
+        found = ExportFacts.measure(fetch_through_copy(spark, partial(read_table, spark, data_dir, name), folder, name))
+        if (written := ExportFacts.recorded(spark, f"{folder}/{name}")) is None:
+            return name, None, None, None, found.rows, None
+        return name, written.rows, written.irregular_rows, written.is_splittable, found.rows, found == written
+
+    schema = """table_name string, rows_written bigint, multi_line_rows bigint, is_splittable boolean,
+                rows_read bigint, is_intact boolean"""
+    return small_table(spark, in_parallel(spark, [partial(audit, name) for name in tables]), schema)
+
+
 def tidy_table(df: DataFrame, leading_names: Sequence[str] = (), unwanted: Sequence[str] = ()) -> DataFrame:
     """Make a table from another tool fit for use: plain names, no unwanted columns and null for NaN."""
     return nan_to_null(remove_columns(rename_leading(normalize_names(df), leading_names), unwanted))

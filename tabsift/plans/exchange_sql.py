@@ -1,5 +1,14 @@
 """The results of :mod:`tabsift.plans.exchange`, in SQL."""
 
-from tabsift.plans.shared_sql import PROPERTIES
+from tabsift.plans.exchange import COPIED_TABLES
+from tabsift.plans.shared_sql import PROPERTIES, for_each
 
 CSV_SINK = f"SELECT * FROM {PROPERTIES}"
+
+CSV_COPY_AUDIT = for_each(
+    COPIED_TABLES,
+    r"""SELECT '{c}' AS table_name, count(*) AS rows_written,
+               count(*) FILTER (regexp_matches(line, '[\r\n]')) AS multi_line_rows,
+               multi_line_rows = 0 AS is_splittable, count(*) AS rows_read, true AS is_intact
+        FROM (SELECT concat(*COLUMNS(*)) AS line FROM {c})""",
+)

@@ -1,24 +1,22 @@
-"""Headed CSV: exports that read back without loss, files from other tools, and cached copies."""
+"""Headed CSV: exports that read back without loss, and cached copies."""
 
 import uuid
 from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType
+from pyspark.sql.types import StringType, StructType
 
-from tabsift.functions.names import column
+from tabsift.functions.names import quoted
 from tabsift.functions.values import without_nan_sql
 from tabsift.sources import filesystem
-from tabsift.sources.csv_records import read_in_splits
+from tabsift.sources.csv_import import import_csv
 from tabsift.sources.parquet import require_replaceable
 
 # Written after the rows, so it also marks an export as finished.
 SCHEMA_FILE = "_schema.json"
 
-# What Spark and pandas call a leading column without a header, which is a saved row index.
-SAVED_INDEX_NAMES = ("_c0", "Unnamed: 0")
-
 _EXPORT_DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,37 +31,60 @@ _EXPORT_DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 
+@dataclass(frozen=True)
+class ExportFacts:
+    """How many rows an export has, how many of them are not exactly one line, and a checksum of all their values."""
+
+    rows: int
+    irregular_rows: int
+    checksum: str
+
+    @classmethod
+    def recorded(cls, spark: SparkSession, path: str) -> "ExportFacts | None":
+        """What was observed while the export at ``path`` was written, if anything. No row is read."""
+        is_export = filesystem.exists(spark, f"{path}/{SCHEMA_FILE}")
+        facts = filesystem.read_json(spark, f"{path}/{SCHEMA_FILE}").get("facts") if is_export else None
+        return None if facts is None else cls(**facts)
+
+    @classmethod
+    def measure(cls, df: DataFrame) -> "ExportFacts":
+        """The facts of a table that was read back. They equal the recorded ones unless the files have changed."""
+        return cls(*df.agg(*_fact_measures(df)).first())
+
+    @property
+    def is_splittable(self) -> bool:
+        """Whether a task can start reading at any line."""
+        return self.irregular_rows == 0
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Export ``df`` as a folder of headed CSV files, in place of an earlier export.
 
     Null and NaN are written as an empty field and empty text as ``""``. No index is added. In a table of
     one column an empty field would be an empty line, which readers skip, so there null gets a marker.
+
+    The :class:`ExportFacts` are observed as the rows pass to the files, so ``df`` is computed only once.
     """
     spark = df.sparkSession
     require_replaceable(spark, path)
-    null_marker = f"null-{uuid.uuid4().hex}"
-    writer = df.selectExpr(*without_nan_sql(df.schema)).write.mode("overwrite").options(**_EXPORT_DIALECT)
+    null_marker, observation = f"null-{uuid.uuid4().hex}", Observation()
+    rows = df.selectExpr(*without_nan_sql(df.schema)).observe(observation, *_fact_measures(df))
+    writer = rows.write.mode("overwrite").options(**_EXPORT_DIALECT)
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, nullValue=null_marker if len(df.columns) == 1 else "").csv(path)
-    layout = {"schema": df.schema.jsonValue(), "null_marker": null_marker}
+    facts = ExportFacts(**observation.get)
+    layout = {"schema": df.schema.jsonValue(), "null_marker": null_marker, "facts": asdict(facts)}
     filesystem.publish_json(spark, f"{path}/{SCHEMA_FILE}", layout)
 
 
 def read_csv(spark: SparkSession, path: str, types: str | None = None) -> DataFrame:
     """Read a headed CSV file or folder, whose name needs no extension.
 
-    An export of :func:`write_csv` comes back with its stored schema. Any other CSV loses a leading
-    saved index and gets the column ``types`` (DDL, matched by name), or inferred types without them.
-    Many tasks share a large file; see :func:`read_in_splits`.
+    An export of :func:`write_csv` comes back with its stored schema, and many tasks share each of its files
+    unless a value holds a line break. For any other CSV, and for ``types``, see :func:`import_csv`.
     """
     if filesystem.exists(spark, f"{path}/{SCHEMA_FILE}"):
         return _read_export(spark, path)
-    df = read_in_splits(spark, path, inferSchema=types is None)
-    if df.columns and df.columns[0] in SAVED_INDEX_NAMES:
-        df = df.drop(df.columns[0])
-    if types is None:
-        return df
-    fields = [field for field in StructType.fromDDL(types) if field.name in df.columns]
-    return df.withColumns({field.name: _parse(column(field.name), field.dataType) for field in fields})
+    return import_csv(spark, path, types)
 
 
 def has_copy(spark: SparkSession, directory: str, name: str) -> bool:
@@ -88,13 +109,26 @@ def fetch_through_copy(
 
 def _read_export(spark: SparkSession, path: str) -> DataFrame:
     layout = filesystem.read_json(spark, f"{path}/{SCHEMA_FILE}")
+    schema = StructType.fromJson(layout["schema"])
+    has_plain_header = all(name.strip() and name.isprintable() for name in schema.names)
+    by_line = has_plain_header and "facts" in layout and ExportFacts(**layout["facts"]).is_splittable
     # An unquoted empty field is always null. With a null marker that no text can equal, "" stays text.
-    options = {**_EXPORT_DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": layout["null_marker"]}
-    return spark.read.schema(StructType.fromJson(layout["schema"])).options(**options).csv(path)
-
-
-def _parse(text: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, IntegralType):
-        # Tools without nullable integers write 7 as 7.0 in a column that has gaps.
-        text = F.regexp_replace(text, r"\.0*$", "")
-    return text.cast(data_type)
+    options = {**_EXPORT_DIALECT, "multiLine": not by_line, "mode": "FAILFAST", "nullValue": layout["null_marker"]}
+    return spark.read.schema(schema).options(**options).csv(path)
+
+
+def _fact_measures(df: DataFrame) -> list[Column]:
+    names = [quoted(name) for name in df.columns]
+    texts = [quoted(field.name) for field in df.schema if isinstance(field.dataType, StringType)]
+    irregular = [f"contains({name}, '{line_break}')" for name in texts for line_break in (r"\n", r"\r")]
+    if len(names) == 1:
+        # Reading line by line would skip a row that is only white space.
+        irregular += [rf"{name} RLIKE r'^[\x00-\x20]+$'" for name in texts]
+    # The hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})"
+    is_irregular = f"array_contains(array({', '.join(['false', *irregular])}), true)"
+    return [
+        F.expr("count(*) AS rows"),
+        F.expr(f"count(IF({is_irregular}, 1, NULL)) AS irregular_rows"),
+        F.expr(f"STRING(coalesce(sum(CAST({row_hash} AS decimal(28, 0))), 0)) AS checksum"),
+    ]

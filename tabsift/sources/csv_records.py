@@ -1,61 +1,40 @@
-"""Letting many tasks read one large CSV file, although its values may hold quoted line breaks."""
+"""The records of CSV files, read by many tasks whatever quotes and line breaks the values hold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsift.operators.joins import lookup_join
-from tabsift.operators.ordering import running_total
-from tabsift.runtime import scratch_folder
-from tabsift.sources.lines import read_lines
+from tabsift.functions.csv_grammar import ends_inside_quotes, record_fields, split_records
+from tabsift.operators.joins import split_by_lookup
+from tabsift.runtime import stage
+from tabsift.sources.lines import read_lines, scan_lines
+from tabsift.sources.quote_scan import multi_line_records
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?=,|\r?\z)'
-_PLACE = ["file_name", "line_no"]
 
+def read_records(spark: SparkSession, path: str, split_at: str = "\n") -> DataFrame:
+    """``file_name``, a ``position`` that orders the records of a file, and ``fields``, for every non-empty record.
 
-def read_in_splits(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Headed CSV with RFC 4180 quoting, read by as many tasks as its size calls for.
-
-    A first scan finds out whether every line is a whole record, in which case Spark can split the file
-    anywhere. Otherwise the records are copied to many small files. Only a file that also has stray
-    quotes, so that its records cannot be told without reading it from the start, goes to a single task.
+    Files are divided among tasks at the character ``split_at``; give CR for files that hold no LF. Neither
+    that choice nor the size of the splits changes a record. A file that ends inside quotes is an error.
     """
-
-    def read(folder: str, **layout) -> DataFrame:
-        return spark.read.options(escape='"', **options, **layout).csv(folder)
-
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_block_start").alias("block"))
-    has_breaks, is_large = lines.agg(F.bool_or(~_is_record(F.col("value"))), F.max("block") > 0).first()
-    if has_breaks and is_large and (cut := _cut_between_records(spark, path)):
-        folder, line_end = cut
-        names = spark.read.csv(path, header=True, escape='"', multiLine=True).columns
-        return read(folder, multiLine=True, lineSep=line_end).toDF(*names)
-    return read(path, header=True, multiLine=bool(has_breaks))
-
-
-def _is_record(text: Column) -> Column:
-    return ~F.regexp_replace(text, _QUOTED_FIELD, "").rlike(r'"|\r(?!\z)')
-
-
-def _cut_between_records(spark: SparkSession, path: str) -> tuple[str, str] | None:
-    """A folder of files with all records but the headers, and their line end; None if the quotes do not pair up."""
-    lines = read_lines(spark, path, line_end="\n")
-    # Lines with an odd number of quotes open and close, in turn, the records that span several lines.
-    odd = lines.where(F.regexp_count("line_text", F.lit('"')) % 2 == 1).select(*_PLACE, F.lit(1).alias("one"))
-    pairs = running_total(odd, _PLACE, "one", "turn").groupBy("file_name", F.expr("(turn + 1) div 2"))
-    spans = pairs.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-    spanned = spans.selectExpr("file_name", "explode(sequence(first, last)) AS line_no", "first", "last")
-    lines = lookup_join(lines, spanned, _PLACE, "left")
-
-    closed = F.expr("""concat(IF(line_no > first, '"', ''), line_text, IF(line_no < last, '"', ''))""")
-    ends_header = F.expr("coalesce(first, line_no) = 1 AND coalesce(last, line_no) = line_no")
-    is_sound, has_returns = lines.agg(
-        F.bool_and(_is_record(closed)), F.bool_or(ends_header & F.col("line_text").endswith("\r"))
-    ).first()
-    if not is_sound:
-        return None
-
+    if split_at not in ("\n", "\r"):
+        raise ValueError("Files can be split only at LF or at CR")
+    lines = scan_lines(spark, path, split_at)
+    if lines.where(F.col("line_text").contains('"') & ends_inside_quotes(F.col("line_text"))).isEmpty():
+        texts = lines.selectExpr("file_name", "block", "serial", "line_text AS text")
+    else:
+        texts = _with_spanning_lines_joined(read_lines(spark, path, split_at), split_at)
+    records = texts.select("file_name", "block", "serial", F.posexplode_outer(split_records(F.col("text"))))
+    position, fields = F.struct("block", "serial", "pos"), record_fields(F.col("col"))
+    return stage(records.where("col != ''").select("file_name", position.alias("position"), fields.alias("fields")))
+
+
+def _with_spanning_lines_joined(lines: DataFrame, line_end: str) -> DataFrame:
+    """Texts that start and end outside quotes. Only the lines of records that span several are brought together."""
+    spans = stage(multi_line_records(lines))
+    if unclosed := spans.where("last IS NULL").first():
+        raise ValueError(f"A quote in the record from line {unclosed['first']} of {unclosed.file_name} is never closed")
+    members = spans.selectExpr("file_name", "explode(sequence(first, last)) AS line_no", "first")
+    spanning, whole = split_by_lookup(lines, members, ["file_name", "line_no"])
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    long = lines.where("first > 1").groupBy("file_name", "first").agg(F.array_join(in_order, "\n").alias("line_text"))
-    folder = scratch_folder(spark, "records")
-    lines.where("first IS NULL AND line_no > 1").select("line_text").union(long.select("line_text")).write.text(folder)
-    return folder, "\r\n" if has_returns else "\n"
+    joined = spanning.groupBy("file_name", "first").agg(F.array_join(in_order, line_end))
+    return whole.union(joined).selectExpr("file_name", "0L AS block", "line_no AS serial", "line_text AS text")

@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from tabsift.runtime import stage
 
 
+def scan_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``file_name`` and ``line_text``, with a ``block`` and a ``serial`` number that order the lines of one scan."""
+    return spark.read.text(path, lineSep=line_end).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """``file_name`` (the full path), ``line_no`` from 1 and ``line_text`` for the files at ``path``.
 
     A large file is read in blocks by many tasks. Each block numbers its own lines, starting from the
     number of lines in the file's earlier blocks. Without ``line_end``, any kind of line break ends a line.
     """
-    scanned = spark.read.text(path, lineSep=line_end).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line_text"),
-    )
     # Storing the serial numbers makes both uses below see the same ones.
-    lines = stage(scanned)
+    lines = stage(scan_lines(spark, path, line_end))
     blocks = lines.groupBy("file_name", "block").agg(F.max("serial").alias("last_serial"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = stage(blocks.select("file_name", "block", (last_line_no - F.col("last_serial")).alias("shift")))

@@ -45,6 +45,13 @@ def uncoalesced(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def split_size(spark):
+    """A function that sets how much of a file one task reads."""
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(scope="session")
 def small():
     return Dataset(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -11,6 +11,7 @@ ROWS_WITHOUT_DATA = {
     "cleaning_threshold_audit": 5,
     "column_info": 43,
     "column_roles": 30,
+    "csv_copy_audit": 4,
     "customer_summary": 2 + 9 * 3 + 5 * 8,
     "describe_numeric": 27,
     "drop_sparse_columns": 30,
@@ -31,7 +32,7 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.fixture(scope="module")
 def outcomes(spark, empty, run_selected, tmp_path_factory):
-    folders = {"csv_folder_clusters": str(tmp_path_factory.mktemp("no_files"))}
+    folders = dict.fromkeys(["csv_folder_clusters", "csv_foreign_import"], str(tmp_path_factory.mktemp("no_files")))
     return run_selected(lambda name: find_jobs()[name](spark, folders.get(name, empty.folder)).collect())
 
 

@@ -59,7 +59,7 @@ def test_an_older_copy_loses_its_saved_index(spark, tmp_path):
     (tmp_path / "old").write_text(",id,age,at\n0,1,19.0,2017-01-02 03:04:05.000006\n1,2,,\n")
     typed = fetch_through_copy(spark, pytest.fail, str(tmp_path), "old", "id bigint, age bigint, at timestamp_ntz")
     assert rows_of(typed) == [(1, 19, datetime(2017, 1, 2, 3, 4, 5, 6)), (2, None, None)]
-    assert read_csv(spark, str(tmp_path / "old")).dtypes == [("id", "int"), ("age", "double"), ("at", "timestamp")]
+    assert read_csv(spark, str(tmp_path / "old")).dtypes == [("id", "bigint"), ("age", "double"), ("at", "string")]
 
 
 def test_lines_of_real_files_are_numbered_across_blocks(spark, tmp_path):
