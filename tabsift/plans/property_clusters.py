@@ -3,12 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsift.functions.values import all_finite, finite
 from tabsift.operators.clustering import KMeans
 from tabsift.operators.clustering.grouped import cluster_within_groups
+from tabsift.operators.clustering.many_centres import with_nearest_centre
+from tabsift.operators.clustering.mixed import MAX_LEVELS, MixedKMeans
+from tabsift.operators.joins import lookup_join
 from tabsift.plans import catalog
+from tabsift.plans.workspace import Workspace
+from tabsift.sources.parquet import write_table, write_tables
 
 CLUSTERS_PER_AREA = 3
 QUICK_LOCATION_CLUSTERS = 8
+COORDINATES = ("latitude", "longitude")
+
+# What tells one kind of home from another.
+HOME_KINDS = 8
+HOME_MEASURES = ("bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "yearbuilt")
+HOME_CATEGORIES = (
+    "fips",
+    "regionidzip",
+    "propertylandusetypeid",
+    "heatingorsystemtypeid",
+    "airconditioningtypeid",
+    "buildingqualitytypeid",
+)
 
 
 def clusters_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +43,51 @@ def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     quick = KMeans(["latitude", "longitude"], max_updates=0)
     fit = quick.fit(catalog.properties(spark, data_dir), QUICK_LOCATION_CLUSTERS)
     return fit.table(spark, prefix="centre_").withColumn("total_points", F.lit(fit.rows).cast("bigint"))
+
+
+def property_mixed_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = HOME_KINDS, max_levels: int = MAX_LEVELS
+) -> DataFrame:
+    """Find kinds of homes by their scaled measures together with an indicator for every county, area and code.
+
+    It stores the ``labelled`` records, the ``centres`` by feature name, a description of the ``clusters`` and
+    ``model.json``. Records whose measures are not all finite take no part and get no cluster.
+    """
+    workspace = Workspace.of(spark, "property_mixed_clusters", out_dir)
+    records = catalog.properties(spark, data_dir).select("id", *HOME_MEASURES, *HOME_CATEGORIES)
+    model = MixedKMeans(HOME_MEASURES, HOME_CATEGORIES, max_levels=max_levels).fit(records, k)
+    model.save(spark, workspace.path("model.json"))
+    labelled = write_table(model.assign(records), workspace.path("labelled"))
+    write_tables({"centres": model.centre_table(spark), "clusters": model.describe(labelled)}, workspace.folder)
+    is_fitted, feature_count = F.isnotnull("cluster"), F.lit(len(model.space.features))
+    return labelled.select(
+        "id", is_fitted.alias("is_fitted"), feature_count.alias("feature_count"), "cluster", "squared_distance"
+    )
+
+
+def nearest_zip_centre(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Place every property at the nearest centre of a postal area, which suggests an area where a record lacks one.
+
+    A centre is the mean location of an area's records. It stores the ``centres``, the ``placed`` records, and
+    as ``effort`` how many distances were measured and how many the triangle inequality saved.
+    """
+    workspace = Workspace.of(spark, "nearest_zip_centre", out_dir)
+    records = catalog.properties(spark, data_dir).select("id", "regionidzip", *COORDINATES)
+    areas = records.where(F.isnotnull("regionidzip") & all_finite(COORDINATES)).groupBy("regionidzip")
+    centres = write_table(areas.agg(*(F.avg(axis).alias(axis) for axis in COORDINATES)), workspace.path("centres"))
+
+    searched = with_nearest_centre(records, centres, COORDINATES, "regionidzip")
+    own_centres = centres.select("regionidzip", F.struct(*COORDINATES).alias("own"))
+    gaps = [finite(axis) - F.col("own")[axis] for axis in COORDINATES]
+    distances = lookup_join(searched, own_centres, "regionidzip", "left").select(
+        "id",
+        "regionidzip",
+        F.col("nearest.label").alias("nearest_zip"),
+        F.sqrt("nearest.squared_distance").alias("nearest_distance"),
+        F.sqrt(sum(gap * gap for gap in gaps)).alias("own_distance"),
+        "nearest.measured",
+    )
+    placed = write_table(distances, workspace.path("placed"))
+    effort = ["sum(measured) AS distances_measured", f"sum({centres.count()} - measured) AS distances_saved"]
+    write_table(placed.selectExpr(*effort), workspace.path("effort"))
+    return placed.drop("measured")
