@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.values import all_finite, finite
 from tabsift.operators import joins
+from tabsift.operators.bloom import MAX_FILTER_BYTES
 from tabsift.operators.latest import group_max, latest_rows, latest_values, mark_preferred
 from tabsift.operators.missing import nan_to_null
 from tabsift.operators.outliers import IQR_MULTIPLIER, drop_outliers, with_upper_outlier_distances
 from tabsift.operators.quantiles import summarize_numbers
+from tabsift.operators.running_distinct import RunningDistinct
 from tabsift.operators.running_profile import RunningProfile
 from tabsift.operators.sketches import approx_fences, approx_quartiles_by
 from tabsift.operators.splitting import DEFAULT_SEED, EXPLORATION_SPLIT, assign_splits
 from tabsift.plans import catalog
 from tabsift.plans.workspace import Workspace
 from tabsift.runtime import small_table
+from tabsift.sources.bucketed import BucketedTables
 
 PERCENT_POINTS = (0, 1, 25, 50, 75, 99, 100)
 AREA_RANK_ERROR = 0.01
@@ -77,14 +80,39 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures from the properties and the transactions side by side, for every parcel that either knows."""
-    records = catalog.properties(spark, data_dir).dropna(subset="parcelid").groupBy("parcelid")
-    sales = catalog.transactions(spark, data_dir).dropna(subset="parcelid").groupBy("parcelid")
-    return joins.attach_by_key(
-        records.agg(F.count("*").alias("record_count"), F.max(finite("taxvaluedollarcnt")).alias("max_tax_value")),
-        sales.agg(F.count("*").alias("transaction_count"), F.avg(finite("logerror")).alias("mean_logerror")),
-        "parcelid",
-        sides=("properties", "predictions"),
-    )
+    figures = _parcel_figures(spark, data_dir)
+    return joins.attach_by_key(*figures.values(), "parcelid", sides=tuple(figures))
+
+
+def parcel_feature_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, renew: Sequence[str] = ()
+) -> DataFrame:
+    """Every transaction with the figures of its parcel, from tables stored in matching buckets and so with no shuffle.
+
+    The first run stores the 'transactions' and the figures from the 'properties' and the 'predictions'. Later
+    runs reuse them, except for those named in ``renew``. Renewing the transactions renews all.
+    """
+    figures = _parcel_figures(spark, data_dir)
+    if unknown := sorted(set(renew) - {"transactions", *figures}):
+        raise ValueError(f"There are no stored tables called {unknown}")
+    store = BucketedTables(spark, Workspace.of(spark, "parcel_feature_store", out_dir).folder)
+    if not store.has_rows() or "transactions" in renew:
+        store.store_rows(nan_to_null(catalog.transactions(spark, data_dir)), "parcelid")
+    for name, per_parcel in figures.items():
+        if name in renew or name not in store.attachments():
+            store.store_attachment(name, per_parcel)
+    return store.attach(list(figures))
+
+
+def delinquent_sales(spark: SparkSession, data_dir: str, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """Every transaction of a parcel whose taxes are overdue, once for each property record that says so.
+
+    Such parcels are a small share of all, yet their number grows with the tables. A Bloom filter of at most
+    ``max_filter_bytes`` keeps the other parcels' transactions out of the shuffle.
+    """
+    overdue = catalog.properties(spark, data_dir).where("taxdelinquencyflag = 'Y'")
+    records = overdue.select("parcelid", "id", "fips", "taxvaluedollarcnt", "taxamount")
+    return nan_to_null(joins.bloom_join(catalog.transactions(spark, data_dir), records, "parcelid", max_filter_bytes))
 
 
 def split_three_way(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -101,13 +129,7 @@ def profile_merge(
     Name any earlier month that has changed in ``reload_months``, as in 2017-03, to replace its summary.
     """
     profile = RunningProfile(spark, Workspace.of(spark, "profile_merge", out_dir).path("summaries"))
-    deliveries = catalog.transactions(spark, data_dir)
-    if (last_month := profile.last_month()) is not None:
-        wanted = F.col("loaded_at") >= last_month
-        for first_day in (date.fromisoformat(f"{month}-01") for month in reload_months):
-            wanted |= (F.col("loaded_at") >= first_day) & (F.col("loaded_at") < F.add_months(F.lit(first_day), 1))
-        deliveries = deliveries.where(wanted)
-    profile.load(deliveries, "loaded_at", "logerror")
+    profile.load(_due_deliveries(spark, data_dir, profile.last_month(), reload_months), "loaded_at", "logerror")
     return profile.read().selectExpr(
         "load_month",
         "month_rows",
@@ -118,3 +140,39 @@ def profile_merge(
         "minimum AS min_logerror",
         "maximum AS max_logerror",
     )
+
+
+def running_distinct_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reload_months: Sequence[str] = ()
+) -> DataFrame:
+    """Keep exact counts of the parcels and transaction dates seen so far up to date from a stored bitmap per month.
+
+    A rerun reads only the last stored month, which may have been incomplete, and the months after it.
+    Name any earlier month that has changed or arrived late in ``reload_months``, as in 2017-03.
+    """
+    seen = RunningDistinct(spark, Workspace.of(spark, "running_distinct_counts", out_dir).path("bitmaps"))
+    deliveries = _due_deliveries(spark, data_dir, seen.last_month(), reload_months)
+    seen.load(deliveries, "loaded_at", ["parcelid", "transactiondate"])
+    return seen.read()
+
+
+def _due_deliveries(spark: SparkSession, data_dir: str, last_month: date | None, reload: Sequence[str]) -> DataFrame:
+    """The transactions loaded from the last stored month on, or in one of the months to ``reload``."""
+    deliveries = catalog.transactions(spark, data_dir)
+    if last_month is None:
+        return deliveries
+    wanted = F.col("loaded_at") >= last_month
+    for first_day in (date.fromisoformat(f"{month}-01") for month in reload):
+        wanted |= (F.col("loaded_at") >= first_day) & (F.col("loaded_at") < F.add_months(F.lit(first_day), 1))
+    return deliveries.where(wanted)
+
+
+def _parcel_figures(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """What the properties and what the transactions say about each parcel."""
+    records = catalog.properties(spark, data_dir).dropna(subset="parcelid").groupBy("parcelid")
+    sales = catalog.transactions(spark, data_dir).dropna(subset="parcelid").groupBy("parcelid")
+    max_tax_value, mean_logerror = F.max(finite("taxvaluedollarcnt")), F.avg(finite("logerror"))
+    return {
+        "properties": records.agg(F.count("*").alias("record_count"), max_tax_value.alias("max_tax_value")),
+        "predictions": sales.agg(F.count("*").alias("transaction_count"), mean_logerror.alias("mean_logerror")),
+    }

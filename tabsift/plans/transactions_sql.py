@@ -1,6 +1,6 @@
 """The results of :mod:`tabsift.plans.transactions`, in SQL."""
 
-from tabsift.plans.shared_sql import TRANSACTIONS, fences, for_each
+from tabsift.plans.shared_sql import PROPERTIES, TRANSACTIONS, fences, for_each
 
 EXACT_QUANTILES = for_each(
     (0, 1, 25, 50, 75, 99, 100),
@@ -42,6 +42,16 @@ FULL JOIN (SELECT parcelid, count(*) AS transaction_count, avg(logerror) FILTER
 WHERE parcelid IS NOT NULL
 """
 
+PARCEL_FEATURE_STORE = f"""
+SELECT t.*, record_count, max_tax_value, transaction_count, mean_logerror
+FROM {TRANSACTIONS} t LEFT JOIN ({ATTACH_BY_KEY}) USING (parcelid)
+"""
+
+DELINQUENT_SALES = f"""
+SELECT t.*, id, fips, taxvaluedollarcnt, taxamount
+FROM {TRANSACTIONS} t JOIN {PROPERTIES} USING (parcelid) WHERE taxdelinquencyflag = 'Y'
+"""
+
 PROFILE_MERGE = f"""
 WITH loads AS (
     SELECT date_trunc('month', loaded_at)::DATE AS loaded, logerror, if(isfinite(logerror), logerror, NULL) AS v
@@ -51,3 +61,12 @@ SELECT load_month, count(*) FILTER (loaded = load_month) AS month_rows, count(*)
        avg(v) AS mean_logerror, stddev_samp(v) AS std_logerror, min(v) AS min_logerror, max(v) AS max_logerror
 FROM (SELECT DISTINCT loaded AS load_month FROM loads) JOIN loads ON loaded <= load_month GROUP BY 1
 """
+
+RUNNING_DISTINCT_COUNTS = for_each(
+    ("parcelid", "transactiondate"),
+    """SELECT load_month, '{c}' AS column_name, count(*) AS month_distinct, count(*) FILTER (is_new) AS new_distinct,
+              (sum(new_distinct) OVER (ORDER BY load_month))::BIGINT AS total_distinct
+       FROM (SELECT load_month, load_month = min(load_month) OVER (PARTITION BY {c}) AS is_new
+             FROM (SELECT DISTINCT date_trunc('month', loaded_at)::DATE AS load_month, {c} FROM predictions_2017))
+       GROUP BY load_month""",
+)

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a few files open at once, writing a folder per split or segment needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # Buckets that were stored sorted are merged as they are, instead of being sorted again for every join.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every column doubles the time spent building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs add no classes of their own, so generated code need not go through a class loader per session.

@@ -11,6 +11,8 @@ from tabsift.plans import (
     flowers_sql,
     points,
     points_sql,
+    property_clusters,
+    property_clusters_sql,
     property_profile,
     property_profile_sql,
     property_quality,
@@ -66,6 +68,10 @@ SPECIFICATIONS = (
     (transactions.latest_per_key, transactions_sql.LATEST_PER_KEY),
     (transactions.attach_by_key, transactions_sql.ATTACH_BY_KEY),
     (transactions.profile_merge, transactions_sql.PROFILE_MERGE),
+    (transactions.parcel_feature_store, transactions_sql.PARCEL_FEATURE_STORE),
+    (transactions.delinquent_sales, transactions_sql.DELINQUENT_SALES),
+    (transactions.running_distinct_counts, transactions_sql.RUNNING_DISTINCT_COUNTS),
+    (property_clusters.nearest_zip_centre, property_clusters_sql.NEAREST_ZIP_CENTRE),
     (customer_preparation.customer_cached_extract, customer_preparation_sql.CUSTOMER_CACHED_EXTRACT),
     (customer_preparation.customer_summary, customer_preparation_sql.CUSTOMER_SUMMARY),
     (customer_preparation.one_hot_append, customer_preparation_sql.ONE_HOT_APPEND),
@@ -85,6 +91,7 @@ SPECIFICATIONS = (
     (points.csv_scan, points_sql.CSV_SCAN),
     (points.csv_infer_types, points_sql.CSV_INFER_TYPES),
     (exchange.csv_sink, exchange_sql.CSV_SINK),
+    (exchange.csv_copy_audit, exchange_sql.CSV_COPY_AUDIT),
     (streams.stream_property_snapshot, streams_sql.STREAM_PROPERTY_SNAPSHOT),
     (streams.stream_null_monitor, streams_sql.STREAM_NULL_MONITOR),
     (streams.stream_outlier_screen, streams_sql.STREAM_OUTLIER_SCREEN),
