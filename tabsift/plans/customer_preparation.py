@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.draws import random_category, random_integer
+from tabsift.operators.alias_table import AliasTable
+from tabsift.operators.columns import select_columns
 from tabsift.operators.encoding import MAX_LEVELS, LevelTable, OneHotEncoder
 from tabsift.operators.missing import nulls_by_column
 from tabsift.operators.outliers import Fences, fence_report
@@ -31,6 +33,7 @@ from tabsift.operators.splitting import (
     assign_splits,
     is_train,
 )
+from tabsift.operators.stratified import STRATUM_SIZE, assign_stratified_splits
 from tabsift.operators.summary import write_summary
 from tabsift.plans import catalog
 from tabsift.plans.workspace import Workspace
@@ -175,6 +178,18 @@ def split_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, in_parallel(spark, [partial(shapes, scheme) for scheme in SPLIT_SCHEMES]))
 
 
+def stratified_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, by: str = "transportation", seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Split the customers three ways so that every value of the label ``by``, however rare, keeps its share in each.
+
+    It stores ``splits``, with a table of all columns per split.
+    """
+    rows = assign_stratified_splits(catalog.customers(spark, data_dir), by, KEY, EXPLORATION_SPLIT, seed)
+    write_table(rows.drop(STRATUM_SIZE), Workspace.of(spark, "stratified_split", out_dir).path("splits"), SPLIT)
+    return select_columns(rows, [KEY, by, STRATUM_SIZE, SPLIT])
+
+
 def random_attributes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw a way of travelling, a group size and a hair colour for every customer, the same on every run."""
     ways, odds = zip(*TRANSPORTATION_ODDS.items(), strict=True)
@@ -187,6 +202,19 @@ def random_attributes(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     )
 
 
+def random_home_areas(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw a postal area for every customer, in proportion to the number of property records in each area.
+
+    A customer gets the same area on every run. If no record has an area, nobody gets one.
+    """
+    customers = catalog.customers(spark, data_dir).select(KEY)
+    areas = catalog.properties(spark, data_dir).select("regionidzip").dropna()
+    if areas.isEmpty():
+        return customers.withColumn("drawn_zip", F.lit(None).cast("bigint"))
+    odds = AliasTable.fit(areas.groupBy("regionidzip").count(), "regionidzip", "count")
+    return odds.draw(customers, KEY, "drawn_zip", seed=seed)
+
+
 def saved_preparation_apply(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, arrived_since: date = date(2017, 10, 1)
 ) -> DataFrame:
