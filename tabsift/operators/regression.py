@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -28,35 +29,60 @@ class LinearModel:
         return sum(terms, F.lit(self.baseline).cast("double"))
 
 
-def fit_linear_models(df: DataFrame, target: str, feature_sets: Sequence[Sequence[str]]) -> list[LinearModel]:
-    """A model with intercept for each set of features, fitted on the rows in which all of them are finite.
+@dataclass(frozen=True, eq=False)
+class Moments:
+    """All that least squares needs to know about some rows. Adding two gives the moments of the rows of both."""
+
+    names: Sequence[str]
+    rows: int
+    means: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    covariances: np.ndarray
+
+    @staticmethod
+    def measures(names: Sequence[str]) -> list[Column]:
+        """The aggregates whose results :meth:`of` takes."""
+        values = [f"DOUBLE({quoted(name)})" for name in names]
+        lists = [[f"{measure}({value})" for value in values] for measure in ("avg", "min", "max")]
+        lists.append([f"covar_pop({first}, {second})" for first, second in combinations_with_replacement(values, 2)])
+        return [F.count("*"), *(F.expr(f"array({', '.join(items)})") for items in lists)]
+
+    @classmethod
+    def of(cls, names: Sequence[str], measured: Sequence) -> "Moments":
+        """The moments of one or more rows."""
+        rows, means, lows, highs, products = measured
+        pairs, covariances = np.triu_indices(len(names)), np.zeros((len(names), len(names)))
+        covariances[pairs] = covariances[pairs[::-1]] = products
+        return cls(names, rows, np.array(means), np.array(lows), np.array(highs), covariances)
 
-    Constant features get no slope, and features that determine each other share theirs.
-    """
+    def __add__(self, other: "Moments") -> "Moments":
+        rows, gap = self.rows + other.rows, other.means - self.means
+        own_share, share = self.rows / rows, other.rows / rows
+        covariances = own_share * self.covariances + share * other.covariances + own_share * share * np.outer(gap, gap)
+        lows, highs = np.minimum(self.lows, other.lows), np.maximum(self.highs, other.highs)
+        return Moments(self.names, rows, self.means + share * gap, lows, highs, covariances)
+
+    def fit(self, target: str, features: Sequence[str]) -> LinearModel:
+        """The model with intercept. Constant features get no slope, and those that determine each other share one."""
+        goal = self.names.index(target)
+        used = [place for place in map(self.names.index, features) if self.lows[place] < self.highs[place]]
+        spreads = np.sqrt(self.covariances[used, used])
+        correlations = self.covariances[np.ix_(used, used)] / np.outer(spreads, spreads)
+        slopes = np.linalg.pinv(correlations, RANK_TOLERANCE) @ (self.covariances[goal, used] / spreads) / spreads
+        kept = [self.names[place] for place in used]
+        means = dict(zip(kept, self.means[used].tolist()))
+        return LinearModel(float(self.means[goal]), means, dict(zip(kept, slopes.tolist())))
+
+
+def fit_linear_models(df: DataFrame, target: str, feature_sets: Sequence[Sequence[str]]) -> list[LinearModel]:
+    """A model for each set of features, fitted on the rows in which all of them are finite; see :meth:`Moments.fit`."""
     names = require_columns(df, dict.fromkeys([target, *(name for features in feature_sets for name in features)]))
-    values = [f"DOUBLE({quoted(name)})" for name in names]
-    pairs = np.triu_indices(len(names))
-    measures = [
-        [f"avg({value})" for value in values],
-        [f"min({value}) < max({value})" for value in values],
-        [f"covar_pop({values[first]}, {values[second]})" for first, second in zip(*pairs)],
-    ]
-    arrays = [f"array({', '.join(measure)})" for measure in measures]
-    means, varies, products = df.where(all_finite(names)).selectExpr(*arrays).first()
-    if means[0] is None:
+    measured = df.where(all_finite(names)).agg(*Moments.measures(names)).first()
+    if not measured[0]:
         return [LinearModel(None, {}, {})] * len(feature_sets)
-    covariances = np.zeros((len(names), len(names)))
-    covariances[pairs] = covariances[pairs[::-1]] = products
-
-    def solve(features: Sequence[str]) -> LinearModel:
-        used = [place for place in map(names.index, features) if varies[place]]
-        spreads = np.sqrt(covariances[used, used])
-        correlations = covariances[np.ix_(used, used)] / np.outer(spreads, spreads)
-        slopes = np.linalg.pinv(correlations, RANK_TOLERANCE) @ (covariances[0, used] / spreads) / spreads
-        kept = [names[place] for place in used]
-        return LinearModel(means[0], {names[place]: means[place] for place in used}, dict(zip(kept, slopes.tolist())))
-
-    return [solve(features) for features in feature_sets]
+    moments = Moments.of(names, measured)
+    return [moments.fit(target, features) for features in feature_sets]
 
 
 def root_mean_squared_errors(df: DataFrame, target: str, predictions: Names, by: Names) -> DataFrame:

@@ -10,6 +10,9 @@ from tabsift.functions.values import all_finite
 from tabsift.operators.cleaning_audit import CleaningOutcome, Thresholds, audit_cleaning
 from tabsift.operators.clustering import KMeans
 from tabsift.operators.correlation import correlations
+from tabsift.operators.learning_curve import FOLDS, learning_curve, mean_over_folds
+from tabsift.operators.level_contrasts import contrast_levels
+from tabsift.operators.recipes import clean_table
 from tabsift.operators.regression import fit_linear_models, root_mean_squared_errors
 from tabsift.operators.scaling import MinMaxScaler
 from tabsift.operators.splitting import EXPLORATION_SPLIT, SPLIT, assign_splits, is_train
@@ -23,6 +26,7 @@ from tabsift.sources.parquet import write_table
 ERROR = "logerror"
 HOME_FEATURES = ("bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt")
 CORRELATED_MEASURES = (ERROR, *catalog.MAIN_MEASURES)
+CONTRASTED_COLUMNS = ("fips", "regionidzip", "buildingqualitytypeid", "propertycountylandusecode", "heating", "ac_type")
 # Multiplier, column share and row share of the settings that are compared by default.
 AUDITED_SETTINGS = ((1.5, 0.5, 0.75), (1.5, 0.6, 0.8), (1.5, 0.75, 0.75), (3, 0.5, 0.75), (3, 0.6, 0.8))
 
@@ -54,6 +58,34 @@ def property_error_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored
 
 
+def property_learning_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = FOLDS
+) -> DataFrame:
+    """Show by cross-validation whether more training rows would improve the linear model of the estimate error.
+
+    The cleaned properties form consecutive folds by id. It stores the ``curve``, the means over the folds.
+    """
+    workspace = Workspace.of(spark, "property_learning_curve", out_dir)
+    with cached(property_snapshot(spark, data_dir, workspace.root)) as snapshot:
+        rows = clean_snapshot(snapshot).rows
+        trials = learning_curve(rows, ERROR, [*HOME_FEATURES, *LOCATION_FEATURES], ["id", ERROR], folds)
+    write_table(mean_over_folds(trials), workspace.path("curve"))
+    return trials
+
+
+def property_error_drivers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, columns: Sequence[str] = CONTRASTED_COLUMNS
+) -> DataFrame:
+    """Find the counties, postal areas and kinds of cleaned property whose estimate error differs from the rest.
+
+    Each value gets Welch's t-test, and the p-values are adjusted for the number of tests.
+    """
+    root = Workspace.of(spark, "property_error_drivers", out_dir).root
+    with cached(property_snapshot(spark, data_dir, root)) as snapshot:
+        contrasts = contrast_levels(clean_table(snapshot, ERROR).rows, columns, ERROR)
+    return contrasts.withColumnsRenamed({"mean": "mean_logerror", "rest_mean": "rest_mean_logerror"})
+
+
 def property_correlations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, measures: Sequence[str] = CORRELATED_MEASURES
 ) -> DataFrame:
