@@ -10,7 +10,7 @@ so flows are summed while they stream past, and a node with very many edges simp
 What is frequent is then compacted: a chain of edges that always occur together becomes one path.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -87,19 +87,33 @@ def _weighted_edges(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[p
         words, groups = split.flatten().filter(is_word).dictionary_encode(), docs["group"].dictionary_encode()
         piece = split.value_parent_indices().filter(is_word).to_numpy()
 
-        vocabulary = pa.concat_arrays([words.dictionary, pa.array([""], words.dictionary.type)])
-        codes, empty = words.indices.to_numpy(), np.int32(len(words.dictionary))
+        # Words are numbered in their sort order, from 0 for the empty word. The edges then leave in sorted runs,
+        # which compress well and which the sort after the shuffle only has to merge.
+        vocabulary = pa.concat_arrays([pa.array([""], words.dictionary.type), words.dictionary.sort()])
+        codes = pc.index_in(words.dictionary, vocabulary).take(words.indices).to_numpy()
         words_left = np.cumsum(np.bincount(piece))[piece] - np.arange(len(piece))
-        places = {f"word{n}": np.where(words_left > n, np.roll(codes, -n), empty) for n in range(order)}
-        occurrences = pa.table({**places, "group": groups.indices.take(pieces.value_parent_indices()).take(piece)})
-        # Edges that start alike compress better in the shuffle when they are neighbours.
-        edges = _grouped(occurrences, occurrences.column_names, ([], "count_all")).sort_by("word0")
-        spelled = [vocabulary.take(edges[place]) for place in places]
+        places = [np.where(words_left > shift, np.roll(codes, -shift), 0) for shift in range(order)]
+        group = groups.indices.take(pieces.value_parent_indices()).to_numpy()[piece]
+        edges, counts = _distinct_rows([*places, group])
+        spelled = [vocabulary.take(place[edges]) for place in places]
         phrases = pc.binary_join_element_wise(*spelled, pa.scalar(" ", vocabulary.type))
-        result = {"phrase": phrases, "group": groups.dictionary.take(edges["group"]), "count": edges["count"]}
+        result = {"phrase": phrases, "group": groups.dictionary.take(group[edges]), "count": counts}
         yield from pa.table(result).to_batches(max_chunksize=100_000)
 
 
+def _distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct row of some columns of codes, in ascending order: one place of it, and how many it has."""
+    keys = np.zeros(len(columns[0]), np.int64)
+    for codes in columns:
+        base = int(codes.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * base >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * base + codes
+    in_order = keys.argsort()
+    firsts = np.flatnonzero(np.diff(keys[in_order], prepend=-1))
+    return in_order[firsts], np.diff(firsts, append=len(keys))
+
+
 def _flows(batches: Iterator[pa.RecordBatch], order: int, min_count: int) -> Iterator[pa.RecordBatch]:
     """From sorted edges, the weight of each edge and the flow out of each of its beginnings.
 
@@ -109,7 +123,8 @@ def _flows(batches: Iterator[pa.RecordBatch], order: int, min_count: int) -> Ite
     for batch in filter(len, batches):
         level, borders = pa.table(batch), [batch["phrase"][end].as_py().split(" ") for end in (0, -1)]
         for length in range(order, -1, -1):
-            level = _grouped(level, ["group", "phrase"], ("count", "sum"))
+            sums = level.group_by(["group", "phrase"], use_threads=False).aggregate([("count", "sum")])
+            level = sums.rename_columns(["group", "phrase", "count"])
             phrases = level["phrase"]
             is_open = pc.is_in(phrases, pa.array([" ".join(words[:length]) for words in borders], phrases.type))
             is_wanted = pc.or_(pc.greater_equal(level["count"], min_count), is_open)
@@ -124,10 +139,6 @@ def _without_last_word(phrases: pa.ChunkedArray, length: int) -> pa.Array:
     return pc.list_element(pc.split_pattern(phrases, " ", max_splits=1, reverse=True), 0)
 
 
-def _grouped(table: pa.Table, keys: list[str], measure: tuple) -> pa.Table:
-    return table.group_by(keys, use_threads=False).aggregate([measure]).rename_columns([*keys, "count"])
-
-
 def _inner_nodes(counts: DataFrame, order: int) -> DataFrame:
     """The nodes whose whole flow comes by one edge, ``entering``, and goes on by one, ``leaving``."""
     edge = F.struct("count", "phrase")

@@ -11,7 +11,7 @@ from tabsift.llm.phrase_graph import PhraseGraph
 from tabsift.runtime import small_table
 from tests.checks import assert_matches_sql
 from tests.datasets import Dataset
-from tests.llm.corpus import ODD_ROWS, with_extra_columns
+from tests.llm.corpus import ODD_ROWS, prose, with_extra_columns
 
 TEXTS = "lang string, text string"
 
@@ -95,6 +95,12 @@ def test_paths_end_where_texts_branch_begin_or_end(spark):
     assert graph.phrase_counts().where("phrase LIKE 'w%' AND count = 2").count() == 1500 + 1499 + 1498
 
 
+def test_long_edges_over_a_large_vocabulary_are_told_apart(spark):
+    pieces = [prose(seed, 9) for seed in range(300)]
+    graph = CollocationMiner(9, min_count=1).graph(small_table(spark, [("en", ". ".join(pieces))], TEXTS))
+    assert sorted(row.first_edge for row in graph.paths.collect()) == sorted(pieces)
+
+
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     uses, left, right = 4 * 10**12, 4 * 10**12 + 1, 8 * 10**12
     counts = [("en", "a b", 2, uses), ("en", "a", 1, left), ("en", "b", 1, right), ("en", "", 0, 10**14)]
