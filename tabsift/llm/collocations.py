@@ -6,19 +6,18 @@ neither part ever occurs without the other. A phrase is as strong as its weakest
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import column
 from tabsift.llm.phrase_graph import PhraseGraph
 from tabsift.llm.text import text_of
 from tabsift.operators.joins import lookup_join
+from tabsift.operators.ordering import running_total
 from tabsift.runtime import stage
 
 UNKNOWN_LANGUAGE = "und"
 FULL_SCORE = 1_000_000
-# The phrases of a language first compete in so many heats, so that no task ranks all of them.
-HEATS = 256
 
 
 @dataclass(frozen=True)
@@ -48,12 +47,10 @@ class CollocationMiner:
         """
         counts = stage(self.graph(docs, text, lang).phrase_counts())
         scored = _with_weakest_cut(self._unabsorbed(counts.where("length >= 2")), counts)
-        heat = F.pmod(F.xxhash64("phrase"), F.lit(HEATS))
-        ranked = self._best(self._best(scored, heat))
+        ranked = _ranked(scored).where(F.col("rank") <= self.top)
         totals = counts.where("length = 0").select("group", F.col("count").alias("n"))
-        return lookup_join(ranked, totals, "group").selectExpr(
-            "group AS lang", "BIGINT(rank) AS rank", "phrase", "count AS a", "l", "r", "n", "score"
-        )
+        report = ("group AS lang", "rank", "phrase", "count AS a", "l", "r", "n", "score")
+        return lookup_join(ranked, totals, "group").selectExpr(*report)
 
     def graph(self, docs: DataFrame, text: str = "text", lang: str = "lang") -> PhraseGraph:
         """The graph behind :meth:`mine`, with a group per language."""
@@ -72,9 +69,13 @@ class CollocationMiner:
         stands_alone = F.isnull("longer") | (100 * F.col("longer") < self.absorbing_percent * F.col("count"))
         return compared.where(stands_alone).drop("longer")
 
-    def _best(self, scored: DataFrame, *within: Column) -> DataFrame:
-        order = Window.partitionBy("group", *within).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.top)
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Add the ``rank`` in each group. A window would sort all phrases of a language in one task."""
+    keyed = stage(scored.selectExpr("*", "-score AS by_score", "-count AS by_count", "1 AS one"))
+    placed = running_total(keyed, ["group", "by_score", "by_count", "phrase"], "one", "place")
+    ends = running_total(keyed.groupBy("group").agg(F.count("*").alias("size")), "group", "size", "end")
+    return lookup_join(placed, ends, "group").withColumn("rank", F.expr("place - (end - size)"))
 
 
 def _with_weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:
