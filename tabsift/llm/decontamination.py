@@ -9,6 +9,8 @@ item, such as a question copied without its answers.
 
 An edit breaks at most two pairs of neighbouring words. Counting the pairs that a text lacks therefore rules
 out, without loss, the many items that share nothing with it but a stock phrase.
+
+A typo costs a whole word, so items are also cut and checked in the same way as sequences of characters.
 """
 
 import re
@@ -22,6 +24,7 @@ from functools import cached_property, reduce
 from itertools import accumulate, compress, count, pairwise
 from typing import NamedTuple
 
+import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +34,21 @@ from tabsift.operators.joins import lookup_join
 from tabsift.operators.ordering import running_total
 from tabsift.runtime import stage
 
-_PUNCTUATION = re.compile(r"[^\w\s]+")
+# A match of an item with fewer words is reported, but may be chance, so by default it condemns no document.
+MIN_ITEM_WORDS = 3
+
+_PUNCTUATION = re.compile(r"[^\w\s+*/=<>^%-]+")
+_OPERATOR = re.compile(r"[+*/=<>^%-]")
+_HYPHEN = re.compile(r"-(?<=[^\W\d]-)(?=[^\W\d])")
 _UNSPACED = re.compile(f"[{UNSPACED_SCRIPTS}]")
 
 
 def comparable_words(text: str) -> tuple[str, ...]:
-    """The words of ``text``, without regard to case, punctuation, spacing and Unicode form."""
+    """The words and arithmetic signs of ``text``, without regard to case, punctuation, spacing and Unicode form."""
     if not text.isascii():
         text = _UNSPACED.sub(r" \g<0> ", unicodedata.normalize("NFKC", text))
-    return tuple(_PUNCTUATION.sub(" ", text.casefold().replace("_", " ")).split())
+    spaced = _OPERATOR.sub(r" \g<0> ", _HYPHEN.sub(" ", text.casefold().replace("_", " ")))
+    return tuple(_PUNCTUATION.sub(" ", spaced).split())
 
 
 def closest_passage(pattern: Sequence[str], text: Sequence[str]) -> tuple[int, int]:
@@ -75,28 +84,33 @@ class Stretch(NamedTuple):
 class EditBudget:
     """How far a passage may differ from an item: by ``error_rate`` of its words, but ``min_words`` must be left.
 
-    Items of fewer than ``min_words`` words occur by chance and are not searched for. Of a longer item,
-    an excerpt of ``excerpt_words`` words counts under the same rule; with None, only whole items do.
+    In a shorter item, no word may be edited. Of a long item, an excerpt of ``excerpt_words`` words counts
+    under the same rule; with None, only whole items do. A whole item also counts with ``typo_rate`` of its
+    characters edited, however many words that touches.
     """
 
     error_rate: float = 0.2
     min_words: int = 5
     excerpt_words: int | None = 30
+    typo_rate: float = 0.06
 
     def __post_init__(self):
-        if not 0 <= self.error_rate < 1 or self.min_words < 1:
-            raise ValueError("error_rate must lie in [0, 1) and min_words must be positive")
+        if not (0 <= self.error_rate < 1 and 0 <= self.typo_rate < 1) or self.min_words < 1:
+            raise ValueError("error_rate and typo_rate must lie in [0, 1) and min_words must be positive")
         if self.excerpt_words is not None and self.excerpt_words < self.min_words:
             raise ValueError("excerpt_words must be at least min_words")
 
     def edits(self, words: int) -> int:
-        """The word edits allowed in an item of this length; negative if it is too short."""
-        return min(int(self.error_rate * words), words - self.min_words)
+        """The word edits allowed in an item of this length."""
+        return max(0, min(int(self.error_rate * words), words - self.min_words))
+
+    def typos(self, characters: int) -> int:
+        """The character edits allowed in an item of this length."""
+        return int(self.typo_rate * characters)
 
     def cuts(self, words: int) -> list[int]:
-        """The bounds of the pieces of an item of this length; none if it is too short."""
-        pieces = self.edits(words) + 1
-        return [words * piece // pieces for piece in range(pieces + 1)] if pieces > 0 else []
+        """The bounds of the pieces of an item of this length; none if it is empty."""
+        return _even_cuts(words, self.edits(words) + 1) if words else []
 
     def excerpts(self, words: int) -> Iterator[Stretch]:
         """From each piece of an item of this length on, the fewest pieces that make up ``excerpt_words`` words."""
@@ -114,8 +128,8 @@ class PieceIndex:
         self._items, self._budget = items, budget
 
     def matches(self, text: str) -> list[tuple]:
-        """For each item that ``text`` holds: its id, the distance, where the passage ends, and if it is an excerpt."""
-        words, found = comparable_words(text), []
+        """Per item that ``text`` holds: its id, the word edits, where it ends, if it is an excerpt, and its words."""
+        words, found = comparable_words(text), {}
         hits_by_item = self._piece_hits(words)
         pairs = set(pairwise(words)) if hits_by_item else set()
         for item, hits in hits_by_item.items():
@@ -125,8 +139,27 @@ class PieceIndex:
             for is_excerpt, stretches in ((False, whole), (True, self._budget.excerpts(len(pattern)))):
                 possible = (part for part in stretches if lacking[part.high - 1] - lacking[part.low] <= 2 * part.edits)
                 if passages := [passage for part in possible for passage in _verified(pattern, part, words, hits)]:
-                    found.append((self._items[item][0], *min(passages), is_excerpt))
+                    found[item] = (*min(passages), is_excerpt)
                     break
+        found |= self._mistyped(words, skip={item for item, (*_, is_excerpt) in found.items() if not is_excerpt})
+        return [(self._items[item][0], *match, len(self._patterns[item])) for item, match in found.items()]
+
+    def _mistyped(self, words: tuple[str, ...], skip: set[int]) -> dict[int, tuple[int, int, bool]]:
+        """The whole items that are within their budget of character edits, but for those to ``skip``."""
+        line, positions, hits, found = " ".join(words), defaultdict(list), defaultdict(dict), {}
+        for last, (piece, _) in self._spelled_pieces.iter(line) if len(self._spelled_pieces) else ():
+            positions[piece].append(last + 1 - len(piece))
+        for piece, places in positions.items():
+            for item, low in self._spelled_pieces.get(piece)[1]:
+                hits[item][low] = places
+        for item in hits.keys() - skip:
+            pattern, spelled = self._patterns[item], " ".join(self._patterns[item])
+            whole = Stretch(0, len(spelled), self._budget.typos(len(spelled)))
+            starts = _plausible_starts(spelled, whole.edits, line, hits[item])
+            if starts and (passages := list(_verified(spelled, whole, line, {0: starts}))):
+                end = line.count(" ", 0, min(passages)[1]) + 1
+                distance, _ = closest_passage(pattern, words[max(0, end - 2 * len(pattern)) : end])
+                found[item] = (distance, end, False)
         return found
 
     def _piece_hits(self, words: tuple[str, ...]) -> dict[int, dict[int, list[int]]]:
@@ -156,6 +189,19 @@ class PieceIndex:
                 owners[pattern[low:high]].append((item, low))
         return owners
 
+    @cached_property
+    def _spelled_pieces(self) -> ahocorasick.Automaton:
+        """Finds the pieces of characters, each with the items that have it and where it starts in them."""
+        owners, automaton = defaultdict(list), ahocorasick.Automaton()
+        for item, spelled in enumerate(map(" ".join, self._patterns)):
+            if typos := self._budget.typos(len(spelled)):
+                for low, high in pairwise(_even_cuts(len(spelled), typos + 1)):
+                    owners[spelled[low:high]].append((item, low))
+        for piece, places in owners.items():
+            automaton.add_word(piece, (piece, places))
+        automaton.make_automaton()
+        return automaton
+
     @cached_property
     def _lengths_by_lead(self) -> tuple[int, dict[tuple[str, ...], list[int]]]:
         """The length of the shortest piece, and the lengths of the pieces by that many of their leading words."""
@@ -178,9 +224,10 @@ def with_benchmark_matches(
     output: str = "matches",
     max_index_chars: int = 8_000_000,
 ) -> DataFrame:
-    """Add ``output``: the ``(item_id, distance, end_word, is_excerpt)`` of every item that the text holds, by item.
+    """Add ``output``: ``(item_id, distance, end_word, is_excerpt, item_words)`` of every item in the text, by item.
 
-    An excerpt is reported only where the text does not hold the whole item.
+    Every item that has a word is searched for. ``distance`` counts word edits, also for a passage that was found
+    by its characters. An excerpt is reported only where the text does not hold the whole item.
 
     Null and empty texts hold no item; null and empty items are in no text. A repeated item counts once,
     and of equally close passages the first. Texts of any length are searched whole, and repeated rows each.
@@ -191,11 +238,11 @@ def with_benchmark_matches(
     """
     items = benchmark.select(column(item_key).alias("id"), text_of(item_text).alias("text")).distinct()
     id_type = items.schema["id"].dataType.simpleString()
-    result_type = f"array<struct<item_id: {id_type}, distance: int, end_word: int, is_excerpt: boolean>>"
+    fields = f"item_id: {id_type}, distance: int, end_word: int, is_excerpt: boolean, item_words: int"
 
     def matches_in(block: DataFrame) -> Column:
         index = PieceIndex([(row.id, row.text) for row in block.collect()], budget)
-        return each_text(index.matches, result_type)(text_of(text))
+        return each_text(index.matches, f"array<struct<{fields}>>")(text_of(text))
 
     *earlier_blocks, last_block = _blocks(items, max_index_chars)
     if not earlier_blocks:
@@ -210,11 +257,29 @@ def with_benchmark_matches(
     return joined.withColumn(output, F.sort_array(every_match)).drop(digest, earlier)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, budget: EditBudget = EditBudget(), **options) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item. ``options`` are those of :func:`with_benchmark_matches`."""
+def is_contaminated(matches: Column, min_item_words: int = MIN_ITEM_WORDS) -> Column:
+    """Whether one of the ``matches`` is of an item with at least ``min_item_words`` words."""
+    return F.exists(matches, lambda match: match["item_words"] >= min_item_words)
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    budget: EditBudget = EditBudget(),
+    min_item_words: int = MIN_ITEM_WORDS,
+    **options,
+) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item of ``min_item_words`` words or more.
+
+    ``options`` are those of :func:`with_benchmark_matches`.
+    """
     matches = free_name("matches", docs)
     searched = with_benchmark_matches(docs, benchmark, budget, output=matches, **options)
-    return searched.where(F.size(matches) == 0).drop(matches)
+    return searched.where(~is_contaminated(F.col(matches), min_item_words)).drop(matches)
+
+
+def _even_cuts(length: int, pieces: int) -> list[int]:
+    return [length * piece // pieces for piece in range(pieces + 1)]
 
 
 def _blocks(items: DataFrame, max_chars: int) -> list[DataFrame]:
@@ -226,6 +291,17 @@ def _blocks(items: DataFrame, max_chars: int) -> list[DataFrame]:
     return [placed.where(F.col("end").between(start + 1, start + max_chars)) for start in range(0, total, max_chars)]
 
 
+def _plausible_starts(item: str, typos: int, line: str, hits: Mapping[int, list[int]]) -> list[int]:
+    """Where the hits put the item. Each half of a piece that is not near its place there would cost a typo."""
+    halves = [(low, item[low:high]) for low, high in pairwise(_even_cuts(len(item), 2 * typos + 2))]
+
+    def is_plausible(start: int) -> bool:
+        places = ((half, start + low) for low, half in halves)
+        return sum(half not in line[max(0, at - typos) : at + len(half) + typos] for half, at in places) <= typos
+
+    return list(filter(is_plausible, {position - low for low, positions in hits.items() for position in positions}))
+
+
 def _verified(
     item: Sequence[str], stretch: Stretch, words: Sequence[str], hits: Mapping[int, list[int]]
 ) -> Iterator[tuple[int, int]]:

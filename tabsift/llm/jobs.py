@@ -1,11 +1,13 @@
-"""Ready-made jobs on the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
+"""Ready-made jobs on the tables documents, labels, benchmark, pages, conversations and files."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.llm.chat import ChatFormatter
 from tabsift.llm.collocations import CollocationMiner
-from tabsift.llm.decontamination import with_benchmark_matches
+from tabsift.llm.decontamination import MIN_ITEM_WORDS, is_contaminated, with_benchmark_matches
+from tabsift.llm.fingerprints import BottomK
+from tabsift.llm.licenses import scan_licenses
 from tabsift.llm.mixing import mix_sources
 from tabsift.llm.periodic_runs import RunFinder
 from tabsift.llm.pii import CERTAIN_KINDS, SpanClassifier
@@ -29,21 +31,34 @@ FOLDS = 5
 CLOSEST_FIRST = ("is_excerpt", "distance", "item_id")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents hold a benchmark item or a long excerpt of one, up to a fifth of its words edited.
+def benchmark_contamination(spark: SparkSession, data_dir: str, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """Which documents hold a benchmark item or a long excerpt of one, despite edited words or typos.
 
+    ``n_items`` counts items of any length, but only those of ``min_item_words`` words make a document ``contaminated``.
     ``item_id``, ``distance`` and ``is_excerpt`` describe the closest match, whole items before excerpts.
     """
     documents, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     closest = F.array_min(F.transform("matches", lambda match: F.struct(*(match[name] for name in CLOSEST_FIRST))))
     return with_benchmark_matches(documents, benchmark).select(
         "doc_id",
-        (F.size("matches") > 0).alias("contaminated"),
+        is_contaminated(F.col("matches"), min_item_words).alias("contaminated"),
         F.size("matches").alias("n_items"),
         *(closest[name].alias(name) for name in reversed(CLOSEST_FIRST)),
     )
 
 
+def file_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each row of the table ``files`` (file_id, repository, path, text) states or inherits."""
+    return scan_licenses(read_table(spark, data_dir, "files"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str, k: int = BottomK.k) -> DataFrame:
+    """The bottom-k ``sketch`` of every document, and its estimated number of ``distinct_shingles``."""
+    sketches = BottomK(k)
+    sketched = sketches.with_sketches(read_table(spark, data_dir, "documents"))
+    return sketched.select("doc_id", "sketch", sketches.distinct_shingles(F.col("sketch")).alias("distinct_shingles"))
+
+
 def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with none used more than three times."""
     return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, seed=seed).usage()

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from tabsift.llm.decontamination import (
     with_benchmark_matches,
 )
 from tabsift.runtime import small_table
+from tabsift.sources.parquet import read_table
 from tests.checks import plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
@@ -45,12 +48,24 @@ def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
 
 
 def plain_match(item, text, budget):
-    whole = [(0, len(item), budget.edits(len(item)))]
-    for is_excerpt, stretches in ((False, whole), (True, budget.excerpts(len(item)))):
-        measured = [(table_distance(item[low:high], text), edits) for low, high, edits in stretches]
-        if close := [passage for passage, edits in measured if passage[0] <= edits]:
-            return (*min(close), is_excerpt)
-    return None
+    distance, end = table_distance(item, text)
+    if distance <= budget.edits(len(item)):
+        return distance, end, False, len(item)
+    spelled, line = " ".join(item), " ".join(text)
+    typos, end = table_distance(spelled, line)
+    if 0 < budget.typos(len(spelled)) >= typos:
+        end = line[:end].count(" ") + 1
+        return table_distance(item, text[:end][-2 * len(item) :])[0], end, False, len(item)
+    measured = [(table_distance(item[low:high], text), edits) for low, high, edits in budget.excerpts(len(item))]
+    close = [passage for passage, edits in measured if passage[0] <= edits]
+    return (*min(close), True, len(item)) if close else None
+
+
+def with_typos(text, share, seed):
+    draw, characters = random.Random(seed), list(text)
+    for place in draw.sample(range(len(text)), int(share * len(text))):
+        characters[place] = draw.choice(["", "x", characters[place] + "x"])
+    return "".join(characters)
 
 
 @settings(max_examples=600)
@@ -67,7 +82,7 @@ def test_a_long_excerpt_is_found_wherever_it_starts_and_a_short_one_never(length
     index, whole_only = (PieceIndex([(1, " ".join(item))], EditBudget(excerpt_words=n)) for n in (30, None))
     for start in range(length - 29):
         long, short = (f"{prose(0)} {' '.join(item[start : start + words])} {prose(1)}" for words in (30, 20))
-        assert [(key, is_excerpt) for key, _, _, is_excerpt in index.matches(long)] == [(1, True)]
+        assert [(key, is_excerpt) for key, _, _, is_excerpt, _ in index.matches(long)] == [(1, True)]
         assert index.matches(short) == whole_only.matches(long) == []
 
 
@@ -91,11 +106,11 @@ def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark, max_i
     table = documents(spark, enumerate(texts))
     found = with_benchmark_matches(table, benchmark(spark), max_index_chars=max_index_chars)
     assert [row[1] for row in rows_of(found.select("doc_id", "matches"))] == [
-        [(0, 0, 80, False)],
-        [(1, 0, 20, False)],
-        [(2, 4, 20, False)],
+        [(0, 0, 80, False, 20)],
+        [(1, 0, 20, False, 20)],
+        [(2, 4, 20, False, 20)],
         [],
-        [(0, 0, 200_040, False), (3, 0, 200_020, False)],
+        [(0, 0, 200_040, False, 20), (3, 0, 200_020, False, 20)],
         [],
     ]
 
@@ -126,5 +141,38 @@ def test_a_phrase_that_many_items_share_does_not_make_each_of_them_a_candidate(m
         return closest_passage(pattern, text)
 
     monkeypatch.setattr("tabsift.llm.decontamination.closest_passage", counted)
-    assert PieceIndex(items, EditBudget()).matches(quiz) == [(7, 0, 201 * 28, False)]
+    assert PieceIndex(items, EditBudget()).matches(quiz) == [(7, 0, 201 * 28, False, 28)]
     assert len(measured) == 1
+
+
+def test_typos_are_found_exactly_up_to_their_budget():
+    outcomes = set()
+    for seed in range(150):
+        item = prose(seed, 3 + seed % 20)
+        text = f"{prose(-seed, 5)} {with_typos(item, 0.04 + seed % 5 / 100, seed)} {prose(-seed, 2)}"
+        match = plain_match(item.split(), text.split(), EditBudget())
+        assert PieceIndex([(1, item)], EditBudget()).matches(text) == ([(1, *match)] if match else [])
+        outcomes.add(match and match[0] > EditBudget().edits(len(item.split())))
+    assert outcomes == {None, False, True}
+
+
+def test_nearly_all_given_items_are_found_with_a_twentieth_of_their_characters_edited(spark, medium):
+    items = read_table(spark, medium.folder, "benchmark").collect()
+    index = PieceIndex(items, EditBudget())
+    found = [key for key, text in items for match in index.matches(with_typos(text, 0.05, key)) if match[0] == key]
+    assert len(found) >= 0.95 * len(items)
+
+
+def test_arithmetic_signs_count_but_hyphens_and_spacing_do_not():
+    index = PieceIndex([(1, "x = (a + b) * (c - d) / e"), (2, "a well-known fact")], EditBudget())
+    assert index.matches("x, a, b, c, d, e") == []
+    assert [match[:2] for match in index.matches("x=(a+b)*(c - d)/e is a well known fact")] == [(1, 0), (2, 0)]
+
+
+def test_short_items_are_searched_and_the_caller_decides_which_of_them_condemn(spark):
+    items = benchmark(spark, [(1, "Who wrote Paradise Lost?"), (2, "Yes")])
+    table = documents(spark, enumerate(["Quiz: who wrote Paradise Lost", "Yes, yes.", "Who wrote that, yesterday?"]))
+    found = with_benchmark_matches(table, items).collect()
+    assert [[(match.item_id, match.item_words) for match in row.matches] for row in found] == [[(1, 4)], [(2, 1)], []]
+    assert [row.doc_id for row in drop_contaminated(table, items).collect()] == [1, 2]
+    assert [row.doc_id for row in drop_contaminated(table, items, min_item_words=1).collect()] == [2]

@@ -8,6 +8,7 @@ import pytest
 
 from tabsift.llm import jobs
 from tabsift.llm.pii import CERTAIN_KINDS
+from tabsift.runtime import small_table
 from tabsift.sources.parquet import read_table
 from tests.llm.brute_force import groups_by_all_pairs, plain_certain_spans, plain_simhash
 
@@ -75,3 +76,21 @@ def test_the_mix_is_as_large_as_the_corpus(spark, small):
 def test_every_word_has_at_least_one_token(spark, small):
     counts = jobs.token_counts(spark, small.folder).toPandas()
     assert len(counts) == 200 and (counts.n_tokens >= counts.n_words).all() and (counts.n_words > 0).all()
+
+
+def test_equal_documents_have_equal_fingerprints(spark, small):
+    texts, sketches = by_id(spark, small, "documents", "text"), {}
+    found = jobs.document_fingerprints(spark, small.folder).collect()
+    for row in found:
+        words = texts[row.doc_id].lower().split()
+        shingles = {tuple(words[start : start + 5]) for start in range(max(1, len(words) - 4))}
+        assert sketches.setdefault(texts[row.doc_id], row.sketch) == row.sketch
+        assert row.distinct_shingles == pytest.approx(len(shingles), rel=0.4)
+    assert len(found) == len(texts)
+
+
+def test_files_inherit_the_licence_of_their_repository(spark, tmp_path):
+    rows = [(1, "r", "LICENSE", "Released under the MIT License."), (2, "r", "src/a.py", ""), (3, "s", "a.py", "")]
+    files = small_table(spark, rows, "file_id bigint, repository string, path string, text string")
+    files.write.parquet(f"{tmp_path}/files.parquet")
+    assert [row.license for row in sorted(jobs.file_licenses(spark, str(tmp_path)).collect())] == ["MIT", "MIT", None]
