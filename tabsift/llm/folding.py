@@ -7,6 +7,11 @@ from collections.abc import Callable
 from tabsift.llm.text import UNSPACED_SCRIPTS
 from tabsift.llm.toxic_words import DIGIT_SUBSTITUTES, HOMOGLYPHS, SIGN_SUBSTITUTES
 
+# Stands between the sentences of a folded text like a word, so that no phrase is matched across it.
+SENTENCE_END = "\x03"
+
+# An exclamation mark before a letter may be a disguised i.
+_SENTENCE_ENDS = re.compile(r"[.?;:。\x03!](?!(?<=!)[!@$]?\w)[.?;:]*")
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 _AS_LETTERS = str.maketrans(DIGIT_SUBSTITUTES | SIGN_SUBSTITUTES)
 _SUBSTITUTE_RUNS = re.compile(r"[0-9@$!]+")
@@ -17,13 +22,13 @@ _UNSPACED = re.compile(f"[{UNSPACED_SCRIPTS}]")
 
 
 def fold(text: str) -> str:
-    """The words of ``text`` in lower case, joined by single spaces.
+    """The words of ``text`` in lower case, joined by single spaces, with ``SENTENCE_END`` between sentences.
 
     Invisible characters and stray marks go, look-alike letters become Latin, and digits and signs that
     touch a letter become the letters they stand for. Numbers stay, and so do accents, which tell words apart.
     """
-    plain = unicodedata.normalize("NFKC", text).translate(_PLAIN)
-    return " ".join(_SUBSTITUTE_RUNS.sub(_undo_substitution, plain).split())
+    plain = _SENTENCE_ENDS.sub(f" {SENTENCE_END} ", unicodedata.normalize("NFKC", text)).translate(_PLAIN)
+    return " ".join(_SUBSTITUTE_RUNS.sub(_undo_substitution, plain).split()).strip(f" {SENTENCE_END}")
 
 
 def without_accents(folded: str) -> str:
@@ -49,7 +54,7 @@ def _plain(character: str) -> str:
         return f" {character} "
     if character.isalnum():
         return "".join(_LATIN.get(part, part) for part in character.lower() if part.isalnum())
-    return character if character in SIGN_SUBSTITUTES else " "
+    return character if character in SIGN_SUBSTITUTES or character == SENTENCE_END else " "
 
 
 def _bare(character: str) -> str:

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.names import column, free_name
 from tabsift.functions.values import constant
-from tabsift.llm.folding import fold, without_accents
+from tabsift.llm.folding import SENTENCE_END, fold, without_accents
 from tabsift.llm.logistic import fit_logistic, probability, with_intercept
 from tabsift.llm.rows import binary_labels, draw
 from tabsift.llm.saving import SavedAsJson
 from tabsift.llm.text import each_text, text_of
 from tabsift.llm.toxic_words import EXCEPTIONS, INSULTS
-from tabsift.runtime import stage, task_count
+from tabsift.runtime import collect_bounded, stage, task_count
 
 # Every text counts as this many words longer, so that the density of a very short one stays in range.
 LENGTH_SMOOTHING = 20
@@ -37,7 +37,8 @@ MIN_CONTEXTS = 6
 class LexiconMatcher:
     """Finds whole words, phrases and stems in a text. Each task builds the automaton on first use.
 
-    An entry without accents also matches accented spellings; an entry with accents needs them.
+    An entry without accents also matches accented spellings; an entry with accents needs them. No phrase or
+    exception reaches across the end of a sentence.
     """
 
     def __init__(self, lexicon: Mapping[str, float], exceptions: Sequence[str]):
@@ -47,7 +48,8 @@ class LexiconMatcher:
         """The weight of the hits, the number of words, and the entries hit. A word counts for its heaviest entry."""
         padded, hits = self._hits(text)
         heaviest = dict(sorted((start, self._weights[entry]) for start, entry in hits))
-        return sum(heaviest.values()), len(padded.split()), sorted({entry for _, entry in hits})
+        words = len(padded.split()) - padded.count(SENTENCE_END)
+        return sum(heaviest.values()), words, sorted({entry for _, entry in hits})
 
     def in_context(self, text: str) -> list[tuple[int, str, bool]]:
         """For each hit: its entry, what precedes it, and whether no entry earlier in the lexicon was hit."""
@@ -127,7 +129,7 @@ class ToxicityModel(SavedAsJson):
         """This model, extended and calibrated on a repeatable sample of at most ``max_labelled`` labelled ids.
 
         A word or stem is considered if ``min_precision`` of its uses are in toxic documents, and the log
-        likelihood ratio against chance reaches ``min_evidence``; the model gains at most ``max_entries``.
+        likelihood ratio against chance reaches ``min_evidence``. More than ``max_entries`` such terms are an error.
         Null and contradictory labels are ignored. Without both labels the model stays as it is.
         """
         known = binary_labels(labels, key, label)
@@ -175,7 +177,7 @@ def _measures(found: Column) -> list[Column]:
 
 
 def _distinct_words(text: str) -> list[str]:
-    words = set(fold(text).split())
+    words = set(fold(text).split()) - {SENTENCE_END}
     return list(words.union(map(without_accents, words)))
 
 
@@ -192,8 +194,9 @@ def _telling_terms(examples: DataFrame, min_precision: float, min_evidence: floa
 
     evidence = surprise(toxic, chance) + surprise(clean, 1 - chance)
     is_precise = toxic >= max(min_precision, chance) * F.col("uses")
-    best = terms.where(is_precise & (evidence >= min_evidence)).orderBy(evidence.desc(), "term").limit(limit)
-    return {row.term: row.toxic / (row.uses + 2) for row in best.collect()}
+    best = terms.where(is_precise & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
+    found = collect_bounded(best, limit, "telling terms; raise max_entries or min_evidence")
+    return {row.term: row.toxic / (row.uses + 2) for row in found}
 
 
 def _stems(words: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The insults and their disguises here are made up for the tests."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tabsift.llm.folding import fold
 from tabsift.llm.toxic_words import EXCEPTIONS, INSULTS
@@ -11,6 +13,7 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
 LABELS = "doc_id bigint, toxic int"
 MATCHER = LexiconMatcher(INSULTS, EXCEPTIONS)
+FRAGMENTS = [*"trash can idiot idiots proof shut up pond scum jerk hell asshol".split(), "take out the", "go to"]
 
 
 @pytest.mark.parametrize(
@@ -34,6 +37,37 @@ def test_an_exception_excuses_only_its_own_words_and_a_word_counts_once():
     assert fold("In 2024, $5!") == "in 2024 5"
 
 
+@pytest.mark.parametrize(
+    ("text", "weight"),
+    [("What an idiot. Proof is below.", 1), ("You are trash! Can you leave?", 0.6), ("It was shut. Up we went.", 0)],
+)
+def test_no_phrase_reaches_across_the_end_of_a_sentence(text, weight):
+    assert MATCHER.match(text)[:2] == (weight, 6)
+
+
+def plain_weight(sentence):
+    """Tries every entry at every word."""
+
+    def starts_at(phrase, place):
+        rest = " ".join(sentence[place:]) + " "
+        if phrase.endswith("*"):
+            return rest.startswith(phrase[:-1]) and rest[len(phrase) - 1] != " "
+        return rest.startswith(phrase + " ")
+
+    places = range(len(sentence))
+    harmless = [range(at, at + len(phrase.split())) for at in places for phrase in EXCEPTIONS if starts_at(phrase, at)]
+    counted = (at for at in places if not any(at in stretch for stretch in harmless))
+    return sum(max((weight for entry, weight in INSULTS.items() if starts_at(entry, at)), default=0) for at in counted)
+
+
+@settings(max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=8).map(" ".join), max_size=4))
+def test_the_automaton_equals_trying_every_entry_at_every_word(sentences):
+    weight, words, _ = MATCHER.match(". ".join(sentences).replace("o", "0").upper())
+    assert weight == pytest.approx(sum(plain_weight(sentence.split()) for sentence in sentences))
+    assert words == len(" ".join(sentences).split())
+
+
 def test_the_same_hit_weighs_less_in_a_longer_text(spark):
     texts = ["you idiot", f"{prose(1, 100)} idiot", f"{prose(1, 100_000)} idiot", prose(1)]
     rows = ToxicityModel().score(documents(spark, enumerate(texts))).collect()
@@ -53,6 +87,8 @@ def test_labels_teach_new_stems_but_not_the_rare_words_of_copies(spark, tmp_path
     unseen = [toxic(1000, "x"), f"{prose(1001)} quux quux zorg", "what a stupid moron"]
     scored = model.score(documents(spark, enumerate(unseen))).collect()
     assert [row.score >= 0.5 for row in scored] == [True, False, True] and scored[1].toxic_terms == []
+    with pytest.raises(ValueError, match="raise max_entries"):
+        ToxicityModel().fit(documents(spark, rows), labels, max_entries=1)
 
 
 def test_odd_rows_stay_unchanged(spark):
