@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 ALL_RIGHTS_RESERVED = "LicenseRef-AllRightsReserved"
+PROPRIETARY = "LicenseRef-Proprietary"
 
 
 class Template(NamedTuple):
@@ -149,4 +150,8 @@ TEMPLATES = (
     ),
     *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in NAMES),
     Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
+    Template(PROPRIETARY, "Proprietary and confidential."),
+    Template(PROPRIETARY, "Confidential and proprietary."),
+    Template(PROPRIETARY, "Unauthorized copying or distribution is prohibited."),
+    Template(PROPRIETARY, "Unauthorized copying of this file, via any medium, is strictly prohibited."),
 )

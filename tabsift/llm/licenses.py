@@ -5,6 +5,7 @@ sparse TF-IDF vectors of words and word pairs. A file that states no licence inh
 file in its nearest ancestor directory.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import column
+from tabsift.functions.values import constant
 from tabsift.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES, Template
 from tabsift.llm.text import let, text_of
 from tabsift.operators.joins import lookup_join, shuffled_lookup_join
@@ -20,9 +22,9 @@ from tabsift.runtime import small_table, stage, task_count
 
 UNRECOGNISED = "NOASSERTION"
 
-# File names such as LICENSE, COPYING.txt and LICENSE-APACHE-2.0.
-LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[a-z]+(-?[0-9.]*[0-9])?)?(\.(txt|md|rst|apache|bsd|mit))?$"
-# A line with one of these belongs to a legal notice.
+# What may follow a dot in the name of a licence file, besides the names of licences and their versions.
+FILE_SUFFIXES = ("txt", "md", "markdown", "rst", "adoc", "html", "lesser", "lib")
+# A line with one of these belongs to a legal notice. Templates in other words add to them.
 LEGAL_WORDING = (
     *("licen", "copyright", "rights", "permi", "warrant", "liab", "distribut", "later version"),
     *("public domain", "creative commons", "cc by", "cc-by", "cc0 ", "gpl"),
@@ -36,6 +38,11 @@ CLEAR_SIMILARITY = 0.7
 _COPYRIGHT_HOLDER = r"(?i)copyright *(?:\(c\)|©|[0-9]{4})[^\n.;]{0,200}?(?=[\n.;]|all rights|licen|under|\z)"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=[^\p{N}])|\n(?=[^\p{L}\n]*+(?:Copyright|SPDX))"
+_SPDX_OPERAND = r"[A-Za-z0-9](?:[A-Za-z0-9.+-]{0,100}[A-Za-z0-9+])?"
+_SPDX_TAG = rf"(?i)SPDX-License-Identifier: *(\(*{_SPDX_OPERAND}\)*(?: +(?:AND|OR|WITH) +\(*{_SPDX_OPERAND}\)*)*+)"
+# Wording by which a file sets terms of its own, whether or not they resemble a template.
+_OWN_TERMS = r"(?i)licen[cs]ed under|under the terms of|(copying|distribut)[^.]{0,80}(prohibited|not permitted)"
+_VERSION_LINE = r"(?i)^\W*+(version|v)\W*+[0-9]"
 _TOKEN = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 
 
@@ -53,7 +60,9 @@ def scan_licenses(
 
     ``origin`` is 'license_file', 'header' (a notice anywhere in the file), 'inherited' or 'none', and
     ``license_path`` is the file that states the licence. A licence file that resembles no template
-    gives 'NOASSERTION', which is inherited too. A grant always beats a mere 'all rights reserved'.
+    gives 'NOASSERTION', which is inherited too; so does a header that sets terms which resemble none.
+    An SPDX tag beats other wording and keeps its AND and OR, but not its exceptions. A grant always beats
+    a mere 'all rights reserved'.
     Within a file the first clear statement counts, since those of bundled works follow it. Otherwise,
     and among the licence files of one directory, the most similar wins, then the first by name.
 
@@ -62,9 +71,10 @@ def scan_licenses(
     get a row, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     steps = F.filter(F.split(column(path).cast("string"), "/"), lambda step: ~step.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
+    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(_license_file_names(templates)), F.lit(False))
+    keywords = _keywords(templates)
     folder = F.slice(steps, 1, F.greatest(F.array_size(steps) - 1, F.lit(0)))
-    notices = F.when(is_license_file, F.array(text_of(text))).otherwise(legal_notices(text_of(text)))
+    notices = F.when(is_license_file, F.array(text_of(text))).otherwise(legal_notices(text_of(text), keywords))
     found = stage(
         files.select(
             column(key).alias("id"),
@@ -73,21 +83,21 @@ def scan_licenses(
             is_license_file.alias("is_license_file"),
             F.transform(notices, lambda notice: F.regexp_replace(notice, _COPYRIGHT_HOLDER, "")).alias("notices"),
         )
-    ).withColumn("wording", F.md5(F.array_join("notices", "\0")))
+    ).withColumn("wording", F.md5(F.concat_ws("\0", F.col("is_license_file").cast("string"), "notices")))
 
     # The same header or licence text recurs in very many files, and is compared once. What is left
     # takes few bytes but much work, so it is dealt to all cores.
-    wordings = found.where(F.size("notices") > 0).select("wording", "notices").dropDuplicates(["wording"])
-    matches = _best_matches(wordings.repartition(task_count(files.sparkSession), "wording"), templates, min_similarity)
-    judged = lookup_join(found.drop("notices"), matches, "wording", "left")
-    name = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
-    own = F.when(name.isNotNull(), _statement(name, F.col("similarity"), F.col("path").alias("path")))
+    wordings = found.where(F.size("notices") > 0).select("wording", "is_license_file", "notices")
+    wordings = stage(wordings.dropDuplicates(["wording"])).repartition(task_count(files.sparkSession), "wording")
+    matches = wordings.join(_best_matches(wordings, templates, keywords, min_similarity), "wording", "left")
+    judged = lookup_join(found.drop("notices"), _verdicts(matches, templates), "wording", "left")
+    own = F.when(F.isnotnull("license"), _statement(F.col("license"), F.col("similarity"), F.col("path").alias("path")))
     judged = stage(judged.select("id", "path", "directory", "is_license_file", own.alias("own")))
 
     # Paths compress so well that their stored size says little about a broadcast.
     resolved = shuffled_lookup_join(judged, _inherited_by_directory(judged), "directory", "left")
     # 'All rights reserved' in a header is boilerplate that does not revoke the licence of the directory.
-    yields = F.isnull("own") | (F.col("own.grants_nothing") & ~F.col("is_license_file"))
+    yields = F.isnull("own") | ((F.col("own.license") == ALL_RIGHTS_RESERVED) & ~F.col("is_license_file"))
     inherits = yields & F.isnotnull("inherited")
     statement = F.when(inherits, F.col("inherited")).otherwise(F.col("own"))
     origin = F.when(inherits, "inherited").when(F.isnull("own"), "none").when(F.col("is_license_file"), "license_file")
@@ -102,8 +112,8 @@ def scan_licenses(
     )
 
 
-def legal_notices(text: Column) -> Column:
-    """The runs of lines with legal wording, wherever in the text they stand."""
+def legal_notices(text: Column, keywords: Sequence[str] = LEGAL_WORDING) -> Column:
+    """The runs of lines with one of the ``keywords``, wherever they stand, and a version on the line after each."""
 
     def notices_in(lines: Column) -> Column:
         def runs_of(legal: Column) -> Column:
@@ -111,26 +121,66 @@ def legal_notices(text: Column) -> Column:
                 return F.coalesce(later - earlier > NOTICE_GAP_LINES, F.lit(True))
 
             def lines_between(first: Column, last: Column) -> Column:
-                return F.array_join(F.slice(lines, first + 1, last - first + 1), "\n")
+                version_lines = F.get(lines, last + 1).rlike(_VERSION_LINE).eqNullSafe(True).cast("int")
+                return F.array_join(F.slice(lines, first + 1, last - first + 1 + version_lines), "\n")
 
             firsts = F.filter(legal, lambda line, place: far(F.get(legal, place - 1), line))
             lasts = F.filter(legal, lambda line, place: far(line, F.get(legal, place + 1)))
             return F.zip_with(firsts, lasts, lines_between)
 
-        numbers = F.transform(lines, lambda line, number: F.when(_is_legal(line), number))
+        numbers = F.transform(lines, lambda line, number: F.when(_is_legal(line, keywords), number))
         return let(F.array_compact(numbers), runs_of)
 
     return let(F.split(text, "\n"), notices_in)
 
 
-def _is_legal(passage: Column) -> Column:
-    return let(F.lower(passage), lambda lower: reduce(or_, map(lower.contains, LEGAL_WORDING)))
+def _is_legal(passage: Column, keywords: Sequence[str]) -> Column:
+    return let(F.lower(passage), lambda lower: reduce(or_, map(lower.contains, keywords)))
+
+
+def _keywords(templates: Sequence[Template]) -> list[str]:
+    """``LEGAL_WORDING``, and the longest word of every sentence of a template that holds no keyword yet."""
+    keywords = list(LEGAL_WORDING)
+    for template in templates:
+        for sentence in re.split(r"(?<=[.!?])\s|\n\n", template.text.lower()):
+            if (words := re.findall(r"[^\W\d_]+", sentence)) and not any(map(sentence.__contains__, keywords)):
+                keywords.append(max(words, key=len))
+    return keywords
+
+
+def _license_file_names(templates: Sequence[Template]) -> str:
+    """A pattern for names such as LICENSE, COPYING.LESSER, MIT-LICENSE.txt, LICENSE-APACHE-2.0 and LICENSE.GPLv3."""
+    families = "|".join(sorted({name for template in templates for name in re.findall("^[A-Za-z]+", template.license)}))
+    suffix = rf"\.({'|'.join(FILE_SUFFIXES)}|({families})(v?[0-9]+)?|[0-9]+)"
+    return rf"(?i)^(({families})[-_.])?((un)?licen[cs]e|copying)[0-9]?([-_][a-z0-9+]+|{suffix}){{0,8}}$"
+
+
+def _verdicts(matches: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """The ``license`` of each ``wording``: its SPDX tag, else its best match, else whether it sets terms at all."""
+    whole = F.array_join("notices", "\n\n")
+    tag = F.regexp_replace(F.regexp_extract(whole, _SPDX_TAG, 1), r"(?i)-only\b|-or-later\b|\+| +WITH +[^ ()]+", "")
+    known = {name.lower(): name for name in ("AND", "OR", "(", ")", *(template.license for template in templates))}
+    spelling = constant(known, "map<string, string>")
+    terms = F.transform(F.regexp_extract_all(F.lower(tag), F.lit(r"[()]|[^ ()]+"), 0), lambda term: spelling[term])
+    expression = F.regexp_replace(F.array_join("terms", " "), r"(?<=\() | (?=\))", "")
+    is_tagged, is_known = F.size("terms") > 0, F.forall("terms", lambda term: term.isNotNull())
+    sets_terms = is_tagged | F.col("is_license_file") | whole.rlike(_OWN_TERMS)
+    is_matched = ~is_tagged & ((F.col("license") != ALL_RIGHTS_RESERVED) | ~whole.rlike(_OWN_TERMS))
+    verdict = (
+        F.when(is_tagged & is_known, F.struct(expression.alias("license"), F.lit(1.0).alias("similarity")))
+        .when(is_matched & F.isnotnull("license"), F.struct("license", "similarity"))
+        .when(sets_terms, F.struct(F.lit(UNRECOGNISED).alias("license"), F.lit(None).alias("similarity")))
+    )
+    return matches.withColumn("terms", terms).withColumn("verdict", verdict).select("wording", "verdict.*")
 
 
-def _best_matches(wordings: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
+def _best_matches(
+    wordings: DataFrame, templates: Sequence[Template], keywords: Sequence[str], min_similarity: float
+) -> DataFrame:
     """The ``license`` and ``similarity`` of each ``wording`` that resembles a template.
 
     Paragraphs and sentences are compared too, so that other text in a notice cannot drown a short statement.
+    In a licence file all of them are, and elsewhere those with one of the ``keywords``.
     """
 
     def before_their_parts(texts: Column, separator: str) -> Column:
@@ -139,7 +189,8 @@ def _best_matches(wordings: DataFrame, templates: Sequence[Template], min_simila
     def in_reading_order(notice: Column) -> Column:
         return F.array_prepend(before_their_parts(F.split(notice, _PARAGRAPH_BREAK), _SENTENCE_BREAK), notice)
 
-    passages = F.filter(F.array_distinct(F.flatten(F.transform("notices", in_reading_order))), _is_legal)
+    parts = F.array_distinct(F.flatten(F.transform("notices", in_reading_order)))
+    passages = F.filter(parts, lambda part: F.col("is_license_file") | _is_legal(part, keywords))
     counts = _term_frequencies(wordings.select("wording", F.posexplode(passages).alias("passage", "text")))
     # The index grows with the templates alone, which the caller holds in memory.
     terms = counts.join(F.broadcast(_template_index(wordings.sparkSession, templates)), "term", "left")

@@ -1,10 +1,14 @@
+import math
+import random
 import re
 import textwrap
+from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from tabsift.llm import license_templates as wording
-from tabsift.llm.license_templates import ALL_RIGHTS_RESERVED, NOTICES, Template
+from tabsift.llm.license_templates import ALL_RIGHTS_RESERVED, NOTICES, PROPRIETARY, Template
 from tabsift.llm.licenses import UNRECOGNISED, scan_licenses
 from tabsift.runtime import small_table
 from tests.checks import plan_of
@@ -13,6 +17,8 @@ from tests.llm.corpus import prose, with_extra_columns
 FILES = "file_id bigint, repository string, path string, text string"
 BUNDLE = f"Apache License\nVersion 2.0, January 2004\n\n{prose(0, 1500)}\n\nThird-party code:\n\n{wording.MIT_GRANT}"
 
+GPL_TITLE = "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n"
+
 
 def as_header(notice):
     paragraphs = "\n\n".join(textwrap.fill(paragraph, 70) for paragraph in notice.split("\n\n"))
@@ -33,6 +39,17 @@ CASES = [
     ("r", "lib/z.md", f"{prose(3)}\n" * 3000 + "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "lib/z.md"),
     ("r", "odd/LICENSE", "Licensed under the Frobnicator Terms.", UNRECOGNISED, "license_file", "odd/LICENSE"),
     ("r", "odd/a", prose(4), UNRECOGNISED, "inherited", "odd/LICENSE"),
+    ("r", "w/LICENSE.GPL", f"{GPL_TITLE}\n{prose(6)}", "GPL-3.0", "license_file", "w/LICENSE.GPL"),
+    ("r", "w/x.c", "", "GPL-3.0", "inherited", "w/LICENSE.GPL"),
+    ("r", "v/COPYING.LESSER", GPL_TITLE.replace("GNU", "GNU LESSER"), "LGPL-3.0", "license_file", "v/COPYING.LESSER"),
+    ("r", "v/x.c", "", "LGPL-3.0", "inherited", "v/COPYING.LESSER"),
+    ("r", "a.c", "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", "GPL-2.0", "header", "a.c"),
+    ("r", "b.c", "// SPDX-License-Identifier: MIT AND GPL-3.0-only", "MIT AND GPL-3.0", "header", "b.c"),
+    ("r", "c.c", "SPDX-License-Identifier: (mit or ISC) AND Zlib+", "(MIT OR ISC) AND Zlib", "header", "c.c"),
+    ("r", "d.c", "SPDX-License-Identifier: MIT AND Frob-1.0", UNRECOGNISED, "header", "d.c"),
+    ("r", "e.c", "All rights reserved. Proprietary and confidential.", PROPRIETARY, "header", "e.c"),
+    ("r", "f.c", "All rights reserved. Licensed under special Frobnicator rules.", UNRECOGNISED, "header", "f.c"),
+    ("r", "g.c", f"{GPL_TITLE}int main;", "GPL-3.0", "header", "g.c"),
     ("r", None, prose(5), None, "none", None),
     ("other", "main.py", prose(2), None, "none", None),
     ("other", "b.py", "ALL RIGHTS RESERVED", ALL_RIGHTS_RESERVED, "header", "b.py"),
@@ -71,5 +88,41 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert scan_licenses(table, templates).first().similarity == pytest.approx(expected, abs=1e-5)
 
 
+def test_templates_in_other_words_are_found_in_licence_files_and_headers(spark):
+    grant = "Die Nutzung und Weitergabe dieses Werkes ist jedermann unentgeltlich gestattet."
+    rows = [(1, "r", "LICENSE", grant), (2, "r", "a", prose(1)), (3, "s", "a", f"{prose(1)}\n# {grant}\n{prose(2)}")]
+    found = sorted(scan_licenses(small_table(spark, rows, FILES), [Template("Frei", grant)]).collect())
+    assert [row.origin for row in found if row.license == "Frei"] == ["license_file", "inherited", "header"]
+
+
+def test_random_trees_equal_plain_cosines_and_an_ancestor_walk(spark):
+    def terms(text):
+        return Counter([*text.split(), *pairwise(text.split())])
+
+    def vector(text):
+        weights = {term: (1 + math.log(n)) * math.log1p(6 / max(1, users[term])) for term, n in terms(text).items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def plain_license(text):
+        own = vector(text)
+        cosine, name = max((sum(own[term] * w for term, w in vector(t.text).items()), t.license) for t in templates)
+        return (name, pytest.approx(cosine, abs=1e-6)) if cosine >= 0.6 else (UNRECOGNISED, None)
+
+    draw, templates = random.Random(0), [Template(f"T{n}", f"{prose('shared', 10)} {prose(n, 30)}") for n in range(6)]
+    users = Counter(term for template in templates for term in terms(template.text))
+    folders = sorted({"".join(draw.choices(["a/", "b/", "ab/"], k=draw.randrange(1, 6))) for _ in range(200)})
+    stated = {
+        folder: " ".join(word if draw.random() > number % 5 / 10 else "other" for word in template.text.split())
+        for number, (folder, template) in enumerate(zip(draw.sample(folders, 30), draw.choices(templates, k=30)))
+    }
+    rows = [(n, "r", f"{folder}x.c", "") for n, folder in enumerate(folders)]
+    rows += [(-1, "r", f"{folder}LICENSE", text) for folder, text in stated.items()]
+    found = sorted(scan_licenses(small_table(spark, rows, FILES), templates).where("file_id >= 0").collect())
+    for row, folder in zip(found, folders, strict=True):
+        nearest = max(filter(folder.startswith, stated), key=len, default=None)
+        assert (row.license, row.similarity) == (plain_license(stated[nearest]) if nearest else (None, None))
+    assert {UNRECOGNISED, "T0"} <= {row.license for row in found}
+
+
 def test_an_empty_table(spark):
     assert scan_licenses(small_table(spark, [], FILES)).collect() == []
