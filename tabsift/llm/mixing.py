@@ -51,8 +51,11 @@ class Mix:
         return self._pieces.select(*_PIECE_COLUMNS).withColumnsRenamed({"id": "doc_id", "name": "source"})
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (repeats counted), ``source``."""
-        taken = self._pieces.groupBy("serial").agg(F.sum("words").alias("taken"))
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (repeats counted), ``source``.
+
+        ``first_slot`` is where the document first appears in the schedule, or null if it is not taken.
+        """
+        taken = self._pieces.groupBy("serial").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
         rows = lookup_join(self._documents, self._sources, "source").join(taken, "serial", "left")
         return rows.select(
             F.col("row.id").alias("doc_id"),
@@ -61,6 +64,7 @@ class Mix:
             "target",
             F.coalesce("taken", F.lit(0)).alias("taken"),
             F.col("source.name").alias("source"),
+            "first_slot",
         )
 
     def texts(self) -> DataFrame:

@@ -69,6 +69,14 @@ def test_every_beginning_of_the_schedule_has_nearly_the_target_weights(pieces):
         assert all(abs(seen[name] - slots * target / 6000) < 4 for name, target in TARGETS.items())
 
 
+def test_the_schedule_equals_a_plain_walk_through_the_cumulative_weights(mix, pieces):
+    by_point = sorted(range(600), key=lambda slot: f"{slot:010b}"[::-1])
+    owners = [source for source, target in TARGETS.items() for _ in range(target // 10)]
+    assert {piece.slot: piece.source for piece in pieces} == dict(zip(by_point, owners, strict=True))
+    first_slots = {piece.doc_id: piece.slot for piece in reversed(pieces)}
+    assert all(row.first_slot == first_slots.get(row.doc_id) for row in mix.usage().collect())
+
+
 def test_documents_are_shuffled_anew_in_each_epoch(pieces):
     orders = [[p.doc_id for p in pieces if (p.source, p.epoch, p.first_word) == ("a", epoch, 0)] for epoch in range(3)]
     assert all(sorted(order) == list(range(10, 20)) for order in orders) and len(set(map(tuple, orders))) == 3
