@@ -48,6 +48,8 @@ class Vocabulary(NamedTuple):
         The default is a model in the folder named by the environment variable ``TOKENIZER_DIR``. Only the
         pieces of a model are used; any single character among them may also begin a word.
         """
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Give a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
         file = Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY) if path is None else Path(path)
         if file.suffix == ".model":
             model = sentencepiece.SentencePieceProcessor(model_file=str(file))
