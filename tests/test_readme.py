@@ -12,5 +12,12 @@ def test_the_first_example_runs(spark, small, tmp_path):
     assert {row.cluster for row in names["scored"].collect()} == {0, 1, 2, 3, None}
 
 
+def test_the_second_example_runs(spark, small, tmp_path):
+    names = {"spark": spark, "data_dir": small.folder, "out_dir": str(tmp_path)}
+    exec(re.findall(r"```python\n(.*?)```", README, re.DOTALL)[1], names)
+    assert len(names["surveyed"].collect()) == names["homes"].count()
+    assert 0 < names["with_pools"].count() < names["sized"].count() == names["sales"].count()
+
+
 def test_every_job_is_listed():
     assert [name for name in find_jobs() if f"`{name}`" not in README] == []
