@@ -1,8 +1,8 @@
 """From raw documents to a training mix: toxicity, near duplicates, benchmark leaks, personal data, mixing.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the tables. It
-accepts an empty table and nulls in any column, and reads a null text as an empty one. All stages but the
-last return the columns they were given, whatever their names.
+accepts an empty table and nulls in any column, reads a null text as an empty one, and reads a text of any
+length whole. All stages but the last return the columns they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group. Repeated rows are a group, and so are all empty texts."""
+    """Keep the document with the least id of each group. Repeated rows are a group, and so are all empty texts.
+
+    Between equal ids, a hash of the text and then the other columns decide, so the order of the rows never does.
+    """
     return NEAR_DUPLICATES.deduplicate(docs)
 
 
@@ -33,11 +36,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and correct ``n_chars`` where a text changed. Every row stays."""
+    """Replace personal data by markers and correct any ``n_chars`` where a text changed. Every row stays."""
     original = free_name("original", docs)
     redacted = SpanClassifier.fit(docs).redact(docs.withColumn(original, F.col("text")))
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", n_chars).drop(original)
+    return (redacted.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else redacted).drop(original)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
