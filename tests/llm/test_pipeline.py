@@ -53,3 +53,8 @@ def test_the_whole_run_ends_in_a_mix_of_the_cleaned_texts(spark, folder):
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_accepts_an_empty_table(spark, folder, name):
     assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), folder).collect() == []
+
+
+def test_redaction_needs_no_column_but_the_text(spark, folder):
+    texts = documents(spark, [(1, "ann@example.org")]).select("text")
+    assert corpus_pipeline.redact_personal_data(spark, texts, folder).collect() == [("[EMAIL]",)]
