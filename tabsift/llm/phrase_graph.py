@@ -26,10 +26,14 @@ from tabsift.runtime import stage
 # Punctuation and line breaks, which no phrase crosses.
 PIECE_BREAK = r"[.,;:!?\x0A-\x0D]"
 # A task adds up the equal edges of so much text before they are shuffled.
-COMBINED_BYTES = 8 * 1024 * 1024
+COMBINED_BYTES = 3 * 1024 * 1024
+# So many texts, and so many of their edges, are drawn per range to place the bounds. That affects only the balance.
+DRAWN_TEXTS = 40
+DRAWN_EDGES = 100
 # A longer path is stored as several rows.
 SEGMENT_EDGES = 1024
 
+_EDGES = "phrase string, group string, count bigint, range int"
 _COUNTS = "group string, phrase string, length int, count bigint"
 
 
@@ -57,8 +61,9 @@ class PhraseGraph:
         if order < 2:
             raise ValueError("An edge needs at least two words")
         texts = docs.select(group.alias("group"), text.alias("text"))
-        edges = texts.mapInArrow(partial(_weighted_edges, order=order), "phrase string, group string, count bigint")
-        in_order = edges.repartitionByRange("phrase").sortWithinPartitions("phrase")
+        bounds = _range_bounds(texts, order)
+        edges = texts.mapInArrow(partial(_weighted_edges, order=order, bounds=bounds), _EDGES)
+        in_order = edges.repartitionById(len(bounds) + 1, "range").drop("range").sortWithinPartitions("phrase")
         flows = in_order.mapInArrow(partial(_flows, order=order, min_count=min_count), _COUNTS)
         summed = flows.groupBy("group", "phrase", "length").agg(F.sum("count").alias("count"))
         counts = stage(summed.where((F.col("count") >= min_count) | (F.col("length") == 0)))
@@ -78,7 +83,18 @@ class PhraseGraph:
         return self.junctions.select("group", "phrase", "length", "count").union(on_paths)
 
 
-def _weighted_edges(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _range_bounds(texts: DataFrame, order: int) -> list[str]:
+    """Where to cut the sorted edges into shuffle partitions. Spark's own sampling would make all edges twice."""
+    ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    some_texts = texts.sample(min(1.0, DRAWN_TEXTS * ranges / max(1, texts.count())), seed=0)
+    edges = some_texts.mapInArrow(partial(_weighted_edges, order=order, bounds=[]), _EDGES)
+    drawn = edges.orderBy(F.rand(0)).limit(DRAWN_EDGES * ranges).select(F.concat("phrase", F.lit(" ")))
+    ascending = sorted(drawn.toArrow()[0].to_pylist())
+    step = len(ascending) // ranges + 1
+    return ascending[step::step]
+
+
+def _weighted_edges(batches: Iterator[pa.RecordBatch], order: int, bounds: list[str]) -> Iterator[pa.RecordBatch]:
     """An edge from every word on, filled up with empty words where its piece ends. Equal edges are added up."""
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], COMBINED_BYTES)):
         pieces = pc.split_pattern_regex(pc.ascii_lower(docs["text"]), PIECE_BREAK)
@@ -87,18 +103,33 @@ def _weighted_edges(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[p
         words, groups = split.flatten().filter(is_word).dictionary_encode(), docs["group"].dictionary_encode()
         piece = split.value_parent_indices().filter(is_word).to_numpy()
 
-        # Words are numbered in their sort order, from 0 for the empty word. The edges then leave in sorted runs,
-        # which compress well and which the sort after the shuffle only has to merge.
-        vocabulary = pa.concat_arrays([pa.array([""], words.dictionary.type), words.dictionary.sort()])
-        codes = pc.index_in(words.dictionary, vocabulary).take(words.indices).to_numpy()
+        # Words are numbered as they sort inside a phrase. The edges then leave in sorted runs, which are easily
+        # cut into ranges, compress well, and only have to be merged after the shuffle.
+        vocabulary = pa.concat_arrays([words.dictionary, pa.array([""], words.dictionary.type)])
+        in_order = pc.sort_indices(_with_space(vocabulary)).to_numpy()
+        vocabulary, numbers = vocabulary.take(in_order), in_order.argsort().astype(np.int32)
+        codes, empty = numbers[words.indices.to_numpy()], numbers[-1]
         words_left = np.cumsum(np.bincount(piece))[piece] - np.arange(len(piece))
-        places = [np.where(words_left > shift, np.roll(codes, -shift), 0) for shift in range(order)]
+        places = [np.where(words_left > shift, np.roll(codes, -shift), empty) for shift in range(order)]
         group = groups.indices.take(pieces.value_parent_indices()).to_numpy()[piece]
         edges, counts = _distinct_rows([*places, group])
         spelled = [vocabulary.take(place[edges]) for place in places]
         phrases = pc.binary_join_element_wise(*spelled, pa.scalar(" ", vocabulary.type))
         result = {"phrase": phrases, "group": groups.dictionary.take(group[edges]), "count": counts}
-        yield from pa.table(result).to_batches(max_chunksize=100_000)
+        yield from pa.table({**result, "range": _ranges(phrases, bounds)}).to_batches(max_chunksize=100_000)
+
+
+def _ranges(ascending: pa.Array, bounds: list[str]) -> np.ndarray:
+    """How many of the bounds each phrase has reached, by one binary search for all bounds."""
+    before, wanted = np.zeros(len(bounds), np.int64), pa.array(bounds, ascending.type)
+    for bit in reversed(range(len(ascending).bit_length())):
+        further = np.minimum(before + 2**bit, len(ascending))
+        before = np.where(pc.less(_with_space(ascending.take(further - 1)), wanted), further, before)
+    return np.repeat(np.arange(len(bounds) + 1, dtype=np.int32), np.diff(before, prepend=0, append=len(ascending)))
+
+
+def _with_space(texts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar(" ", texts.type))
 
 
 def _distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
