@@ -50,14 +50,17 @@ def shuffled_lookup_join(rows: DataFrame, lookup: DataFrame, on: Names, how: str
     return _salted_join(rows, lookup.hint("merge"), as_list(on), how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
-    """An inner join in which either side may have a hot key. Pass the narrower or costlier side as ``right``."""
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Names, is_selective: bool = False) -> DataFrame:
+    """An inner join in which either side may have a hot key. Pass the narrower or costlier side as ``right``.
+
+    If that side ``is_selective`` and turns out too large to broadcast, this is a :func:`bloom_join`.
+    """
     if fits_broadcast(right):
         return _left_columns_first(left.join(right, as_list(on)), left)
-    # Its place in the stored file lets each of many identical rows draw a salt of its own.
-    stored, place = stage(right), free_name("_row", left, right)
-    placed = stored.select(stored.metadataColumn("_metadata")["row_index"].alias(place), "*")
-    return _salted_join(left, placed, as_list(on), "inner", right_can_be_hot=True).drop(place)
+    stored = stage(right)
+    if is_selective and not fits_broadcast(stored):
+        left = _key_filter(left, stored, on).possible(left)
+    return _join_stored(left, stored, on)
 
 
 def bloom_join(large: DataFrame, selective: DataFrame, on: Names, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -66,9 +69,8 @@ def bloom_join(large: DataFrame, selective: DataFrame, on: Names, max_bytes: int
     A Bloom filter of its keys, of at most ``max_bytes``, drops nearly all other rows before the shuffle.
     Either side may have a hot key.
     """
-    selective = stage(selective)
-    bloom = BloomFilter.of(selective.select(_comparable_keys(large, selective, on)), max_bytes)
-    return many_to_many_join(bloom.possible(large), selective, on)
+    stored = stage(selective)
+    return _join_stored(_key_filter(large, stored, on, max_bytes).possible(large), stored, on)
 
 
 def split_by_lookup(
@@ -81,7 +83,7 @@ def split_by_lookup(
     lookup = stage(lookup)
     if fits_broadcast(lookup):
         return lookup_join(rows, lookup, on), lookup_join(rows, lookup, on, "left_anti")
-    bloom = BloomFilter.of(lookup.select(_comparable_keys(rows, lookup, on)), max_bytes)
+    bloom = _key_filter(rows, lookup, on, max_bytes)
     suspects = stage(bloom.possible(rows))
     known, cleared = (_salted_join(suspects, lookup, as_list(on), how) for how in ("inner", "left_anti"))
     return known, bloom.ruled_out(rows).union(cleared)
@@ -123,6 +125,17 @@ def fits_broadcast(df: DataFrame) -> bool:
     return size_in_bytes(df) <= max(threshold, TINY_LOOKUP_BYTES)
 
 
+def _key_filter(probed: DataFrame, stored: DataFrame, on: Names, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+    return BloomFilter.of(stored.select(_comparable_keys(probed, stored, on)), max_bytes)
+
+
+def _join_stored(left: DataFrame, stored: DataFrame, on: Names) -> DataFrame:
+    # Its place in the stored file lets each of many identical rows draw a salt of its own.
+    place = free_name("_row", left, stored)
+    placed = stored.select(stored.metadataColumn("_metadata")["row_index"].alias(place), "*")
+    return _salted_join(left, placed, as_list(on), "inner", right_can_be_hot=True).drop(place)
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,

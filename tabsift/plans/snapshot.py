@@ -40,7 +40,7 @@ def snapshot_builder(spark: SparkSession, data_dir: str) -> Callable[[DataFrame]
 
     def build(latest: DataFrame) -> DataFrame:
         sales = latest.where(F.col("transactiondate") <= CUTOFF).select("parcelid", "logerror", "transactiondate")
-        rows = decode(many_to_many_join(homes, sales, "parcelid"), list(tables.values()))
+        rows = decode(many_to_many_join(homes, sales, "parcelid", is_selective=True), list(tables.values()))
         return nan_to_null(rows.select(*properties.columns, "logerror", "transactiondate", *DECODED_COLUMNS))
 
     return build

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from tabsift.operators.bloom import BloomFilter
@@ -32,11 +34,12 @@ def test_an_overfull_filter_keeps_its_size_and_loses_nothing(spark, max_bytes):
     assert bloom.size_in_bytes == max_bytes and bloom.ruled_out(spark.range(100_000)).isEmpty()
 
 
-def test_the_join_gives_the_same_rows_for_far_fewer_shuffled_bytes(spark, large, selective, no_broadcast):
+@pytest.mark.parametrize("join", [bloom_join, partial(many_to_many_join, is_selective=True)])
+def test_the_join_gives_the_same_rows_for_far_fewer_shuffled_bytes(spark, large, selective, no_broadcast, join):
     with logged_work(spark) as plain:
         expected = rows_of(many_to_many_join(large, selective, "k"))
     with logged_work(spark) as filtered:
-        assert rows_of(bloom_join(large, selective, "k")) == expected
+        assert rows_of(join(large, selective, "k")) == expected
     assert len(expected) == 2000 and filtered.shuffled_bytes < plain.shuffled_bytes / 10
 
 
