@@ -38,7 +38,10 @@ def random_integer(key: Names, low: int, high: int, *, seed: int, purpose: str)
 def random_category(
     key: Names, categories: Sequence, weights: Sequence[float] | None = None, *, seed: int, purpose: str
 ) -> Column:
-    """One of ``categories``, drawn in proportion to ``weights`` (equally likely by default)."""
+    """One of ``categories``, drawn in proportion to ``weights`` (equally likely by default).
+
+    For more than a few dozen categories, use :class:`tabsift.operators.alias_table.AliasTable`.
+    """
     weights = [1.0] * len(categories) if weights is None else list(weights)
     if len(weights) != len(categories) or sum(weights) <= 0 or min(weights) < 0:
         raise ValueError("Give every category a non-negative weight, and at least one a positive weight")

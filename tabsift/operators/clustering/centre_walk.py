@@ -7,6 +7,7 @@ whenever one is better, and stops at the first that is too far.
 
 import math
 import sys
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -21,16 +22,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class CentreWalk:
-    """Searches ``centres``, indexed by axis and centre. Each task works out their distances on first use."""
+    """Searches ``centres``, indexed by axis and centre. Each task works out their distances on first use.
 
-    def __init__(self, centres: np.ndarray):
+    The difference along each axis is multiplied by its entry in ``scales``.
+    """
+
+    def __init__(self, centres: np.ndarray, scales: Sequence[float] | None = None):
         self._centres = centres
+        self._scales = [1.0] * len(centres) if scales is None else scales
 
     def search(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per finite point: the first of its nearest centres, the squared distance, and how many were measured."""
         count = self._centres.shape[1]
         entries = np.arange(0, count, math.isqrt(count))
-        to_entries = _squared_distances(points[:, :, None], self._centres[:, entries])
+        to_entries = self._squared_distances(points[:, :, None], self._centres[:, entries])
         best, least = entries[to_entries.argmin(axis=1)], to_entries.min(axis=1)
         tried, measured = np.zeros_like(best), np.full_like(best, len(entries))
 
@@ -41,7 +46,7 @@ class CentreWalk:
             if not len(walking):
                 return best, least, measured
             rival = neighbours[best[walking], tried[walking]]
-            distance = _squared_distances(points[:, walking], self._centres[:, rival])
+            distance = self._squared_distances(points[:, walking], self._centres[:, rival])
             wins = (distance < least[walking]) | ((distance == least[walking]) & (rival < best[walking]))
             measured[walking] += 1
             tried[walking] = np.where(wins, 0, tried[walking] + 1)
@@ -50,13 +55,12 @@ class CentreWalk:
     @cached_property
     def _table(self) -> tuple[np.ndarray, np.ndarray]:
         """Per centre, the others from near to far and their squared distances. A NaN ends each row and each walk."""
-        gaps = _squared_distances(self._centres[:, :, None], self._centres)
+        gaps = self._squared_distances(self._centres[:, :, None], self._centres)
         np.fill_diagonal(gaps, np.nan)
         neighbours = gaps.argsort(axis=1)
         # A distance that overflows is still no reason to stop early.
         return neighbours, np.minimum(np.take_along_axis(gaps, neighbours, axis=1), sys.float_info.max)
 
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return sum((values - coordinates) ** 2 for values, coordinates in zip(points, centres))
+    def _squared_distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return sum(((x - centre) * scale) ** 2 for x, centre, scale in zip(points, centres, self._scales))

@@ -51,7 +51,8 @@ class KMeans:
             features are coarse, such as whole years, so that far fewer points remain.
 
     Only a table with fewer than k distinct points gets fewer clusters. A table that
-    :func:`fold_copies` has folded is taken with its weights.
+    :func:`fold_copies` has folded is taken with its weights. For categories or dozens of features, use
+    :class:`tabsift.operators.clustering.mixed.MixedKMeans`.
     """
 
     features: Sequence[str]

@@ -1,17 +1,18 @@
 """Assigning rows to the nearest of a table of centres, however many there are.
 
-:class:`ClusterModel` spells out the distance to each centre, which suits a few dozen. Here the triangle
-inequality rules out nearly all centres unmeasured; see :mod:`tabsift.operators.clustering.centre_walk`.
+Spelling out the distance to each centre suits a few dozen. Here the triangle inequality rules out nearly
+all centres unmeasured; see :mod:`tabsift.operators.clustering.centre_walk`.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, IntegerType, StructType
 
 from tabsift.functions.names import column, free_name, require_columns
 from tabsift.functions.values import all_finite
@@ -44,18 +45,30 @@ def with_nearest_centre(
     usable = centres.where(column(label).isNotNull() & all_finite(require_columns(centres, features)))
     axes = [f"axis{number}" for number in range(len(features))]
     table = stage(usable.select(column(label), *coordinates).toDF("label", *axes).distinct())
-    result_type = StructType().add("squared_distance", "double").add(table.schema["label"]).add("measured", "long")
+    label_type = table.schema["label"].dataType
 
     best, found = free_name("_best", rows), free_name("_found", rows)
-    searched = rows.withColumn(best, F.lit(None).cast(result_type))
+    searched = rows.withColumn(best, F.lit(None).cast(_result_type(label_type)))
     for number, block in enumerate(_blocks(table, block_centres)):
-        search = _search(block.toArrow().sort_by([(name, "ascending") for name in block.columns]), result_type)
+        labels, *places = block.toArrow().sort_by([(name, "ascending") for name in block.columns]).columns
+        search = _search(CentreWalk(np.array(places)), labels.combine_chunks(), label_type)
         searched = (stage(searched) if number else searched).withColumn(found, search(*coordinates))
         measured = F.col(found)["measured"] + F.coalesce(F.col(best)["measured"], F.lit(0))
         searched = searched.withColumn(best, F.least(best, found).withField("measured", measured)).drop(found)
     return searched.withColumn(output, F.col(best)).drop(best)
 
 
+def nearest_listed_centre(
+    centres: Sequence[Sequence[float]], features: Sequence[str], scales: Sequence[float]
+) -> Column:
+    """The same struct for a list of centres, labelled by their places in it. This works on streams too."""
+    coordinates, found = [column(name).cast("double") for name in features], []
+    for numbers in batched(range(len(centres)), BLOCK_CENTRES):
+        walk = CentreWalk(np.array([centres[number] for number in numbers], float).T, scales)
+        found.append(_search(walk, pa.array(numbers, pa.int32()), IntegerType())(*coordinates))
+    return F.array_min(F.array(*found))
+
+
 def _blocks(centres: DataFrame, size: int) -> list[DataFrame]:
     """Random blocks: each covers the whole space, so every row finds a near centre in each and stops early."""
     count = math.ceil(centres.count() / size)
@@ -67,8 +80,12 @@ def _blocks(centres: DataFrame, size: int) -> list[DataFrame]:
     return [placed.where(F.col("place").between(*places)).select(centres.columns) for places in bounds]
 
 
-def _search(block: pa.Table, result_type: StructType) -> Callable[..., Column]:
-    labels, walk = block["label"].combine_chunks(), CentreWalk(np.array(block.columns[1:]))
+def _result_type(label_type: DataType) -> StructType:
+    return StructType().add("squared_distance", "double").add("label", label_type).add("measured", "long")
+
+
+def _search(walk: CentreWalk, labels: pa.Array, label_type: DataType) -> Callable[..., Column]:
+    result_type = _result_type(label_type)
 
     def over_rows(*arrays: pa.Array) -> pa.Array:
         points = np.array([array.to_numpy(zero_copy_only=False) for array in arrays])

@@ -26,8 +26,8 @@ from tabsift.operators.scaling import MinMaxScaler
 from tabsift.runtime import cached, collect_bounded, small_table, task_count
 from tabsift.sources import filesystem
 
-SEEDING_ROUNDS = 3
-# Each round of seeding draws so many candidates for every cluster.
+SEEDING_PASSES = 3
+# Each pass of seeding draws so many candidates for every cluster.
 OVERSAMPLING = 10
 # Centres have a coordinate for every level, and travel with the tasks.
 MAX_LEVELS = 50_000
@@ -88,7 +88,7 @@ class MixedKMeans:
     """How to cluster the rows of a table whose ``measures`` are all finite.
 
     Attributes:
-        measures: Numeric columns, each scaled to the range 0 to 1.
+        measures: Numeric columns, each scaled to the range 0 to 1. Indicators that are columns already go here.
         categories: Columns of any plain type. Every value but the smallest gets an indicator; null sets none.
         starts: How many independent starts to try.
         seed: The same rows and seed give the same clusters, in any order and partitioning.
@@ -109,8 +109,8 @@ class MixedKMeans:
 
     def fit(self, df: DataFrame, k: int) -> MixedClusters:
         """The clusters of the start that ends with the lowest inertia."""
-        if min(k, self.starts, len(self.categories)) < 1:
-            raise ValueError("This needs at least one cluster, one start and one category; KMeans needs no category")
+        if min(k, self.starts, len(self.measures) + len(self.categories)) < 1:
+            raise ValueError("k-means needs at least one cluster, one start and one column")
         require_distinct(require_columns(df, [*self.measures, *self.categories]))
         usable = df.where(_is_usable(self.measures))
         space = self._space_of(usable)
@@ -119,7 +119,7 @@ class MixedKMeans:
         # Folded points take few bytes, but every start works on each, so they are dealt to all cores.
         with cached(folded.repartition(task_count(df.sparkSession), *map(column, space.columns))) as points:
             candidates = np.empty((0, len(space.features)))
-            for number in range(SEEDING_ROUNDS):
+            for number in range(SEEDING_PASSES):
                 drawn = self._draw(points, space, candidates, OVERSAMPLING * k, f"seeding-{number}")
                 candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
             if not len(candidates):
@@ -132,6 +132,11 @@ class MixedKMeans:
 
     def _space_of(self, rows: DataFrame) -> MixedSpace:
         ranges = MinMaxScaler.fit(rows, self.measures).ranges if self.measures else {}
+        levels = self._levels_of(rows) if self.categories else {}
+        return MixedSpace({name: bounds or (0.0, 0.0) for name, bounds in ranges.items()}, levels)
+
+    def _levels_of(self, rows: DataFrame) -> dict[str, list[str]]:
+        """The texts of each category's values, in the order of the values and without the first."""
         names = [f"category{number}" for number in range(len(self.categories))]
         values = rows.select([_present(rows, name) for name in self.categories]).toDF(*names)
         each_alone = values.groupingSets([[name] for name in names], *names).count()
@@ -140,7 +145,7 @@ class MixedKMeans:
         levels = {}
         for place, name in enumerate(self.categories):
             levels[name] = [text for _, text in sorted(row[place] for row in found if row[place].text is not None)][1:]
-        return MixedSpace({name: bounds or (0.0, 0.0) for name, bounds in ranges.items()}, levels)
+        return levels
 
     def _draw(self, points: DataFrame, space: MixedSpace, centres: np.ndarray, count: int, purpose: str) -> np.ndarray:
         """Up to ``count`` points, drawn in proportion to their weight times their squared distance to ``centres``.

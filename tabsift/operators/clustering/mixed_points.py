@@ -50,7 +50,7 @@ class MixedSpace:
         return [*self.ranges, *(f"{name}={level}" for name, levels in self.levels.items() for level in levels)]
 
     def encode(self, rows: pa.RecordBatch) -> Points:
-        """Rows that start with ``columns``, as doubles and texts. A level without an indicator, like null, sets none."""
+        """Rows that start with ``columns``, as doubles and texts. Null and unlisted levels set no indicator."""
         measures = np.empty((len(self.ranges), len(rows)))
         for scaled, values, (low, high) in zip(measures, rows.columns, self.ranges.values()):
             # Halving the values keeps the width of any range finite.

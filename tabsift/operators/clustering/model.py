@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from tabsift.functions.names import quoted, require_columns
 from tabsift.functions.values import all_finite, constant
+from tabsift.operators.clustering.many_centres import nearest_listed_centre
 from tabsift.operators.clustering.nearest import CENTRES, DISTANCE, NEAREST, WORKING_COLUMNS, flatten, with_nearest
 from tabsift.runtime import small_table
 from tabsift.sources import filesystem
 
+# With more centres than this, assigning prunes them by the triangle inequality. The result is the same to the bit.
+MAX_SPELLED_OUT = 64
+
 
 @dataclass(frozen=True)
 class ClusterModel:
@@ -86,8 +90,12 @@ class ClusterModel:
 
     def _score(self, df: DataFrame, outputs: dict[str | None, Column]) -> DataFrame:
         require_columns(df, self.features)
-        carrying = df.withColumn(CENTRES, constant(flatten(self.centres), "array<double>"))
-        scored = with_nearest(carrying, self.features, self.scales, self.k)
+        if self.k > MAX_SPELLED_OUT:
+            found = nearest_listed_centre(self.centres, self.features, self.scales)
+            scored = df.withColumns({NEAREST: found["label"], DISTANCE: found["squared_distance"]})
+        else:
+            carrying = df.withColumn(CENTRES, constant(flatten(self.centres), "array<double>"))
+            scored = with_nearest(carrying, self.features, self.scales, self.k)
         return scored.withColumns({name: value for name, value in outputs.items() if name}).drop(*WORKING_COLUMNS)
 
 

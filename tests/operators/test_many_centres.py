@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabsift.operators.clustering import ClusterModel
 from tabsift.operators.clustering.centre_walk import CentreWalk
 from tabsift.operators.clustering.many_centres import with_nearest_centre
 from tabsift.plans.property_clusters import nearest_zip_centre
@@ -40,6 +41,24 @@ def test_five_hundred_centres_with_ties(spark, block_centres, most_measured):
     assert "Exchange" not in plan_of(searched) and plan_of(searched).count("over_rows(") == 1
 
 
+def test_a_model_assigns_alike_whether_it_prunes_its_centres_or_not(spark, monkeypatch):
+    centres = (2.0 * np.random.default_rng(0).integers(6, size=(30, 2))).tolist()
+    model = ClusterModel(["x", "y"], [0.1, 0.3], centres)
+    rows = spark.range(300).selectExpr("nullif(id % 17, 16) AS x", "id div 17 AS y")
+    expected = model.assign(rows, label="label", distance="distance").collect()
+    monkeypatch.setattr("tabsift.operators.clustering.model.MAX_SPELLED_OUT", 8)
+    monkeypatch.setattr("tabsift.operators.clustering.many_centres.BLOCK_CENTRES", 16)
+    pruned = model.assign(rows, label="label", distance="distance")
+    assert pruned.collect() == expected and plan_of(pruned).count("over_rows(") == 2
+
+
+def test_a_model_with_five_hundred_centres(spark):
+    centres = np.random.default_rng(0).integers(20, size=(500, 3)).astype(float)
+    rows = spark.range(4000).selectExpr("id % 19 AS x", "id % 23 AS y", "id % 17 AS z")
+    found = ClusterModel(rows.columns, [1, 1, 1], centres.tolist()).members(rows).toPandas()
+    assert found.cluster.tolist() == squared_distances(found[rows.columns].to_numpy(), centres).argmin(axis=1).tolist()
+
+
 def test_rows_and_centres_that_are_nowhere(spark):
     rows = small_table(spark, [(value, "kept") for value in (1.0, None, NAN, INF)], "`a.x` double, _best string")
     centres = [("far", 5.0), (None, 1.0), ("lost", NAN), ("also far", -3.0)]

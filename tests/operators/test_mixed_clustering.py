@@ -44,6 +44,12 @@ def test_over_a_hundred_indicators_are_clustered_as_well_as_by_textbook_fits(sho
     assert pd.crosstab(rows.kind, rows.cluster).max(axis=1).sum() > 0.97 * len(rows)
 
 
+def test_indicators_that_are_columns_already(spark, shops):
+    points = spelled_out(shops.toPandas(), ["size"], shops.columns[2:])
+    table = spark.createDataFrame(pd.DataFrame(points).add_prefix("is_"))
+    assert_good_fit(MixedKMeans(table.columns, []).fit(table, 6).assign(table).toPandas(), points, 6)
+
+
 def test_the_fit_is_the_same_to_the_last_bit_in_any_partitioning(shops):
     method = MixedKMeans(["size"], shops.columns[2:5], starts=3)
     one, many = (method.fit(table, 9) for table in (shops.coalesce(1), shops.orderBy("size").repartition(7)))
