@@ -1,15 +1,18 @@
 """Exact distinct counts across monthly deliveries, from stored bitmaps instead of the deliveries themselves.
 
-The upper bits of a value choose a page and the lower 15 a bit in it. Bitmaps of one page merge by OR, in
+The upper bits of a value choose a page and the lower ones a bit in it. Bitmaps of one page merge by OR, in
 any order and any number of times, and different pages never meet. So a task only ever sees one page's
 bitmaps, one per month, however many rows or values there are.
 
-Ids and dates that lie close together cost about a bit each. Values scattered over all 64 bits stay exact,
-but each takes a nearly empty page of its own.
+Ids and dates that lie close together cost about a bit each in pages of 4 KB. Scattered values, such as
+hashes, would each take such a page, so a store whose first delivery has them uses pages of eight bytes.
+The counts are exact either way.
 """
 
 import uuid
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +24,32 @@ from tabsift.runtime import small_table
 from tabsift.sources import filesystem
 from tabsift.sources.versioned import ManifestLog
 
-# Spark's bitmaps have 2 ** 15 bits.
-PAGE_BITS = 15
+# Large pages pay once they hold this many values on average.
+MIN_PAGE_VALUES = 16
 
-_BITMAP_SCHEMA = "load_month date, column_name string, page bigint, bitmap binary"
 _MONTH_FOLDER = "month"
 
 
+class _Paging(NamedTuple):
+    """Pages of ``2 ** bits`` bits: their type, and how to make one from places, merge several and count one."""
+
+    bits: int
+    sql_type: str
+    construct: Callable[[Column], Column]
+    merge: Callable[[str], Column]
+    count_bits: Callable[[Column | str], Column]
+
+
+def _word_of(places: Column) -> Column:
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), places.cast("int")))
+
+
+_PAGINGS = {
+    "large": _Paging(15, "binary", F.bitmap_construct_agg, F.bitmap_or_agg, F.bitmap_count),
+    "small": _Paging(6, "bigint", _word_of, F.bit_or, F.bit_count),
+}
+
+
 class RunningDistinct:
     """One stored summary per month of the values of some integer, date or boolean columns. Null is a value."""
 
@@ -38,7 +60,7 @@ class RunningDistinct:
 
     def last_month(self) -> date | None:
         """The first day of the latest month that has been loaded."""
-        return max(map(date.fromisoformat, self._parts(self._log.latest())), default=None)
+        return max(map(date.fromisoformat, self._manifest()["parts"]), default=None)
 
     def load(self, delivery: DataFrame, loaded_at: str, columns: Names) -> None:
         """Summarise one or more whole months, in any order. Loading a month again replaces its summary.
@@ -49,22 +71,26 @@ class RunningDistinct:
         values = [_as_integer(delivery.schema[name]).alias(name) for name in require_columns(delivery, columns)]
         dated = delivery.where(column(loaded_at).isNotNull())
         stacked = dated.unpivot(month_of(loaded_at).alias("load_month"), values, "column_name", "value")
-        # Null has a page to itself, the null page.
-        bit = F.coalesce(F.col("value").bitwiseAND(2**PAGE_BITS - 1), F.lit(0))
-        pages = stacked.groupBy("load_month", "column_name", F.shiftright("value", PAGE_BITS).alias("page"))
-        bitmaps = pages.agg(F.bitmap_construct_agg(bit).alias("bitmap")).withColumn(_MONTH_FOLDER, F.col("load_month"))
-
         previous, part = self._log.latest(), uuid.uuid4().hex
+        parts = previous["parts"] if previous else {}
+        size = previous["pages"] if parts else _fitting_page_size(stacked)
+        paging = _PAGINGS[size]
+
+        # Null has a page to itself, the null page.
+        bit = F.coalesce(F.col("value").bitwiseAND(2**paging.bits - 1), F.lit(0))
+        pages = stacked.groupBy("load_month", "column_name", F.shiftright("value", paging.bits).alias("page"))
+        bitmaps = pages.agg(paging.construct(bit).alias("bitmap")).withColumn(_MONTH_FOLDER, F.col("load_month"))
         bitmaps.write.parquet(f"{self._folder}/data/{part}", partitionBy=_MONTH_FOLDER)
         written = filesystem.list_names(self._spark, f"{self._folder}/data/{part}")
         loaded = {name.removeprefix(f"{_MONTH_FOLDER}="): part for name in written}
-        self._log.publish({"parts": self._parts(previous) | loaded}, previous)
+        self._log.publish({"pages": size, "parts": parts | loaded}, previous)
 
     def read(self) -> DataFrame:
         """Per month and column, the distinct values in that month, in no earlier one, and in all up to it."""
+        bitmaps, paging = self._bitmaps()
         months_of_page = Window.partitionBy("column_name", "page").orderBy("load_month")
-        seen = F.bitmap_count(F.bitmap_or_agg("bitmap").over(months_of_page))
-        counts = self._bitmaps().withColumns({"own": F.bitmap_count("bitmap"), "seen": seen})
+        seen = paging.count_bits(paging.merge("bitmap").over(months_of_page))
+        counts = bitmaps.withColumns({"own": paging.count_bits("bitmap"), "seen": seen})
         steps = counts.withColumn("new", F.col("seen") - F.lag("seen", 1, 0).over(months_of_page))
         months = steps.groupBy("load_month", "column_name").agg(
             F.sum("own").alias("month_distinct"), F.sum("new").alias("new_distinct")
@@ -74,23 +100,31 @@ class RunningDistinct:
 
     def between(self, first: date, last: date) -> DataFrame:
         """Per ``column_name``, the ``distinct_values`` in the months that start from ``first`` to ``last``."""
-        pages = self._bitmaps(first, last).groupBy("column_name", "page").agg(F.bitmap_or_agg("bitmap").alias("merged"))
-        return pages.groupBy("column_name").agg(F.sum(F.bitmap_count("merged")).alias("distinct_values"))
+        bitmaps, paging = self._bitmaps(first, last)
+        pages = bitmaps.groupBy("column_name", "page").agg(paging.merge("bitmap").alias("merged"))
+        return pages.groupBy("column_name").agg(F.sum(paging.count_bits("merged")).alias("distinct_values"))
 
-    def _bitmaps(self, first: date = date.min, last: date = date.max) -> DataFrame:
+    def _bitmaps(self, first: date = date.min, last: date = date.max) -> tuple[DataFrame, _Paging]:
+        manifest = self._manifest()
         paths = [
             f"{self._folder}/data/{part}/{_MONTH_FOLDER}={month}"
-            for month, part in self._parts(self._log.latest()).items()
+            for month, part in manifest["parts"].items()
             if first <= date.fromisoformat(month) <= last
         ]
-        if not paths:
-            return small_table(self._spark, [], _BITMAP_SCHEMA)
-        return self._spark.read.schema(_BITMAP_SCHEMA).parquet(*paths)
-
-    @staticmethod
-    def _parts(manifest: dict | None) -> dict[str, str]:
-        """For each month, the load that holds its summary."""
-        return {} if manifest is None else manifest["parts"]
+        paging = _PAGINGS[manifest["pages"]]
+        schema = f"load_month date, column_name string, page bigint, bitmap {paging.sql_type}"
+        stored = self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
+        return stored, paging
+
+    def _manifest(self) -> dict:
+        """The size of the ``pages`` and, as ``parts``, the load that holds each month's summary."""
+        return self._log.latest() or {"pages": "small", "parts": {}}
+
+
+def _fitting_page_size(stacked: DataFrame) -> str:
+    pages = F.approx_count_distinct(F.shiftright("value", _PAGINGS["large"].bits))
+    is_dense = stacked.agg(F.approx_count_distinct("value") >= MIN_PAGE_VALUES * pages).first()[0]
+    return "large" if is_dense else "small"
 
 
 def _as_integer(field: StructField) -> Column:

@@ -27,16 +27,20 @@ def plain_counts(values_by_month):
         yield date(2017, month, 1), "id", len(set(values)), len(new), len(seen)
 
 
-def test_counts_are_exact_for_any_values_in_any_order_of_loading(spark, tmp_path):
+@pytest.mark.parametrize("pages", ["small", "large"])
+def test_counts_are_exact_for_any_values_in_any_order_of_loading(spark, tmp_path, pages):
     draw = random.Random(0)
     pool = [*EDGES * 30, *range(-100, 100), *(draw.randrange(-(2**63), 2**63) for _ in range(200))]
     months = {month: draw.choices(pool, k=300) for month in (5, 1, 9, 2)}
+    if pages == "large":
+        months[5] = list(range(500))
     store = RunningDistinct(spark, str(tmp_path))
     assert store.read().collect() == [] and store.last_month() is None
     for month, values in months.items():
         store.load(delivery(spark, month, values), "at", "id")
     assert sorted(store.read().collect()) == list(plain_counts(months)) and store.last_month() == date(2017, 9, 1)
     assert rows_of(store.between(date(2017, 2, 1), date(2017, 5, 1))) == [("id", len({*months[2], *months[5]}))]
+    assert ManifestLog(spark, str(tmp_path)).latest()["pages"] == pages
 
     store.load(delivery(spark, 2, [7, None]), "at", "id")
     assert sorted(store.read().collect()) == list(plain_counts(months | {2: [7, None]}))
