@@ -27,7 +27,7 @@ from tabsift.llm.bktree import BKTree
 from tabsift.llm.components import connected_components, relabel, spanning_links
 from tabsift.llm.rows import one_row_per, row_key
 from tabsift.llm.text import each_text, text_of
-from tabsift.operators.joins import fits_broadcast, lookup_join, many_to_many_join
+from tabsift.operators.joins import fits_broadcast, lookup_join, many_to_many_join, split_by_lookup
 from tabsift.runtime import stage, task_count
 
 BITS = 64
@@ -86,13 +86,20 @@ class SimHashDedup:
         return rows.select(F.col("id").alias(key), "fingerprint", "component_id")
 
     def deduplicate(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Exactly one row of each group, unchanged: that with the least id. Its content breaks a tie."""
-        row = free_name("row", docs)
-        members = self._members(self._fingerprinted(docs, key, text))
-        kept = _first_of(members, "group").select(F.col("first.row").alias(row))
+        """Exactly one row of each group, unchanged: that with the least id. Its content breaks a tie.
+
+        Which rows lose, or occur more than once, is decided without their texts. The others bypass the shuffle.
+        """
+        row, stays = free_name("row", docs), free_name("stays", docs)
+        marked = self._fingerprinted(docs, key, text)
+        winners = _first_of(self._members(marked), "group").select("first", F.lit(True).alias("wins"))
+        entries = marked.select("first", F.lit(False).alias("wins")).union(winners)
+        per_row = entries.groupBy(F.col("first.row").alias(row))
+        fates = per_row.agg(F.bool_or("wins").alias(stays), F.count_if(~F.col("wins")).alias("copies"))
+        contested = fates.where(~F.col(stays) | (F.col("copies") > 1)).select(row, stays)
+        judged, alone = split_by_lookup(docs.withColumn(row, row_key(docs, key, text)), contested, row)
         others = [name for name in docs.columns if name not in (key, text)]
-        distinct_rows = one_row_per(docs.withColumn(row, row_key(docs, key, text)), row, others)
-        return distinct_rows.join(kept, row, "left_semi").drop(row)
+        return alone.union(one_row_per(judged.where(F.col(stays)).drop(stays), row, others)).drop(row)
 
     def _fingerprinted(self, docs: DataFrame, key: str, text: str) -> DataFrame:
         fingerprint = each_text(partial(simhash, shingle_words=self.shingle_words), "bigint")(text_of(text))

@@ -1,5 +1,4 @@
 import random
-import re
 
 import numpy as np
 import pytest
@@ -9,7 +8,8 @@ from tabsift.llm.bktree import BKTree
 from tabsift.llm.components import connected_components
 from tabsift.llm.simhash import SimHashDedup, as_hex, shard_masks
 from tabsift.runtime import small_table
-from tests.checks import plan_of, rows_of
+from tests.checks import rows_of
+from tests.event_log import logged_work
 from tests.llm.brute_force import groups_by_all_pairs, plain_simhash
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
@@ -68,10 +68,17 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, no_broadcast):
     table = with_extra_columns(documents(spark, rows), "row", "place", "fingerprint", "first")
     kept = SimHashDedup().deduplicate(table)
     assert kept.columns == table.columns
-    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?row_", plan_of(kept))) == 2, "one shuffle per side"
     expected = [ODD_ROWS[0], ODD_ROWS[1], *ODD_ROWS[5:], (1, prose(1))]
     assert sorted(map(str, rows_of(kept.select("doc_id", "text")))) == sorted(map(str, expected))
 
 
+def test_the_texts_of_documents_without_copies_are_not_shuffled(spark, no_broadcast):
+    texts = [prose(number % 290, 3000) for number in range(300)]
+    with logged_work(spark) as work:
+        kept = SimHashDedup().deduplicate(documents(spark, enumerate(texts))).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(290))
+    assert work.shuffled_bytes < sum(map(len, texts)) / 10
+
+
 def test_an_empty_table(spark):
     assert SimHashDedup().groups(documents(spark, [])).collect() == []
