@@ -10,12 +10,13 @@ from tabsift.llm.fingerprints import BottomK
 from tabsift.llm.licenses import scan_licenses
 from tabsift.llm.mixing import mix_sources
 from tabsift.llm.periodic_runs import RunFinder
-from tabsift.llm.pii import CERTAIN_KINDS, SpanClassifier
+from tabsift.llm.pii import CERTAIN_KINDS, SpanClassifier, with_evidence
 from tabsift.llm.quality import CoTraining, describe_documents
 from tabsift.llm.simhash import SimHashDedup, as_hex
 from tabsift.llm.tokens import COUNTS, Vocabulary, with_token_counts
 from tabsift.llm.toxicity import ToxicityModel
 from tabsift.llm.urls import ALLOW, BLOCK, UNWANTED_PAGES, Rule, longest_first, with_url_verdicts
+from tabsift.runtime import stage
 from tabsift.sources.parquet import read_table
 
 # Dealt in turn to the sources, in the order of their names.
@@ -109,8 +110,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    documents = read_table(spark, data_dir, "documents")
-    found = SpanClassifier.fit(documents).with_spans(documents)
+    searched = stage(with_evidence(read_table(spark, data_dir, "documents")).select("doc_id", "evidence"))
+    found = SpanClassifier.fit(searched, evidence="evidence").with_spans(searched, evidence="evidence")
     return found.select(
         "doc_id",
         *(count_of(kind.name) for kind in CERTAIN_KINDS),

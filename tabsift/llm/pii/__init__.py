@@ -5,7 +5,7 @@ Expectation-maximisation estimates from all votes in the corpus how far each lab
 the resulting probabilities train a span classifier. No labelled data is needed.
 """
 
-from tabsift.llm.pii.classifier import SpanClassifier
+from tabsift.llm.pii.classifier import SpanClassifier, with_evidence
 from tabsift.llm.pii.kinds import CERTAIN_KINDS, KINDS
 
-__all__ = ["CERTAIN_KINDS", "KINDS", "SpanClassifier"]
+__all__ = ["CERTAIN_KINDS", "KINDS", "SpanClassifier", "with_evidence"]

@@ -26,25 +26,36 @@ RIDGE = 0.01
 _VOTE_FEATURES = np.column_stack([np.ones(len(PATTERNS)), PATTERNS == 1, PATTERNS == -1])
 
 
+def with_evidence(docs: DataFrame, text: str = "text", output: str = "evidence") -> DataFrame:
+    """Add ``output``: the offsets, votes and hashed traits of each candidate in the text, but none of their values."""
+    return docs.withColumn(output, _evidence(text, None))
+
+
 @dataclass(frozen=True)
 class SpanClassifier(SavedAsJson):
-    """Per kind: the log odds of each vote pattern, what each trait adds, and each labeler's estimated reliability."""
+    """Per kind: the log odds of each vote pattern, what each trait adds, and each labeler's estimated reliability.
+
+    Every method searches the texts, unless ``evidence`` names a column that :func:`with_evidence` made. Storing
+    that column lets fitting and judging share one search.
+    """
 
     pattern_weights: list[list[float]]
     trait_weights: list[list[float]]
     reliabilities: dict[str, dict[str, float]]
 
     @classmethod
-    def fit(cls, docs: DataFrame, text: str = "text", max_examples: int = 5000) -> "SpanClassifier":
+    def fit(
+        cls, docs: DataFrame, text: str = "text", max_examples: int = 5000, evidence: str | None = None
+    ) -> "SpanClassifier":
         """Learn from one scan of ``docs``. No personal value is stored or collected, only votes and hashed traits.
 
-        The reliabilities come from all candidates. The classifier of a kind trains on a repeatable sample
-        of at most ``max_examples`` different ones. A kind without candidates keeps the prior belief.
+        The reliabilities come from all candidates. Those with the same votes and traits count once, so a much-copied
+        passage cannot discredit a labeler. The classifier of a kind trains on a repeatable sample of at most
+        ``max_examples`` different ones. A kind without candidates keeps the prior belief.
         """
-        found = docs.select(F.explode(candidates(text_of(text))).alias("candidate"))
-        seen = stage(found.groupBy(_describe(F.col("candidate")).alias("case")).count().select("*", "case.*"))
+        seen = stage(docs.select(F.inline(_evidence(text, evidence))).groupBy("case").count().select("*", "case.*"))
         counts = np.zeros((len(KINDS), len(PATTERNS)))
-        for kind, pattern, count in seen.groupBy("kind", "pattern").sum("count").collect():
+        for kind, pattern, count in seen.groupBy("kind", "pattern").count().collect():
             counts[kind, pattern] = count
         examples = draw(seen, "case", [max_examples] * len(KINDS), "kind")
 
@@ -58,16 +69,20 @@ class SpanClassifier(SavedAsJson):
             reliabilities[kind.name] = {labeler: estimate for labeler, estimate, takes_part in estimates if takes_part}
         return cls(pattern_weights, trait_weights, reliabilities)
 
-    def with_spans(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    def with_spans(
+        self, docs: DataFrame, text: str = "text", threshold: float = 0.5, evidence: str | None = None
+    ) -> DataFrame:
         """Add ``spans``: each ``(kind, start, end, score, certain)``, in the order of ``KINDS``, then start.
 
         Certain spans, the well-formed e-mail addresses, IP addresses, card and phone numbers, stay whatever
         they score; the others need ``threshold``. Null and empty texts have no spans. Long texts are searched
         whole and repeated rows each. A column called ``spans`` is replaced, and an empty table stays empty.
         """
-        return docs.withColumn("spans", self._spans(text_of(text), threshold))
+        return docs.withColumn("spans", self._spans(_evidence(text, evidence), threshold))
 
-    def redact(self, docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
+    def redact(
+        self, docs: DataFrame, text: str = "text", threshold: float = 0.5, evidence: str | None = None
+    ) -> DataFrame:
         """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans become one, named after the first.
 
         Texts without spans, null ones included, stay exactly as they are.
@@ -76,9 +91,9 @@ class SpanClassifier(SavedAsJson):
         def masked(spans: Column) -> Column:
             return F.when(F.size(spans) > 0, _mask(text_of(text), spans)).otherwise(column(text))
 
-        return docs.withColumn(text, let(self._spans(text_of(text), threshold), masked))
+        return docs.withColumn(text, let(self._spans(_evidence(text, evidence), threshold), masked))
 
-    def _spans(self, text: Column, threshold: float) -> Column:
+    def _spans(self, evidence: Column, threshold: float) -> Column:
         names = constant([kind.name for kind in KINDS], "array<string>")
         by_pattern = constant(self.pattern_weights, "array<array<double>>")
         by_trait = constant(self.trait_weights, "array<array<double>>")
@@ -89,17 +104,25 @@ class SpanClassifier(SavedAsJson):
 
         def judged(candidate: Column) -> Column:
             return F.struct(
-                names[candidate["kind"]].alias("kind"),
+                names[candidate["case"]["kind"]].alias("kind"),
                 candidate["start"].alias("start"),
                 candidate["end"].alias("end"),
-                probability(let(_describe(candidate), log_odds)).alias("score"),
-                (candidate["kind"] < len(CERTAIN_KINDS)).alias("certain"),
+                probability(log_odds(candidate["case"])).alias("score"),
+                (candidate["case"]["kind"] < len(CERTAIN_KINDS)).alias("certain"),
             )
 
-        spans = F.transform(candidates(text), judged)
+        spans = F.transform(evidence, judged)
         return F.filter(spans, lambda span: span["certain"] | (span["score"] >= threshold))
 
 
+def _evidence(text: str, stored: str | None) -> Column:
+    def without_value(candidate: Column) -> Column:
+        offsets = (candidate[name].alias(name) for name in ("start", "end"))
+        return F.struct(*offsets, _describe(candidate).alias("case"))
+
+    return F.transform(candidates(text_of(text)), without_value) if stored is None else column(stored)
+
+
 def _describe(candidate: Column) -> Column:
     """What the models see of a candidate: its ``kind``, the number of its vote ``pattern``, and its ``traits``."""
     pattern = F.aggregate(votes(candidate), F.lit(0), lambda number, vote: 3 * number + vote + 1)

@@ -46,3 +46,6 @@ KEY_PREFIXES = "aiza akia eyj gho_ ghp_ github_pat_ glpat- sk- sk_live_ xoxb- xo
 
 # Words that end the name of a street.
 STREET_WORDS = "ave avenue blvd boulevard court drive lane place rd road square street terrace".split()
+
+# What forms and manuals put where a password would stand.
+PASSWORD_PLACEHOLDERS = "example hidden optional password redacted required string".split()

@@ -1,5 +1,6 @@
 """The kinds of personal data: how their candidates are found, and what each labeler knows about them."""
 
+import ipaddress
 import math
 import re
 from collections import Counter
@@ -46,6 +47,14 @@ def _is_ip(value: str) -> bool:
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
+def _is_ipv6(value: str) -> bool:
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return False
+    return True
+
+
 def _is_card(value: str) -> bool:
     digits = _digits(value)
     doubled = (sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
@@ -79,6 +88,7 @@ _CARD_CUES = "amex card carte credit karte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _NUMBER_COUNTER_CUES = "article doi invoice isbn item order part serial sku tracking"
 _NAME_CUES = "author contact dear dr frau herr madame monsieur mr mrs ms name prof señor señora signed sincerely"
+_GLOBAL_IPV6 = "[23][0-9a-f]{3}:"
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]++"
 
 # A candidate of these kinds is personal data by definition.
@@ -177,6 +187,24 @@ DOUBTFUL_KINDS = (
         cues="apikey auth bearer credential key passwd password secret token",
         counter_cues="checksum commit digest hash http https md revision sha uuid www",
     ),
+    Kind(
+        "password",
+        r"(?i)(?:(?<=password[:=])|(?<=password[:=] )|(?<=password = ))(\S{6,})",
+        trigger="[Pp](assword|ASSWORD)",
+        layout=r"^(?=.*\p{L}).*[0-9!#$%&@]",
+        harmless=rf"^\P{{Alnum}}*+{_any_of(gazetteers.PASSWORD_PLACEHOLDERS)}?\P{{Alnum}}*+$",
+        cues="password",
+    ),
+    Kind(
+        "ipv6",
+        r"(?<![\w:])([0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])",
+        trigger=":[0-9A-Fa-f]{0,4}:",
+        check=_is_ipv6,
+        must_pass=True,
+        known=f"^{_GLOBAL_IPV6}",
+        harmless=f"^(?!{_GLOBAL_IPV6})",
+        cues="address client host ip ipv login server",
+    ),
     Kind(
         "address",
         rf"\b([0-9]{{1,5}} (?:{_CAPITALISED} ){{1,3}}{_CAPITALISED})",

@@ -17,10 +17,8 @@ PATTERNS = np.array(list(product((-1, 0, 1), repeat=len(LABELERS))))
 PRIOR_RELIABILITIES = {"regex": 0.75, "checksum": 0.75, "gazetteer": 0.9, "context": 0.9}
 # and a candidate on which nobody votes has these odds of being personal data.
 PRIOR_ODDS = 0.25
-# The prior weighs as much as this share of the votes. A fixed weight would vanish in a large corpus, where
-# one much-copied passage could then discredit a labeler.
-PRIOR_WEIGHT = 0.25
-MIN_PRIOR_VOTES = 10
+# The prior weighs as much as so many votes, so a large corpus decides for itself.
+PRIOR_VOTES = 50
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-9
 
@@ -38,13 +36,12 @@ class LabelModel:
         counts = counts * (np.abs(PATTERNS).sum(axis=1) > 1)
         cast = counts @ np.abs(PATTERNS)
         prior = np.array([PRIOR_RELIABILITIES[labeler] for labeler in LABELERS])
-        prior_votes = MIN_PRIOR_VOTES + PRIOR_WEIGHT * cast
         model = cls(prior)
         for _ in range(MAX_ITERATIONS):
             personal = counts * model.posteriors(prior_odds=1)
             right = personal @ (PATTERNS == 1) + (counts - personal) @ (PATTERNS == -1)
             # No labeler is taken to be worse than a guess, or the two classes could swap their meaning.
-            previous, model = model, cls(np.maximum(0.5, (right + prior_votes * prior) / (cast + prior_votes)))
+            previous, model = model, cls(np.maximum(0.5, (right + PRIOR_VOTES * prior) / (cast + PRIOR_VOTES)))
             if np.abs(model.reliabilities - previous.reliabilities).max() < TOLERANCE:
                 break
         return model
