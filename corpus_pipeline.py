@@ -12,7 +12,7 @@ from tabsift.functions.names import free_name
 from tabsift.llm.decontamination import drop_contaminated
 from tabsift.llm.jobs import NEAR_DUPLICATES, SOURCE_WEIGHTS, toxicity_model
 from tabsift.llm.mixing import mix_sources
-from tabsift.llm.pii import SpanClassifier
+from tabsift.llm.pii import SpanClassifier, with_evidence
 from tabsift.runtime import scratch_group, stage
 from tabsift.sources.parquet import read_table
 
@@ -37,8 +37,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers and correct any ``n_chars`` where a text changed. Every row stays."""
-    original = free_name("original", docs)
-    redacted = SpanClassifier.fit(docs).redact(docs.withColumn(original, F.col("text")))
+    original, evidence = free_name("original", docs), free_name("evidence", docs)
+    searched = stage(with_evidence(docs, output=evidence)).withColumn(original, F.col("text"))
+    redacted = SpanClassifier.fit(searched, evidence=evidence).redact(searched, evidence=evidence).drop(evidence)
     n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return (redacted.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else redacted).drop(original)
 
