@@ -3,6 +3,9 @@
 One classifier sees the content of the text, another only facts about the page. In every exchange, each
 scores all unlabelled documents and hands the other some that it is sure of. Both are then calibrated on
 labels that neither has trained on, and their log odds are combined.
+
+Labels rarely include gibberish that is laid out like prose. So a further classifier tells good documents from
+themselves with most of their character trigrams shuffled, and no document scores above its legibility.
 """
 
 from collections.abc import Sequence
@@ -17,7 +20,16 @@ from pyspark.sql import functions as F
 from tabsift.functions.names import column
 from tabsift.functions.values import constant
 from tabsift.llm.logistic import fit_logistic, probability, with_intercept
-from tabsift.llm.quality_views import CATEGORY_BUCKETS, category_buckets, content_features, layout_features
+from tabsift.llm.quality_views import (
+    CATEGORY_BUCKETS,
+    EVEN_SHARE,
+    TRIGRAM_BUCKETS,
+    WORD_BUCKETS,
+    category_buckets,
+    content_features,
+    layout_features,
+    ngram_features,
+)
 from tabsift.llm.rows import binary_labels, draw
 from tabsift.llm.saving import SavedAsJson
 from tabsift.llm.text import text_of
@@ -27,6 +39,12 @@ from tabsift.runtime import stage
 VIEWS = ("content", "metadata")
 # One labelled document in so many is kept for calibration.
 CALIBRATION_EVERY = 4
+# Shuffling leaves this share of the trigrams alone, as gibberish may keep the commonest words.
+LEGIBLE_SHARE = 0.25
+# A text that fills fewer buckets with its trigrams, about ten words, is too short to be called illegible.
+MIN_TRIGRAM_BUCKETS = 48
+
+_BUCKETS = {"content": TRIGRAM_BUCKETS + WORD_BUCKETS, "metadata": CATEGORY_BUCKETS}
 
 
 def describe_documents(
@@ -34,34 +52,45 @@ def describe_documents(
 ) -> DataFrame:
     """The ``id`` and both views of every row, stored, so that the texts are read once.
 
-    ``facts`` are categorical columns about the page. A view has ``numbers`` and category ``buckets``.
+    ``facts`` are categorical columns about the page. A view has ``numbers`` and hashed ``buckets``: how full each
+    bucket of n-grams is in the content, and which buckets the facts fall into in the metadata.
     A null text is empty, a long one counts whole, and a null fact is a category of its own. Repeated rows
     and null ids each get a row, other columns are ignored whatever their names, and an empty table stays empty.
     """
 
-    def view(numbers: Column, categories: Sequence[str]) -> Column:
-        buckets = category_buckets([column(name) for name in categories])
+    def view(numbers: Column, buckets: Column) -> Column:
         return F.struct(numbers.cast("array<float>").alias("numbers"), buckets.alias("buckets"))
 
-    content, metadata = view(content_features(text_of(text)), ()), view(layout_features(text_of(text)), facts)
+    content = view(content_features(text_of(text)), ngram_features(text_of(text)))
+    metadata = view(layout_features(text_of(text)), category_buckets([column(name) for name in facts]))
     return stage(docs.select(column(key).alias("id"), content.alias("content"), metadata.alias("metadata")))
 
 
 @dataclass(frozen=True)
 class QualityModel(SavedAsJson):
-    """The calibrated weights of each view (intercept, numbers, buckets), and how the views are combined."""
+    """The calibrated weights of each view (intercept, numbers, buckets), and how the views are combined.
+
+    ``legibility`` holds an intercept and a weight for each bucket of trigrams, unless nothing was learned.
+    """
 
     views: dict[str, list[float]]
     combination: list[float]
     pseudo_labels: dict[str, int]
+    legibility: list[float] | None = None
 
     def score(self, described: DataFrame) -> DataFrame:
         """Per row: ``id``, ``score``, ``content_score`` and ``metadata_score``, each a probability of good quality."""
-        odds = described.select("id", *(_log_odds(view, self.views[view]).alias(view) for view in VIEWS))
+        ceiling = F.lit(None) if self.legibility is None else _legibility_odds(self.legibility)
+        per_view = (_log_odds(view, self.views[view]).alias(view) for view in VIEWS)
+        odds = described.select("id", ceiling.alias("ceiling"), *per_view)
         intercept, *shares = self.combination
         combined = sum((share * F.col(view) for view, share in zip(VIEWS, shares)), F.lit(intercept))
-        by_view = [probability(F.col(view)).alias(f"{view}_score") for view in VIEWS]
-        return odds.select("id", probability(combined).alias("score"), *by_view)
+        return odds.select(
+            "id",
+            probability(F.least(combined, "ceiling")).alias("score"),
+            probability(F.least("content", "ceiling")).alias("content_score"),
+            probability(F.col("metadata")).alias("metadata_score"),
+        )
 
 
 @dataclass(frozen=True)
@@ -91,8 +120,8 @@ class CoTraining:
         good = int(_labels(labelled).sum())
         prior_odds = float(np.log((good + 1) / (len(labelled) - good + 1)))
         if good in (0, len(labelled)):
-            constant_view = [prior_odds, *[0.0] * CATEGORY_BUCKETS]
-            return QualityModel(dict.fromkeys(VIEWS, constant_view), [prior_odds, 0.0, 0.0], dict.fromkeys(VIEWS, 0))
+            constant_views = {view: [prior_odds, *[0.0] * _BUCKETS[view]] for view in VIEWS}
+            return QualityModel(constant_views, [prior_odds, 0.0, 0.0], dict.fromkeys(VIEWS, 0))
 
         by_label = labelled.sort_by("label")
         is_kept_back = np.arange(1, len(labelled) + 1) % CALIBRATION_EVERY == 0
@@ -107,7 +136,9 @@ class CoTraining:
         # Starts from the rule for independent views, and departs from it as far as the labels demand.
         combination = fit_logistic(odds, _labels(calibration), prior=np.array([-prior_odds, 1, 1]))
         weights = {view: learner.weights.tolist() for view, learner in learners.items()}
-        return QualityModel(weights, combination.tolist(), {view: learners[view].pseudo_labels for view in VIEWS})
+        pseudo_labels = {view: learner.pseudo_labels for view, learner in learners.items()}
+        legibility = _fit_legibility(labelled.filter(_labels(labelled) == 1))
+        return QualityModel(weights, combination.tolist(), pseudo_labels, legibility)
 
     def _confident(
         self, unlabelled: DataFrame, learners: dict[str, "_Learner"], exchange: int, good_share: float
@@ -161,6 +192,8 @@ class _Learner:
             return self._features[:0]
         fields = rows[self._view].combine_chunks().flatten()
         numbers, buckets = (field.flatten().to_numpy().reshape(len(rows), -1) for field in fields)
+        if self._view == "content":
+            return with_intercept(numbers, buckets / EVEN_SHARE)
         indicators = np.zeros((len(rows), CATEGORY_BUCKETS))
         np.add.at(indicators, (np.arange(len(rows))[:, None], buckets), 1)
         return with_intercept(numbers, indicators)
@@ -168,7 +201,7 @@ class _Learner:
     def _standardising_matrix(self, corpus: DataFrame) -> np.ndarray:
         """Multiplying by it gives every number mean 0 and deviation 1 over the whole corpus."""
         matrix = np.eye(self._features.shape[1])
-        places = np.arange(1, len(matrix) - CATEGORY_BUCKETS)
+        places = np.arange(1, len(matrix) - _BUCKETS[self._view])
         numbers = [F.col(self._view)["numbers"][int(place) - 1] for place in places]
         moments = corpus.agg(F.array(*map(F.avg, numbers)), F.array(*map(F.stddev_pop, numbers))).first()
         # Rounded, because the last digits of a distributed sum depend on the partitioning.
@@ -182,8 +215,30 @@ def _labels(rows: pa.Table) -> np.ndarray:
     return rows["label"].to_numpy().astype(float)
 
 
+def _fit_legibility(good: pa.Table) -> list[float]:
+    buckets = good["content"].combine_chunks().field("buckets").flatten().to_numpy()
+    trigrams = buckets.reshape(len(good), -1)[:, :TRIGRAM_BUCKETS] / EVEN_SHARE
+    shuffled = np.random.default_rng(0).permuted(trigrams, axis=1)
+    gibberish = np.sqrt(LEGIBLE_SHARE * trigrams**2 + (1 - LEGIBLE_SHARE) * shuffled**2)
+    return fit_logistic(with_intercept(np.vstack([trigrams, gibberish])), np.repeat([1, 0], len(good))).tolist()
+
+
+def _legibility_odds(weights: list[float]) -> Column:
+    trigrams = F.slice("content.buckets", 1, TRIGRAM_BUCKETS)
+    is_judged = F.size(F.array_remove(trigrams, F.lit(0).cast("tinyint"))) >= MIN_TRIGRAM_BUCKETS
+    return F.when(is_judged, weights[0] + _weighted_fullness(trigrams, weights[1:]))
+
+
 def _log_odds(view: str, weights: list[float]) -> Column:
-    intercept, *slopes = weights[:-CATEGORY_BUCKETS]
-    by_bucket = constant(weights[-CATEGORY_BUCKETS:], "array<double>")
-    categories = F.aggregate(F.col(view)["buckets"], F.lit(intercept), lambda total, bucket: total + by_bucket[bucket])
-    return sum((F.col(view)["numbers"][place] * slope for place, slope in enumerate(slopes)), categories)
+    (intercept, *slopes), by_bucket = weights[: -_BUCKETS[view]], weights[-_BUCKETS[view] :]
+    if view == "content":
+        hashed = _weighted_fullness(F.col("content.buckets"), by_bucket)
+    else:
+        by_fact = constant(by_bucket, "array<double>")
+        hashed = F.aggregate("metadata.buckets", F.lit(0.0), lambda total, bucket: total + by_fact[bucket])
+    return sum((F.col(view)["numbers"][place] * slope for place, slope in enumerate(slopes)), intercept + hashed)
+
+
+def _weighted_fullness(buckets: Column, weights: list[float]) -> Column:
+    terms = F.zip_with(buckets, constant(weights, "array<double>"), lambda fullness, weight: fullness * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / EVEN_SHARE

@@ -1,11 +1,13 @@
 """Two views of a document that share no feature: what its text says, and what kind of page it is."""
 
+import zlib
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabsift.llm.text import let, words_of
+from tabsift.llm.text import each_text, let, words_of
 
 # The commonest function words of English, German, French and Spanish. Prose has many, lists and junk have few.
 FUNCTION_WORDS = (
@@ -17,6 +19,11 @@ FUNCTION_WORDS = (
 SHORT_LINE_CHARS = 30
 # The values of all categorical facts together are hashed to this many indicators.
 CATEGORY_BUCKETS = 128
+# Runs of three characters are hashed to this many features, and words to this many more.
+TRIGRAM_BUCKETS = 191
+WORD_BUCKETS = 64
+# A bucket with its even share of a text's n-grams is stored as this number.
+EVEN_SHARE = 16
 
 
 def content_features(text: Column) -> Column:
@@ -52,6 +59,11 @@ def content_features(text: Column) -> Column:
     return let(let(text, parts_of), features)
 
 
+def ngram_features(text: Column) -> Column:
+    """How a text's character trigrams and words spread over their buckets: the root of each share, in a byte."""
+    return each_text(_ngram_profile, "array<tinyint>")(text)
+
+
 def layout_features(text: Column) -> Column:
     """Numbers on the size and shape of a page, for which no word of it needs to be understood."""
 
@@ -79,3 +91,14 @@ def category_buckets(facts: Sequence[Column]) -> Column:
 
 def _share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
+
+
+def _ngram_profile(text: str) -> np.ndarray:
+    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    trigrams = ((characters[:-2] * 65_599 + characters[1:-1]) * 65_599 + characters[2:]) * 2_654_435_761
+    words = np.fromiter(map(zlib.crc32, text.lower().encode().split()), np.uint32)
+    spreads = [
+        np.bincount(hashes % buckets, minlength=buckets) * buckets / max(1, len(hashes))
+        for hashes, buckets in ((trigrams, TRIGRAM_BUCKETS), (words, WORD_BUCKETS))
+    ]
+    return np.minimum(np.rint(EVEN_SHARE * np.sqrt(np.concatenate(spreads))), 127).astype(np.int8)

@@ -1,8 +1,13 @@
+import random
+import re
+
 import pytest
 
 from tabsift.llm.quality import CoTraining, QualityModel, describe_documents
+from tabsift.llm.quality_views import FUNCTION_WORDS
 from tabsift.llm.rows import draw
 from tabsift.runtime import small_table
+from tabsift.sources.parquet import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_extra_columns
 
 LABELS = "doc_id bigint, quality int"
@@ -34,6 +39,34 @@ def test_a_view_learns_junk_that_only_the_other_view_could_label(spark, tmp_path
     assert ((after.score >= 0.5) == (after.index % 4 < 2)).all()
 
 
+def as_gibberish(text):
+    """Deliberately corrupted: the same layout, case and function words, but random consonants in all other words."""
+
+    def garbled(word):
+        letters = random.Random(word).choices("bcdfghjklmnpqrstvwxz", k=len(word))
+        return "".join(new.upper() if old.isupper() else new for old, new in zip(word, letters))
+
+    return re.sub(r"[^\W\d]+", lambda word: word[0] if word[0].lower() in FUNCTION_WORDS else garbled(word[0]), text)
+
+
+def test_gibberish_in_the_shape_of_good_documents_scores_low(spark, medium):
+    docs, labels = (read_table(spark, medium.folder, name) for name in ("documents", "labels"))
+    model = CoTraining().fit(describe_documents(docs), labels.where("doc_id % 4 != 0"))
+    unseen = docs.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id").toPandas()
+    tables = (spark.createDataFrame(unseen.assign(text=unseen.text.map(change))) for change in (str, as_gibberish))
+    kept, kept_gibberish = ((model.score(describe_documents(t)).toPandas().score >= 0.5).mean() for t in tables)
+    assert kept > 0.95 and kept_gibberish < 0.05
+
+
+def test_labels_teach_a_vocabulary_that_no_count_of_characters_shows(spark):
+    def page(number):
+        return good(number // 2).replace(" of ", " buy cheap pills of " if number % 2 else " see later notes of ")
+
+    described = describe_documents(documents(spark, [(n, page(n)) for n in range(400)]))
+    model = CoTraining(exchanges=1).fit(described, small_table(spark, [(n, 1 - n % 2) for n in range(200)], LABELS))
+    assert all((row.score >= 0.5) == (row.id % 2 == 0) for row in model.score(described).collect())
+
+
 @pytest.mark.parametrize(
     ("labels", "score"),
     [([], 0.5), ([(901, 1), (902, 1), (902, 1), (903, 0), (903, 1), (904, None), (None, 0), (905, 7)], 0.75)],
