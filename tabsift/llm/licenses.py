@@ -151,8 +151,8 @@ def _keywords(templates: Sequence[Template]) -> list[str]:
 def _license_file_names(templates: Sequence[Template]) -> str:
     """A pattern for names such as LICENSE, COPYING.LESSER, MIT-LICENSE.txt, LICENSE-APACHE-2.0 and LICENSE.GPLv3."""
     families = "|".join(sorted({name for template in templates for name in re.findall("^[A-Za-z]+", template.license)}))
-    suffix = rf"\.({'|'.join(FILE_SUFFIXES)}|({families})(v?[0-9]+)?|[0-9]+)"
-    return rf"(?i)^(({families})[-_.])?((un)?licen[cs]e|copying)[0-9]?([-_][a-z0-9+]+|{suffix}){{0,8}}$"
+    suffix = rf"[._]({'|'.join(FILE_SUFFIXES)}|({families})(v?[0-9]+)?|[0-9]+)"
+    return rf"(?i)^(({families})[-_.])?((un)?licen[cs]e|copying)[0-9]?(-[a-z0-9+]+|{suffix}){{0,8}}$"
 
 
 def _verdicts(matches: DataFrame, templates: Sequence[Template]) -> DataFrame:

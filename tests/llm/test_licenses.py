@@ -40,6 +40,7 @@ CASES = [
     ("r", "odd/LICENSE", "Licensed under the Frobnicator Terms.", UNRECOGNISED, "license_file", "odd/LICENSE"),
     ("r", "odd/a", prose(4), UNRECOGNISED, "inherited", "odd/LICENSE"),
     ("r", "w/LICENSE.GPL", f"{GPL_TITLE}\n{prose(6)}", "GPL-3.0", "license_file", "w/LICENSE.GPL"),
+    ("r", "w/license_plates.txt", "AB 123", "GPL-3.0", "inherited", "w/LICENSE.GPL"),
     ("r", "w/x.c", "", "GPL-3.0", "inherited", "w/LICENSE.GPL"),
     ("r", "v/COPYING.LESSER", GPL_TITLE.replace("GNU", "GNU LESSER"), "LGPL-3.0", "license_file", "v/COPYING.LESSER"),
     ("r", "v/x.c", "", "LGPL-3.0", "inherited", "v/COPYING.LESSER"),
