@@ -34,9 +34,7 @@ def import_csv(
     by name) declares columns instead, in which only empty fields are null.
     """
     records = read_records(spark, path, split_at)
-    # Positions alone find the headers, so the fields of all other records are not gathered for that.
-    firsts = records.groupBy("file_name", "position.block").agg(F.min("position").alias("position"))
-    firsts = firsts.groupBy("file_name").agg(F.min("position").alias("position"))
+    firsts = records.groupBy("file_name").agg(F.min("position").alias("position"))
     headers = stage(lookup_join(records, firsts, ["file_name", "position"]).toDF("file_name", "first", "headings"))
     distinct = headers.groupBy("headings").agg(F.min("file_name").alias("file_name")).select("file_name", "headings")
     layouts = [row.headings for row in sorted(collect_bounded(distinct, max_headers, f"different headers in {path}"))]
