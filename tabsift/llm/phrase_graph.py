@@ -186,7 +186,7 @@ def _inner_nodes(counts: DataFrame, order: int) -> DataFrame:
 def _trace_back(inner: DataFrame) -> DataFrame:
     """For each edge that continues a path: the path's ``first_edge``, and how many ``steps`` before it that lies.
 
-    Every round doubles how far an edge has looked back. Pieces of text end, so no path is a cycle.
+    Every join doubles how far an edge has looked back. Pieces of text end, so no path is a cycle.
     """
     links = inner.selectExpr("group", "leaving AS phrase", "entering AS first_edge", "1L AS steps", "false AS is_final")
     while not (unfinished := links.where(~F.col("is_final"))).isEmpty():
