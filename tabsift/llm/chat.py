@@ -4,8 +4,9 @@ The turns of a conversation are shuffled together once and rendered as :mod:`tab
 describes. A long conversation is first cut into parts, so no task holds or renders more than a part.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,8 @@ class ChatFormatter:
         )
         parts = self._in_parts(rows).groupBy("conversation", "part", "n_parts")
         gathered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        formatted = gathered.withColumn("formatted", self._rendering("turns.role", "turns.text", "part", "n_parts"))
+        render = _on_batches(partial(_render_part, self.template, self.trained_roles, self.context_turns))
+        formatted = gathered.withColumn("formatted", render("turns.role", "turns.text", "part", "n_parts"))
         return formatted.select(F.col("conversation.id").alias(key), "part", "n_parts", "formatted.*")
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
@@ -100,28 +102,38 @@ class ChatFormatter:
         )
         return lookup_join(rows, long, "conversation", "left_anti").withColumns(whole).unionByName(cut)
 
-    def _rendering(self, *inputs: str) -> Column:
-        spark_type = DataType.fromDDL(_FORMATTED)
-        arrow_type = to_arrow_type(spark_type)
-
-        def over_parts(*arrays: pa.Array) -> pa.Array:
-            starts = range(0, len(arrays[0]), PARTS_AT_ONCE)
-            slices = ([array.slice(start, PARTS_AT_ONCE).to_pylist() for array in arrays] for start in starts)
-            return pa.concat_arrays([pa.array(map(self._render_part, *lists), arrow_type) for lists in slices])
-
-        return F.arrow_udf(over_parts, spark_type)(*inputs)
-
-    def _render_part(self, roles: list[str], texts: list[str], part: int, n_parts: int) -> tuple:
-        turns = list(map(Turn, roles, texts))
-        output, spans = locate_turns(self.template, turns)
-        if n_parts > 1 and not needs_only_context(self.template, turns, output, spans, self.context_turns):
-            raise ValueError(
-                f"The template rewrites turns or looks back more than {self.context_turns} of them, so a conversation "
-                f"cannot be cut after {self.part_turns} turns. Raise part_turns or context_turns."
-            )
-        spans = spans[self.context_turns :] if part else spans
-        cut = spans[0].start
-        spans = [span.moved(-cut) for span in spans]
-        trained = (span for span in spans if span.role in self.trained_roles)
-        loss_spans = [(span.text_start, span.text_end) for span in trained if span.text_start < span.text_end]
-        return output[cut:], spans, loss_spans, any(span.rewritten for span in spans)
+
+def _on_batches(render: Callable[..., tuple]) -> Callable[..., Column]:
+    spark_type = DataType.fromDDL(_FORMATTED)
+    arrow_type = to_arrow_type(spark_type)
+
+    def over_parts(*arrays: pa.Array) -> pa.Array:
+        starts = range(0, len(arrays[0]), PARTS_AT_ONCE)
+        slices = ([array.slice(start, PARTS_AT_ONCE).to_pylist() for array in arrays] for start in starts)
+        return pa.concat_arrays([pa.array(map(render, *lists), arrow_type) for lists in slices])
+
+    return F.arrow_udf(over_parts, spark_type)
+
+
+def _render_part(
+    template: ChatTemplate,
+    trained_roles: Collection[str],
+    context_turns: int,
+    roles: list[str],
+    texts: list[str],
+    part: int,
+    n_parts: int,
+) -> tuple:
+    turns = list(map(Turn, roles, texts))
+    output, spans = locate_turns(template, turns)
+    if n_parts > 1 and not needs_only_context(template, turns, output, spans, context_turns):
+        raise ValueError(
+            f"The template rewrites turns or looks back more than {context_turns} of them, so a long conversation "
+            "cannot be cut into parts. Raise part_turns or context_turns."
+        )
+    spans = spans[context_turns:] if part else spans
+    cut = spans[0].start
+    spans = [span.moved(-cut) for span in spans]
+    trained = (span for span in spans if span.role in trained_roles)
+    loss_spans = [(span.text_start, span.text_end) for span in trained if span.text_start < span.text_end]
+    return output[cut:], spans, loss_spans, any(span.rewritten for span in spans)

@@ -9,7 +9,7 @@ from tabsift.llm.decontamination import MIN_ITEM_WORDS, is_contaminated, with_be
 from tabsift.llm.fingerprints import BottomK
 from tabsift.llm.licenses import scan_licenses
 from tabsift.llm.mixing import mix_sources
-from tabsift.llm.periodic_runs import RunFinder
+from tabsift.llm.periodic_runs import RunFinder, with_runs
 from tabsift.llm.pii import CERTAIN_KINDS, SpanClassifier, with_evidence
 from tabsift.llm.quality import CoTraining, describe_documents
 from tabsift.llm.simhash import SimHashDedup, as_hex
@@ -135,7 +135,7 @@ def collapsed_repetitions(
     spark: SparkSession, data_dir: str, min_words: int = RunFinder.min_words, min_repeats: int = RunFinder.min_repeats
 ) -> DataFrame:
     """Where every document repeats itself back to back, and its text without those repeats."""
-    searched = RunFinder(min_words, min_repeats).with_runs(read_table(spark, data_dir, "documents"))
+    searched = with_runs(read_table(spark, data_dir, "documents"), RunFinder(min_words, min_repeats))
     return searched.select("doc_id", "runs", "collapsed")
 
 

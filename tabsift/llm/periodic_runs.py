@@ -45,18 +45,6 @@ class RunFinder:
         if self.min_repeats < 2:
             raise ValueError("A run repeats its period at least twice")
 
-    def with_runs(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``runs``, by start and then period, and ``collapsed``: the text with each run cut to its first period.
-
-        Runs may overlap and nest; a word goes, with the white space before it, if any run repeats it. A text
-        without runs stays as it is, and a null text is empty. Texts of any length are searched whole, and
-        repeated rows each. Columns with the two names are replaced, and an empty table stays empty.
-        """
-        name = free_name("found", docs)
-        searched, found = docs.withColumn(name, each_text(self._search, _FOUND)(text_of(text))), F.col(name)
-        results = {"runs": found["runs"], "collapsed": F.coalesce(found["collapsed"], text_of(text))}
-        return searched.withColumns(results).drop(name)
-
     def runs(self, words: Sequence[Hashable]) -> list[Run]:
         """All runs of a list of words, by start and then period."""
         found = [run for low, high in self._repetitive_stretches(words) for run in self._runs_in(words, low, high)]
@@ -86,8 +74,8 @@ class RunFinder:
     def _shortest(self, period: int) -> int:
         return max(self.min_words, self.min_repeats * period)
 
-    def _search(self, text: str) -> tuple[list[Run], str | None]:
-        """The runs, and the collapsed text if it differs."""
+    def search(self, text: str) -> tuple[list[Run], str | None]:
+        """The runs of a text, and the collapsed text if it differs."""
         data = text.encode()
         if not (runs := self.runs(data.split())):
             return runs, None
@@ -98,6 +86,19 @@ class RunFinder:
         return runs, b"".join(compress(pieces, is_kept)).decode()
 
 
+def with_runs(docs: DataFrame, finder: RunFinder = RunFinder(), text: str = "text") -> DataFrame:
+    """Add ``runs``, by start and then period, and ``collapsed``: the text with each run cut to its first period.
+
+    Runs may overlap and nest; a word goes, with the white space before it, if any run repeats it. A text
+    without runs stays as it is, and a null text is empty. Texts of any length are searched whole, and
+    repeated rows each. Columns with the two names are replaced, and an empty table stays empty.
+    """
+    name = free_name("found", docs)
+    searched, found = docs.withColumn(name, each_text(finder.search, _FOUND)(text_of(text))), F.col(name)
+    results = {"runs": found["runs"], "collapsed": F.coalesce(found["collapsed"], text_of(text))}
+    return searched.withColumns(results).drop(name)
+
+
 def most_repeated(runs: Column) -> Column:
     """The run with the greatest length per period, compared exactly; the first of equals, and null if there is none."""
 

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tabsift.llm import jobs
-from tabsift.llm.periodic_runs import RunFinder, most_repeated
+from tabsift.llm.periodic_runs import RunFinder, most_repeated, with_runs
 from tabsift.llm.suffix_automaton import SuffixAutomaton
 from tabsift.sources.parquet import read_table
 from tests.checks import plan_of
@@ -53,7 +53,7 @@ def test_the_most_repetitive_words_cost_a_logarithm_each():
 
 def test_collapsing_keeps_the_first_period_and_the_layout(spark):
     texts = ["  go\n" + "ha " * 6 + "\tend\n", "x y " * 3 + "x", "a a a a a a b " * 4, "No no no no no no"]
-    found = RunFinder().with_runs(documents(spark, enumerate(texts))).withColumn("best", most_repeated(F.col("runs")))
+    found = with_runs(documents(spark, enumerate(texts))).withColumn("best", most_repeated(F.col("runs")))
     assert [(row.runs, row.collapsed, row.best) for row in found.collect()] == [
         ([(1, 6, 1)], "  go\nha \tend\n", (1, 6, 1)),
         ([], texts[1], None),
@@ -65,17 +65,17 @@ def test_collapsing_keeps_the_first_period_and_the_layout(spark):
 
 def test_a_long_period_is_found_at_the_end_of_a_very_long_text(spark):
     text = f"{prose(1, 200_000)} START {f'{prose(2, 5000)} ' * 4}"
-    (row,) = RunFinder().with_runs(documents(spark, [(1, text)])).collect()
+    (row,) = with_runs(documents(spark, [(1, text)])).collect()
     assert row.runs == [(200_001, 20_000, 5000)] and row.collapsed.endswith(f"START {prose(2, 5000)} ")
 
 
 def test_odd_rows_stay_as_they_are(spark):
     table = with_extra_columns(documents(spark, ODD_ROWS), "runs", "found", "collapsed")
-    found = RunFinder().with_runs(table).collect()
+    found = with_runs(table).collect()
     assert [(row.doc_id, row.runs, row.collapsed, row.found) for row in found] == [
         (key, [], text or "", "extra") for key, text in ODD_ROWS
     ]
-    assert RunFinder().with_runs(documents(spark, [])).collect() == []
+    assert with_runs(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
         RunFinder(min_repeats=1)
 
