@@ -1,7 +1,10 @@
+import io
 import os
+import pickle
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.serializers import CloudPickleSerializer
 
 from tabsift.session import build_session
 from tests.datasets import Dataset, write_awkward_tables, write_empty_tables
@@ -28,6 +31,23 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def library_absent_from_executors(monkeypatch):
+    """Fail if a function that is sent to the executors could be loaded only where this library is installed."""
+
+    class Executor(pickle.Unpickler):
+        def find_class(self, module, name):
+            assert not module.startswith("tabsift"), f"executors would have to import {module}.{name}"
+            # Loading a class in the process that defined it would replace its methods with the copies.
+            return (lambda *_: None) if name == "_class_setstate" else super().find_class(module, name)
+
+    def checked(serializer, task, dumps=CloudPickleSerializer.dumps):
+        Executor(io.BytesIO(pickled := dumps(serializer, task))).load()
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture
 def no_broadcast(spark, monkeypatch):
     """Treat every table as too large to broadcast."""
