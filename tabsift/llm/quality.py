@@ -99,7 +99,8 @@ class CoTraining:
 
     In each of the ``exchanges``, a view passes on at most ``per_exchange`` documents whose label it knows
     with probability ``confidence``, good and bad in the ratio of the true labels. Such a document counts
-    ``pseudo_label_weight`` times as much as a labelled one.
+    ``pseudo_label_weight`` times as much as a labelled one. Legibility is learned from at most
+    ``max_legible`` of the good documents in the sample.
     """
 
     exchanges: int = 3
@@ -107,6 +108,7 @@ class CoTraining:
     confidence: float = 0.95
     pseudo_label_weight: float = 0.2
     max_labelled: int = 20_000
+    max_legible: int = 2000
 
     def fit(self, described: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality") -> QualityModel:
         """Learn from the result of :func:`describe_documents` and labels in which 1 means good.
@@ -137,7 +139,7 @@ class CoTraining:
         combination = fit_logistic(odds, _labels(calibration), prior=np.array([-prior_odds, 1, 1]))
         weights = {view: learner.weights.tolist() for view, learner in learners.items()}
         pseudo_labels = {view: learner.pseudo_labels for view, learner in learners.items()}
-        legibility = _fit_legibility(labelled.filter(_labels(labelled) == 1))
+        legibility = _fit_legibility(labelled.filter(_labels(labelled) == 1).slice(0, self.max_legible))
         return QualityModel(weights, combination.tolist(), pseudo_labels, legibility)
 
     def _confident(
