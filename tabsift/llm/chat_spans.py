@@ -14,6 +14,8 @@ from tabsift.llm.chat_templates import ChatTemplate, Turn
 
 # Stand-ins for a turn's text. Whatever the outputs share before and after them is the template's own.
 _PROBES = ("a", "b")
+# Outputs mostly part right after a marker, so this many characters are compared one by one before bisecting.
+_MARKER_CHARS = 32
 
 
 class TurnSpan(NamedTuple):
@@ -43,7 +45,7 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, li
         previous, output = output, template(turns[:count])
         ends.append(len(output))
         kept.append(_shared_start(previous, output))
-        text_spans.append(_text_span(template, turns[:count], count - 1, output))
+        text_spans.append(_text_span(template, turns[:count], count - 1, output, previous))
     surviving = list(accumulate(reversed(kept[1:]), min, initial=len(output)))[::-1]
     rewritten = [length < end for length, end in zip(surviving, ends)]
     if any(rewritten):
@@ -70,18 +72,28 @@ def needs_only_context(
     return not any(span.rewritten for span in spans) and all(map(is_same, range(context_turns + 1, len(turns))))
 
 
-def _text_span(template: ChatTemplate, turns: Sequence[Turn], place: int, output: str) -> tuple[int, int] | None:
-    """What changes in ``output`` when the text of one turn does; None if nothing."""
+def _text_span(
+    template: ChatTemplate, turns: Sequence[Turn], place: int, output: str, history: str = ""
+) -> tuple[int, int] | None:
+    """What changes in ``output`` when the text of one turn does; None if nothing.
+
+    ``history`` is how the outputs probably begin. If they do, it is not searched.
+    """
     role = turns[place].role
-    probed = [template([*turns[:place], Turn(role, probe), *turns[place + 1 :]]) for probe in _PROBES]
-    if all(other == output for other in probed):
+    one, other = [template([*turns[:place], Turn(role, probe), *turns[place + 1 :]]) for probe in _PROBES]
+    if output == one == other:
         return None
-    start = min(_shared_start(output, other) for other in probed)
-    return start, len(output) - min(_shared_start(output[start:][::-1], other[start:][::-1]) for other in probed)
+    known = len(history) if output.startswith(history) and one.startswith(history) and other.startswith(history) else 0
+    start = known + _shared_start(output[known:], one[known:], other[known:])
+    return start, len(output) - _shared_start(output[start:][::-1], one[start:][::-1], other[start:][::-1])
 
 
-def _shared_start(first: str, second: str) -> int:
-    """The length of the common beginning."""
-    if second.startswith(first):
+def _shared_start(*texts: str) -> int:
+    """The length of the common beginning, which is that of the first and the last text in sorted order."""
+    first, last = min(texts), max(texts)
+    if last.startswith(first):
         return len(first)
-    return bisect_left(range(len(first)), True, key=lambda last: not second.startswith(first[: last + 1]))
+    for place in range(_MARKER_CHARS):
+        if first[place] != last[place]:
+            return place
+    return bisect_left(range(len(first)), True, key=lambda end: not last.startswith(first[: end + 1]))

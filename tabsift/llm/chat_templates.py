@@ -58,7 +58,11 @@ class MarkerTemplate:
 
     def escape(self, text: str) -> str:
         """``text`` in a form that holds no control string."""
-        return self._to_escape.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
+        # Looking for single characters is far quicker than the pattern, and most texts have none of them.
+        for initial in self._initials:
+            if initial in text:
+                return self._to_escape.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
+        return text
 
     @staticmethod
     def unescape(escaped: str) -> str:
@@ -87,13 +91,17 @@ class MarkerTemplate:
             opening = before_name + self.escape(turn.role) + after_name
         return opening + self.escape(turn.text) + closing
 
+    @cached_property
+    def _initials(self) -> tuple[str, ...]:
+        return "\\", *sorted({control[0] for control in self.controls})
+
     @cached_property
     def _to_escape(self) -> re.Pattern:
         return re.compile("|".join(map(re.escape, ["\\", *self.controls])))
 
     @cached_property
     def _turn_patterns(self) -> list[tuple[str | None, re.Pattern]]:
-        initials = re.escape("".join({control[0] for control in self.controls}))
+        initials = re.escape("".join(self._initials))
         content = rf"((?:[^{initials}]++|(?!{'|'.join(map(re.escape, self.controls))}).)*+)"
         layouts = [*self.by_role.items(), (None, self.named_turn)]
         return [(role, re.compile(content.join(map(re.escape, markers)), re.DOTALL)) for role, markers in layouts]

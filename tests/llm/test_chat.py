@@ -170,3 +170,15 @@ def test_the_given_conversations_read_back_after_one_shuffle(spark, medium):
     formatted = jobs.formatted_conversations(spark, medium.folder)
     assert plan_of(formatted).count("Exchange") == plan_of(formatted).count("EvalPython") == 1
     assert {row.conv_id: INSTRUCTION_TEMPLATE.parse(row.text) for row in formatted.collect()} == expected
+
+
+@pytest.mark.parametrize("marker_chars", [0, 1, 31, 32, 33, 500])
+def test_texts_are_located_between_markers_of_any_length(marker_chars):
+    def template(turns):
+        return "".join(f"{'a' * marker_chars}{text}{'b' * marker_chars}" for _, text in turns)
+
+    # Made-up turns that look like the markers around them.
+    texts = ["aab", "", "b", "a" * 40 + "b" * 40, "ba"]
+    _, spans = locate_turns(template, [Turn("user", text) for text in texts])
+    assert [(span.text_start - span.start, span.end - span.text_end) for span in spans] == [(marker_chars,) * 2] * 5
+    assert [span.text_end - span.text_start for span in spans] == list(map(len, texts))
