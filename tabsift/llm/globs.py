@@ -6,11 +6,14 @@ other than a slash. A backslash makes the next character literal. A pattern must
 
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 
 # Texts are simulated in groups whose states have about this many 64-bit words in all.
 STATE_WORDS = 1 << 16
+# An array step has a high fixed cost, so the last few texts of a group go on alone, with the state as one integer.
+FEW_TEXTS = 16
 
 _TOKENS = re.compile(r"\\.|\*\*|.", re.DOTALL)
 _WILDCARDS = ("**", "*", "?")
@@ -70,14 +73,28 @@ class GlobAutomaton:
         starts = lengths.cumsum() - lengths
         symbols = self._as_symbols("".join(longest_first))
         states = self._start.repeat(len(lengths), axis=0)
-        for position, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+        together = lengths[FEW_TEXTS] if len(lengths) > FEW_TEXTS else 0
+        for position, unfinished in enumerate(np.searchsorted(-lengths, -np.arange(together))):
             state, symbol = states[:unfinished], symbols[starts[:unfinished] + position]
             shifted = state << 1
             shifted[:, 1:] |= state[:, :-1] >> 63
             state &= self._stay[symbol]
             state |= shifted & self._enter[symbol]
+        for row in np.flatnonzero(lengths > together):
+            states[row] = self._continued(states[row], symbols[starts[row] + together : starts[row] + lengths[row]])
         return states
 
+    def _continued(self, state: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        masks, bits = self._integer_masks, _as_integer(state)
+        for symbol in symbols.tolist():
+            stay, enter = masks[symbol]
+            bits = bits & stay | bits << 1 & enter
+        return np.frombuffer(bits.to_bytes(state.nbytes, "little"), "<u8")
+
+    @cached_property
+    def _integer_masks(self) -> list[tuple[int, int]]:
+        return [(_as_integer(stay), _as_integer(enter)) for stay, enter in zip(self._stay, self._enter)]
+
     def _as_symbols(self, text: str) -> np.ndarray:
         named = [ord(character) for character in self._symbols]
         table = np.zeros(max(named) + 2, np.int32)
@@ -85,5 +102,9 @@ class GlobAutomaton:
         return table.take(np.frombuffer(text.encode("utf-32-le"), "<i4"), mode="clip")
 
 
+def _as_integer(words: np.ndarray) -> int:
+    return int.from_bytes(words.astype("<u8").tobytes(), "little")
+
+
 def _set_bit(masks: np.ndarray, rows: int | np.ndarray, bit: int) -> None:
     masks[rows, bit // 64] |= np.uint64(1 << bit % 64)

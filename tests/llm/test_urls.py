@@ -1,4 +1,6 @@
+import random
 import re
+import string
 
 import duckdb
 from hypothesis import given, settings
@@ -47,6 +49,45 @@ def test_the_automaton_agrees_with_regular_expressions_across_word_boundaries(pa
     assert GlobAutomaton(patterns).first_matches(texts).tolist() == [min(numbers, default=-1) for numbers in fitting]
 
 
+def test_long_texts_among_many_short_ones_carry_their_state_to_the_end():
+    draw = random.Random(0)
+    patterns = ["c" * 60, "a**b/", "b*/**a?", "/**/*b", "?a**", "**ab"]
+    texts = ["".join(draw.choices("ab/", k=length)) for length in [*range(40)] * 5 + [*range(500, 1500, 50)]]
+    fitting = [[n for n, pattern in enumerate(patterns) if re.fullmatch(as_regex(pattern), text)] for text in texts]
+    assert GlobAutomaton(patterns).first_matches(texts).tolist() == [min(numbers, default=-1) for numbers in fitting]
+
+
+def plain_verdict(url, sites):
+    """Host, path, rule and verdict, by cutting the URL and trying the rules one by one."""
+    host, slash, rest = (url or "").partition("://")[2].split("?")[0].split("#")[0].partition("/")
+    host, path = host.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)), slash + rest
+    fitting = [
+        (site + start, verdict)
+        for verdict, site, start in sites
+        if (host == site or host.endswith(f".{site}")) and path.startswith(start)
+    ]
+    return host, path, *max(fitting, key=lambda rule: (len(rule[0]), rule[1] == BLOCK), default=(None, ALLOW))
+
+
+def test_site_rules_equal_trying_them_one_by_one_on_random_urls(spark):
+    draw = random.Random(0)
+    hosts, starts = ["net", "a.net", "ab.a.net", "org", "a*.org"], ["/", "/en", "/en/", "/en/a*"]
+    sites = [(draw.choice([ALLOW, BLOCK]), host, start) for host in hosts for start in draw.sample(starts, 3)]
+    # Made-up addresses, many of them malformed.
+    parts = [
+        ["http://", "https://", "x://", "://", ":/", ""],
+        ["", "a.", "A.", "ab.a.", "ba.", "a*.", "É.", ".", "u@"],
+        ["net", "NET", "org", "net:80", "netx", ""],
+        ["", "/", "/en", "/en/", "/EN/", "/en/a*", "/en/ab", "/a.net/", "/x://org/"],
+        ["", "", "?/en/", "#a?b", "\n", "/😀"],
+    ]
+    urls = [None, "http://a.net/en/" + "x/" * 100_000, *("".join(map(draw.choice, parts)) for _ in range(3000))]
+    rules = longest_first([Rule.site(*site) for site in sites])
+    judged = sorted(with_url_verdicts(pages(spark, urls), rules, bare_host=False).collect())
+    assert [(row.host, row.path, row.rule, row.verdict) for row in judged] == [plain_verdict(u, sites) for u in urls]
+    assert len({row.rule for row in judged}) > 10
+
+
 def test_thousands_of_patterns_and_escaped_wildcards():
     automaton = GlobAutomaton([escape("a*?\\"), *(f"*.site{n}.org/**" for n in range(1, 3000))])
     texts = ["a*?\\", "abc\\", *(f"www.site{n}.org/x" for n in range(2800, 3001))]
