@@ -8,7 +8,6 @@ import json
 import os
 from collections import deque
 from collections.abc import Iterable
-from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,14 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsift.functions.names import free_name
-from tabsift.llm.text import UNSPACED_SCRIPTS, text_function, text_of
+from tabsift.llm.text import UNSPACED_SCRIPTS, each_text, text_of
 
 DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 COUNTS = ("n_words", "n_tokens", "n_unknown")
+# A task remembers the counts of at most so many runs between white space, each of at most so many characters.
+MEMO_RUNS = 250_000
+MEMO_RUN_CHARS = 32
 
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 _WORDS = regex.compile(rf"(?V1)[[\p{{L}}\p{{M}}\p{{N}}]--[{UNSPACED_SCRIPTS}]]+|\S")
 _START, _INSIDE = 0, 1
+# The three counts lie side by side in one integer, so that one sum adds them all. No text has 2 ** 32 characters.
+_WORD, _TOKEN, _UNKNOWN = 1, 2**32, 2**64
 
 
 class Vocabulary(NamedTuple):
@@ -97,19 +101,6 @@ class LongestMatchAutomaton:
             node = self._failure[node]
         return None if node is None else count
 
-    def count_texts(self, texts: list[str]) -> list[tuple[int, ...]]:
-        """The words, tokens and unknown words of each text. What repeats within ``texts`` is walked once."""
-
-        @cache
-        def count_run(run: str) -> tuple[int, int, int]:
-            if run.isascii() and run.isalnum():
-                length = self.pieces(run)
-                return (1, 1, 1) if length is None else (1, length, 0)
-            lengths = [self.pieces(word) for word in _WORDS.findall(run)]
-            return len(lengths), sum(length or 1 for length in lengths), lengths.count(None)
-
-        return [tuple(map(sum, zip((0, 0, 0), *map(count_run, text.split())))) for text in texts]
-
     def _insert(self, node: int, piece: str) -> int:
         for character in piece:
             if character not in self._edges[node]:
@@ -130,6 +121,32 @@ class LongestMatchAutomaton:
         return node, popped
 
 
+class TokenCounter(dict):
+    """Counts whole texts. It remembers the runs between white space, and starts afresh when it holds ``max_runs``."""
+
+    def __init__(self, vocabulary: Vocabulary, max_runs: int = MEMO_RUNS):
+        super().__init__()
+        self._automaton, self._max_runs = LongestMatchAutomaton(vocabulary), max_runs
+
+    def count(self, text: str) -> tuple[int, int, int]:
+        """The words, tokens and unknown words of a text."""
+        total = sum(map(self.__getitem__, text.split()))
+        return total % _TOKEN, total % _UNKNOWN // _TOKEN, total // _UNKNOWN
+
+    def __missing__(self, run: str) -> int:
+        words = [run] if run.isascii() and run.isalnum() else _WORDS.findall(run)
+        if words == [run]:
+            length = self._automaton.pieces(run)
+            counts = _WORD + (_TOKEN + _UNKNOWN if length is None else length * _TOKEN)
+        else:
+            counts = sum(map(self.__getitem__, words))
+        if len(self) >= self._max_runs:
+            self.clear()
+        if len(run) <= MEMO_RUN_CHARS:
+            self[run] = counts
+        return counts
+
+
 def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown``, all 0 for a null or empty text.
 
@@ -138,6 +155,6 @@ def with_token_counts(docs: DataFrame, vocabulary: Vocabulary, text: str = "text
     counted whole, and repeated rows each. Columns with the three names are replaced; an empty table stays empty.
     """
     counts = free_name("counts", docs)
-    count = text_function(LongestMatchAutomaton(vocabulary).count_texts, ", ".join(f"{name} bigint" for name in COUNTS))
+    count = each_text(TokenCounter(vocabulary).count, ", ".join(f"{name} bigint" for name in COUNTS))
     counted = docs.withColumn(counts, count(text_of(text)))
     return counted.withColumns({name: F.col(counts)[name] for name in COUNTS}).drop(counts)

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tabsift.llm.tokens import COUNTS, LongestMatchAutomaton, Vocabulary, with_token_counts
+from tabsift.llm.tokens import COUNTS, LongestMatchAutomaton, TokenCounter, Vocabulary, with_token_counts
 from tests.llm.corpus import ODD_ROWS, documents, with_extra_columns
 
 PIECES = st.frozensets(st.text("ab", min_size=1, max_size=5), max_size=12)
@@ -25,6 +27,17 @@ def test_the_automaton_counts_what_greedy_matching_cuts(initial, continuing, wor
         assert LongestMatchAutomaton(vocabulary).pieces(word) == greedy_pieces(vocabulary, word)
 
 
+@settings(max_examples=200)
+@given(PIECES, PIECES, st.lists(st.text("ab, ", max_size=60), max_size=6), st.integers(1, 8))
+def test_forgetting_runs_bounds_the_memory_and_changes_no_count(initial, continuing, texts, max_runs):
+    vocabulary = Vocabulary(initial, continuing)
+    counter = TokenCounter(vocabulary, max_runs)
+    for text in [*texts, "ab" * 40, *texts]:
+        lengths = [greedy_pieces(vocabulary, word) for word in re.findall("[ab]+|,", text)]
+        assert counter.count(text) == (len(lengths), sum(length or 1 for length in lengths), lengths.count(None))
+        assert len(counter) <= max_runs and "ab" * 40 not in counter
+
+
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, small, tmp_path):
     vocabulary = Vocabulary.read()
     pieces = {"[UNK]", *(p for p in vocabulary.initial if "##" not in p), *(f"##{p}" for p in vocabulary.continuing)}
