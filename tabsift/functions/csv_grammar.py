@@ -1,7 +1,7 @@
 """Records and fields of CSV text, by the rules that spreadsheets, pandas and Python's ``csv`` module share.
 
 A double quote opens a quoted field only as the field's first character. Inside, a doubled quote is a quote,
-and commas and line breaks are content. Any other quote, and every backslash, is an ordinary character.
+and delimiters and line breaks are content. Any other quote, and every backslash, is an ordinary character.
 Outside quotes, CR, LF and CRLF each end a record.
 """
 
@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long the text is.
 _CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_CONTENT}"|(?!"))[^,\r\n]*+'
 
 
-def ends_inside_quotes(text: Column) -> Column:
+def ends_inside_quotes(text: Column, delimiter: str = ",") -> Column:
     """Whether a text that starts with a record ends in a quoted field that is still open."""
-    return text.rlike(rf'\A(?:{_FIELD}[,\r\n])*+"{_CONTENT}\z')
+    field, separator = _patterns(delimiter)
+    return text.rlike(rf'\A(?:{field}[{separator}\r\n])*+"{_CONTENT}\z')
 
 
-def split_records(text: Column) -> Column:
+def split_records(text: Column, delimiter: str = ",") -> Column:
     """The records of a text that starts and ends outside quotes, among empty texts that stand for nothing."""
     trimmed = F.btrim(text, F.lit("\r\n"))
     has_breaks = trimmed.contains("\r") | trimmed.contains("\n")
-    records = F.regexp_extract_all(trimmed, F.lit(rf"(?:{_FIELD},)*+{_FIELD}"), 0)
+    field, separator = _patterns(delimiter)
+    records = F.regexp_extract_all(trimmed, F.lit(rf"(?:{field}{separator})*+{field}"), 0)
     return F.when(has_breaks, records).otherwise(F.array(trimmed))
 
 
-def record_fields(record: Column) -> Column:
+def record_fields(record: Column, delimiter: str = ",") -> Column:
     """The contents of a record's fields, spaces included."""
 
     def unquoted(field: Column) -> Column:
@@ -34,6 +35,15 @@ def record_fields(record: Column) -> Column:
         content = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), content).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    has_quoted_field = record.startswith('"') | record.contains(',"')
-    return F.when(has_quoted_field, F.transform(fields, unquoted)).otherwise(F.split(record, ","))
+    field, separator = _patterns(delimiter)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(delimiter)), F.lit(f"({field}){separator}"), 1)
+    has_quoted_field = record.startswith('"') | record.contains(f'{delimiter}"')
+    return F.when(has_quoted_field, F.transform(fields, unquoted)).otherwise(F.split(record, separator))
+
+
+def _patterns(delimiter: str) -> tuple[str, str]:
+    """Regular expressions for a field and for the delimiter."""
+    if len(delimiter) != 1 or delimiter.isalnum() or delimiter in '"\r\n':
+        raise ValueError(f"A delimiter is one character, and no letter, digit, quote or line break: {delimiter!r}")
+    separator = f"\\{delimiter}"
+    return rf'(?:"{_CONTENT}"|(?!"))[^{separator}\r\n]*+', separator

@@ -18,9 +18,18 @@ SAVED_INDEX_NAMES = ("_c0", "Unnamed: 0")
 INFERRED_TYPES = ("bigint", "double", "string")
 MAX_HEADERS = 1000
 
+_HAS_SURPLUS = "size(fields) > width AND array_join(slice(fields, width + 1, size(fields)), '') != ''"
+
 
 def import_csv(
-    spark: SparkSession, path: str, types: str | None = None, *, split_at: str = "\n", max_headers: int = MAX_HEADERS
+    spark: SparkSession,
+    path: str,
+    types: str | None = None,
+    *,
+    delimiter: str = ",",
+    rejects: str | None = None,
+    split_at: str = "\n",
+    max_headers: int = MAX_HEADERS,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Neither the size of a file nor its splits change the result.
 
@@ -32,8 +41,12 @@ def import_csv(
     A column gets the narrowest of bigint, double and string that holds all its values, or double if it has
     none. There, empty fields, NA and NaN are null, and other texts stay as they are. ``types`` (DDL, matched
     by name) declares columns instead, in which only empty fields are null.
+
+    With ``rejects``, a path that is still free, a bad record does not end the import. Records with a value that
+    has no heading or does not fit its declared type are stored there as Parquet, with their ``file_name``, their
+    ``fields`` and the ``reason``. They have no say in the inferred types. Every other record is in the result.
     """
-    records = read_records(spark, path, split_at)
+    records = read_records(spark, path, split_at, delimiter)
     firsts = records.groupBy("file_name").agg(F.min("position").alias("position"))
     headers = stage(lookup_join(records, firsts, ["file_name", "position"]).toDF("file_name", "first", "headings"))
     distinct = headers.groupBy("headings").agg(F.min("file_name").alias("file_name")).select("file_name", "headings")
@@ -47,9 +60,13 @@ def import_csv(
     texts = {name: F.get("fields", own_places[number]) for number, name in enumerate(names)}
 
     declared = {field.name: field.dataType for field in StructType.fromDDL(types)} if types else {}
+    if rejects is not None:
+        reason = _fault(texts, declared)
+        body.select("file_name", "fields", reason.alias("reason")).dropna(subset="reason").write.parquet(rejects)
+        body = body.where(reason.isNull())
     inferred = _inspect(body, {name: text for name, text in texts.items() if name not in declared})
     values = (
-        _as_declared(text, declared[name]) if name in declared else _as_inferred(text, inferred[name])
+        _as_declared(text, declared[name], rejects is None) if name in declared else _as_inferred(text, inferred[name])
         for name, text in texts.items()
     )
     return body.select([value.alias(name) for name, value in zip(names, values, strict=True)])
@@ -79,6 +96,16 @@ def _places_by_name(headings: Sequence[str]) -> dict[str, int]:
     return places
 
 
+def _fault(texts: Mapping[str, Column], declared: Mapping[str, DataType]) -> Column:
+    """The first thing that is wrong with a record, or null."""
+    reason = F.when(F.expr(_HAS_SURPLUS), "more values than headings")
+    for name, text in texts.items():
+        if name in declared:
+            is_unreadable = (text != "") & _as_declared(text, declared[name], strict=False).isNull()
+            reason = reason.when(is_unreadable, f"{name} is no {declared[name].simpleString()}")
+    return reason
+
+
 def _inspect(body: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
     """One pass that finds the type of each of ``texts``, and raises if a record has a value beyond its header."""
     value = F.trim("text")
@@ -88,7 +115,7 @@ def _inspect(body: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
         .when(parse_decimal(value).isNotNull(), 1)
         .otherwise(2)
     )
-    has_surplus = F.expr("size(fields) > width AND array_join(slice(fields, width + 1, size(fields)), '') != ''")
+    has_surplus = F.expr(_HAS_SURPLUS)
     cells = F.posexplode_outer(F.array(*texts.values(), F.when(has_surplus, "surplus"))).alias("number", "text")
     widest = dict(body.select(cells).groupBy("number").agg(F.max(narrowest).alias("type")).dropna().collect())
     if len(texts) in widest:
@@ -98,12 +125,13 @@ def _inspect(body: DataFrame, texts: Mapping[str, Column]) -> dict[str, str]:
 
 def _as_inferred(text: Column, type_name: str) -> Column:
     value = text if type_name == "string" else F.trim(text)
-    return F.when(~is_missing_marker(value), value).cast(type_name)
+    # A caller's filter may be moved ahead of the one that drops headers and rejected records.
+    return F.when(~is_missing_marker(value), value).try_cast(type_name)
 
 
-def _as_declared(text: Column, data_type: DataType) -> Column:
+def _as_declared(text: Column, data_type: DataType, strict: bool) -> Column:
     text = F.nullif(text, F.lit(""))
     if isinstance(data_type, IntegralType):
         # Tools without nullable integers write 7 as 7.0 in a column that has gaps.
         text = F.regexp_replace(text, r"\.0*$", "")
-    return text.cast(data_type)
+    return text.cast(data_type) if strict else text.try_cast(data_type)

@@ -10,7 +10,7 @@ from tabsift.sources.lines import read_lines, scan_lines
 from tabsift.sources.quote_scan import multi_line_records
 
 
-def read_records(spark: SparkSession, path: str, split_at: str = "\n") -> DataFrame:
+def read_records(spark: SparkSession, path: str, split_at: str = "\n", delimiter: str = ",") -> DataFrame:
     """``file_name``, a ``position`` that orders the records of a file, and ``fields``, for every non-empty record.
 
     Files are divided among tasks at the character ``split_at``; give CR for files that hold no LF. Neither
@@ -19,18 +19,18 @@ def read_records(spark: SparkSession, path: str, split_at: str = "\n") -> DataFr
     if split_at not in ("\n", "\r"):
         raise ValueError("Files can be split only at LF or at CR")
     lines = scan_lines(spark, path, split_at)
-    if lines.where(F.col("line_text").contains('"') & ends_inside_quotes(F.col("line_text"))).isEmpty():
+    if lines.where(F.col("line_text").contains('"') & ends_inside_quotes(F.col("line_text"), delimiter)).isEmpty():
         texts = lines.selectExpr("file_name", "block", "serial", "line_text AS text")
     else:
-        texts = _with_spanning_lines_joined(read_lines(spark, path, split_at), split_at)
-    records = texts.select("file_name", "block", "serial", F.posexplode_outer(split_records(F.col("text"))))
-    position, fields = F.struct("block", "serial", "pos"), record_fields(F.col("col"))
+        texts = _with_spanning_lines_joined(read_lines(spark, path, split_at), split_at, delimiter)
+    records = texts.select("file_name", "block", "serial", F.posexplode_outer(split_records(F.col("text"), delimiter)))
+    position, fields = F.struct("block", "serial", "pos"), record_fields(F.col("col"), delimiter)
     return stage(records.where("col != ''").select("file_name", position.alias("position"), fields.alias("fields")))
 
 
-def _with_spanning_lines_joined(lines: DataFrame, line_end: str) -> DataFrame:
+def _with_spanning_lines_joined(lines: DataFrame, line_end: str, delimiter: str) -> DataFrame:
     """Texts that start and end outside quotes. Only the lines of records that span several are brought together."""
-    spans = stage(multi_line_records(lines))
+    spans = stage(multi_line_records(lines, delimiter))
     if unclosed := spans.where("last IS NULL").first():
         raise ValueError(f"A quote in the record from line {unclosed['first']} of {unclosed.file_name} is never closed")
     members = spans.selectExpr("file_name", "explode(sequence(first, last)) AS line_no", "first")

@@ -17,24 +17,24 @@ from tabsift.runtime import stage
 RANGE_LINES = 2**18
 
 
-def multi_line_records(lines: DataFrame) -> DataFrame:
+def multi_line_records(lines: DataFrame, delimiter: str = ",") -> DataFrame:
     """``file_name``, ``first`` and ``last`` line of every record that spans several of the numbered ``lines``.
 
     ``last`` is null if the file ends inside a quoted field.
     """
-    switches = _with_states(_transitions(lines)).where("starts_inside != ends_inside")
+    switches = _with_states(_transitions(lines, delimiter)).where("starts_inside != ends_inside")
     switches = switches.select("file_name", "line_no", F.col("ends_inside").cast("int").alias("opens"))
     numbered = running_total(switches, ["file_name", "line_no"], "opens", "record")
     bounds = [F.expr("min(line_no) AS first"), F.expr("max(line_no) FILTER (WHERE opens = 0) AS last")]
     return numbered.groupBy("file_name", "record").agg(*bounds).drop("record")
 
 
-def _transitions(lines: DataFrame) -> DataFrame:
+def _transitions(lines: DataFrame, delimiter: str) -> DataFrame:
     """Whether a line ends inside quotes ``from_outside`` and ``from_inside``, for the lines that change anything."""
     text = F.col("line_text")
     outcomes = F.struct(
-        ends_inside_quotes(text).alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("from_inside"),
+        ends_inside_quotes(text, delimiter).alias("from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), text), delimiter).alias("from_inside"),
     )
     judged = lines.where(text.contains('"')).select("file_name", "line_no", F.inline(F.array(outcomes)))
     return judged.where("from_outside OR NOT from_inside")

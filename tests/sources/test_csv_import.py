@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tabsift.sources.csv import read_csv
@@ -14,8 +15,8 @@ from tests.checks import rows_of
 from tests.event_log import logged_work
 
 
-def python_records(text):
-    return [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+def python_records(text, delimiter=","):
+    return [record for record in csv.reader(io.StringIO(text, newline=""), delimiter=delimiter) if record]
 
 
 def noise(seed, length=4000):
@@ -115,3 +116,37 @@ def test_a_file_that_would_lose_values_is_refused(spark, tmp_path, text, complai
     write(tmp_path / "sound", 'a\n"1\n2"\n')
     with pytest.raises(ValueError, match=complaint):
         import_csv(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("delimiter", ["\t", "|", "^"])
+def test_records_equal_pythons_with_other_delimiters(spark, tmp_path, split_size, delimiter):
+    split_size("700")
+    text = noise(3).replace(",", delimiter).replace("a", ",")
+    found = sorted(read_records(spark, write(tmp_path / "file", text), delimiter=delimiter).collect())
+    assert [row.fields for row in found] == python_records(text, delimiter)
+
+
+@pytest.mark.parametrize("delimiter", ["", ";;", '"', "\n", "t"])
+def test_unusable_delimiters_are_refused(spark, tmp_path, delimiter):
+    with pytest.raises(ValueError, match="delimiter"):
+        import_csv(spark, write(tmp_path / "file", "a\n1\n"), delimiter=delimiter)
+
+
+def test_bad_records_are_set_aside_and_have_no_say_in_the_types(spark, tmp_path):
+    good = ['1;2017-03-01;"two\r\nlines; ""quoted"""', "2;;1,5", "3", "4;2017-03-02;x;;"]
+    bad = ["five;2017-03-03;x;surplus", "six;soon;y", "six;soon;y"]
+    path, rejects = write(tmp_path / "file", "\r\n".join(["id;sold;note", *bad, *good])), f"{tmp_path}/rejects"
+    table = import_csv(spark, path, "sold date", delimiter=";", rejects=rejects)
+    assert table.dtypes == [("id", "bigint"), ("sold", "date"), ("note", "string")]
+    assert sorted(table.selectExpr("id", "day(sold)", "note").collect()) == [
+        (1, 1, 'two\r\nlines; "quoted"'),
+        (2, None, "1,5"),
+        (3, None, None),
+        (4, 2, "x"),
+    ]
+    assert table.where("id > 1 AND sold IS NOT NULL").count() == 1
+    assert sorted((";".join(row.fields), row.reason) for row in spark.read.parquet(rejects).collect()) == list(
+        zip(bad, ["more values than headings", "sold is no date", "sold is no date"])
+    )
+    with pytest.raises(AnalysisException, match="already exists"):
+        import_csv(spark, path, delimiter=";", rejects=rejects)
