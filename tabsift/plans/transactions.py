@@ -85,12 +85,19 @@ def attach_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcel_feature_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, renew: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    renew: Sequence[str] = (),
+    deliveries: Sequence[str] = (),
 ) -> DataFrame:
     """Every transaction with the figures of its parcel, from tables stored in matching buckets and so with no shuffle.
 
     The first run stores the 'transactions' and the figures from the 'properties' and the 'predictions'. Later
     runs reuse them, except for those named in ``renew``. Renewing the transactions renews all.
+
+    ``deliveries`` are the paths of Parquet tables with further transactions. Each is added to the stored ones
+    once, however often it is named, and gets the stored figures of its parcels.
     """
     figures = _parcel_figures(spark, data_dir)
     if unknown := sorted(set(renew) - {"transactions", *figures}):
@@ -98,6 +105,8 @@ def parcel_feature_store(
     store = BucketedTables(spark, Workspace.of(spark, "parcel_feature_store", out_dir).folder)
     if not store.has_rows() or "transactions" in renew:
         store.store_rows(nan_to_null(catalog.transactions(spark, data_dir)), "parcelid")
+    for path in deliveries:
+        store.append_rows(path, nan_to_null(spark.read.parquet(path)))
     for name, per_parcel in figures.items():
         if name in renew or name not in store.attachments():
             store.store_attachment(name, per_parcel)

@@ -5,13 +5,16 @@ and attaching is a merge of files, however often it is repeated and whichever of
 
 Plain bucketing would put a hot key into one file and one task. Here its rows are dealt out to several
 salts, and its single row in each attachment is stored once for every salt.
+
+Later deliveries of rows become further parts with the same buckets. Parts of like size are merged, as in the
+logarithmic method of Bentley and Saxe (1980), so n rows lie in O(log n) parts and each is rewritten O(log n) times.
 """
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +23,7 @@ from pyspark.sql.types import AtomicType, FractionalType, StructType
 
 from tabsift.functions.names import Names, as_list, column, quoted, require_columns, require_distinct
 from tabsift.functions.values import constant
+from tabsift.runtime import stage
 from tabsift.sources import filesystem
 from tabsift.sources.versioned import ManifestLog
 
@@ -27,11 +31,15 @@ SALT = "_bucket_salt"
 # A key is spread over salts that each hold at most this share of an even bucket, or else this many rows.
 SALT_SHARE = 1 / 4
 MIN_SALT_ROWS = 1000
+# A delivery may overfill a salt by this factor before its key gets more salts, which rewrites the attachments.
+SALT_SLACK = 2
+# Every part has more than so many times the rows of the next.
+PART_RATIO = 2
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """Where a key's rows lie. ``salts`` lists the hot keys as texts, of which there are at most four per bucket."""
+    """Where a key's rows lie. ``salts`` lists the hot keys as texts; a fit finds at most four per bucket."""
 
     key: str
     key_type: str
@@ -39,15 +47,21 @@ class _Layout:
     salts: Mapping[str, int]
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, buckets: int) -> "_Layout":
+    def fit(cls, rows: DataFrame, key: str, buckets: int, stored_rows: int) -> "_Layout":
         key_type = rows.schema[require_columns(rows, key)[0]].dataType
         if not isinstance(key_type, AtomicType) or isinstance(key_type, FractionalType):
             raise TypeError(f"Use a key such as an integer, a text or a date, not {key_type.simpleString()}")
-        per_salt = max(MIN_SALT_ROWS, math.ceil(SALT_SHARE * rows.count() / buckets))
+        per_salt = max(MIN_SALT_ROWS, math.ceil(SALT_SHARE * stored_rows / buckets))
         sizes = rows.select(column(key).alias("key")).dropna().groupBy("key").count()
         hot = sizes.where(F.col("count") > per_salt).selectExpr("STRING(key)", f"ceil(count / {per_salt})")
         return cls(key, key_type.simpleString(), buckets, dict(hot.collect()))
 
+    def widened_for(self, rows: DataFrame, stored_rows: int) -> "_Layout":
+        """With enough salts for ``rows`` too. No key loses one, so rows that are already stored stay in place."""
+        wanted = self.fit(rows, self.key, self.buckets, stored_rows).salts
+        lacking = {key: count for key, count in wanted.items() if count > SALT_SLACK * self.salts.get(key, 1)}
+        return replace(self, salts={**self.salts, **lacking})
+
     def is_hot(self) -> Column:
         return column(self.key).isin([F.lit(text).cast(self.key_type) for text in self.salts]).eqNullSafe(True)
 
@@ -77,21 +91,50 @@ class BucketedTables:
 
     def store_rows(self, rows: DataFrame, key: str, buckets: int | None = None) -> None:
         """Start anew with ``rows`` and no attachments. By default there is a bucket per shuffle partition."""
-        layout = _Layout.fit(rows, key, buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-        # Row order plays no role, so a retried task deals alike. The partition number parts identical rows.
-        content = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        ticket = F.hash(F.spark_partition_id(), *content)
-        # Null keys match nothing, so they may lie anywhere.
-        salt = F.when(column(key).isNull(), ticket).otherwise(F.pmod(ticket, layout.salt_count()))
-        table = self._write(rows, salt, layout)
-        self._log.publish({"layout": asdict(layout), "rows": table, "attachments": {}}, self._log.latest())
+        count, buckets = rows.count(), buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = _Layout.fit(rows, key, buckets, count)
+        state = {"layout": asdict(layout), "rows": [self._write_rows(rows, count, layout)]}
+        self._log.publish({**state, "attachments": {}, "deliveries": []}, self._log.latest())
+
+    def append_rows(self, delivery: str, rows: DataFrame) -> None:
+        """Add ``rows``, which have the stored columns and types in any order. A known ``delivery`` is ignored.
+
+        Only stored parts of about its size are read and rewritten. The attachments stay as they are, unless
+        a key has become hot: then they are stored again with more salts.
+        """
+        manifest, layout = self._current()
+        if delivery in manifest["deliveries"]:
+            return
+        parts, attachments = list(manifest["rows"]), manifest["attachments"]
+        stored = self._open(parts[0], layout).drop(SALT)
+        if sorted(rows.dtypes) != sorted(stored.dtypes):
+            raise ValueError(f"The delivery {delivery} has the columns {rows.dtypes}, not {stored.dtypes}")
+        merged = stage(rows.select(*map(column, stored.columns)))
+        if count := merged.count():
+            total = count + sum(part["count"] for part in parts)
+            while parts and parts[-1]["count"] <= PART_RATIO * count:
+                count += parts[-1]["count"]
+                merged = merged.unionByName(self._open(parts.pop(), layout).drop(SALT))
+            earlier, layout = layout, layout.widened_for(merged, total)
+            if layout != earlier:
+                per_key = {name: self._open(table, earlier).where(f"{SALT} = 0") for name, table in attachments.items()}
+                attachments = {name: self._write_per_key(table.drop(SALT), layout) for name, table in per_key.items()}
+            parts.append(self._write_rows(merged, count, layout))
+        state = {"layout": asdict(layout), "rows": parts, "attachments": attachments}
+        self._log.publish({**state, "deliveries": [*manifest["deliveries"], delivery]}, manifest)
 
     def store_attachment(self, name: str, per_key: DataFrame) -> None:
-        """Add or replace an attachment. Its key is cast to the type of the rows' key, and null keys are left out."""
+        """Add or replace an attachment. Its key is cast to the type of the rows' key, and null keys are left out.
+
+        A key that occurs twice would multiply rows, so it is an error and leaves the store as it was.
+        """
         manifest, layout = self._current()
         key = column(require_columns(per_key, layout.key)[0])
         keyed = per_key.withColumn(layout.key, key.cast(layout.key_type)).where(key.isNotNull())
-        table = self._write(keyed, F.explode(F.sequence(F.lit(0), layout.salt_count() - 1)), layout)
+        table = self._write_per_key(keyed, layout)
+        uses = self._open(table, layout).groupBy(key, SALT).count().toDF("key", "salt", "uses")
+        if repeated := uses.where("uses > 1").first():
+            raise ValueError(f"The attachment {name} has {repeated.uses} rows with the key {repeated.key!r}")
         self._log.publish({**manifest, "attachments": {**manifest["attachments"], name: table}}, manifest)
 
     def attach(self, names: Names, how: str = "left") -> DataFrame:
@@ -102,14 +145,19 @@ class BucketedTables:
         if how not in ("left", "inner", "full"):
             raise ValueError(f"Tables cannot be attached by a {how} join")
         manifest, layout = self._current()
-        rows, on = self._open(manifest["rows"], layout), [layout.key, SALT]
+        parts, on = [self._open(part, layout).hint("merge") for part in manifest["rows"]], [layout.key, SALT]
         others = [self._open(manifest["attachments"][name], layout).hint("merge") for name in as_list(names)]
-        require_distinct([*rows.columns, *(name for other in others for name in other.columns if name not in on)])
-        attached = reduce(lambda left, right: left.join(right, on, "inner" if how == "inner" else "left"), others, rows)
+        require_distinct([*parts[0].columns, *(name for other in others for name in other.columns if name not in on)])
+
+        def joined(tables: Iterable[DataFrame], kind: str) -> DataFrame:
+            return reduce(lambda left, right: left.join(right, on, kind), tables)
+
+        beside = (joined([part, *others], "inner" if how == "inner" else "left") for part in parts)
+        attached = reduce(lambda earlier, later: earlier.unionByName(later), beside)
         if how == "full" and others:
             # A hot key is among the rows, even if none of them drew one of its salts.
-            unknown = (other.where(~layout.is_hot()).join(rows.hint("merge"), on, "left_anti") for other in others)
-            attached = attached.unionByName(reduce(lambda left, right: left.join(right, on, "full"), unknown), True)
+            unknown = (joined([other.where(~layout.is_hot()), *parts], "left_anti") for other in others)
+            attached = attached.unionByName(joined(unknown, "full"), allowMissingColumns=True)
         return attached.drop(SALT)
 
     def _current(self) -> tuple[dict, _Layout]:
@@ -117,6 +165,17 @@ class BucketedTables:
             raise FileNotFoundError(f"No rows have been stored in {self._folder}")
         return manifest, _Layout(**manifest["layout"])
 
+    def _write_rows(self, rows: DataFrame, count: int, layout: _Layout) -> dict:
+        # Row order plays no role, so a retried task deals alike. The partition number parts identical rows.
+        content = [column(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        ticket = F.hash(F.spark_partition_id(), *content)
+        # Null keys match nothing, so they may lie anywhere.
+        salt = F.when(column(layout.key).isNull(), ticket).otherwise(F.pmod(ticket, layout.salt_count()))
+        return {**self._write(rows, salt, layout), "count": count}
+
+    def _write_per_key(self, per_key: DataFrame, layout: _Layout) -> dict:
+        return self._write(per_key, F.explode(F.sequence(F.lit(0), layout.salt_count() - 1)), layout)
+
     def _write(self, df: DataFrame, salt: Column, layout: _Layout) -> dict:
         require_distinct([*df.columns, SALT])
         part, salted = uuid.uuid4().hex, df.withColumn(SALT, salt)

@@ -4,6 +4,7 @@ from tabsift.plans.transactions import parcel_feature_store
 from tabsift.plans.transactions_sql import PARCEL_FEATURE_STORE
 from tabsift.runtime import small_table
 from tabsift.sources.bucketed import BucketedTables
+from tabsift.sources.versioned import ManifestLog
 from tests.checks import assert_matches_sql, largest_task_share, plan_of, rows_of
 from tests.datasets import write_changed_tables
 from tests.event_log import logged_work
@@ -72,3 +73,49 @@ def test_the_job_reuses_its_tables_and_renews_only_what_it_is_told_to(spark, sma
     assert work.shuffled_bytes == 0
     renewed = parcel_feature_store(spark, changed.folder, out_dir, renew=["properties"])
     assert_matches_sql(renewed, changed, PARCEL_FEATURE_STORE)
+
+
+def test_deliveries_attach_like_one_table_and_a_new_hot_key_is_spread(spark, tables, tmp_path):
+    store, log = BucketedTables(spark, str(tmp_path)), ManifestLog(spark, str(tmp_path))
+    store.store_rows(tables["rows"], "k", buckets=16)
+    store.store_attachment("names", tables["names"])
+    first = log.latest()
+    calm = spark.range(60_000, 61_000).selectExpr("id", "IF(id % 5 = 0, 7, id) AS k")
+    store.append_rows("calm", calm)
+    assert log.latest()["attachments"] == first["attachments"]
+    rush = spark.range(25_000).selectExpr("65001L AS k", "id")
+    for _ in range(2):
+        store.append_rows("rush", rush)
+    assert log.latest()["rows"][0] == first["rows"][0]
+
+    everything = tables["rows"].unionByName(calm).union(rush)
+    for how in ("inner", "full"):
+        attached = store.attach("names", how)
+        assert rows_of(attached) == rows_of(everything.join(tables["names"], "k", how))
+        assert "Exchange" not in plan_of(attached) and "Sort [" not in plan_of(attached)
+    assert largest_task_share(attached) < 0.15
+
+
+def test_parts_of_like_size_are_merged_and_wrong_tables_change_nothing(spark, tmp_path):
+    store, log = BucketedTables(spark, str(tmp_path)), ManifestLog(spark, str(tmp_path))
+    store.store_rows(spark.range(0), "id", buckets=2)
+    sizes = []
+    for number, count in enumerate([100, 10, 0, 10, 5, 30]):
+        store.append_rows(f"day {number}", spark.range(count))
+        sizes.append([part["count"] for part in log.latest()["rows"]])
+    assert sizes == [[100], [100, 10], [100, 10], [100, 20], [100, 20, 5], [155]]
+
+    before = log.latest()
+    with pytest.raises(ValueError, match="columns"):
+        store.append_rows("texts", spark.range(1).selectExpr("STRING(id) AS id"))
+    with pytest.raises(ValueError, match="2 rows with the key 1"):
+        store.store_attachment("twice", small_table(spark, [(1, 5), (1, 6), (2, 7)], "id bigint, count int"))
+    assert log.latest() == before and store.attach([]).count() == 155
+
+
+def test_the_job_adds_a_delivery_once(spark, small, tmp_path):
+    stored = spark.read.parquet(f"{small.folder}/predictions_2017.parquet")
+    stored.limit(10).write.parquet(delivery := f"{tmp_path}/late")
+    for _ in range(2):
+        attached = parcel_feature_store(spark, small.folder, f"{tmp_path}/out", deliveries=[delivery])
+        assert attached.count() == stored.count() + 10
