@@ -6,7 +6,7 @@ bitmaps, one per month, however many rows or values there are.
 
 Ids and dates that lie close together cost about a bit each in pages of 4 KB. Scattered values, such as
 hashes, would each take such a page, so a store whose first delivery has them uses pages of eight bytes.
-The counts are exact either way.
+Texts and fractions have no such bits, so each names a page of its own. The counts are exact in every case.
 """
 
 import uuid
@@ -16,10 +16,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegralType, StructField
+from pyspark.sql.types import AtomicType, BooleanType, DateType, IntegralType, StructField, TimestampType
 
 from tabsift.functions.names import Names, column, require_columns
-from tabsift.functions.values import month_of
+from tabsift.functions.values import is_floating, month_of, present_sql
 from tabsift.runtime import small_table
 from tabsift.sources import filesystem
 from tabsift.sources.versioned import ManifestLog
@@ -51,7 +51,7 @@ _PAGINGS = {
 
 
 class RunningDistinct:
-    """One stored summary per month of the values of some integer, date or boolean columns. Null is a value."""
+    """One stored summary per month of the values of some columns of plain types. Null and NaN are one value."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -68,9 +68,10 @@ class RunningDistinct:
         Only the new summaries are written, and a stop at any moment leaves either all of them or none in force.
         Rows without a time belong to no month.
         """
-        values = [_as_integer(delivery.schema[name]).alias(name) for name in require_columns(delivery, columns)]
+        values = [_as_entry(delivery.schema[name]).alias(name) for name in require_columns(delivery, columns)]
         dated = delivery.where(column(loaded_at).isNotNull())
-        stacked = dated.unpivot(month_of(loaded_at).alias("load_month"), values, "column_name", "value")
+        entries = dated.unpivot(month_of(loaded_at).alias("load_month"), values, "column_name", "entry")
+        stacked = entries.select("load_month", "column_name", "entry.*")
         previous, part = self._log.latest(), uuid.uuid4().hex
         parts = previous["parts"] if previous else {}
         size = previous["pages"] if parts else _fitting_page_size(stacked)
@@ -78,7 +79,7 @@ class RunningDistinct:
 
         # Null has a page to itself, the null page.
         bit = F.coalesce(F.col("value").bitwiseAND(2**paging.bits - 1), F.lit(0))
-        pages = stacked.groupBy("load_month", "column_name", F.shiftright("value", paging.bits).alias("page"))
+        pages = stacked.groupBy("load_month", "column_name", "text", F.shiftright("value", paging.bits).alias("page"))
         bitmaps = pages.agg(paging.construct(bit).alias("bitmap")).withColumn(_MONTH_FOLDER, F.col("load_month"))
         bitmaps.write.parquet(f"{self._folder}/data/{part}", partitionBy=_MONTH_FOLDER)
         written = filesystem.list_names(self._spark, f"{self._folder}/data/{part}")
@@ -88,7 +89,7 @@ class RunningDistinct:
     def read(self) -> DataFrame:
         """Per month and column, the distinct values in that month, in no earlier one, and in all up to it."""
         bitmaps, paging = self._bitmaps()
-        months_of_page = Window.partitionBy("column_name", "page").orderBy("load_month")
+        months_of_page = Window.partitionBy("column_name", "text", "page").orderBy("load_month")
         seen = paging.count_bits(paging.merge("bitmap").over(months_of_page))
         counts = bitmaps.withColumns({"own": paging.count_bits("bitmap"), "seen": seen})
         steps = counts.withColumn("new", F.col("seen") - F.lag("seen", 1, 0).over(months_of_page))
@@ -101,7 +102,7 @@ class RunningDistinct:
     def between(self, first: date, last: date) -> DataFrame:
         """Per ``column_name``, the ``distinct_values`` in the months that start from ``first`` to ``last``."""
         bitmaps, paging = self._bitmaps(first, last)
-        pages = bitmaps.groupBy("column_name", "page").agg(paging.merge("bitmap").alias("merged"))
+        pages = bitmaps.groupBy("column_name", "text", "page").agg(paging.merge("bitmap").alias("merged"))
         return pages.groupBy("column_name").agg(F.sum(paging.count_bits("merged")).alias("distinct_values"))
 
     def _bitmaps(self, first: date = date.min, last: date = date.max) -> tuple[DataFrame, _Paging]:
@@ -112,7 +113,7 @@ class RunningDistinct:
             if first <= date.fromisoformat(month) <= last
         ]
         paging = _PAGINGS[manifest["pages"]]
-        schema = f"load_month date, column_name string, page bigint, bitmap {paging.sql_type}"
+        schema = f"load_month date, column_name string, text string, page bigint, bitmap {paging.sql_type}"
         stored = self._spark.read.schema(schema).parquet(*paths) if paths else small_table(self._spark, [], schema)
         return stored, paging
 
@@ -122,14 +123,23 @@ class RunningDistinct:
 
 
 def _fitting_page_size(stacked: DataFrame) -> str:
-    pages = F.approx_count_distinct(F.shiftright("value", _PAGINGS["large"].bits))
+    pages = F.approx_count_distinct(F.shiftright("value", _PAGINGS["large"].bits)) + F.approx_count_distinct("text")
     is_dense = stacked.agg(F.approx_count_distinct("value") >= MIN_PAGE_VALUES * pages).first()[0]
     return "large" if is_dense else "small"
 
 
-def _as_integer(field: StructField) -> Column:
+def _as_entry(field: StructField) -> Column:
+    """An integer ``value`` or else a ``text``, equal just for equal values."""
+    given, value, text = F.expr(present_sql(field)), F.lit(None), F.lit(None)
     if isinstance(field.dataType, DateType):
-        return F.unix_date(column(field.name)).cast("bigint")
-    if isinstance(field.dataType, (IntegralType, BooleanType)):
-        return column(field.name).cast("bigint")
-    raise TypeError(f"A bitmap holds integers, dates or booleans, but {field.name} is {field.dataType.simpleString()}")
+        value = F.unix_date(given)
+    elif isinstance(field.dataType, TimestampType):
+        value = F.unix_micros(given)
+    elif isinstance(field.dataType, (IntegralType, BooleanType)):
+        value = given
+    elif isinstance(field.dataType, AtomicType):
+        # Adding zero gives minus zero the text of zero.
+        text = given + 0.0 if is_floating(field) else given
+    else:
+        raise TypeError(f"Only plain values can be counted, but {field.name} is {field.dataType.simpleString()}")
+    return F.struct(value.cast("bigint").alias("value"), text.cast("string").alias("text"))

@@ -65,8 +65,8 @@ def test_a_load_that_stops_halfway_changes_nothing(spark, tmp_path, monkeypatch)
 
 
 def test_columns_that_a_bitmap_cannot_hold_exactly_are_refused(spark, tmp_path):
-    with pytest.raises(TypeError, match="x is double"):
-        RunningDistinct(spark, str(tmp_path)).load(small_table(spark, [], "at date, x double"), "at", "x")
+    with pytest.raises(TypeError, match="x is array"):
+        RunningDistinct(spark, str(tmp_path)).load(small_table(spark, [], "at date, x array<int>"), "at", "x")
 
 
 def test_a_rerun_of_the_job_does_not_need_the_earlier_months(spark, small, tmp_path_factory):
@@ -76,3 +76,30 @@ def test_a_rerun_of_the_job_does_not_need_the_earlier_months(spark, small, tmp_p
         tables = write_changed_tables(small, folder, predictions_2017=rows)
         counts = running_distinct_counts(spark, tables.folder, out_dir)
     assert_matches_sql(counts, small, RUNNING_DISTINCT_COUNTS)
+
+
+def test_texts_fractions_and_timestamps_are_counted_exactly_beside_ids(spark, tmp_path):
+    texts = "array('a', 'A', 'a ', '', NULL, 'null', '\u00e9', 'e\u0301', STRING(id % 50))"
+    fractions = "array(0D, -0D, DOUBLE('NaN'), NULL, DOUBLE('inf'), 0.3D, 0.1D + 0.2D, id % 70 / 7)"
+    rows = spark.range(600).selectExpr(
+        "id",
+        f"{texts}[INT(id % 9)] AS text",
+        f"{fractions}[INT(id % 8)] AS value",
+        "CAST(id % 250 / 100 AS decimal(9, 2)) AS price",
+        "timestamp_micros(id % 310 - 5) AS moment",
+        "make_date(2017, INT(1 + id div 200), 1) AS arrived",
+    )
+    store, names = RunningDistinct(spark, str(tmp_path)), rows.columns[:-1]
+    for months in ("= 3", "< 3"):
+        store.load(rows.where(f"month(arrived) {months}"), "arrived", names)
+
+    given = rows.collect()
+
+    def distinct(name, first, last):
+        values = (row[name] for row in given if first <= row.arrived.month <= last)
+        return len({value if value == value else None for value in values})
+
+    counts = store.read().selectExpr("column_name", "month(load_month)", "month_distinct", "total_distinct").collect()
+    assert set(counts) == {(name, m, distinct(name, m, m), distinct(name, 1, m)) for name in names for m in (1, 2, 3)}
+    later = store.between(date(2017, 2, 1), date(2017, 3, 1))
+    assert dict(later.collect()) == {name: distinct(name, 2, 3) for name in names}
