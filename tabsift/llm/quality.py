@@ -2,7 +2,8 @@
 
 One classifier sees the content of the text, another only facts about the page. In every exchange, each
 scores all unlabelled documents and hands the other some that it is sure of. Both are then calibrated on
-labels that neither has trained on, and their log odds are combined.
+labels that neither has trained on, and their log odds are combined. A weak view can be sure and wrong, so a
+classifier turns an offer down if learning it would make it worse on those labels.
 
 Labels rarely include gibberish that is laid out like prose. So a further classifier tells good documents from
 themselves with most of their character trigrams shuffled, and no document scores above its legibility.
@@ -39,6 +40,8 @@ from tabsift.runtime import stage
 VIEWS = ("content", "metadata")
 # One labelled document in so many is kept for calibration.
 CALIBRATION_EVERY = 4
+# An offer may raise the summed log loss on those by this much, since they cannot show a gain on junk they lack.
+TOLERATED_LOSS = 0.1
 # Shuffling leaves this share of the trigrams alone, as gibberish may keep the commonest words.
 LEGIBLE_SHARE = 0.25
 # A text that fills fewer buckets with its trigrams, about ten words, is too short to be called illegible.
@@ -165,7 +168,7 @@ class _Learner:
         self._features, self._targets = self._matrix(seeds), _labels(seeds)
         self._importance, self._tickets = np.ones(len(seeds)), np.empty(0, np.int64)
         self._standardise = self._standardising_matrix(corpus)
-        self._refit()
+        self.weights = self._fit(self._features, self._targets, self._importance)
 
     @property
     def pseudo_labels(self) -> int:
@@ -175,19 +178,27 @@ class _Learner:
         return self._matrix(rows) @ self.weights
 
     def learn(self, offered: pa.Table) -> None:
+        """Train on the offered documents too, unless the labels kept for calibration speak against them."""
         new = offered.filter(~np.isin(offered["ticket"].to_numpy(), self._tickets))
-        self._tickets = np.concatenate([self._tickets, new["ticket"].to_numpy()])
-        self._features = np.vstack([self._features, self._matrix(new)])
-        self._targets = np.concatenate([self._targets, _labels(new)])
-        self._importance = np.concatenate([self._importance, np.full(len(new), self._pseudo_weight)])
-        self._refit()
-
-    def _refit(self) -> None:
-        raw = self._standardise @ fit_logistic(self._features @ self._standardise, self._targets, self._importance)
+        features = np.vstack([self._features, self._matrix(new)])
+        targets = np.concatenate([self._targets, _labels(new)])
+        importance = np.concatenate([self._importance, np.full(len(new), self._pseudo_weight)])
+        weights = self._fit(features, targets, importance)
+        if self._loss(weights) <= self._loss(self.weights) + TOLERATED_LOSS:
+            self._features, self._targets, self._importance, self.weights = features, targets, importance, weights
+            self._tickets = np.concatenate([self._tickets, new["ticket"].to_numpy()])
+
+    def _loss(self, weights: np.ndarray) -> float:
+        odds = self._matrix(self._calibration) @ weights
+        return float(np.sum(np.logaddexp(0, odds) - _labels(self._calibration) * odds))
+
+    def _fit(self, features: np.ndarray, targets: np.ndarray, importance: np.ndarray) -> np.ndarray:
+        raw = self._standardise @ fit_logistic(features @ self._standardise, targets, importance)
         margins = with_intercept(self._matrix(self._calibration) @ raw)
         shift, scale = fit_logistic(margins, _labels(self._calibration), prior=np.array([0, 1]))
-        self.weights = scale * raw
-        self.weights[0] += shift
+        weights = scale * raw
+        weights[0] += shift
+        return weights
 
     def _matrix(self, rows: pa.Table) -> np.ndarray:
         if len(rows) == 0:

@@ -39,6 +39,14 @@ def test_a_view_learns_junk_that_only_the_other_view_could_label(spark, tmp_path
     assert ((after.score >= 0.5) == (after.index % 4 < 2)).all()
 
 
+def test_a_weak_view_does_not_spoil_a_strong_one(spark, medium):
+    docs, labels = (read_table(spark, medium.folder, name) for name in ("documents", "labels"))
+    described, unseen = describe_documents(docs), labels.where("doc_id % 2 = 0").withColumnRenamed("doc_id", "id")
+    models = (CoTraining(exchanges=count).fit(described, labels.where("doc_id % 2 = 1")) for count in (0, 3))
+    alone, together = (m.score(described).join(unseen, "id").where("INT(score >= 0.5) = quality") for m in models)
+    assert together.count() >= alone.count()
+
+
 def as_gibberish(text):
     """Deliberately corrupted: the same layout, case and function words, but random consonants in all other words."""
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabsift.llm.quality import CALIBRATION_EVERY, VIEWS, CoTraining, describe_documents
+from tabsift.llm.quality import CALIBRATION_EVERY, TOLERATED_LOSS, VIEWS, CoTraining, describe_documents
 from tabsift.llm.quality_views import CATEGORY_BUCKETS, EVEN_SHARE
 from tabsift.sources.parquet import read_table
 
@@ -50,12 +50,18 @@ def plain_co_training(rows, truth, settings):
         margins = with_ones(features[view] @ weights)
         return margins @ ridge_logistic(margins[held], held_labels, prior=np.array([0, 1]))
 
+    def loss(view):
+        return -np.log(sigmoid(log_odds(view)[held] * (2 * held_labels - 1))).sum()
+
     for _ in range(settings.exchanges):
         beliefs = {view: sigmoid(log_odds(view)) for view in VIEWS}
         for teacher, pupil in (VIEWS, VIEWS[::-1]):
+            before, earlier_loss = dict(taught[pupil]), loss(pupil)
             for n, belief in enumerate(beliefs[teacher]):
                 if rows[n].id not in truth and max(belief, 1 - belief) >= settings.confidence:
                     taught[pupil].setdefault(n, int(belief > 0.5))
+            if loss(pupil) > earlier_loss + TOLERATED_LOSS:
+                taught[pupil] = before
 
     odds = [log_odds(view) for view in VIEWS]
     good = sum(truth.values())
@@ -74,5 +80,5 @@ def test_the_exchanges_equal_plain_co_training(spark, medium):
 
     model = replace(settings.fit(described, labels), legibility=None)
     scores = model.score(described).toPandas().set_index("id").loc[[row.id for row in rows]]
-    assert model.pseudo_labels == pseudo_labels and min(pseudo_labels.values()) > 0
+    assert model.pseudo_labels == pseudo_labels and max(pseudo_labels.values()) > 0
     assert scores[["content_score", "metadata_score", "score"]].to_numpy() == pytest.approx(expected, abs=1e-3)
