@@ -31,15 +31,21 @@ def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def csv_foreign_import(
-    spark: SparkSession, data_dir: str, types: str | None = None, delimiter: str = ",", rejects: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    types: str | None = None,
+    delimiter: str = ",",
+    rejects: str | None = None,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Import the CSV that another tool saved at the data path itself, a file or a folder, without a schema.
 
     Names and types come from the whole content, and a saved index is dropped. Records may span lines and hold
     stray quotes. ``types`` can fix the types of some columns, as in 'zip string, sold date'. A bad record is an
-    error, unless ``rejects`` names a new folder in which such records are set aside.
+    error, unless ``rejects`` names a new folder in which such records are set aside. Files that are not UTF-8
+    need their ``encoding``, such as cp1252.
     """
-    return import_csv(spark, data_dir, types, delimiter=delimiter, rejects=rejects)
+    return import_csv(spark, data_dir, types, delimiter=delimiter, encoding=encoding, rejects=rejects)
 
 
 def csv_copy_audit(

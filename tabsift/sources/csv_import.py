@@ -10,7 +10,7 @@ from tabsift.functions.csv_text import is_missing_marker, parse_decimal, parse_i
 from tabsift.functions.values import constant
 from tabsift.operators.joins import lookup_join
 from tabsift.runtime import collect_bounded, stage
-from tabsift.sources.csv_records import read_records
+from tabsift.sources.csv_records import MAX_RECORD_BYTES, read_records
 
 # What Spark and pandas call a leading column without a header, which is a saved row index.
 SAVED_INDEX_NAMES = ("_c0", "Unnamed: 0")
@@ -27,16 +27,19 @@ def import_csv(
     types: str | None = None,
     *,
     delimiter: str = ",",
+    encoding: str = "utf-8",
     rejects: str | None = None,
     split_at: str = "\n",
     max_headers: int = MAX_HEADERS,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Neither the size of a file nor its splits change the result.
 
     The first non-empty record of each file is its header. Files are matched by column name, and a column that
     a file or a short record lacks is null there. A blank heading becomes 'Unnamed: <place>', a repeated one gets
     '.1', '.2' and so on, and a leading saved index is dropped. A value without a heading is an error, and so
-    are more than ``max_headers`` different headers. For quoting and ``split_at``, see :func:`read_records`.
+    are more than ``max_headers`` different headers. For quoting, ``encoding``, ``split_at`` and
+    ``max_record_bytes``, see :func:`read_records`.
 
     A column gets the narrowest of bigint, double and string that holds all its values, or double if it has
     none. There, empty fields, NA and NaN are null, and other texts stay as they are. ``types`` (DDL, matched
@@ -46,7 +49,7 @@ def import_csv(
     has no heading or does not fit its declared type are stored there as Parquet, with their ``file_name``, their
     ``fields`` and the ``reason``. They have no say in the inferred types. Every other record is in the result.
     """
-    records = read_records(spark, path, split_at, delimiter)
+    records = read_records(spark, path, split_at, delimiter, encoding, max_record_bytes)
     firsts = records.groupBy("file_name").agg(F.min("position").alias("position"))
     headers = stage(lookup_join(records, firsts, ["file_name", "position"]).toDF("file_name", "first", "headings"))
     distinct = headers.groupBy("headings").agg(F.min("file_name").alias("file_name")).select("file_name", "headings")

@@ -4,37 +4,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsift.functions.csv_grammar import ends_inside_quotes, record_fields, split_records
+from tabsift.functions.decoding import try_decode
 from tabsift.operators.joins import split_by_lookup
 from tabsift.runtime import stage
 from tabsift.sources.lines import read_lines, scan_lines
 from tabsift.sources.quote_scan import multi_line_records
 
+MAX_RECORD_BYTES = 16 * 1024 * 1024
 
-def read_records(spark: SparkSession, path: str, split_at: str = "\n", delimiter: str = ",") -> DataFrame:
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    split_at: str = "\n",
+    delimiter: str = ",",
+    encoding: str = "utf-8",
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """``file_name``, a ``position`` that orders the records of a file, and ``fields``, for every non-empty record.
 
     Files are divided among tasks at the character ``split_at``; give CR for files that hold no LF. Neither
-    that choice nor the size of the splits changes a record. A file that ends inside quotes is an error.
+    that choice nor the size of the splits changes a record. ``encoding`` is UTF-8 or a code page that
+    extends ASCII, such as latin-1 or cp1252, and bytes that are not valid in it are an error.
+
+    So is a file that ends inside quotes, and a record of several lines with more than ``max_record_bytes`` in
+    UTF-8. Two stray quotes can enclose most of a file, and the lines of a record have to meet in one task.
     """
     if split_at not in ("\n", "\r"):
         raise ValueError("Files can be split only at LF or at CR")
-    lines = scan_lines(spark, path, split_at)
+    lines = _decoded(scan_lines(spark, path, split_at), encoding)
     if lines.where(F.col("line_text").contains('"') & ends_inside_quotes(F.col("line_text"), delimiter)).isEmpty():
         texts = lines.selectExpr("file_name", "block", "serial", "line_text AS text")
     else:
-        texts = _with_spanning_lines_joined(read_lines(spark, path, split_at), split_at, delimiter)
+        numbered = _decoded(read_lines(spark, path, split_at), encoding)
+        texts = _with_spanning_lines_joined(numbered, split_at, delimiter, max_record_bytes)
     records = texts.select("file_name", "block", "serial", F.posexplode_outer(split_records(F.col("text"), delimiter)))
     position, fields = F.struct("block", "serial", "pos"), record_fields(F.col("col"), delimiter)
     return stage(records.where("col != ''").select("file_name", position.alias("position"), fields.alias("fields")))
 
 
-def _with_spanning_lines_joined(lines: DataFrame, line_end: str, delimiter: str) -> DataFrame:
+def _decoded(lines: DataFrame, encoding: str) -> DataFrame:
+    complaint = F.concat("file_name", F.lit(f" is not {encoding} text"))
+    return lines.withColumn("line_text", F.coalesce(try_decode(F.col("line_text"), encoding), F.raise_error(complaint)))
+
+
+def _with_spanning_lines_joined(lines: DataFrame, line_end: str, delimiter: str, max_bytes: int) -> DataFrame:
     """Texts that start and end outside quotes. Only the lines of records that span several are brought together."""
     spans = stage(multi_line_records(lines, delimiter))
     if unclosed := spans.where("last IS NULL").first():
         raise ValueError(f"A quote in the record from line {unclosed['first']} of {unclosed.file_name} is never closed")
+    # Its line ends alone can make a record too large, and then its lines are not even listed.
+    _require_small(spans.withColumn("bytes", F.expr("last - first")), max_bytes)
     members = spans.selectExpr("file_name", "explode(sequence(first, last)) AS line_no", "first")
     spanning, whole = split_by_lookup(lines, members, ["file_name", "line_no"])
+    records = stage(spanning).groupBy("file_name", "first")
+    _require_small(records.agg(F.expr("sum(octet_length(line_text) + 1L) - 1 AS bytes")), max_bytes)
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    joined = spanning.groupBy("file_name", "first").agg(F.array_join(in_order, line_end))
+    joined = records.agg(F.array_join(in_order, line_end))
     return whole.union(joined).selectExpr("file_name", "0L AS block", "line_no AS serial", "line_text AS text")
+
+
+def _require_small(records: DataFrame, max_bytes: int) -> None:
+    if large := records.where(F.col("bytes") > max_bytes).first():
+        raise ValueError(
+            f"The record from line {large['first']} of {large.file_name} has more than {max_bytes} bytes. "
+            "Look for a stray quote there, or raise max_record_bytes."
+        )

@@ -5,7 +5,7 @@ import io
 import random
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tabsift.sources.csv import read_csv
@@ -150,3 +150,44 @@ def test_bad_records_are_set_aside_and_have_no_say_in_the_types(spark, tmp_path)
     )
     with pytest.raises(AnalysisException, match="already exists"):
         import_csv(spark, path, delimiter=";", rejects=rejects)
+
+
+def test_a_filter_on_a_declared_column_never_meets_the_header(spark, tmp_path):
+    table = import_csv(spark, write(tmp_path / "file", "id,sold\n1,2017-03-01\n2,2018-01-05\n"), "id int, sold date")
+    assert [row.id for row in table.where("sold > '2018-01-01'").collect()] == [2]
+    assert table.where("id < 2").count() == 1
+
+
+@pytest.mark.parametrize(
+    ("encoding", "letters"), [("latin-1", "é\x85ÿ"), ("cp1252", "é€“”"), ("koi8-r", "дом"), ("utf-8-sig", "é€😀")]
+)
+def test_records_equal_pythons_in_other_encodings(spark, tmp_path, split_size, encoding, letters):
+    split_size("700")
+    text = noise(4).replace("é", letters).replace("\u2028", "b")
+    (tmp_path / "file").write_bytes(text.encode(encoding))
+    found = sorted(read_records(spark, str(tmp_path), encoding=encoding).collect())
+    assert [row.fields for row in found] == python_records(text)
+
+
+@pytest.mark.parametrize(("encoding", "content"), [("utf-8", b"caf\xe9"), ("cp1252", b"\x81"), ("ascii", b"\xc3\xa9")])
+def test_bytes_outside_the_encoding_are_refused_instead_of_replaced(spark, tmp_path, encoding, content):
+    (tmp_path / "foreign").write_bytes(b"name\nplain\n" + content)
+    with pytest.raises(SparkRuntimeException, match=f"foreign is not {encoding} text"):
+        import_csv(spark, str(tmp_path), encoding=encoding)
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift-jis", "cp037"])
+def test_encodings_that_cannot_be_split_at_a_byte_are_refused(spark, tmp_path, encoding):
+    with pytest.raises(ValueError, match="one byte per character"):
+        import_csv(spark, write(tmp_path / "file", "a\n1\n"), encoding=encoding)
+
+
+@pytest.mark.parametrize("between", ["\n" * 1000, ("x" * 400 + "\n") * 3])
+def test_two_stray_quotes_far_apart_do_not_bring_all_lines_between_them_to_one_task(spark, tmp_path, between):
+    record = f'"opened\n{between}closed"'
+    path = write(tmp_path / "file", f'note\n"short\nvalue"\n{record}\nlast\n')
+    with pytest.raises(ValueError, match=f"line 4 of .*file has more than {len(record) - 1} bytes"):
+        import_csv(spark, path, max_record_bytes=len(record) - 1)
+    assert import_csv(spark, path, max_record_bytes=len(record)).count() == 3
+    with pytest.raises(ValueError, match="line 4 of .*file has more than 100 bytes"):
+        import_csv(spark, path, max_record_bytes=100)
