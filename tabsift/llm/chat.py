@@ -41,10 +41,12 @@ class ChatFormatter:
         template: Any function from a list of turns to their text.
         trained_roles: Whose texts the loss mask covers.
         part_turns: The most turns in a part. With None, every conversation is one part, however long.
-        context_turns: How many earlier turns the template is shown before a part; their output is cut off.
+        context_turns: How many turns the template is shown before and after a part; their output is cut off.
 
-    The parts of a conversation, joined in order, equal its rendering in one piece. That is checked turn by
-    turn: if a template rewrites a conversation of several parts or looks further back in it, the job fails.
+    The parts of a conversation, joined in order, equal its rendering in one piece if no turn's output depends
+    on turns beyond that context. A template may thus close the conversation with a footer, or keep only the
+    last turn's reasoning. Every turn of a long conversation is checked within its part, and the job fails if the
+    template looks further there. A dependence that shows only across parts cannot be seen; it needs None.
     """
 
     template: ChatTemplate = INSTRUCTION_TEMPLATE
@@ -75,12 +77,13 @@ class ChatFormatter:
         )
         parts = self._in_parts(rows).groupBy("conversation", "part", "n_parts")
         gathered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        render = _on_batches(partial(_render_part, self.template, self.trained_roles, self.context_turns))
+        settings = (self.template, self.trained_roles, self.part_turns, self.context_turns)
+        render = _on_batches(partial(_render_part, *settings))
         formatted = gathered.withColumn("formatted", render("turns.role", "turns.text", "part", "n_parts"))
         return formatted.select(F.col("conversation.id").alias(key), "part", "n_parts", "formatted.*")
 
     def _in_parts(self, rows: DataFrame) -> DataFrame:
-        """Add ``part`` and ``n_parts``. The last turns of a part are repeated as the context of the next."""
+        """Add ``part`` and ``n_parts``. The outer turns of a part are repeated as the context of its neighbours."""
         whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
         if self.part_turns is None:
             return rows.withColumns(whole)
@@ -93,11 +96,12 @@ class ChatFormatter:
         placed = lookup_join(ranked, running_total(long, "conversation", "count", "last_rank"), "conversation")
         placed = placed.withColumn("place", F.expr("rank - 1 - (last_rank - count)"))
         last_part = f"(count - 1) div {self.part_turns}"
-        reached = f"least((place + {self.context_turns}) div {self.part_turns}, {last_part})"
+        earliest = f"greatest(place - {self.context_turns}, 0) div {self.part_turns}"
+        latest = f"least((place + {self.context_turns}) div {self.part_turns}, {last_part})"
         cut = placed.selectExpr(
             "conversation",
             "turn",
-            f"explode(sequence(place div {self.part_turns}, {reached})) AS part",
+            f"explode(sequence({earliest}, {latest})) AS part",
             f"{last_part} + 1 AS n_parts",
         )
         return lookup_join(rows, long, "conversation", "left_anti").withColumns(whole).unionByName(cut)
@@ -118,6 +122,7 @@ def _on_batches(render: Callable[..., tuple]) -> Callable[..., Column]:
 def _render_part(
     template: ChatTemplate,
     trained_roles: Collection[str],
+    part_turns: int | None,
     context_turns: int,
     roles: list[str],
     texts: list[str],
@@ -128,12 +133,12 @@ def _render_part(
     output, spans = locate_turns(template, turns)
     if n_parts > 1 and not needs_only_context(template, turns, output, spans, context_turns):
         raise ValueError(
-            f"The template rewrites turns or looks back more than {context_turns} of them, so a long conversation "
+            f"The template looks more than {context_turns} turns back or ahead, so a long conversation "
             "cannot be cut into parts. Raise part_turns or context_turns."
         )
-    spans = spans[context_turns:] if part else spans
-    cut = spans[0].start
-    spans = [span.moved(-cut) for span in spans]
+    spans = (spans[context_turns:] if part else spans)[:part_turns]
+    start, end = spans[0].start, spans[-1].end
+    spans = [span.moved(-start) for span in spans]
     trained = (span for span in spans if span.role in trained_roles)
     loss_spans = [(span.text_start, span.text_end) for span in trained if span.text_start < span.text_end]
-    return output[cut:], spans, loss_spans, any(span.rewritten for span in spans)
+    return output[start:end], spans, loss_spans, any(span.rewritten for span in spans)

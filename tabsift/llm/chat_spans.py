@@ -28,6 +28,10 @@ class TurnSpan(NamedTuple):
     text_end: int
     rewritten: bool
 
+    def cut_from(self, output: str) -> str:
+        """The turn with its markers."""
+        return output[self.start : self.end]
+
     def moved(self, by: int) -> "TurnSpan":
         """The same span in a text that starts ``by`` characters earlier."""
         return TurnSpan(self.role, *(bound + by for bound in self[1:5]), self.rewritten)
@@ -37,8 +41,9 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, li
     """The formatted conversation, and the spans of its turns, which cover it without gaps.
 
     A turn is ``rewritten`` if the final output does not begin with the output that ended in this turn. The
-    texts of such a conversation are located again in its final form, and a rewritten turn ends with its text.
-    A text that the template leaves out has an empty span, and one that it repeats a span over all copies.
+    texts of such a conversation are located again in its final form, and a rewritten turn ends with its text,
+    or after as much of its closing as is left. A text that the template leaves out has an empty span, and one
+    that it repeats a span over all copies.
     """
     output, ends, kept, text_spans = "", [], [], []
     for count in range(1, len(turns) + 1):
@@ -52,9 +57,11 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, li
         text_spans = [_text_span(template, turns, place, output) for place in range(len(turns))]
 
     spans, start = [], 0
-    for turn, end, text_span, is_rewritten in zip(turns, ends, text_spans, rewritten):
+    for turn, end, left, text_span, is_rewritten in zip(turns, ends, surviving, text_spans, rewritten):
         text_start, text_end = text_span or (start, start)
-        end = max(start, text_end if is_rewritten else end)
+        if is_rewritten:
+            end = max(text_end, left) if text_span else start
+        end = max(start, end)
         spans.append(TurnSpan(turn.role, start, end, text_start, text_end, is_rewritten))
         start = end
     return output, spans
@@ -63,13 +70,20 @@ def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> tuple[str, li
 def needs_only_context(
     template: ChatTemplate, turns: Sequence[Turn], output: str, spans: Sequence[TurnSpan], context_turns: int
 ) -> bool:
-    """Whether no turn is rewritten, and each comes out the same after just ``context_turns`` earlier turns."""
+    """Whether every turn comes out the same if the template sees just ``context_turns`` turns on either side."""
 
-    def is_same(place: int) -> bool:
+    def is_same_after_context(place: int) -> bool:
         context = turns[place - context_turns : place]
-        return template([*context, turns[place]]) == template(context) + output[spans[place].start : spans[place].end]
+        return template([*context, turns[place]]) == template(context) + spans[place].cut_from(output)
+
+    def is_same_inside_context(place: int) -> bool:
+        first = max(0, place - context_turns)
+        nearby, nearby_spans = locate_turns(template, turns[first : place + context_turns + 1])
+        return nearby_spans[place - first].cut_from(nearby) == spans[place].cut_from(output)
 
-    return not any(span.rewritten for span in spans) and all(map(is_same, range(context_turns + 1, len(turns))))
+    if any(span.rewritten for span in spans):
+        return all(map(is_same_inside_context, range(len(turns))))
+    return all(map(is_same_after_context, range(context_turns + 1, len(turns))))
 
 
 def _text_span(

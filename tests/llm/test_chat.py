@@ -50,6 +50,14 @@ def numbering(turns):
     return "".join(f"{number}. {text}\n" for number, (_, text) in enumerate(turns))
 
 
+def counting_down(turns):
+    return "".join(f"{len(turns) - number} to go: {text}\n" for number, (_, text) in enumerate(turns))
+
+
+def first_turn_last(turns):
+    return plain_lines([*turns[1:], turns[0]])
+
+
 def naming_changes_of_speaker(turns):
     speakers = [None, *(role for role, _ in turns)]
     return "".join(f"{text} " if role == last else f"\n{role}: {text} " for last, (role, text) in zip(speakers, turns))
@@ -154,7 +162,28 @@ def test_the_parts_of_long_conversations_join_to_the_whole_and_are_shared_by_man
     assert len({row.task for row in found if row.conv_id == 600}) > 4
 
 
-@pytest.mark.parametrize("template", [numbering, with_footer])
+def test_a_turn_keeps_its_closing_when_only_the_footer_moves():
+    output, spans = locate_turns(with_footer, [Turn("user", "one"), Turn("assistant", "two")])
+    assert [span.cut_from(output) for span in spans] == ["user: one\n", "assistant: two\nEND"]
+
+
+@pytest.mark.parametrize("template", [with_footer, forgetting_reasoning, last_two_only])
+def test_a_template_that_rewrites_only_recent_turns_gives_the_same_text_and_mask_in_parts(spark, template):
+    def turn(n):
+        return Turn("assistant", f"<think>why {n}</think>answer {n}") if n % 3 else Turn("user", f"question {n}")
+
+    conversations = {size: list(map(turn, range(size))) for size in (2, 10, 11, 12, 13, 20, 21, 95)}
+    rows = [(key, n, *turn) for key, turns in conversations.items() for n, turn in enumerate(turns)]
+    found = sorted(ChatFormatter(template, part_turns=10).format(small_table(spark, rows, TURNS)).collect())
+    for key, turns in conversations.items():
+        parts, (output, spans) = [row for row in found if row.conv_id == key], locate_turns(template, turns)
+        answers = texts_under(output, [span for span in spans if span.role == "assistant"])
+        assert "".join(row.text for row in parts) == template(turns)
+        assert [text for row in parts for text in masked(row)] == list(filter(None, answers))
+        assert [span.rewritten for row in parts for span in row.turns] == [span.rewritten for span in spans]
+
+
+@pytest.mark.parametrize("template", [numbering, counting_down, first_turn_last])
 def test_a_template_that_needs_the_whole_history_is_never_cut_silently(spark, template):
     turns = [Turn("user", f"text {n}") for n in range(12)]
     table = small_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
