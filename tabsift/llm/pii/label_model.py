@@ -1,7 +1,8 @@
 """How far each labeler can be trusted, estimated from the votes alone.
 
 As in data programming (Ratner et al., 2016), a labeler that votes is right with a probability of its own,
-independently of the others. Labelers that agree where they overlap must then be reliable.
+independently of the others. Labelers that agree where they overlap must then be reliable. The share of personal
+data among those candidates is estimated with them: where nearly all are personal, a lone dissenter is wrong.
 """
 
 from dataclasses import dataclass
@@ -15,38 +16,51 @@ from tabsift.llm.pii.labelers import LABELERS
 PATTERNS = np.array(list(product((-1, 0, 1), repeat=len(LABELERS))))
 # Before any votes are seen, the form of a value is trusted less than lists and cue words,
 PRIOR_RELIABILITIES = {"regex": 0.75, "checksum": 0.75, "gazetteer": 0.9, "context": 0.9}
-# and a candidate on which nobody votes has these odds of being personal data.
+# and a candidate has these odds of being personal data. With fewer than two votes it keeps them.
 PRIOR_ODDS = 0.25
 # The prior weighs as much as so many votes, so a large corpus decides for itself.
 PRIOR_VOTES = 50
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-9
 
+# A lone vote says nothing about who is right, nor about how common personal data is.
+_HAS_SEVERAL_VOTES = np.abs(PATTERNS).sum(axis=1) > 1
+
 
 @dataclass(frozen=True)
 class LabelModel:
-    """For one kind of candidate, the share of each labeler's votes that are right."""
+    """What the votes tell about one kind of candidate.
+
+    Attributes:
+        reliabilities: The share of each labeler's votes that are right.
+        class_odds: The odds that a candidate on which several labelers vote is personal data, whatever they say.
+    """
 
     reliabilities: np.ndarray
+    class_odds: float
 
     @classmethod
     def fit(cls, counts: np.ndarray) -> "LabelModel":
         """Expectation-maximisation on the number of candidates with each of the ``PATTERNS``."""
-        # A lone vote says nothing about who is right.
-        counts = counts * (np.abs(PATTERNS).sum(axis=1) > 1)
+        counts = counts * _HAS_SEVERAL_VOTES
         cast = counts @ np.abs(PATTERNS)
         prior = np.array([PRIOR_RELIABILITIES[labeler] for labeler in LABELERS])
-        model = cls(prior)
+        prior_share = PRIOR_ODDS / (1 + PRIOR_ODDS)
+        # From even odds, the votes decide which class is the larger one.
+        model = cls(prior, 1.0)
         for _ in range(MAX_ITERATIONS):
-            personal = counts * model.posteriors(prior_odds=1)
+            personal = counts * model.posteriors()
             right = personal @ (PATTERNS == 1) + (counts - personal) @ (PATTERNS == -1)
             # No labeler is taken to be worse than a guess, or the two classes could swap their meaning.
-            previous, model = model, cls(np.maximum(0.5, (right + PRIOR_VOTES * prior) / (cast + PRIOR_VOTES)))
-            if np.abs(model.reliabilities - previous.reliabilities).max() < TOLERANCE:
+            reliabilities = np.maximum(0.5, (right + PRIOR_VOTES * prior) / (cast + PRIOR_VOTES))
+            share = (personal.sum() + PRIOR_VOTES * prior_share) / (counts.sum() + PRIOR_VOTES)
+            previous, model = model, cls(reliabilities, share / (1 - share))
+            if np.abs(model.posteriors() - previous.posteriors()).max() < TOLERANCE:
                 break
         return model
 
-    def posteriors(self, prior_odds: float = PRIOR_ODDS) -> np.ndarray:
+    def posteriors(self) -> np.ndarray:
         """For each of the ``PATTERNS``, the probability that a candidate with these votes is personal data."""
-        odds = prior_odds * ((self.reliabilities / (1 - self.reliabilities)) ** PATTERNS).prod(axis=1)
+        before_votes = np.where(_HAS_SEVERAL_VOTES, self.class_odds, PRIOR_ODDS)
+        odds = before_votes * ((self.reliabilities / (1 - self.reliabilities)) ** PATTERNS).prod(axis=1)
         return odds / (1 + odds)
