@@ -6,7 +6,7 @@ one more measures the rows around each candidate. Every start is worked out on t
 starts then share their passes over the rows, in which only integer sums per cluster are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -109,7 +109,11 @@ class MixedKMeans:
 
     def fit(self, df: DataFrame, k: int) -> MixedClusters:
         """The clusters of the start that ends with the lowest inertia."""
-        if min(k, self.starts, len(self.measures) + len(self.categories)) < 1:
+        return self.sweep(df, [k])[k]
+
+    def sweep(self, df: DataFrame, ks: Sequence[int]) -> dict[int, MixedClusters]:
+        """The best fit for each number of clusters in ``ks``. All share the scans of ``df`` and the seeding passes."""
+        if not ks or min(*ks, self.starts, len(self.measures) + len(self.categories)) < 1:
             raise ValueError("k-means needs at least one cluster, one start and one column")
         require_distinct(require_columns(df, [*self.measures, *self.categories]))
         usable = df.where(_is_usable(self.measures))
@@ -120,15 +124,12 @@ class MixedKMeans:
         with cached(folded.repartition(task_count(df.sparkSession), *map(column, space.columns))) as points:
             candidates = np.empty((0, len(space.features)))
             for number in range(SEEDING_PASSES):
-                drawn = self._draw(points, space, candidates, OVERSAMPLING * k, f"seeding-{number}")
+                drawn = self._draw(points, space, candidates, OVERSAMPLING * max(ks), f"seeding-{number}")
                 candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
             if not len(candidates):
-                return MixedClusters(space, candidates, candidates, np.empty(0, int))
-            fits = self._iterate(points, space, self._starts(_measure(points, space, candidates[None]), k))
-        # The inertia is the same constant for all fits, less this sum.
-        best = max(fits, key=lambda fit: (fit.sizes[:, None] * fit.means**2).sum())
-        kept = np.flatnonzero(best.sizes)
-        return MixedClusters(space, best.centres[kept], best.means[kept], best.sizes[kept])
+                return dict.fromkeys(ks, MixedClusters(space, candidates, candidates, np.empty(0, int)))
+            summary = _measure(points, space, candidates[None])
+            return {k: _best(self._iterate(points, space, self._starts(summary, k))) for k in ks}
 
     def _space_of(self, rows: DataFrame) -> MixedSpace:
         ranges = MinMaxScaler.fit(rows, self.measures).ranges if self.measures else {}
@@ -197,6 +198,24 @@ class MixedKMeans:
         return centres
 
 
+def inertias(df: DataFrame, fits: Mapping[int, MixedClusters]) -> dict[int, float]:
+    """The elbow curve of a sweep, in one pass: each fit's summed squared distances on ``df``, which may be held out."""
+    spare = free_name("_cluster", df)
+    distances = {k: free_name(f"_distance_{k}_", df) for k in fits}
+    for k, fit in fits.items():
+        df = fit.assign(df, cluster=spare, distance=distances[k])
+    totals = df.agg(*(F.coalesce(F.sum(name), F.lit(0.0)) for name in distances.values())).first()
+    return dict(zip(fits, totals, strict=True))
+
+
+def _best(fits: Sequence[MixedClusters]) -> MixedClusters:
+    """The fit with the lowest inertia, without its empty clusters."""
+    # The inertia is the same constant for all fits, less this sum.
+    best = max(fits, key=lambda fit: (fit.sizes[:, None] * fit.means**2).sum())
+    kept = np.flatnonzero(best.sizes)
+    return MixedClusters(best.space, best.centres[kept], best.means[kept], best.sizes[kept])
+
+
 def _measure(
     points: DataFrame, space: MixedSpace, centres: np.ndarray, earlier: np.ndarray | None = None
 ) -> ClusterSums:

@@ -2,7 +2,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabsift.operators.clustering.mixed import MixedClusters, MixedKMeans
+from tabsift.operators.clustering.mixed import MixedClusters, MixedKMeans, inertias
 from tabsift.plans.property_clusters import HOME_CATEGORIES, HOME_MEASURES, property_mixed_clusters
 from tabsift.runtime import small_table
 from tests.checks import INF, NAN, best_inertia, clustering_quality, min_max_scaled, rows_of
@@ -44,6 +44,20 @@ def test_over_a_hundred_indicators_are_clustered_as_well_as_by_textbook_fits(sho
     assert pd.crosstab(rows.kind, rows.cluster).max(axis=1).sum() > 0.97 * len(rows)
 
 
+def test_a_sweep_bends_at_the_true_number_of_kinds(shops):
+    categories = shops.columns[2:]
+    curve = inertias(shops, MixedKMeans(["size"], categories).sweep(shops, [1, 5, 6, 7]))
+    points = spelled_out(shops.toPandas(), ["size"], categories)
+    assert curve[1] == pytest.approx(((points - points.mean(axis=0)) ** 2).sum())
+    assert [curve[k] for k in (5, 6, 7)] == pytest.approx([best_inertia(points, k) for k in (5, 6, 7)], rel=0.03)
+    assert curve[5] - curve[6] > 5 * (curve[6] - curve[7]) > 0
+
+
+def test_a_sweep_of_an_empty_table_has_no_inertia(shops):
+    empty = shops.limit(0)
+    assert inertias(empty, MixedKMeans(["size"], ["kind"]).sweep(empty, [2, 3])) == {2: 0, 3: 0}
+
+
 def test_indicators_that_are_columns_already(spark, shops):
     points = spelled_out(shops.toPandas(), ["size"], shops.columns[2:])
     table = spark.createDataFrame(pd.DataFrame(points).add_prefix("is_"))
